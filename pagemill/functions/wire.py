@@ -33,6 +33,10 @@ MAX_MESSAGE_BYTES = 10_485_760
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_message"
 
+# JSON escapes for the two halves of a surrogate pair, and for either half on its own.
+_HIGH, _LOW = r"\\u(?i:d[89ab])\p{XDigit}{2}", r"\\u(?i:d[c-f])\p{XDigit}{2}"
+_LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
+
 
 def encode_image_message(
     image_id: Column,
@@ -65,7 +69,7 @@ def parse_message(value: Column, fields: Mapping[str, str]) -> Column:
     """
     # `from_json` ignores whatever follows the first value. As the first of two array elements,
     # the message has to be consumed exactly before the parser can reach the end mark.
-    text = F.try_validate_utf8(value.cast("string"))
+    text = _mark_lone_surrogates(F.try_validate_utf8(value.cast("string")))
     enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
     variants = ", ".join(f"{key}: variant" for key in fields)
     parsed = F.from_json(enclosed, f"array<struct<{variants}, {_END_MARK}: boolean>>", _STRICT_JSON)
@@ -80,6 +84,13 @@ def parse_message(value: Column, fields: Mapping[str, str]) -> Column:
     return F.get(F.transform(F.array(parsed), typed_message), 0)
 
 
+def _mark_lone_surrogates(text: Column) -> Column:
+    """Spark would read half a surrogate pair as '?', which passes for a byte of the image."""
+    suspect = text.contains(r"\ud") | text.contains(r"\uD")
+    marked = F.regexp_replace(text, _LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    return F.when(suspect, marked).otherwise(text)
+
+
 def _typed(variant: Column, kind: str) -> Column:
     json_type = "STRING" if kind == "string" else "BIGINT"
     return F.when(F.schema_of_variant(variant) == json_type, F.try_variant_get(variant, "$", kind))

@@ -18,7 +18,7 @@ Forest = RandomForestClassificationModel
 
 # At each tree level every task sends statistics for every open node, so tasks should be few. But
 # MLlib keeps a page as one integer per term, so they cannot be arbitrarily large.
-MIN_PAGES_PER_TASK = 4000
+MIN_PAGES_PER_TASK = 2000
 MAX_PAGES_PER_TASK = 25_000
 
 # Declares all classes, so that one missing from the training pages still gets a probability, 0.
@@ -38,7 +38,7 @@ class ForestSettings:
 
     n_trees: int = 100
     max_depth: int = 30
-    max_leaves: int = 8192
+    max_leaves: int = 2048
     max_bins: int = 2
     seed: int = SEED
 

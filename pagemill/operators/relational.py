@@ -35,6 +35,15 @@ def sized_for_join(side: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(side) if size_bytes <= MAX_BROADCAST_BYTES else side.hint("merge")
 
 
+def measure_keys(keys: DataFrame) -> tuple[int, int]:
+    """The rows and bytes of a table of join keys.
+
+    Spark's own estimate goes by file size, which is far off for keys cut from a table of images.
+    """
+    key_bytes = F.octet_length(F.concat_ws("", *keys.columns))
+    return tuple(keys.agg(F.count("*"), F.zeroifnull(F.sum(key_bytes + JOIN_ROW_BYTES))).first())
+
+
 def count_by(rows: DataFrame, kind: Column | str) -> dict:
     """Rows per value of a column that has only a handful, such as an outcome."""
     return dict(sorted(collect_bounded(rows.groupBy(kind).count(), MAX_KINDS, "kinds of row")))

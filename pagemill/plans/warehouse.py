@@ -4,13 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemill import schemas
 from pagemill.ml.classifier import DocumentClassifier
 from pagemill.ml.registry import save_model
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.pages import usable_pages
 from pagemill.runtime import spread, work_folder
-from pagemill.sources.dataset import read_categories, read_stop_words, scan_labeled_dataset
+from pagemill.sources.dataset import (
+    read_categories,
+    read_stop_words,
+    scan_labeled_dataset,
+    scan_scores,
+    stream_scores,
+)
 from pagemill.sources.file_stores import TableStore
 from pagemill.sources.gold import scan_gold, write_gold
 from pagemill.sources.topics import FolderTopic
@@ -62,11 +67,10 @@ class Warehouse:
         return FolderTopic(self.spark, self.location("inbound_events"), "event_offset")
 
     def scores(self) -> DataFrame:
-        return self.spark.read.schema(schemas.SCORES).parquet(self.location("page_scores"))
+        return scan_scores(self.spark, self.location("page_scores"))
 
     def score_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.SCORES)
-        return reader.parquet(self.location("page_scores"), recursiveFileLookup=True)
+        return stream_scores(self.spark, self.location("page_scores"))
 
     def gold(self) -> DataFrame:
         return scan_gold(self.spark, self.location("gold_pages"))

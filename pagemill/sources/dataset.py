@@ -1,4 +1,4 @@
-"""The labelled dataset and the two small lookup tables."""
+"""The labelled dataset, the score log and the two small lookup tables."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagemill import schemas
 from pagemill.runtime import collect_bounded
 from pagemill.sources import storage
-from pagemill.taxonomy import CATEGORIES, SPLITS, Categories
+from pagemill.taxonomy import SPLITS, Categories
 
 MAX_CLASSES = 1000
 MAX_STOP_WORDS = 100_000
@@ -29,10 +29,18 @@ def scan_labeled_dataset(
     return reduce(DataFrame.unionByName, tagged) if tagged else reader.parquet(location)
 
 
-def read_categories(spark: SparkSession, location: str | None = None) -> Categories:
-    """Class names by label from a table; without one, the built-in list."""
-    if location is None:
-        return CATEGORIES
+def scan_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The log of the class probabilities that models gave to pages."""
+    return spark.read.schema(schemas.SCORES).parquet(location, recursiveFileLookup=True)
+
+
+def stream_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The score log as a stream."""
+    return spark.readStream.schema(schemas.SCORES).parquet(location, recursiveFileLookup=True)
+
+
+def read_categories(spark: SparkSession, location: str) -> Categories:
+    """Class names by label."""
     table = spark.read.schema(schemas.DOC_CLASSES).parquet(location)
     return dict(sorted(collect_bounded(table, MAX_CLASSES, "classes")))
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pagemill import schemas
 from pagemill.errors import MissingInputError
 from pagemill.functions.paths import strip_prefix, strip_scheme
-from pagemill.operators.relational import JOIN_ROW_BYTES, sized_for_join
+from pagemill.operators.relational import measure_keys, sized_for_join
 from pagemill.runtime import spread
 from pagemill.sources import file_tree, storage
+from pagemill.sources.tables import KeyedTable
 
 Extractor = Callable[[Column], Column]
 
@@ -146,11 +147,10 @@ class TableStore(FileStore):
     ) -> DataFrame:
         """`extract` runs where the table is scanned, so that only its result is joined."""
         wanted = rows.select(F.col(path).alias("path"))
-        n_wanted, path_bytes = wanted.agg(F.count("path"), F.sum(F.octet_length("path"))).first()
+        n_wanted, size_bytes = measure_keys(wanted)
         files = self.files()
         if n_wanted < NEARLY_ALL * self._table().count():
-            size = n_wanted * JOIN_ROW_BYTES + (path_bytes or 0)
-            files = files.join(sized_for_join(wanted, size), "path", "left_semi")
+            files = files.join(sized_for_join(wanted, size_bytes), "path", "left_semi")
         values = files.select(
             F.col("path").alias(path),
             F.lit(True).alias("found"),
@@ -160,4 +160,4 @@ class TableStore(FileStore):
         return rows.join(values.hint("merge"), path, "left").fillna({"found": False})
 
     def _table(self) -> DataFrame:
-        return self.spark.read.schema(schemas.FILES).parquet(self.location)
+        return KeyedTable(self.spark, self.location, schemas.FILES, keys=["path"]).read()

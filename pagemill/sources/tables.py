@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagemill.operators.relational import latest_per_key
+from pagemill.operators.relational import latest_per_key, measure_keys, sized_for_join
 from pagemill.runtime import small_frame
 from pagemill.sources import storage
 
@@ -74,8 +74,14 @@ class KeyedTable:
         ] or [small_frame(self.spark, [], f"{self.schema}, {VERSION} int")]
         if len(parts) == 1:
             return parts[0].select(*columns)
-        rows = reduce(DataFrame.union, parts).select(*columns, F.col(self.newest).alias("_rank"))
-        return latest_per_key(rows, self.keys, "_rank").drop("_rank")
+        if self.newest != VERSION:
+            return self._newest_rows(parts, columns)
+        # Any change beats the snapshot, so with few changes the bulk of the table stays in place.
+        snapshot, *changes = parts
+        changed = reduce(DataFrame.union, changes).select(*self.keys)
+        changed = sized_for_join(changed, size_bytes=measure_keys(changed)[1])
+        unchanged = snapshot.select(*columns).join(changed, list(self.keys), "left_anti")
+        return self._newest_rows(changes, columns).unionByName(unchanged)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace `rows`, which hold each key once. Returns the commit's version."""
@@ -97,6 +103,12 @@ class KeyedTable:
         live = self._live_folders()
         return [folder for version, folder in self._commits() if (version, folder) not in live]
 
+    def _newest_rows(self, parts: list[DataFrame], columns: list[Column | str]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0].select(*columns)
+        rows = reduce(DataFrame.union, parts).select(*columns, F.col(self.newest).alias("_rank"))
+        return latest_per_key(rows, self.keys, "_rank").drop("_rank")
+
     def _commits(self) -> list[tuple[int, str]]:
         folder = f"{self.location}/_versions"
         entries = storage.numbered_entries(self.spark, folder)
