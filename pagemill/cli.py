@@ -83,6 +83,7 @@ OPTIONS = {
     "store_uri": Option("what precedes a file's path in image_path"),
     "model_name": Option("the model whose scores count"),
     "interval": Option("keep running, with a batch every so often, e.g. '30 seconds'"),
+    "lateness": Option("bound the state by ignoring rows later than this, e.g. '3 days'"),
     "start": Option("where a new subscriber begins", choices=("earliest", "latest")),
     "plan": Option("one of: " + ", ".join(PLANS), choices=PLANS),
     "cap": Option("take at most this many scans of each split", type=int),

@@ -232,19 +232,29 @@ def watch_counts(
 
 
 def watch_throughput(
-    spark: SparkSession, topic: Topic, table: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    progress: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep the image topic's messages, pages and bytes per hour."""
     hours = monitors.throughput_table(spark, table)
-    return monitors.start_hourly_throughput(topic, hours, progress, interval)
+    return monitors.start_hourly_throughput(topic, hours, progress, interval, lateness)
 
 
 def watch_models(
-    spark: SparkSession, scores: str, table: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    scores: str,
+    table: str,
+    progress: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep each model's daily volume, confidence and accuracy."""
-    days = monitors.model_health_table(spark, table)
-    return monitors.start_model_monitor(stream_scores(spark, scores), days, progress, interval)
+    log, days = stream_scores(spark, scores), monitors.model_health_table(spark, table)
+    return monitors.start_model_monitor(log, days, progress, interval, lateness)
 
 
 def run(spark: SparkSession, plan: str, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86_400
 
 
@@ -23,12 +22,6 @@ def cross_difference(a: Column, b: Column, c: Column, d: Column) -> Column:
     return a.cast(wide) * b.cast(wide) - c.cast(wide) * d.cast(wide)
 
 
-def utc_hour(moment: Column) -> Column:
-    """The start of the UTC clock hour, whatever the session's time zone."""
-    hours = F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR)
-    return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
-
-
 def utc_day(moment: Column) -> Column:
     """The UTC date, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

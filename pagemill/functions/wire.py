@@ -67,9 +67,10 @@ def parse_message(value: Column, fields: Mapping[str, str]) -> Column:
 
     A field that is missing, null, of another JSON type or out of range comes back as null.
     """
+    text = value.cast("string")
+    text = F.when(F.is_valid_utf8(text), _mark_lone_surrogates(text))
     # `from_json` ignores whatever follows the first value. As the first of two array elements,
     # the message has to be consumed exactly before the parser can reach the end mark.
-    text = _mark_lone_surrogates(F.try_validate_utf8(value.cast("string")))
     enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
     variants = ", ".join(f"{key}: variant" for key in fields)
     parsed = F.from_json(enclosed, f"array<struct<{variants}, {_END_MARK}: boolean>>", _STRICT_JSON)

@@ -16,7 +16,7 @@ from pagemill.operators.terms import VOCABULARY_SIZE, vocabulary_by_label
 
 # The softmax loss adds this times the sum of all squared weights.
 WEIGHT_PENALTY = 0.00005
-SOFTMAX_TOLERANCE = 1e-8
+SOFTMAX_TOLERANCE = 1e-7
 SOFTMAX_MAX_ITERATIONS = 2000
 
 # Every iteration moves a full gradient per task, so a task should have this many pages to show.

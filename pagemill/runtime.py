@@ -27,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows can hold whole images, so Parquet is read in smaller batches than usual.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A long-running job would otherwise pile up the checkpoints that it no longer uses.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -87,10 +91,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that feeds costly row-wise work.
 
-    A scan that already has enough partitions, as any large one does, is not shuffled.
+    A scan that already keeps most cores busy, as any large one does, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -10,7 +10,8 @@ import itertools
 import os
 import posixpath
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -30,6 +31,9 @@ ENTRIES_PER_LISTING_TASK = 50_000
 LISTING_BATCH_ROWS = 10_000
 CONTENT_BATCH_BYTES = 32 << 20
 
+# A request to remote storage is mostly waiting, so a task keeps this many under way.
+REMOTE_REQUESTS = 16
+
 _ENTRY = pa.schema(
     [
         ("name", pa.string()),
@@ -81,6 +85,16 @@ class Tree:
                 name = posixpath.join(folder, info.base_name)
                 yield name, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1000
 
+    def each(self, operation: Callable, *columns: Iterable) -> Iterator:
+        """Like `map` over files, with the requests overlapping if the storage is remote."""
+        if self._connection[0].type_name == "local":
+            yield from map(operation, *columns)
+            return
+        calls = zip(*columns)
+        with ThreadPoolExecutor(REMOTE_REQUESTS) as pool:
+            while lot := list(itertools.islice(calls, REMOTE_REQUESTS)):
+                yield from pool.map(operation, *zip(*lot))
+
     def holds(self, name: str | None) -> bool:
         file_system, base = self._connection
         return name is not None and file_system.get_file_info(f"{base}/{name}").is_file
@@ -153,9 +167,9 @@ def read_files(rows: DataFrame, tree: Tree, name: Column) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held = [], 0
-            for end, file in enumerate(batch[_NAME].to_pylist(), start=1):
-                contents.append(tree.read(file))
-                held += len(contents[-1] or b"")
+            for end, content in enumerate(tree.each(tree.read, batch[_NAME].to_pylist()), start=1):
+                contents.append(content)
+                held += len(content or b"")
                 if held >= CONTENT_BATCH_BYTES or end == batch.num_rows:
                     part = batch.slice(end - len(contents), len(contents)).drop_columns(_NAME)
                     yield part.append_column("content", pa.array(contents, pa.binary()))
@@ -170,7 +184,7 @@ def probe_files(rows: DataFrame, tree: Tree, name: Column) -> DataFrame:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [tree.holds(file) for file in batch[_NAME].to_pylist()]
+            found = list(tree.each(tree.holds, batch[_NAME].to_pylist()))
             yield batch.drop_columns(_NAME).append_column("found", pa.array(found, pa.bool_()))
 
     schema = rows.withColumn("found", F.lit(None).cast("boolean")).schema
@@ -185,16 +199,16 @@ def write_files(rows: DataFrame, tree: Tree, name: Column, *, overwrite: bool) -
     Repeating a task writes the same files again, so retries are harmless.
     """
 
-    def store(file: str | None, content: bytes | None) -> bool:
-        if file is None or content is None or (not overwrite and tree.holds(file)):
+    def store(file: str | None, content: pa.BinaryScalar) -> bool:
+        if file is None or not content.is_valid or (not overwrite and tree.holds(file)):
             return False
-        tree.write(file, content)
+        tree.write(file, content.as_py())
         return True
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = zip(batch[_NAME].to_pylist(), batch["content"])
-            written = pa.array([store(file, blob.as_py()) for file, blob in files], pa.bool_())
+            outcomes = tree.each(store, batch[_NAME].to_pylist(), batch["content"])
+            written = pa.array(list(outcomes), pa.bool_())
             yield batch.drop_columns([_NAME, "content"]).append_column("written", written)
 
     schema = rows.drop("content").withColumn("written", F.lit(None).cast("boolean")).schema

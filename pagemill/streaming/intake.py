@@ -14,7 +14,7 @@ from pagemill.runtime import spread
 from pagemill.sources.file_stores import FileStore
 from pagemill.sources.tables import BatchLog
 from pagemill.sources.topics import Start, Topic
-from pagemill.streaming.runner import Batch, start_stream
+from pagemill.streaming.runner import Batch, forget_after, start_stream
 
 # An event announces an upload if it is sent this close to the moment the file was saved.
 EARLIEST_ANNOUNCEMENT = timedelta(minutes=-1)
@@ -71,7 +71,8 @@ def start_upload_keywords(
 class UploadMatcher:
     """Pairs arriving uploads with the events that announce them in time, whichever comes first.
 
-    There is no watermark, so both sides stay in the join's state and no late row is lost.
+    Both sides stay in the join's state, so no late row is lost, unless `start` is given a
+    `lateness` after which they may be forgotten.
     """
 
     def __init__(self, spark: SparkSession, progress: str):
@@ -83,11 +84,20 @@ class UploadMatcher:
         )
 
     def start(
-        self, landing: FileStore, topic: Topic, intake_root: str, interval: str | None = None
+        self,
+        landing: FileStore,
+        topic: Topic,
+        intake_root: str,
+        interval: str | None = None,
+        lateness: str | None = None,
     ) -> StreamingQuery:
         uploads = landing.watch().select("path", "modified_at")
         targets = event_targets(topic.subscribe(self.progress), intake_root)
-        sightings = _timely_pairs(uploads, targets).unionByName(
+        pairs = _timely_pairs(
+            forget_after(uploads, "modified_at", lateness),
+            forget_after(targets, "sent_at", lateness),
+        )
+        sightings = pairs.unionByName(
             uploads.select("path", F.lit(0).alias("n_events")), allowMissingColumns=True
         )
         return start_stream(sightings, self._record, self.progress, interval)

@@ -1,17 +1,21 @@
-"""Live counters over the image topic and the score log. Late rows count, however late."""
+"""Live counters over the image topic and the score log.
+
+Late rows count however late they are, unless a job is given a `lateness` such as '3 days'. That
+bounds its state, at the price of ignoring rows that are later still.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.functions import scores as probabilities
-from pagemill.functions.common import utc_day, utc_hour
+from pagemill.functions.common import utc_day
 from pagemill.operators.messages import decode_messages, well_formed
 from pagemill.operators.relational import drop_nearby_copies
 from pagemill.runtime import cached
 from pagemill.sources.tables import KeyedTable
 from pagemill.sources.topics import Topic
-from pagemill.streaming.runner import Batch, start_stream
+from pagemill.streaming.runner import Batch, forget_after, start_stream
 from pagemill.taxonomy import SPLITS
 
 _HOUR_KEY = ("hour_start", "split")
@@ -45,7 +49,11 @@ def throughput_table(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def start_hourly_throughput(
-    topic: Topic, hours: KeyedTable, progress: str, interval: str | None = None
+    topic: Topic,
+    hours: KeyedTable,
+    progress: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep messages, distinct pages and bytes per UTC hour and split.
 
@@ -54,30 +62,29 @@ def start_hourly_throughput(
     up again from their blocks.
     """
     block_key = (*_HOUR_KEY, "block")
-    blocks = KeyedTable(hours.spark, f"{progress}/blocks", f"{_THROUGHPUT}, block long", block_key)
+    schema = f"{_THROUGHPUT}, block bigint"
+    blocks = KeyedTable(hours.spark, f"{progress}/blocks", schema, block_key, newest="n_messages")
     id_bit = F.expr("shiftleft(1L, int(image_id & 63))")
+    pages = well_formed(decode_messages(topic.subscribe(progress)))
     running = (
-        well_formed(decode_messages(topic.subscribe(progress)))
-        .groupBy(
-            utc_hour(F.col("sent_at")).alias("hour_start"),
-            "split",
-            F.shiftright("image_id", 6).alias("block"),
-        )
+        forget_after(pages, "sent_at", lateness)
+        .groupBy(F.window("sent_at", "1 hour"), "split", F.shiftright("image_id", 6).alias("block"))
         .agg(
             F.count("*").alias("n_messages"),
             F.bit_count(F.bit_or(id_bit)).alias("n_pages"),
             F.sum(F.octet_length("value")).alias("wire_bytes"),
             F.sum("size_bytes").alias("payload_bytes"),
         )
+        .withColumn("hour_start", F.col("window.start"))
     )
 
     def update(batch: Batch) -> None:
         with cached(batch.rows) as changed:
             blocks.upsert(changed)
-            earliest = changed.agg(F.min("hour_start")).scalar()
+            earliest = changed.agg(F.min(F.unix_seconds("hour_start"))).first()[0]
             touched = (
                 blocks.read()
-                .where(F.col("hour_start") >= earliest)
+                .where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest)))
                 .join(changed.select(*_HOUR_KEY).distinct(), list(_HOUR_KEY), "left_semi")
             )
             hours.upsert(touched.groupBy(*_HOUR_KEY).agg(*(F.sum(n).alias(n) for n in _TRAFFIC)))
@@ -95,7 +102,11 @@ def model_health_table(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def start_model_monitor(
-    scores: DataFrame, days: KeyedTable, progress: str, interval: str | None = None
+    scores: DataFrame,
+    days: KeyedTable,
+    progress: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep each model's volume, unreadable pages, confidence and accuracy per UTC day.
 
@@ -107,15 +118,15 @@ def start_model_monitor(
     facts = scores.select(
         "model_name",
         "image_path",
-        utc_day(F.col("scored_at")).alias("day"),
+        "scored_at",
         probs.isNull().alias("unreadable"),
         F.when(complete, F.array_max(probs)).alias("top"),
         F.when(complete & probabilities.is_known_label(label), is_right).alias("right"),
     )
     running = (
-        drop_nearby_copies(facts)
-        .dropDuplicates(["model_name", "image_path"])
-        .groupBy("model_name", "day")
+        forget_after(drop_nearby_copies(facts), "scored_at", lateness)
+        .dropDuplicates(["model_name", "image_path", "scored_at"])
+        .groupBy("model_name", utc_day(F.col("scored_at")).alias("day"))
         .agg(
             F.count("*").alias("n_scored"),
             F.count_if("unreadable").alias("n_unreadable"),

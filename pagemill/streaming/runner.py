@@ -3,14 +3,13 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.runtime import session_settings
 from pagemill.sources import storage
 
-# Late rows are never dropped, so state is not evicted and must not live on the executors' heaps.
-# A session that names its own state store keeps it.
+# State grows with the data for as long as late rows are awaited, so it is kept off the heap.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,6 +50,19 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    state = {key: spark.conf.get(key, value) for key, value in DISK_BACKED_STATE.items()}
-    with session_settings(spark, state):
+    with session_settings(spark, _state_settings(spark)):
         return writer.start(checkpointLocation=checkpoint)
+
+
+def forget_after(stream: DataFrame, moment: str, lateness: str | None) -> DataFrame:
+    """Let Spark drop state, and rows, more than `lateness` behind. With None nothing is dropped."""
+    return stream if lateness is None else stream.withWatermark(moment, lateness)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a stream's state. Whatever the session sets itself takes precedence."""
+    defaults = dict(DISK_BACKED_STATE)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}

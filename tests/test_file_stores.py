@@ -102,4 +102,4 @@ def test_other_file_systems_are_walked_through_arrow(root):
     vars(tree)["_connection"] = arrow_fs.SubTreeFileSystem(root, arrow_fs.LocalFileSystem()), "a"
     entries = {entry[:3] for entry in tree.entries("")}
     assert entries == {("all bytes.jpg", False, 256), ("b", True, 0)}
-    assert tree.read("b/empty") == b"" and tree.read("b") is None
+    assert list(tree.each(tree.read, ["b/empty", "b", None] * 20)) == [b"", None, None] * 20

@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -167,6 +168,40 @@ def test_uploads_and_events_find_each_other_across_restarts(spark, arriving, run
     arriving.assert_matches(matcher.summary(), intake_sql.ANNOUNCEMENT_DELAYS)
 
 
+@pytest.mark.parametrize("job", ["throughput", "scores", "matches"])
+def test_a_lateness_bounds_the_state_and_spares_timely_rows(spark, arriving, odd_dir, progress, job):
+    tables, output = Warehouse(spark, odd_dir), f"{progress}-table"
+    if job == "throughput":
+        hours = monitors.throughput_table(spark, output)
+        start = partial(monitors.start_hourly_throughput, tables.image_topic(), hours, progress)
+        read, statement = hours.read, ingest_sql.HOURLY_THROUGHPUT
+    elif job == "scores":
+        days = monitors.model_health_table(spark, output)
+        start = partial(monitors.start_model_monitor, tables.score_stream(), days, progress)
+        read, statement = days.read, evaluation_sql.DAILY_MODEL_HEALTH
+    else:
+        matcher = intake.UploadMatcher(spark, progress)
+        start = partial(matcher.start, tables.uploads(), tables.event_topic(), INTAKE_ROOT)
+        read, statement = matcher.summary, intake_sql.ANNOUNCEMENT_DELAYS
+    query = start(lateness="1 hour")
+    query.awaitTermination()
+    assert sum(state.numRowsRemoved for state in query.lastProgress.stateOperators) > 0
+    arriving.assert_matches(read(), statement)
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, frame, tmp_path, progress):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    consumer = ingest.ImageIngest(FolderStore(spark, str(tmp_path / "raw")), progress)
+    query = consumer.start(topic, interval="100 milliseconds")
+    try:
+        for content in (b"first", b"second"):
+            topic.publish(frame("value binary", [(message(1, content),)]))
+            query.processAllAvailable()
+            assert list(read_files(tmp_path / "raw").values()) == [content]
+    finally:
+        query.stop()
+
+
 def test_keywords_are_recorded_once_per_upload(spark, arriving, run, odd_dir, engine, progress):
     vectorizer = Warehouse(spark, odd_dir).fit_vectorizer()
     keywords = intake.keyword_log(spark, f"{progress}-keywords")
