@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.common import ratio_or_zero
+from pagemill.functions.scores import by_label
 from pagemill.operators.ordering import running_totals
-from pagemill.taxonomy import SEED
+from pagemill.taxonomy import SEED, Categories
 
 BOOTSTRAP_RESAMPLES = 20_000
 
@@ -52,6 +53,16 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     )
 
 
+def confusion_grid(predictions: DataFrame, categories: Categories) -> DataFrame:
+    """The confusion matrix as it is drawn: a row per true category, a column per predicted one."""
+    columns = (
+        F.count_if(F.col("prediction") == label).alias(name) for label, name in categories.items()
+    )
+    grid = predictions.groupBy("model_name", "label").agg(*columns)
+    actual = by_label(F.col("label"), categories).alias("actual")
+    return grid.select("model_name", "label", actual, *categories.values())
+
+
 def classification_report(predictions: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, then 'accuracy', 'macro avg', 'weighted avg'.
 

@@ -104,3 +104,18 @@ def ocr_yield(pages: DataFrame, categories: Categories) -> DataFrame:
         .fillna(0, ["n_pages", "n_blank"])
         .select("label", "category", "n_pages", "n_blank", blank_rate, "median_chars")
     )
+
+
+def ocr_backlog(listed: DataFrame, pages: DataFrame, store_uri: str = "") -> DataFrame:
+    """Per split, how many listed files and bytes still need OCR, given the gold `pages`.
+
+    `state` is 'unread' without a gold row, 'blank' if that row has no text, and otherwise 'read'.
+    """
+    known = pages.select("image_path", has_text(F.col("ocr_text")).alias("has_text"))
+    files = listed.withColumn("image_path", F.concat(F.lit(store_uri), "image_path"))
+    state = F.when(F.col("has_text"), "read").when(~F.col("has_text"), "blank").otherwise("unread")
+    return (
+        files.join(known, "image_path", "left")
+        .groupBy("split", state.alias("state"))
+        .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
+    )

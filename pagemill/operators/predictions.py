@@ -15,6 +15,7 @@ from pagemill.taxonomy import SEED, Categories
 SPOT_CHECK_PAGES = 5
 REVIEW_PAGES = 20
 MARGIN_DECIMALS = 6
+MIN_OUTVOTING_MODELS = 2
 
 
 def distinct_scores(scores: DataFrame, *values: Column | str) -> DataFrame:
@@ -109,3 +110,23 @@ def review_queue(
         probabilities.by_label(F.col("second"), categories).alias("runner_up"),
         "margin",
     )
+
+
+def suspect_labels(
+    predictions: DataFrame, categories: Categories, min_models: int = MIN_OUTVOTING_MODELS
+) -> DataFrame:
+    """Pages that every model, and at least `min_models`, puts in one class other than the label."""
+    votes = predictions.groupBy("image_path", "label").agg(
+        F.count("*").alias("n_models"),
+        F.min("prediction").alias("lowest"),
+        F.max("prediction").alias("highest"),
+        (F.min("probability") * 100).alias("least_confidence"),
+    )
+    outvoted = (F.col("lowest") == F.col("highest")) & (F.col("lowest") != F.col("label"))
+    return votes.where(outvoted & (F.col("n_models") >= min_models)).select(
+        "image_path",
+        probabilities.by_label(F.col("label"), categories).alias("filed_as"),
+        probabilities.by_label(F.col("lowest"), categories).alias("suggested"),
+        "n_models",
+        "least_confidence",
+    )

@@ -31,6 +31,12 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_judged(spark, data_dir, "test"))
 
 
+def confusion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test confusions ready to plot: a row per true category and a column per predicted one."""
+    categories = Warehouse(spark, data_dir).categories()
+    return metrics.confusion_grid(_judged(spark, data_dir, "test"), categories)
+
+
 def spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five test pages per model, drawn repeatably, with actual against predicted category."""
     categories = Warehouse(spark, data_dir).categories()
@@ -63,6 +69,12 @@ def review_queue(spark: SparkSession, data_dir: str, model_name: str = CURRENT_M
     return predictions.review_queue(warehouse.scores(), model_name, warehouse.categories())
 
 
+def find_misfiled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose label all models contradict in the same way, and which may need relabelling."""
+    categories = Warehouse(spark, data_dir).categories()
+    return predictions.suspect_labels(_judged(spark, data_dir), categories)
+
+
 def fit_confidence_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponent per model that makes its probabilities fit the validation pages best."""
     return calibration.fit_temperature(_probabilities(spark, data_dir, "validation"))

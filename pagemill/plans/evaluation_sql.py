@@ -1,6 +1,7 @@
 """The exact results of `plans.evaluation` in SQL."""
 
 from pagemill.plans.warehouse_sql import SCORES
+from pagemill.taxonomy import CLASS_NAMES
 
 _TESTED = f"""{SCORES},
 tested AS (SELECT * FROM judged WHERE split = 'test'),
@@ -53,6 +54,16 @@ LEFT JOIN tested t ON t.model_name = actual.model_name AND t.label = actual.clas
 GROUP BY actual.model_name, actual.class, predicted.class
 """
 
+_CLASS_COLUMNS = ", ".join(
+    f"count(*) FILTER (prediction = {label}) AS {name}" for label, name in enumerate(CLASS_NAMES)
+)
+
+CONFUSION_GRID = f"""
+WITH {_TESTED}
+SELECT model_name, t.label, category AS actual, {_CLASS_COLUMNS}
+FROM tested t JOIN doc_classes c ON c.label = t.label GROUP BY ALL
+"""
+
 SAMPLED_PREDICTIONS = f"""
 WITH {_TESTED}
 SELECT model_name, image_path, string_split(image_path, '/')[-1] AS file_name,
@@ -128,6 +139,19 @@ SELECT category,
 FROM margins QUALIFY position <= 20
 """
 
+OUTVOTED_LABELS = f"""
+WITH {SCORES},
+votes AS (
+    SELECT image_path, label, prediction, count(*) AS n_models, 100 * min(top) AS least_confidence
+    FROM judged GROUP BY image_path, label, prediction
+    QUALIFY count(*) OVER (PARTITION BY image_path, label) = 1)
+SELECT image_path, filed.category AS filed_as, other.category AS suggested, n_models,
+       least_confidence
+FROM votes JOIN doc_classes filed ON filed.label = votes.label
+JOIN doc_classes other ON other.label = prediction
+WHERE prediction <> votes.label AND n_models >= 2
+"""
+
 DAILY_MODEL_HEALTH = f"""
 WITH {SCORES}
 SELECT model_name, make_timestamp(epoch_us(scored_at))::DATE AS day, count(*) AS n_scored,

@@ -6,6 +6,7 @@ from pagemill.functions import ocr
 from pagemill.jobs import gold
 from pagemill.jobs.raw_zone import list_zone, rebuild_manifest
 from pagemill.operators import pages
+from pagemill.operators.raw_zone import describe_files
 from pagemill.plans.warehouse import STORE_URI, Warehouse
 from pagemill.runtime import work_folder
 
@@ -22,6 +23,13 @@ def ocr_from_pixels(spark: SparkSession, data_dir: str, command: str = "tesserac
     return gold.read_zone(Warehouse(spark, data_dir).raw_zone(), ocr.tesseract(spark, command))
 
 
+def ocr_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored images have no text in gold yet, to size the next OCR run."""
+    warehouse = Warehouse(spark, data_dir)
+    listed = describe_files(warehouse.raw_zone().listing()).where("listed")
+    return pages.ocr_backlog(listed, warehouse.gold(), STORE_URI)
+
+
 def upsert_gold_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the zone's pages into a copy of gold, and show what happened to each row."""
     warehouse = Warehouse(spark, data_dir)

@@ -13,6 +13,16 @@ WITH {_EXTRACTED}
 SELECT * FROM extracted
 """
 
+UNREAD_FILES = f"""
+WITH {MANIFEST}
+SELECT m.split,
+       CASE WHEN g.image_path IS NULL THEN 'unread'
+            WHEN {has_text("ocr_text")} THEN 'read' ELSE 'blank' END AS state,
+       count(*) AS n_files, sum(size_bytes)::BIGINT AS total_bytes
+FROM manifest m LEFT JOIN gold_pages g ON g.image_path = 'hdfs://store.invalid:9000' || m.path
+GROUP BY ALL
+"""
+
 MERGED_GOLD = f"""
 WITH {_EXTRACTED},
 arriving AS (

@@ -31,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A long-running job would otherwise pile up the checkpoints that it no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column operation takes longer than many small batches run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

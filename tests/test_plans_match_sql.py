@@ -46,6 +46,7 @@ STATEMENTS = {
     raw_zone.validate_raw_zone: raw_zone_sql.FILE_PROBLEMS,
     raw_zone.raw_zone_usage: raw_zone_sql.FOLDER_USAGE,
     gold.extract_gold_text: gold_sql.EXTRACTED_TEXTS,
+    gold.ocr_backlog: gold_sql.UNREAD_FILES,
     gold.upsert_gold_pages: gold_sql.MERGED_GOLD,
     gold.retry_failed_ocr: gold_sql.RETRIED_PAGES,
     gold.cleaning_report: gold_sql.CLEANING_COUNTS,
@@ -63,12 +64,14 @@ STATEMENTS = {
     evaluation.accuracy_by_split: evaluation_sql.SPLIT_ACCURACY,
     evaluation.classification_report: evaluation_sql.CLASS_MEASURES,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_CELLS,
+    evaluation.confusion_heatmap: evaluation_sql.CONFUSION_GRID,
     evaluation.spot_check: evaluation_sql.SAMPLED_PREDICTIONS,
     evaluation.confidence_calibration: evaluation_sql.CONFIDENCE_BANDS,
     evaluation.auto_filing_thresholds: evaluation_sql.FILING_THRESHOLDS,
     evaluation.class_roc_auc: evaluation_sql.CLASS_AUC,
     evaluation.compare_models: evaluation_sql.MODEL_COMPARISON,
     evaluation.review_queue: evaluation_sql.CLOSEST_CALLS,
+    evaluation.find_misfiled_pages: evaluation_sql.OUTVOTED_LABELS,
     evaluation.monitor_model_accuracy: evaluation_sql.DAILY_MODEL_HEALTH,
     intake.announce_uploads: intake_sql.ANNOUNCEMENTS,
     intake.tail_inbound_events: intake_sql.LATER_EVENTS,
