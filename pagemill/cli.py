@@ -71,10 +71,11 @@ OPTIONS = {
     "gold": Option("the gold table's location"),
     "scores": Option("the score log's location"),
     "model": Option("where the classifier's versions are saved"),
-    "table": Option("the table to keep up to date"),
-    "output": Option("where to write the result, replacing what is there"),
-    "reports": Option("the folder for evaluation tables, replacing earlier ones"),
-    "dead_letters": Option("where to write malformed messages, replacing what is there"),
+    "table": Option("the location of the table that the job writes"),
+    "output": Option("the folder in which each run adds its result"),
+    "reports": Option("the folder in which each run adds its evaluation tables"),
+    "dead_letters": Option("the folder in which each run adds its malformed messages"),
+    "jar": Option("the local file to create"),
     "progress": Option("the folder in which the stream keeps its progress"),
     "root": Option("the folder for all stages"),
     "data_dir": Option("the folder that holds the standard tables"),

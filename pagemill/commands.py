@@ -6,6 +6,7 @@ A command returns a DataFrame to show, a stream to wait for, or nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pagemill.functions import images
 from pagemill.functions.ocr import OcrEngine
 from pagemill.jobs import archive as archive_jobs
 from pagemill.jobs import classify as classify_jobs
@@ -58,9 +59,9 @@ def quarantine(
     return consumers.start_quarantine(spark, topic, accepted, progress, interval)
 
 
-def backfill(topic: Topic, output: str, dead_letters: str) -> None:
+def backfill(topic: Topic, table: str, dead_letters: str) -> None:
     """Store the image topic as one typed table instead of many files."""
-    raw_zone.backfill_messages(topic, output, dead_letters)
+    raw_zone.backfill_messages(topic, table, dead_letters)
 
 
 def upsert_zone(
@@ -257,6 +258,12 @@ def watch_models(
     return monitors.start_model_monitor(log, days, progress, interval, lateness)
 
 
+def build_jar(spark: SparkSession, jar: str) -> None:
+    """Compile the image functions for machines that have no JDK."""
+    with open(jar, "xb") as copy:
+        copy.write(images.build_jar(spark).read_bytes())
+
+
 def run(spark: SparkSession, plan: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a ready-made plan on a folder of standard tables."""
     result = PLANS[plan](spark, data_dir)

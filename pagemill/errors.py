@@ -9,5 +9,9 @@ class MissingInputError(PagemillError):
     """A job has nothing to work on: no manifest, no training pages, no saved model."""
 
 
+class OutputExistsError(PagemillError):
+    """Writing to a location would destroy something that is already there."""
+
+
 class SetupError(PagemillError):
     """The cluster lacks something a job needs, such as a shared folder or an OCR engine."""

@@ -11,7 +11,7 @@ from pagemill.runtime import cached, spread
 from pagemill.sources import storage
 from pagemill.sources.file_stores import FileStore
 from pagemill.sources.manifest import append_manifest, scan_manifest, write_manifest
-from pagemill.sources.tables import VERSION, KeyedTable, write_report
+from pagemill.sources.tables import KeyedTable, write_report, write_table
 from pagemill.sources.topics import Topic
 from pagemill.taxonomy import Categories
 
@@ -49,11 +49,11 @@ def validate_zone(zone: FileStore, categories: Categories, findings: str) -> Dat
 
 
 def backfill_messages(topic: Topic, table: str, dead_letters: str) -> DataFrame:
-    """Store the topic's well-formed messages as a typed table with the image in `content`."""
+    """Store the topic's well-formed messages as a new typed table with the image in `content`."""
     columns = ("offset", "image_id", "split", "label", "category", "width", "height", "content")
     with cached(_decoded(topic)) as decoded:
         write_report(image_messages.dead_letters(decoded), dead_letters)
-        return write_report(image_messages.well_formed(decoded).select(*columns), table)
+        return write_table(image_messages.well_formed(decoded).select(*columns), table)
 
 
 def upsert_file_table(
@@ -61,30 +61,29 @@ def upsert_file_table(
 ) -> DataFrame:
     """Apply the topic to a zone kept as a file table. A message always beats a stored file.
 
-    Returns `path, action, size_bytes, sha256` of every file afterwards, where `action` is
-    'inserted', 'replaced', 'identical' or 'untouched'. Stored files are compared by digest, and
-    untouched ones are neither shuffled nor written again.
+    Returns `path, action, size_bytes, sha256` of every stored file afterwards, where `action` is
+    'inserted', 'replaced', 'identical' or 'untouched'. The merge itself does not read the existing
+    files, and the result compares them by digest.
     """
-    zone = KeyedTable(spark, table, f"{schemas.FILES}, action string", keys=["path"])
-    content, before = F.col("content"), F.col("before")
-    action = F.when(before.isNull(), "inserted").when(before == sha256(content), "identical")
+    zone = KeyedTable(spark, table, schemas.FILES, keys=["path"])
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    digest = F.struct(size, sha256(F.col("content")).alias("sha256"))
+    before = zone.read(digest.alias("old"))
     with cached(_decoded(topic)) as decoded:
         write_report(image_messages.dead_letters(decoded), dead_letters)
         arriving = image_messages.latest_files(image_messages.well_formed(decoded), zone_root)
-        version = zone.upsert(
-            arriving.join(zone.read(sha256(content).alias("before")), "path", "left").select(
-                "path",
-                F.col("sent_at").alias("modified_at"),
-                F.octet_length(content).alias("size_bytes"),
-                content,
-                action.otherwise("replaced").alias("action"),
-            )
-        )
-    return zone.read(
-        F.when(F.col(VERSION) == version, F.col("action")).otherwise("untouched").alias("action"),
-        F.octet_length(content).cast("bigint").alias("size_bytes"),
-        sha256(content).alias("sha256"),
+        version = zone.upsert(arriving.select("*", F.col("sent_at").alias("modified_at"), size))
+    written = zone.committed(version).select("path", digest.alias("new"))
+
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "untouched")
+        .when(old == new, "identical")
+        .otherwise("replaced")
     )
+    merged = before.join(written, "path", "full").withColumn("final", F.coalesce(new, old))
+    return merged.select("path", action.alias("action"), "final.*")
 
 
 def _decoded(topic: Topic) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that train, judge and save the classifier."""
+"""Jobs that train, assess and save the classifier."""
 
 import logging
 from collections.abc import Collection
@@ -43,7 +43,7 @@ def train_classifier(
     folds: int = N_FOLDS,
     categories: Categories = CATEGORIES,
 ) -> TrainingResult:
-    """Learn from the train split, judge on the test split, and serve the result from `model`.
+    """Learn from the train split, assess on the test split, and serve the result from `model`.
 
     Under `reports` go the tables cleaning, cross_validation, predictions, accuracy,
     classification_report, confusion_matrix and spot_check. `folds` 0 skips cross-validation.
@@ -98,7 +98,7 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Train on gold before and after a merge, save both, and serve the newer only if it is better.
 
-    Both are judged on the merged table's validation pages. Returns a row for each candidate.
+    Both are assessed on the merged table's validation pages. Returns a row for each candidate.
     """
     spark = current_gold.sparkSession
     validation = checkpoint(usable_pages(merged_gold, "validation"))
@@ -112,12 +112,12 @@ def retrain_and_promote(
     results = dict(zip(candidates, concurrently(spark, contend, candidates.values())))
     winner = max(results, key=lambda name: results[name][2].n_correct)
     registry, rows = ModelRegistry(spark, model), []
-    for name, (classifier, n_trained, judged) in results.items():
-        figures = {"n_trained": n_trained, "validation_accuracy": judged.accuracy}
+    for name, (classifier, n_trained, assessed) in results.items():
+        figures = {"n_trained": n_trained, "validation_accuracy": assessed.accuracy}
         version = registry.add(classifier, figures)
         if name == winner:
             registry.promote(version)
-        rows.append((name, n_trained, judged.n_pages, judged.accuracy, name == winner))
+        rows.append((name, n_trained, assessed.n_pages, assessed.accuracy, name == winner))
     return small_frame(
         spark,
         rows,

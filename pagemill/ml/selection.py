@@ -1,4 +1,4 @@
-"""Judging and choosing forests on pages they did not learn from.
+"""Assessing and choosing forests on pages they did not learn from.
 
 Functions take usable pages with `image_path, label, ocr_text`. The forests that one of them needs
 are grown side by side, since a single fit leaves the cluster idle between tree levels.
@@ -64,7 +64,7 @@ def cross_validate(
     folded = checkpoint(assign_folds(vectors, k, settings.seed))
 
     def hold_out(fold: int) -> Score:
-        forest = fit_forest(folded.where(F.col("fold") != fold), settings)
+        forest = fit_forest(folded.where(F.col("fold") != fold), settings.side_by_side(k))
         return score(predict_labels(folded.where(F.col("fold") == fold), forest))
 
     scores = concurrently(spark, hold_out, range(1, k + 1))
@@ -92,7 +92,7 @@ def out_of_fold_predictions(
 
     def hold_out(fold: int) -> DataFrame:
         others = folded.where(F.col("fold") != fold)
-        classifier = DocumentClassifier.train(others, stop_words, settings)
+        classifier = DocumentClassifier.train(others, stop_words, settings.side_by_side(k))
         predictions = classifier.predict(folded.where(F.col("fold") == fold)).select(
             "image_path",
             "label",
@@ -122,12 +122,13 @@ def tune_forest(
     spark = training.sparkSession
     vectorizer = Vectorizer.fit(training, stop_words)
     vectors, held_out = (vectorizer.labelled_vectors(pages) for pages in (training, validation))
+    shapes = sorted(itertools.product(tree_counts, depths))
 
     def attempt(shape: tuple[int, int]) -> tuple[Forest, Score]:
-        forest = fit_forest(vectors, ForestSettings(n_trees=shape[0], max_depth=shape[1]))
+        n_trees, max_depth = shape
+        forest = fit_forest(vectors, ForestSettings(n_trees, max_depth))
         return forest, score(predict_labels(held_out, forest))
 
-    shapes = sorted(itertools.product(tree_counts, depths))
     trials = dict(zip(shapes, concurrently(spark, attempt, shapes)))
     best = max(shapes, key=lambda shape: trials[shape][1].n_correct)
     classifier = DocumentClassifier(vectorizer, trials[best][0], categories)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagemill.functions import wire
 from pagemill.functions.paths import raw_image_path
 from pagemill.operators.ordering import running_totals, with_previous
-from pagemill.operators.relational import latest_per_key, with_column_once
+from pagemill.operators.relational import latest_in_place, with_column_once
 from pagemill.runtime import checkpoint
 from pagemill.taxonomy import SPLITS
 
@@ -79,9 +79,9 @@ def storage_path(root: str | None = None) -> Column:
 
 
 def latest_files(pages: DataFrame, root: str | None = None) -> DataFrame:
-    """`path, offset, sent_at, content` of the last well-formed message aimed at each path."""
+    """`path, offset, sent_at, content` of the last of the cached `pages` aimed at each path."""
     aimed = pages.select(storage_path(root).alias("path"), "offset", "sent_at", "content")
-    return latest_per_key(aimed, ["path"], "offset")
+    return latest_in_place(aimed, ["path"], "offset")
 
 
 def progress_milestones(pages: DataFrame, every: int = MILESTONE_INTERVAL) -> DataFrame:

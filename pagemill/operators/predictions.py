@@ -24,7 +24,7 @@ def distinct_scores(scores: DataFrame, *values: Column | str) -> DataFrame:
 
 
 def labelled_scores(scores: DataFrame) -> DataFrame:
-    """The rows that can be judged: a known label and complete probabilities."""
+    """The rows that can be assessed: a known label and complete probabilities."""
     known = probabilities.is_known_label(F.col("label"))
     return scores.where(known & probabilities.is_complete(F.col("probs")))
 
@@ -35,7 +35,7 @@ def fileable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(probs.isNull() | probabilities.is_complete(probs))
 
 
-def judged_predictions(scores: DataFrame) -> DataFrame:
+def assessed_predictions(scores: DataFrame) -> DataFrame:
     """`model_name, image_path, split, label, prediction` and its `probability`."""
     return distinct_scores(
         labelled_scores(scores),

@@ -56,6 +56,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return winners.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def latest_in_place(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """`latest_per_key` for cached, heavy rows with non-null keys and a unique `order`.
+
+    Only the keys are shuffled to find those that repeat. If these are few enough to broadcast, the
+    losers are filtered out where they lie.
+    """
+    contested = (
+        rows.groupBy(*keys)
+        .agg(F.max(order).alias("_highest"), F.count("*").alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .drop("_copies")
+    )
+    n_contested, size_bytes = measure_keys(contested)
+    if not n_contested:
+        return rows
+    if size_bytes > MAX_BROADCAST_BYTES:
+        return latest_per_key(rows, keys, order)
+    wins = F.col("_highest").isNull() | (F.col(order) == F.col("_highest"))
+    return rows.join(F.broadcast(contested), list(keys), "left").where(wins).select(*rows.columns)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -13,7 +13,7 @@ FROM source_scans QUALIFY image_id < 20
 """
 
 SIZE_GATE_AUDIT = """
-WITH judged AS (
+WITH assessed AS (
     SELECT split, octet_length(image) AS size,
            CASE WHEN label IS NULL OR coalesce(size, 0) = 0 THEN 'failed'
                 WHEN size > 4000 THEN 'oversize' ELSE 'sent' END AS verdict
@@ -25,5 +25,5 @@ SELECT coalesce(split, 'total') AS split,
        count(*) FILTER (verdict = 'failed') AS failed,
        count(*) FILTER (verdict = 'oversize') AS oversize,
        coalesce(sum(size) FILTER (verdict = 'sent'), 0)::BIGINT AS sent_bytes
-FROM judged GROUP BY ROLLUP (judged.split)
+FROM assessed GROUP BY ROLLUP (assessed.split)
 """

@@ -1,4 +1,4 @@
-"""Judging earlier models from the log of the probabilities they gave."""
+"""Assessing earlier models from the log of the probabilities they gave."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,39 +18,39 @@ def top_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of each model on each split."""
-    return metrics.accuracy(_judged(spark, data_dir), by=["model_name", "split"])
+    return metrics.accuracy(_assessed(spark, data_dir), by=["model_name", "split"])
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision, recall and F1 per class on the test split, with their averages."""
-    return metrics.classification_report(_judged(spark, data_dir, "test"))
+    return metrics.classification_report(_assessed(spark, data_dir, "test"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's counts of true against predicted class on the test split, zeros included."""
-    return metrics.confusion_matrix(_judged(spark, data_dir, "test"))
+    return metrics.confusion_matrix(_assessed(spark, data_dir, "test"))
 
 
 def confusion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test confusions ready to plot: a row per true category and a column per predicted one."""
     categories = Warehouse(spark, data_dir).categories()
-    return metrics.confusion_grid(_judged(spark, data_dir, "test"), categories)
+    return metrics.confusion_grid(_assessed(spark, data_dir, "test"), categories)
 
 
 def spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five test pages per model, drawn repeatably, with actual against predicted category."""
     categories = Warehouse(spark, data_dir).categories()
-    return predictions.spot_check(_judged(spark, data_dir, "test"), categories)
+    return predictions.spot_check(_assessed(spark, data_dir, "test"), categories)
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy within each band of confidence, to tell whether the confidence is honest."""
-    return calibration.confidence_bands(_judged(spark, data_dir, "test"))
+    return calibration.confidence_bands(_assessed(spark, data_dir, "test"))
 
 
 def auto_filing_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confidence above which a category can be filed unseen with 90% precision."""
-    return calibration.filing_thresholds(_judged(spark, data_dir))
+    return calibration.filing_thresholds(_assessed(spark, data_dir))
 
 
 def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models against each other on shared test pages, and whether they differ beyond chance."""
-    return metrics.compare_models(_judged(spark, data_dir, "test"))
+    return metrics.compare_models(_assessed(spark, data_dir, "test"))
 
 
 def review_queue(spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL) -> DataFrame:
@@ -72,7 +72,7 @@ def review_queue(spark: SparkSession, data_dir: str, model_name: str = CURRENT_M
 def find_misfiled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose label all models contradict in the same way, and which may need relabelling."""
     categories = Warehouse(spark, data_dir).categories()
-    return predictions.suspect_labels(_judged(spark, data_dir), categories)
+    return predictions.suspect_labels(_assessed(spark, data_dir), categories)
 
 
 def fit_confidence_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def fit_confidence_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval for each model's test accuracy."""
-    return metrics.accuracy_interval(_judged(spark, data_dir, "test"))
+    return metrics.accuracy_interval(_assessed(spark, data_dir, "test"))
 
 
 def monitor_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +94,11 @@ def monitor_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.read()
 
 
-def _judged(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+def _assessed(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     scores = Warehouse(spark, data_dir).scores()
-    return predictions.judged_predictions(scores if split is None else select_split(scores, split))
+    if split is not None:
+        scores = select_split(scores, split)
+    return predictions.assessed_predictions(scores)
 
 
 def _probabilities(spark: SparkSession, data_dir: str, split: str) -> DataFrame:

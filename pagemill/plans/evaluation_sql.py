@@ -4,7 +4,7 @@ from pagemill.plans.warehouse_sql import SCORES
 from pagemill.taxonomy import CLASS_NAMES
 
 _TESTED = f"""{SCORES},
-tested AS (SELECT * FROM judged WHERE split = 'test'),
+tested AS (SELECT * FROM assessed WHERE split = 'test'),
 classes AS (SELECT DISTINCT model_name, unnest([label, prediction]) AS class FROM tested)"""
 
 DISPLAYED_PREDICTIONS = f"""
@@ -18,7 +18,7 @@ SPLIT_ACCURACY = f"""
 WITH {SCORES}
 SELECT model_name, split, count(*) AS n_pages, count(*) FILTER (correct) AS n_correct,
        n_correct / n_pages AS accuracy
-FROM judged GROUP BY model_name, split
+FROM assessed GROUP BY model_name, split
 """
 
 CLASS_MEASURES = f"""
@@ -86,7 +86,7 @@ WITH {SCORES},
 swept AS (
     SELECT model_name, prediction, top,
            10 * count(*) FILTER (correct) OVER at_or_above >= 9 * count(*) OVER at_or_above AS safe
-    FROM judged WHERE split = 'validation'
+    FROM assessed WHERE split = 'validation'
     WINDOW at_or_above AS (PARTITION BY model_name, prediction ORDER BY top DESC)),
 thresholds AS (
     SELECT model_name, prediction, min(top) FILTER (safe) AS threshold FROM swept GROUP BY ALL)
@@ -94,7 +94,7 @@ SELECT model_name, prediction, threshold,
        count(*) FILTER (top >= threshold AND split = 'validation') AS n_validation,
        count(*) FILTER (top >= threshold AND split = 'test') AS n_test,
        count(*) FILTER (top >= threshold AND split = 'test' AND correct) AS n_test_correct
-FROM thresholds JOIN judged USING (model_name, prediction) GROUP BY ALL
+FROM thresholds JOIN assessed USING (model_name, prediction) GROUP BY ALL
 """
 
 CLASS_AUC = f"""
@@ -143,7 +143,7 @@ OUTVOTED_LABELS = f"""
 WITH {SCORES},
 votes AS (
     SELECT image_path, label, prediction, count(*) AS n_models, 100 * min(top) AS least_confidence
-    FROM judged GROUP BY image_path, label, prediction
+    FROM assessed GROUP BY image_path, label, prediction
     QUALIFY count(*) OVER (PARTITION BY image_path, label) = 1)
 SELECT image_path, filed.category AS filed_as, other.category AS suggested, n_models,
        least_confidence

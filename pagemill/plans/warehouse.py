@@ -31,7 +31,7 @@ CURRENT_MODEL = "forest_v3"
 PREVIOUS_MODEL = "forest_v2"
 
 # A backlog of images is worked off in micro-batches of this size per core.
-BATCH_BYTES_PER_CORE = 512 << 20
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
 @dataclass(frozen=True)

@@ -159,7 +159,7 @@ vocabulary AS (
 VOCABULARY = f"{PAGES},{vocabulary_of('training')}"
 
 # `scores` has each logged score once, with a prediction if its probabilities are complete.
-# `judged` has those that can be right or wrong, and `filed` those that decide a category.
+# `assessed` has those that can be right or wrong, and `filed` those that decide a category.
 SCORES = """
 scores AS (
     SELECT *,
@@ -168,7 +168,7 @@ scores AS (
            CASE WHEN complete THEN list_max(probs) END AS top,
            CASE WHEN complete THEN list_position(probs, list_max(probs)) - 1 END AS prediction
     FROM (SELECT DISTINCT ON (image_path, model_name) * FROM page_scores)),
-judged AS (
+assessed AS (
     SELECT *, prediction = label AS correct FROM scores WHERE complete AND label BETWEEN 0 AND 15),
 filed AS (
     SELECT s.*, coalesce(c.category, 'Unreadable') AS category

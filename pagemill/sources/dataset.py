@@ -24,7 +24,7 @@ def scan_labeled_dataset(
     tagged = [
         reader.parquet(f"{location}/{split}").withColumn("split", F.lit(split))
         for split in splits
-        if storage.exists(spark, f"{location}/{split}")
+        if storage.is_folder(spark, location) and storage.exists(spark, f"{location}/{split}")
     ]
     return reduce(DataFrame.unionByName, tagged) if tagged else reader.parquet(location)
 

@@ -160,4 +160,6 @@ class TableStore(FileStore):
         return rows.join(values.hint("merge"), path, "left").fillna({"found": False})
 
     def _table(self) -> DataFrame:
+        if not storage.exists(self.spark, self.location):
+            raise MissingInputError(f"there is no file table at {self.location}")
         return KeyedTable(self.spark, self.location, schemas.FILES, keys=["path"]).read()

@@ -14,6 +14,7 @@ STORED_GOLD = f"{schemas.GOLD}, ocr_failed boolean, action string"
 
 def write_gold(pages: DataFrame, location: str) -> None:
     """Store `pages` as plain, unpartitioned Parquet in place of any earlier table."""
+    storage.require_replaceable(pages.sparkSession, location)
     pages.write.mode("overwrite").parquet(location)
 
 

@@ -12,6 +12,7 @@ from pagemill.sources import storage
 
 def write_manifest(manifest: DataFrame, location: str) -> None:
     """Store `manifest` in place of any earlier one."""
+    storage.require_replaceable(manifest.sparkSession, location)
     manifest.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         location, partitionBy="split"
     )

@@ -11,6 +11,11 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from pagemill.errors import OutputExistsError
+
+# What a finished and an interrupted write by Spark leave in a table's folder.
+_TRACES_OF_A_TABLE = ("_SUCCESS", "_temporary")
+
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -30,6 +35,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at `location`. HDFS refuses to look below a file."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Raise unless overwriting `location` would replace nothing, or only a table's files."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path) or not file_system.listStatusIterator(path).hasNext():
+        return
+    traces = (exists(spark, f"{location}/{trace}") for trace in _TRACES_OF_A_TABLE)
+    if not (is_folder(spark, location) and any(traces)):
+        raise OutputExistsError(f"{location} holds something other than an earlier output")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless something is there already."""
     file_system, path = _locate(spark, location)
@@ -59,6 +80,8 @@ def next_number(entries: list[tuple[int, str]]) -> int:
 
 def commit_parquet(rows: DataFrame, folder: str) -> None:
     """Write a new Parquet folder that readers see either whole or not at all."""
+    if exists(rows.sparkSession, folder):
+        raise OutputExistsError(f"{folder} already exists")
     staging = _staging_name(folder)
     rows.write.parquet(staging)
     _rename_new(rows.sparkSession, staging, folder)
@@ -88,13 +111,13 @@ def read_json(spark: SparkSession, location: str) -> Any:
 
 def _staging_name(location: str) -> str:
     """A sibling of `location` whose leading underscore hides it from Spark's file listing."""
-    parent, slash, _ = location.rpartition("/")
+    parent, slash, _ = location.rstrip("/").rpartition("/")
     return f"{parent}{slash}_staging-{uuid.uuid4().hex}"
 
 
 def _rename_new(spark: SparkSession, source: str, target: str) -> None:
     file_system, target_path = _locate(spark, target)
     if file_system.exists(target_path):
-        raise FileExistsError(f"{target} was written by someone else")
+        raise OutputExistsError(f"{target} already exists")
     if not file_system.rename(_locate(spark, source)[1], target_path):
         raise OSError(f"could not rename {source} to {target}")

@@ -1,4 +1,4 @@
-"""Parquet result tables: plain ones, and two kinds that grow by atomically committed folders."""
+"""Parquet result tables. They grow by atomically committed folders and never lose a file."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagemill.errors import MissingInputError
 from pagemill.operators.relational import latest_per_key, measure_keys, sized_for_join
 from pagemill.runtime import small_frame
 from pagemill.sources import storage
@@ -83,6 +84,10 @@ class KeyedTable:
         unchanged = snapshot.select(*columns).join(changed, list(self.keys), "left_anti")
         return self._newest_rows(changes, columns).unionByName(unchanged)
 
+    def committed(self, version: int) -> DataFrame:
+        """The rows that one commit wrote."""
+        return self.spark.read.schema(self.schema).parquet(dict(self._commits())[version])
+
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace `rows`, which hold each key once. Returns the commit's version."""
         n_folders = len(self._live_folders())
@@ -110,6 +115,8 @@ class KeyedTable:
         return latest_per_key(rows, self.keys, "_rank").drop("_rank")
 
     def _commits(self) -> list[tuple[int, str]]:
+        if not storage.is_folder(self.spark, self.location):
+            return []
         folder = f"{self.location}/_versions"
         entries = storage.numbered_entries(self.spark, folder)
         return [(version, f"{folder}/{name}") for version, name in entries]
@@ -130,7 +137,21 @@ class KeyedTable:
         return version
 
 
-def write_report(rows: DataFrame, location: str) -> DataFrame:
-    """Store a job's result as plain Parquet in place of the last run's, and read it back."""
-    rows.write.mode("overwrite").parquet(location)
+def write_table(rows: DataFrame, location: str) -> DataFrame:
+    """Store `rows` as a new plain Parquet table, and read it back."""
+    storage.commit_parquet(rows, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def write_report(rows: DataFrame, location: str) -> DataFrame:
+    """Store a run's result in the next numbered folder under `location`, and read it back."""
+    run = storage.next_number(storage.numbered_entries(rows.sparkSession, location))
+    return write_table(rows, f"{location}/{storage.numbered_name(run, 'run')}")
+
+
+def read_report(spark: SparkSession, location: str) -> DataFrame:
+    """The result that `write_report` stored last."""
+    runs = storage.numbered_entries(spark, location)
+    if not runs:
+        raise MissingInputError(f"there is no report under {location}")
+    return spark.read.parquet(f"{location}/{runs[-1][1]}")

@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.errors import MissingInputError
 from pagemill.functions.wire import MAX_MESSAGE_BYTES
 from pagemill.sources import storage
 
@@ -111,7 +112,8 @@ class FolderTopic(Topic):
     def subscribe(self, progress: str, start: Start = "earliest") -> DataFrame:
         if start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
-        storage.make_folder(self.spark, self.location)
+        if not storage.exists(self.spark, self.location):
+            raise MissingInputError(f"there is no topic at {self.location}")
         joined = f"{progress}/subscription.json"
         if not storage.exists(self.spark, joined):
             end = self._last_offset(self.location) if start == "latest" else None
@@ -142,6 +144,11 @@ class FolderTopic(Topic):
             stored = records.select(F.col("offset").alias(self.offset_column), "sent_at", "value")
             storage.commit_parquet(stored, f"{self.location}/{name}")
 
+    def create(self) -> "FolderTopic":
+        """Make the folder, so that consumers can subscribe before anything is published."""
+        storage.make_folder(self.spark, self.location)
+        return self
+
     @property
     def _schema(self) -> str:
         return f"`{self.offset_column}` bigint, sent_at timestamp, value binary"

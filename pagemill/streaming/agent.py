@@ -102,9 +102,9 @@ class ArchiveAgent:
         claims = self.archive.probe(earliest, "archive_path").select(
             "offset", (~F.col("found")).alias("stored")
         )
-        judged = lookup_once(events, "target", "offset", lambda keys: keys.join(verdicts, "target"))
         return (
-            judged.join(claims, "offset", "left")
+            lookup_once(events, "target", "offset", lambda keys: keys.join(verdicts, "target"))
+            .join(claims, "offset", "left")
             .fillna({"outcome": "malformed", "stored": False})
             .withColumn("file_name", file_name(F.col("target")))
         )

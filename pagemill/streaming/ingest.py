@@ -13,7 +13,7 @@ from pagemill.functions.ocr import OcrEngine
 from pagemill.functions.paths import is_storable, normalize_category
 from pagemill.operators import messages
 from pagemill.operators.pages import ocr_columns
-from pagemill.operators.relational import latest_per_key, with_column_once
+from pagemill.operators.relational import latest_in_place, with_column_once
 from pagemill.runtime import cached, spread
 from pagemill.sources import storage
 from pagemill.sources.file_stores import FolderStore
@@ -166,7 +166,7 @@ def start_gold_upsert(
             pages = messages.well_formed(decoded).select(
                 *messages.PAGE_KEY, "offset", "label", category, "content"
             )
-            latest = latest_per_key(pages, messages.PAGE_KEY, "offset")
+            latest = latest_in_place(pages, messages.PAGE_KEY, "offset")
             read = with_column_once(latest, "text", engine(F.col("content")))
             gold.upsert(read.withColumns(ocr_columns(F.col("text"))))
 

@@ -74,7 +74,7 @@ def jpeg(text: str | None = None, width: int = 8, height: int = 8, channels: int
     ]
     n_bits = 2 * channels * math.ceil(width / 8) * math.ceil(height / 8)
     blocks = ((1 << (-n_bits % 8)) - 1).to_bytes(math.ceil(n_bits / 8), "big")
-    head = b"".join(struct.pack(">BBH", 0xFF, mark, len(body) + 2) + body for mark, body in segments)
+    head = b"".join(struct.pack(">BBH", 0xFF, tag, len(body) + 2) + body for tag, body in segments)
     return b"\xff\xd8" + head + blocks + b"\xff\xd9"
 
 

@@ -145,9 +145,10 @@ def _uploads() -> list[tuple]:
 
 
 def _events() -> list[tuple]:
+    stuck = event("temp_uploads/s1/scan.jpg")
     timed = [
         (5, event("temp_uploads/s2/scan.jpg", None)),
-        *((minute, event("temp_uploads/s1/scan.jpg")) for minute in (10, -1, -1, -1.01, 10.01, 900)),
+        *((minute, stuck) for minute in (10, -1, -1, -1.01, 10.01, 900)),
         (12, event(f"{INTAKE_ROOT}/temp_uploads/s2/Scan.JPG", "RETRY")),
         (1, None),
         (1, b"\xff\xfe{"),

@@ -58,7 +58,7 @@ def test_auc_equals_the_share_of_pairs_won(frame, many_partitions):
         ("m", draw.randrange(3), probs(p0=draw.random(), p1=draw.choice([0.0, -0.0, 0.5])))
         for _ in range(200)
     ]
-    found = {row.label: row.auc for row in metrics.class_roc_auc(frame(PROBABILITIES, rows)).collect()}
+    found = dict(metrics.class_roc_auc(frame(PROBABILITIES, rows)).select("label", "auc").collect())
     for label in range(3):
         own, others = ([p[label] for _, y, p in rows if (y == label) is s] for s in (True, False))
         wins = sum((a > b) + (a == b) / 2 for a in own for b in others)
@@ -82,7 +82,7 @@ def assert_best_exponent(row, labelled):
 def test_exponents_match_a_fine_grid(spark, sample_dir):
     fitted = evaluation.fit_confidence_temperature(spark, sample_dir).collect()
     assert len(fitted) == 3
-    own = f"WITH {SCORES} SELECT label, probs FROM judged WHERE split = $1 AND model_name = $2"
+    own = f"WITH {SCORES} SELECT label, probs FROM assessed WHERE split = $1 AND model_name = $2"
     with connect(sample_dir) as database:
         for row in fitted:
             labelled = database.execute(own, ["validation", row.model_name]).fetchall()

@@ -67,6 +67,16 @@ def test_latest_and_top_rows(frame, rows):
     assert set(top.collect()) == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_latest_rows_in_place_with_and_without_a_broadcast(
+    frame, rows, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    keyed = [row for row in rows if row[0] is not None]
+    latest = relational.latest_in_place(frame(SCHEMA, keyed), ["g"], "k")
+    assert sorted(latest.collect()) == sorted(group[-1] for group in grouped(keyed))
+
+
 def test_a_hot_key_is_resolved_once_and_joined_in_many_tasks(frame, rows):
     def resolve(keys):
         assert sorted(row.g for row in keys.collect()) == ["cold", "hot", "single"]

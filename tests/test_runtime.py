@@ -45,7 +45,8 @@ def test_a_lookup_table_that_outgrew_its_bound_is_refused(spark):
 
 
 def test_settings_are_put_back(spark):
-    with runtime.session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.made.up": "1"}):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.made.up": "1"}
+    with runtime.session_settings(spark, settings):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.made.up", None) is None

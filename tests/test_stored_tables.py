@@ -5,12 +5,13 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from pagemill.errors import MissingInputError
+from pagemill.errors import MissingInputError, OutputExistsError
 from pagemill.jobs import archive, gold, raw_zone
 from pagemill.plans.warehouse import RAW_ZONE_ROOT, STORE_URI, Warehouse
 from pagemill.sources.file_stores import FolderStore, TableStore
-from pagemill.sources.gold import scan_gold
+from pagemill.sources.gold import scan_gold, write_gold
 from pagemill.sources.manifest import gather_fragments, scan_manifest
+from pagemill.sources.tables import read_report
 from tests.builders import at, jpeg, read_files, write_files
 
 FILES = {
@@ -42,6 +43,14 @@ def test_a_rebuilt_manifest_has_no_old_rows(spark, zone, zone_root, tmp_path):
     assert (location / "split=train").is_dir() and not (location / "split=test").exists()
 
 
+@pytest.mark.parametrize("write", [raw_zone.rebuild_manifest, write_gold])
+@pytest.mark.parametrize("target", [".", "loose.jpg"])
+def test_only_an_earlier_table_is_ever_overwritten(zone, zone_root, write, target):
+    with pytest.raises(OutputExistsError):
+        write(raw_zone.list_zone(zone), str(zone_root / target))
+    assert read_files(zone_root) == FILES
+
+
 def test_a_killed_refresh_adds_no_row_twice(zone, zone_root, tmp_path):
     location = tmp_path / "manifest"
     raw_zone.rebuild_manifest(raw_zone.list_zone(zone), str(tmp_path / "finished task"))
@@ -90,10 +99,8 @@ def test_missing_and_broken_files_keep_their_gold_row(spark, frame, zone, engine
 def test_merging_into_gold_again_changes_nothing(spark, odd_dir, engine):
     warehouse = Warehouse(spark, odd_dir)
     location = warehouse.copy_of_gold()
-    first, second = (
-        set(gold.merge_into_gold(spark, warehouse.raw_zone(), engine, location, STORE_URI).collect())
-        for _ in range(2)
-    )
+    arguments = (spark, warehouse.raw_zone(), engine, location, STORE_URI)
+    first, second = (gold.merge_into_gold(*arguments).collect() for _ in range(2))
     stored = set(scan_gold(spark, location).collect())
     assert {row[:-1] for row in first} == {row[:-1] for row in second} == stored
     assert {row.action for row in second} == {"updated", "kept"}
@@ -103,11 +110,11 @@ def test_a_retry_stores_recovered_text_and_nothing_else(spark, odd_dir, engine):
     warehouse = Warehouse(spark, odd_dir)
     location = warehouse.copy_of_gold()
 
-    def refuses_pages_with_text(content):
+    def refuses_known_pages(content):
         text = engine(content)
         return F.when(text.startswith("dear"), F.raise_error("read again")).otherwise(text)
 
-    gold.retry_blank_pages(spark, warehouse.raw_zone(), refuses_pages_with_text, location, STORE_URI)
+    gold.retry_blank_pages(spark, warehouse.raw_zone(), refuses_known_pages, location, STORE_URI)
     before, after = set(warehouse.gold().collect()), set(scan_gold(spark, location).collect())
     [old], [new] = before - after, after - before
     assert new == (*old[:-1], "Invoice total due\r  remit café")
@@ -119,9 +126,10 @@ def test_upserting_the_zone_again_changes_no_bytes(spark, odd_dir, tmp_path):
     arguments = (spark, warehouse.image_topic(), table, RAW_ZONE_ROOT, str(tmp_path / "dead"))
     first, second = (raw_zone.upsert_file_table(*arguments).collect() for _ in range(2))
     stored = TableStore(spark, table).files().select("path", F.sha2("content", 256)).collect()
-    assert {(r.path, r.sha256) for r in first} == {(r.path, r.sha256) for r in second} == set(stored)
+    for report in (first, second):
+        assert sorted((row.path, row.sha256) for row in report) == sorted(stored)
     assert {row.action for row in second} == {"identical", "untouched"}
-    assert spark.read.parquet(str(tmp_path / "dead")).count() == 27
+    assert read_report(spark, str(tmp_path / "dead")).count() == 27
 
 
 def test_archiving_keeps_earlier_files_and_lists_missing_ones(spark, frame, tmp_path):
@@ -137,7 +145,7 @@ def test_archiving_keeps_earlier_files_and_lists_missing_ones(spark, frame, tmp_
         archive.archive_filings(filings, zone, store, str(tmp_path / "missing"))
         archived = read_files(tmp_path / "archive")
         assert archived == {"memo/a.jpg": b"early", "memo/b.jpg": b"old", "memo/c.jpg": b""}
-    missing = spark.read.parquet(str(tmp_path / "missing")).collect()
+    missing = read_report(spark, str(tmp_path / "missing")).collect()
     assert missing == [(f"{zone.location}/gone/a.jpg",)]
 
 
@@ -148,5 +156,5 @@ def test_refiling_stores_the_index_and_the_moves(spark, frame, tmp_path):
     newer = frame(schema, [("b", "memo"), ("c", "form"), ("d", "form")])
     for expected_moves in ([("c", "memo", "form")], []):
         archive.refile(index, newer, moves)
-        assert spark.read.parquet(moves).collect() == expected_moves
+        assert read_report(spark, moves).collect() == expected_moves
         assert dict(index.read().collect()) == {"a": "memo", "b": "memo", "c": "form", "d": "form"}

@@ -114,8 +114,10 @@ def test_ingest_survives_a_lost_task_and_a_crash_mid_batch(
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             run(consumer.start, topic)
     run(consumer.start, topic)
-    folder = "train/memo_class_15"
-    assert read_files(tmp_path / "raw") == {f"{folder}/img_1.jpg": b"a", f"{folder}/img_2.jpg": b"b"}
+    assert read_files(tmp_path / "raw") == {
+        "train/memo_class_15/img_1.jpg": b"a",
+        "train/memo_class_15/img_2.jpg": b"b",
+    }
     assert consumer.tally() == ingest.IngestTally({"train": 2}, n_rejected=2, highest_offset=4)
     letters = consumer.dead_letters.read().select("offset", "reason", "value").collect()
     assert sorted(letters) == [(2, "json", values[2]), (4, "path", values[4])]
@@ -169,7 +171,7 @@ def test_uploads_and_events_find_each_other_across_restarts(spark, arriving, run
 
 
 @pytest.mark.parametrize("job", ["throughput", "scores", "matches"])
-def test_a_lateness_bounds_the_state_and_spares_timely_rows(spark, arriving, odd_dir, progress, job):
+def test_a_lateness_bounds_state_and_spares_timely_rows(spark, arriving, odd_dir, progress, job):
     tables, output = Warehouse(spark, odd_dir), f"{progress}-table"
     if job == "throughput":
         hours = monitors.throughput_table(spark, output)
@@ -190,7 +192,7 @@ def test_a_lateness_bounds_the_state_and_spares_timely_rows(spark, arriving, odd
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, frame, tmp_path, progress):
-    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic = FolderTopic(spark, str(tmp_path / "topic")).create()
     consumer = ingest.ImageIngest(FolderStore(spark, str(tmp_path / "raw")), progress)
     query = consumer.start(topic, interval="100 milliseconds")
     try:
@@ -247,9 +249,10 @@ def test_the_agent_archives_the_first_of_each_name(
         {1: "2/a.jpg", 2: "1/a.jpg", 3: "2/a.jpg", 4: "taken.jpg", 5: None},
         {6: "3/a.jpg", 7: "blank.jpg", 8: "cut.jpg", 9: "../private.jpg"},
     ]
+    setup = (saved_model, engine, uploads, uploads.location, archive, progress)
     for paths in deliveries:
         topic.forward(frame(RECORDS, records({n: event(path) for n, path in paths.items()})))
-        worker = agent.ArchiveAgent(saved_model, engine, uploads, uploads.location, archive, progress)
+        worker = agent.ArchiveAgent(*setup)
         run(worker.start, topic, crash=True)
     results = worker.results.read().orderBy("offset").select("outcome", "archive_path", "stored")
     assert results.collect() == [

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pagemill.errors import MissingInputError, OutputExistsError
 from pagemill.sources import storage
-from pagemill.sources.tables import VERSION, BatchLog, KeyedTable
+from pagemill.sources.tables import VERSION, BatchLog, KeyedTable, read_report, write_report
 from pagemill.sources.topics import FolderTopic, KafkaTopic
 from tests.builders import at
 
@@ -46,11 +47,24 @@ def test_the_newest_column_decides_also_across_compaction(spark, frame, tmp_path
 def test_committed_files_are_never_overwritten(spark, tmp_path):
     location = str(tmp_path / "a" / "note.json")
     storage.commit_json(spark, location, {"é": 1})
-    with pytest.raises(FileExistsError):
+    with pytest.raises(OutputExistsError):
         storage.commit_json(spark, location, {})
     assert storage.read_json(spark, location) == {"é": 1}
 
 
+def test_each_run_adds_a_report_and_the_last_one_is_read(spark, frame, tmp_path):
+    with pytest.raises(MissingInputError):
+        read_report(spark, str(tmp_path))
+    first, second = (write_report(frame(SCHEMA, [("a", n)]), str(tmp_path)) for n in (1, 2))
+    assert first.collect() == [("a", 1)]
+    assert second.collect() == read_report(spark, str(tmp_path)).collect() == [("a", 2)]
+
+
+def test_subscribing_to_a_mistyped_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        FolderTopic(spark, str(tmp_path / "none")).subscribe(str(tmp_path / "progress"))
+
+
 def test_offsets_rise_with_each_delivery_and_a_token_is_delivered_once(spark, frame, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     for token, values in [("x", [b"1"] * 9), ("y", []), ("x", [b"again"]), (None, [b"2"] * 9)]:

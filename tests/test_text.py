@@ -29,7 +29,8 @@ def test_null_has_no_text_and_no_tokens(apply):
 
 
 def test_tokens_in_several_scripts(apply):
-    [tokens] = apply(text.tokenize, ["The e-mail I sent: INV_42, $1,250.00 don't café x² Straße 中文"])
+    page = "The e-mail I sent: INV_42, $1,250.00 don't café x² Straße 中文"
+    [tokens] = apply(text.tokenize, [page])
     assert " ".join(tokens) == "the mail sent inv_42 250 00 don café x² straße 中文"
 
 

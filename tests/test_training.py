@@ -14,6 +14,7 @@ from pagemill.ml.registry import ModelRegistry
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.plans import training
 from pagemill.plans.warehouse import Warehouse
+from pagemill.sources.tables import read_report
 from tests.builders import PAGES, SMALL_FOREST, STOP_WORDS, topical_pages
 
 # Usable pages in the odd tables.
@@ -56,7 +57,8 @@ def test_cross_validation(spark, odd_dir):
 
 def test_out_of_fold_predictions_use_the_published_folds(spark, odd_dir):
     rows = training.out_of_fold_predictions(spark, odd_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted(training.assign_folds(spark, odd_dir).collect())
+    folds = training.assign_folds(spark, odd_dir).collect()
+    assert sorted(row[:3] for row in rows) == sorted(folds)
     right = [row for row in rows if row.prediction == row.label]
     assert all(0 <= row.p_label <= row.p_predicted <= 1 for row in rows)
     assert all(row.p_label == row.p_predicted for row in right) and len(right) > 0.85 * N_TRAIN
@@ -89,7 +91,7 @@ def test_the_training_job_leaves_reports_and_a_serving_model(spark, odd_dir, tmp
     result = jobs.train_classifier(gold, STOP_WORDS, model, str(tmp_path), SMALL_FOREST, folds=2)
 
     def report(name):
-        return spark.read.parquet(str(tmp_path / name)).collect()
+        return read_report(spark, str(tmp_path / name)).collect()
 
     assert (result.n_trained, result.test.n_pages) == (N_TRAIN, N_TEST)
     assert result.test.accuracy > 0.85 and report("accuracy") == [("forest", *result.test)]
