@@ -143,6 +143,19 @@ def train(
     training.train_classifier(scan_gold(spark, gold), stop_words, model, reports, settings, folds)
 
 
+def tune(spark: SparkSession, gold: str, model: str, stop_words: list[str]) -> DataFrame:
+    """Choose the forest's size and depth on the validation split, and save the winner."""
+    return training.tune_classifier(scan_gold(spark, gold), stop_words, model)
+
+
+def retrain(spark: SparkSession, gold: str, model: str, stop_words: list[str]) -> DataFrame:
+    """Train anew, and replace the serving classifier only if the new one is better."""
+    pages, registry = scan_gold(spark, gold), ModelRegistry(spark, model)
+    current = training.serving_candidate(registry)
+    retrained = training.train_candidate(pages, stop_words)
+    return training.promote_if_better(current, retrained, pages, registry)
+
+
 def promote(spark: SparkSession, model: str, version: int) -> None:
     """Serve another saved version of the classifier, for instance to roll back."""
     ModelRegistry(spark, model).promote(version)
@@ -172,6 +185,32 @@ def announce(
     return intake.start_announcing(files, topic, intake_root, progress, interval)
 
 
+def tail_events(
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    progress: str,
+    start: Start = "latest",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Record the inbound events that arrive from now on."""
+    return intake.start_event_tail(topic, intake.event_log(spark, table), progress, start, interval)
+
+
+def keywords(
+    spark: SparkSession,
+    files: FileStore,
+    model: str,
+    table: str,
+    progress: str,
+    engine: OcrEngine,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Record the terms that weigh most in each upload, by the serving model's vocabulary."""
+    vectorizer, log = load_model(spark, model).vectorizer, intake.keyword_log(spark, table)
+    return intake.start_upload_keywords(files, vectorizer, engine, log, progress, interval)
+
+
 def analyze(
     spark: SparkSession, files: FileStore, model: str, output: str, engine: OcrEngine
 ) -> DataFrame:
@@ -245,6 +284,25 @@ def watch_throughput(
     return monitors.start_hourly_throughput(topic, hours, progress, interval, lateness)
 
 
+def watch_uploads(
+    spark: SparkSession,
+    files: FileStore,
+    topic: Topic,
+    intake_root: str,
+    progress: str,
+    interval: str | None = None,
+    lateness: str | None = None,
+) -> StreamingQuery:
+    """Match arriving uploads with the events that announce them."""
+    matcher = intake.UploadMatcher(spark, progress)
+    return matcher.start(files, topic, intake_root, interval, lateness)
+
+
+def unannounced(spark: SparkSession, progress: str) -> DataFrame:
+    """Show the uploads for which watch-uploads has seen no timely event."""
+    return intake.UploadMatcher(spark, progress).summary().where("n_events = 0").select("path")
+
+
 def watch_models(
     spark: SparkSession,
     scores: str,

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pagemill.ml.classifier import DocumentClassifier
 from pagemill.ml.forest import ForestSettings, fit_forest
 from pagemill.ml.registry import ModelRegistry, save_model
-from pagemill.ml.selection import N_FOLDS, Score, cross_validate, score
+from pagemill.ml.selection import N_FOLDS, Score, cross_validate, score, tune_forest
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators import metrics
 from pagemill.operators.pages import cleaning_report, usable_pages
@@ -89,37 +90,61 @@ def _evaluate(classifier: DocumentClassifier, pages: DataFrame, reports: str) ->
     return predictions
 
 
-def retrain_and_promote(
-    current_gold: DataFrame,
-    merged_gold: DataFrame,
-    stop_words: Collection[str],
-    model: str,
-    settings: ForestSettings = ForestSettings(),
+def tune_classifier(gold: DataFrame, stop_words: Collection[str], model: str) -> DataFrame:
+    """Pick the forest's size and depth on the validation split and serve the winner from `model`.
+
+    Returns a row for each combination tried.
+    """
+    splits = (usable_pages(gold, split) for split in ("train", "validation", "test"))
+    trials, classifier = tune_forest(*splits, stop_words)
+    best = trials.where("chosen").first()
+    figures = {"validation_accuracy": best.accuracy, "test_accuracy": best.test_accuracy}
+    save_model(gold.sparkSession, classifier, model, figures)
+    return trials
+
+
+class Candidate(NamedTuple):
+    """A classifier that may get to serve, and the number of pages it learned from, if known."""
+
+    classifier: DocumentClassifier
+    n_trained: int | None
+
+
+def train_candidate(
+    gold: DataFrame, stop_words: Collection[str], settings: ForestSettings = ForestSettings()
+) -> Candidate:
+    """A new classifier from the train split."""
+    training = checkpoint(usable_pages(gold, "train").select("image_path", "label", "ocr_text"))
+    return Candidate(DocumentClassifier.train(training, stop_words, settings), training.count())
+
+
+def serving_candidate(registry: ModelRegistry) -> Candidate:
+    """The classifier that serves now."""
+    version = registry.serving_version()
+    return Candidate(registry.load(version), registry.scores(version).get("n_trained"))
+
+
+def promote_if_better(
+    current: Candidate, retrained: Candidate, gold: DataFrame, registry: ModelRegistry
 ) -> DataFrame:
-    """Train on gold before and after a merge, save both, and serve the newer only if it is better.
+    """Save both with their accuracy on gold's validation split, and serve the better one.
 
-    Both are assessed on the merged table's validation pages. Returns a row for each candidate.
+    On a tie that is `current`. Returns a row for each candidate.
     """
-    spark = current_gold.sparkSession
-    validation = checkpoint(usable_pages(merged_gold, "validation"))
-    candidates = {"current": current_gold, "retrained": merged_gold}
-
-    def contend(gold: DataFrame) -> tuple[DocumentClassifier, int, Score]:
-        training = checkpoint(usable_pages(gold, "train"))
-        classifier = DocumentClassifier.train(training, stop_words, settings)
-        return classifier, training.count(), score(classifier.predict(validation))
-
-    results = dict(zip(candidates, concurrently(spark, contend, candidates.values())))
-    winner = max(results, key=lambda name: results[name][2].n_correct)
-    registry, rows = ModelRegistry(spark, model), []
-    for name, (classifier, n_trained, assessed) in results.items():
-        figures = {"n_trained": n_trained, "validation_accuracy": assessed.accuracy}
+    validation = checkpoint(usable_pages(gold, "validation").select("label", "ocr_text"))
+    candidates = {"current": current, "retrained": retrained}
+    scores = {name: score(each.classifier.predict(validation)) for name, each in candidates.items()}
+    winner = max(candidates, key=lambda name: scores[name].n_correct)
+    rows = []
+    for name, (classifier, n_trained) in candidates.items():
+        n_validation, _, accuracy = scores[name]
+        figures = {"n_trained": n_trained, "validation_accuracy": accuracy}
         version = registry.add(classifier, figures)
         if name == winner:
             registry.promote(version)
-        rows.append((name, n_trained, assessed.n_pages, assessed.accuracy, name == winner))
+        rows.append((name, n_trained, n_validation, accuracy, name == winner))
     return small_frame(
-        spark,
+        registry.spark,
         rows,
         "candidate string, n_trained bigint, n_validation bigint, accuracy double, serving boolean",
     )

@@ -1,7 +1,7 @@
 """The random forest, on pages that have `image_path, label, features`."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -20,9 +20,9 @@ Forest = RandomForestClassificationModel
 # limit is memory: MLlib keeps a page as one integer per term.
 PAGES_PER_TASK = 25_000
 
-# An input too small to fill a few such tasks is still split, into parts of at least this size.
-SMALL_INPUT_TASKS = 8
-SMALL_INPUT_PAGES_PER_TASK = 400
+# An input too small to fill a few such tasks is still split, into parts of about this size or more.
+SMALL_INPUT_TASKS = 4
+SMALL_INPUT_PAGES_PER_TASK = 600
 
 # Declares all classes, so that one missing from the training pages still gets a probability, 0.
 _ALL_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
@@ -37,8 +37,6 @@ class ForestSettings:
 
     `max_bins` is 2 because a term's weight is zero in nearly all pages. The one threshold then
     falls between absent and present, and further ones would crowd just above it.
-
-    `concurrent_fits` says how many forests are grown side by side and so share the cores.
     """
 
     n_trees: int = 100
@@ -46,10 +44,6 @@ class ForestSettings:
     max_leaves: int = 2048
     max_bins: int = 2
     seed: int = SEED
-    concurrent_fits: int = 1
-
-    def side_by_side(self, n_fits: int) -> "ForestSettings":
-        return replace(self, concurrent_fits=n_fits)
 
 
 def fit_forest(vectors: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
@@ -57,10 +51,11 @@ def fit_forest(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     n_pages = vectors.count()
     if not n_pages:
         raise MissingInputError("there are no training pages")
+    few = min(SMALL_INPUT_TASKS, n_pages / SMALL_INPUT_PAGES_PER_TASK)
+    tasks = math.ceil(max(few, n_pages / PAGES_PER_TASK))
     # Bootstrap samples are drawn by row position. Fixing the rows' order lets a lost partition be
     # rebuilt with the very samples that the half-grown trees were started on.
-    ordered = vectors.repartition(_task_count(n_pages, settings), "image_path")
-    ordered = ordered.sortWithinPartitions("label", "image_path")
+    ordered = vectors.repartition(tasks, "image_path").sortWithinPartitions("label", "image_path")
     label = F.col("label").cast("double").alias("label", metadata=_ALL_CLASSES)
     learner = RandomForestClassifier(
         numTrees=settings.n_trees,
@@ -77,11 +72,6 @@ def fit_forest(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     return learner.fit(checkpoint(ordered.select(label, "features")))
 
 
-def _task_count(n_pages: int, settings: ForestSettings) -> int:
-    few = min(SMALL_INPUT_TASKS / settings.concurrent_fits, n_pages / SMALL_INPUT_PAGES_PER_TASK)
-    return math.ceil(max(few, n_pages / PAGES_PER_TASK))
-
-
 def predict_labels(vectors: DataFrame, forest: Forest) -> DataFrame:
     """Add `probs`, one probability per class, and `prediction`, the likeliest label."""
     scored = forest.transform(vectors)

@@ -1,5 +1,7 @@
 """Training, validating and comparing classifiers on the gold table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from pagemill.functions.scores import confidence, predicted_category
 from pagemill.jobs import training, workflows
 from pagemill.jobs.gold import merge_into_gold
 from pagemill.ml import baselines, selection
-from pagemill.ml.registry import load_model, save_model
+from pagemill.ml.registry import ModelRegistry, load_model, save_model
 from pagemill.operators.pages import readable_pages, select_split, usable_pages
 from pagemill.plans.warehouse import STORE_URI, Warehouse
-from pagemill.runtime import spread, work_folder
+from pagemill.runtime import concurrently, spread, work_folder
 
 # Two probabilities this close count as the same.
 RELOAD_TOLERANCE = 1e-9
@@ -77,10 +79,9 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's size and depth on the validation pages, then test and save the winner."""
     warehouse = Warehouse(spark, data_dir)
-    splits = (warehouse.pages(split) for split in ("train", "validation", "test"))
-    trials, chosen = selection.tune_forest(*splits, warehouse.stop_words())
-    save_model(spark, chosen, work_folder(spark, "model"))
-    return trials
+    return training.tune_classifier(
+        spread(warehouse.gold()), warehouse.stop_words(), work_folder(spark, "model")
+    )
 
 
 def forest_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +103,10 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_into_gold(
         spark, warehouse.raw_zone(), ocr.text_layer(spark), warehouse.copy_of_gold(), STORE_URI
     )
-    return training.retrain_and_promote(
-        spread(warehouse.gold()), merged, warehouse.stop_words(), work_folder(spark, "model")
-    )
+    train = partial(training.train_candidate, stop_words=warehouse.stop_words())
+    current, retrained = concurrently(spark, train, [spread(warehouse.gold()), merged])
+    registry = ModelRegistry(spark, work_folder(spark, "model"))
+    return training.promote_if_better(current, retrained, merged, registry)
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

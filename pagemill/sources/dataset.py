@@ -36,7 +36,7 @@ def scan_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_scores(spark: SparkSession, location: str) -> DataFrame:
     """The score log as a stream."""
-    return spark.readStream.schema(schemas.SCORES).parquet(location, recursiveFileLookup=True)
+    return storage.arriving_files(spark, schemas.SCORES).parquet(location)
 
 
 def read_categories(spark: SparkSession, location: str) -> Categories:

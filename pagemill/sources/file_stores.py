@@ -63,7 +63,7 @@ class FileStore(ABC):
 
 
 class FolderStore(FileStore):
-    """The files under a folder. A path that leads out of it counts as missing."""
+    """The files under a folder. Paths may be relative to it; one that leaves it finds nothing."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -84,8 +84,8 @@ class FolderStore(FileStore):
 
     def watch(self) -> DataFrame:
         """Empty and hidden files are passed over, as they are taken to be still in transit."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return reader.load(self.location, recursiveFileLookup=True).select(
+        reader = storage.arriving_files(self.spark, _BINARY_FILE).format("binaryFile")
+        return reader.load(self.location).select(
             strip_scheme(F.col("path")).alias("path"),
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("size_bytes"),
@@ -135,8 +135,8 @@ class TableStore(FileStore):
         return spread(self._table())
 
     def watch(self) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.FILES)
-        return reader.parquet(self.location, recursiveFileLookup=True)
+        """New files are those in Parquet parts that are added to the table's folder."""
+        return storage.arriving_files(self.spark, schemas.FILES).parquet(self.location)
 
     def probe(self, rows: DataFrame, path: str) -> DataFrame:
         present = self.listing().select(F.col("path").alias(path), F.lit(True).alias("found"))

@@ -10,6 +10,7 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from pagemill.errors import OutputExistsError
 
@@ -109,6 +110,14 @@ def read_json(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
+def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A stream reader for files that appear at any depth.
+
+    By default Spark would pass over a new file whose modification time is more than a week old.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def _staging_name(location: str) -> str:
     """A sibling of `location` whose leading underscore hides it from Spark's file listing."""
     parent, slash, _ = location.rstrip("/").rpartition("/")

@@ -120,11 +120,10 @@ class FolderTopic(Topic):
             storage.commit_json(self.spark, joined, {"after_offset": end})
         after = storage.read_json(self.spark, joined)["after_offset"]
 
-        reader = self.spark.readStream.schema(self._schema)
+        reader = storage.arriving_files(self.spark, self._schema)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        stream = reader.parquet(self.location, recursiveFileLookup=True)
-        stream = stream.withColumnRenamed(self.offset_column, "offset")
+        stream = reader.parquet(self.location).withColumnRenamed(self.offset_column, "offset")
         return stream if after is None else stream.where(F.col("offset") > after)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:

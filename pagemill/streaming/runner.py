@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches go to a handler."""
 
+import threading
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 class Batch(NamedTuple):
     """A micro-batch. After an interruption it comes again with the same rows, number and name.
@@ -50,7 +53,8 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with session_settings(spark, _state_settings(spark)):
+    # A stream copies the session's settings as it starts, so they are only borrowed.
+    with _starting, session_settings(spark, _state_settings(spark)):
         return writer.start(checkpointLocation=checkpoint)
 
 

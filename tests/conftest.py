@@ -12,6 +12,12 @@ from pagemill.ml.registry import save_model
 from pagemill.runtime import build_session, session_settings, small_frame
 from tests import builders, odd_tables
 
+# Shuffles are not merged into one partition, and nothing is broadcast unasked.
+AS_ON_LARGE_DATA = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -50,12 +56,7 @@ def apply(frame):
 
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
-    """Plans as on large data: shuffles are not merged into one partition, nothing is broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_LARGE_DATA):
         yield
 
 

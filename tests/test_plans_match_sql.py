@@ -1,5 +1,7 @@
 """Every plan that SQL can state gives DuckDB's answer: on sample, odd and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from pagemill.errors import MissingInputError
@@ -23,7 +25,10 @@ from pagemill.plans import (
     training,
     training_sql,
 )
+from pagemill.plans.catalog import Plan
+from pagemill.runtime import session_settings
 from tests.comparison import assert_same_table, connect
+from tests.conftest import AS_ON_LARGE_DATA
 
 STATEMENTS = {
     dataset.profile_dataset_splits: dataset_sql.SPLIT_PROFILE,
@@ -84,29 +89,32 @@ STATEMENTS = {
     serving.refile_archive_index: serving_sql.REFILED_PAGES,
 }
 
-each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-
 
-def assert_matches_sql(spark, plan, data_dir):
-    with connect(data_dir) as database:
-        expected = database.sql(STATEMENTS[plan]).to_arrow_table()
-    assert_same_table(plan(spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@each_plan
-def test_sample_tables(spark, plan, sample_dir):
-    assert_matches_sql(spark, plan, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir) -> dict[Plan, Future]:
+    """The selected plans' results. On small tables they mostly wait, so they run side by side."""
 
+    def compute(plan):
+        return plan(spark, data_dir).toArrow()
 
-@each_plan
-def test_odd_tables(spark, plan, odd_dir, many_partitions):
-    assert_matches_sql(spark, plan, odd_dir)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["plan"] for test in tests)
+    settings = AS_ON_LARGE_DATA if data_dir == odd_dir else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {plan: pool.submit(compute, plan) for plan in selected}
 
 
-@each_plan
-def test_empty_tables(spark, plan, empty_dir):
-    if plan is training.naive_bayes_baseline:
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+def test_the_plan_matches_its_sql(plan, results, data_dir, empty_dir):
+    if plan is training.naive_bayes_baseline and data_dir == empty_dir:
         with pytest.raises(MissingInputError, match="no training pages"):
-            plan(spark, empty_dir)
+            results[plan].result()
     else:
-        assert_matches_sql(spark, plan, empty_dir)
+        with connect(data_dir) as database:
+            expected = database.sql(STATEMENTS[plan]).to_arrow_table()
+        assert_same_table(results[plan].result(), expected)

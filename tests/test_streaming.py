@@ -1,6 +1,7 @@
 """Streams under restarts, crashes, lost tasks and unlucky batch boundaries."""
 
 import json
+import os
 import random
 from functools import partial
 from pathlib import Path
@@ -213,12 +214,14 @@ def test_keywords_are_recorded_once_per_upload(spark, arriving, run, odd_dir, en
     arriving.assert_matches(keywords.read(), intake_sql.UPLOAD_KEYWORDS)
 
 
-def test_a_landing_folder_is_announced_once(spark, run, tmp_path, progress):
+def test_landed_files_are_announced_once_however_old(spark, run, tmp_path, progress):
     landing = FolderStore(spark, str(tmp_path / "in"))
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    for files in ({"s1/100%20 #[表].PNG": b"x", "s1/a.pdf": b"x"}, {"s2/b.jpg": b"x"}):
-        write_files(tmp_path / "in", files)
-        run(intake.start_announcing, landing, topic, str(tmp_path), progress, crash=True)
+    write_files(tmp_path / "in", {"s1/100%20 #[表].PNG": b"x", "s1/a.pdf": b"x"})
+    run(intake.start_announcing, landing, topic, str(tmp_path), progress, crash=True)
+    write_files(tmp_path / "in", {"s2/b.jpg": b"x"})
+    os.utime(tmp_path / "in/s2/b.jpg", (1e9, 1e9))
+    run(intake.start_announcing, landing, topic, str(tmp_path), progress, crash=True)
     assert [json.loads(row.value) for row in topic.read().orderBy("offset").collect()] == [
         {"file_path": "in/s1/100%20 #[表].PNG", "status": "INBOUND"},
         {"file_path": "in/s2/b.jpg", "status": "INBOUND"},

@@ -111,10 +111,29 @@ def test_a_new_model_serves_only_if_it_is_strictly_better(
         for i, (path, label, text) in enumerate(topical_pages(60))
     ]
     merged = frame(schemas.GOLD, rows)
-    current = merged.where(F.col("label") != forgotten)
-    result = jobs.retrain_and_promote(current, merged, STOP_WORDS, str(tmp_path), SMALL_FOREST)
     registry = ModelRegistry(spark, str(tmp_path))
+    candidates = (
+        jobs.train_candidate(gold, STOP_WORDS, SMALL_FOREST)
+        for gold in (merged.where(F.col("label") != forgotten), merged)
+    )
+    result = jobs.promote_if_better(*candidates, merged, registry)
     for version, row in enumerate(result.orderBy("candidate").collect(), start=1):
         assert row.serving is (row.candidate == winner) is (registry.serving_version() == version)
         assert row.n_validation == 15
         assert registry.scores(version)["validation_accuracy"] == row.accuracy
+
+
+def test_retraining_learns_from_the_merged_pages(spark, odd_dir):
+    candidates = sorted(training.retrain_and_promote(spark, odd_dir).collect())
+    assert [row[:3] for row in candidates] == [
+        ("current", N_TRAIN, N_VALIDATION + 1),
+        ("retrained", N_TRAIN + 2, N_VALIDATION + 1),
+    ]
+    assert sum(row.serving for row in candidates) == 1
+
+
+def test_every_usable_test_page_gets_its_probabilities(spark, odd_dir):
+    pages = training.train_document_classifier(spark, odd_dir).collect()
+    assert len(pages) == N_TEST
+    assert all(page.prediction == page.probs.index(max(page.probs)) for page in pages)
+    assert [page.probs[1] for page in pages if page.label == 1] == [0.0]

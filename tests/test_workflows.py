@@ -1,5 +1,7 @@
 """Chained jobs, and the command line that starts them."""
 
+from pathlib import Path
+
 import pytest
 
 from pagemill import cli
@@ -85,10 +87,15 @@ def test_from_messages_to_archive_on_the_command_line(command, tmp_path):
         f"retry-ocr --files ~/raw --gold ~/gold {ENGINE}",
         "compact-gold --gold ~/gold",
         "train --gold ~/gold --model ~/model --reports ~/reports --folds 0 --trees 12 --depth 4",
+        "retrain --gold ~/gold --model ~/model",
         "promote --model ~/model --version 1",
+        f"keywords --files ~/in --model ~/model --table ~/terms --progress ~/keywords {ENGINE}",
         f"analyze --files ~/in --model ~/model --output ~/analysis {ENGINE}",
         f"classify --files ~/in --model ~/model --output ~/classes {ENGINE}",
         "announce --files ~/in --topic ~/events --intake-root ~ --progress ~/announce",
+        "tail-events --topic ~/events --table ~/seen --progress ~/tail",
+        "watch-uploads --files ~/in --topic ~/events --intake-root ~ --progress ~/match",
+        "unannounced --progress ~/match",
         "agent --topic ~/events --files ~/in --intake-root ~ --model ~/model --archive ~/archive "
         f"--progress ~/agent {ENGINE}",
     ):
@@ -141,5 +148,6 @@ def test_kafka_addresses(spark):
 
 
 def test_every_plan_says_what_it_is_for():
-    assert [name for name, plan in PLANS.items() if not plan.__doc__] == []
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name, plan in PLANS.items() if f"`{name}` | {plan.__doc__}" not in guide] == []
     assert "messages-to-model" in cli.build_parser().format_help()
