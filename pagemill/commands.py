@@ -59,9 +59,11 @@ def quarantine(
     return consumers.start_quarantine(spark, topic, accepted, progress, interval)
 
 
-def backfill(topic: Topic, table: str, dead_letters: str) -> None:
+def backfill(
+    spark: SparkSession, topic: Topic, table: str, progress: str, interval: str | None = None
+) -> StreamingQuery:
     """Store the image topic as one typed table instead of many files."""
-    raw_zone.backfill_messages(topic, table, dead_letters)
+    return consumers.start_backfill(topic, consumers.image_table(spark, table), progress, interval)
 
 
 def upsert_zone(

@@ -22,6 +22,9 @@ OcrEngine = Callable[[Column], Column]
 # Tesseract's fully automatic page segmentation.
 AUTOMATIC_SEGMENTATION = 3
 
+# What it prints when its own set-up is at fault, such as missing language data, and not the page.
+_CANNOT_START = b"Could not initialize tesseract"
+
 
 def text_layer(spark: SparkSession) -> OcrEngine:
     """The engine that returns the text a scanner stored in the image's comment, '' if none."""
@@ -56,11 +59,13 @@ def tesseract(
                 capture_output=True,
                 env=single_threaded,
                 timeout=timeout_seconds,
-                check=True,
+                check=False,
             )
-        except subprocess.SubprocessError:
+        except subprocess.TimeoutExpired:
             return None
-        return done.stdout.decode("utf-8", errors="replace")
+        if _CANNOT_START in done.stderr:
+            raise RuntimeError(f"{command} is not usable: {done.stderr.decode(errors='replace')}")
+        return None if done.returncode else done.stdout.decode(errors="replace")
 
     @F.pandas_udf("string")
     def recognize_batch(batch: pd.Series) -> pd.Series:

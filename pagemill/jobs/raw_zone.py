@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from pagemill import schemas
 from pagemill.functions.common import sha256
-from pagemill.operators import messages as image_messages
+from pagemill.operators import messages
 from pagemill.operators.raw_zone import build_manifest, find_problems
 from pagemill.runtime import cached, spread
 from pagemill.sources import storage
 from pagemill.sources.file_stores import FileStore
 from pagemill.sources.manifest import append_manifest, scan_manifest, write_manifest
-from pagemill.sources.tables import KeyedTable, write_report, write_table
+from pagemill.sources.tables import KeyedTable, write_report
 from pagemill.sources.topics import Topic
 from pagemill.taxonomy import Categories
 
@@ -48,14 +48,6 @@ def validate_zone(zone: FileStore, categories: Categories, findings: str) -> Dat
     return write_report(problems, findings)
 
 
-def backfill_messages(topic: Topic, table: str, dead_letters: str) -> DataFrame:
-    """Store the topic's well-formed messages as a new typed table with the image in `content`."""
-    columns = ("offset", "image_id", "split", "label", "category", "width", "height", "content")
-    with cached(_decoded(topic)) as decoded:
-        write_report(image_messages.dead_letters(decoded), dead_letters)
-        return write_table(image_messages.well_formed(decoded).select(*columns), table)
-
-
 def upsert_file_table(
     spark: SparkSession, topic: Topic, table: str, zone_root: str, dead_letters: str
 ) -> DataFrame:
@@ -69,9 +61,10 @@ def upsert_file_table(
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
     digest = F.struct(size, sha256(F.col("content")).alias("sha256"))
     before = zone.read(digest.alias("old"))
-    with cached(_decoded(topic)) as decoded:
-        write_report(image_messages.dead_letters(decoded), dead_letters)
-        arriving = image_messages.latest_files(image_messages.well_formed(decoded), zone_root)
+    checked = messages.decode_messages(spread(topic.read()))
+    with cached(messages.without_wire_copy(checked)) as decoded:
+        write_report(messages.dead_letters(decoded), dead_letters)
+        arriving = messages.latest_files(messages.well_formed(decoded), zone_root)
         version = zone.upsert(arriving.select("*", F.col("sent_at").alias("modified_at"), size))
     written = zone.committed(version).select("path", digest.alias("new"))
 
@@ -84,7 +77,3 @@ def upsert_file_table(
     )
     merged = before.join(written, "path", "full").withColumn("final", F.coalesce(new, old))
     return merged.select("path", action.alias("action"), "final.*")
-
-
-def _decoded(topic: Topic) -> DataFrame:
-    return image_messages.without_wire_copy(image_messages.decode_messages(spread(topic.read())))

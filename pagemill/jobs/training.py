@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.ml.classifier import DocumentClassifier
-from pagemill.ml.forest import ForestSettings, fit_forest
+from pagemill.ml.forest import ForestSettings, fit_forest, side_by_side
 from pagemill.ml.registry import ModelRegistry, save_model
 from pagemill.ml.selection import N_FOLDS, Score, cross_validate, score, tune_forest
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators import metrics
 from pagemill.operators.pages import cleaning_report, usable_pages
 from pagemill.operators.predictions import spot_check
-from pagemill.runtime import checkpoint, concurrently, small_frame
+from pagemill.runtime import checkpoint, small_frame
 from pagemill.sources.tables import write_report
 from pagemill.taxonomy import CATEGORIES, Categories
 
@@ -71,7 +71,7 @@ def train_classifier(
         return TrainingResult(version, n_trained, tested, predictions)
 
     steps = [fit_and_test, validate] if folds else [fit_and_test]
-    return concurrently(spark, lambda step: step(), steps)[0]
+    return side_by_side(vectors, lambda step: step(), steps)[0]
 
 
 def _evaluate(classifier: DocumentClassifier, pages: DataFrame, reports: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The random forest, on pages that have `image_path, label, features`."""
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -11,18 +12,16 @@ from pyspark.sql import functions as F
 from pagemill.errors import MissingInputError
 from pagemill.functions.scores import likeliest_label
 from pagemill.operators.relational import with_column_once
-from pagemill.runtime import checkpoint
+from pagemill.runtime import Item, Result, checkpoint, concurrently
 from pagemill.taxonomy import N_CLASSES, SEED
 
 Forest = RandomForestClassificationModel
 
-# At each tree level every task sends statistics for every open node, so tasks should be large. The
-# limit is memory: MLlib keeps a page as one integer per term.
-PAGES_PER_TASK = 25_000
+# MLlib keeps a page as one integer per term, so this many fill half a gigabyte.
+MAX_PAGES_PER_TASK = 25_000
 
-# An input too small to fill a few such tasks is still split, into parts of about this size or more.
-SMALL_INPUT_TASKS = 4
-SMALL_INPUT_PAGES_PER_TASK = 600
+# Fits run side by side until they add up to this many tasks per core.
+TASKS_PER_CORE = 3
 
 # Declares all classes, so that one missing from the training pages still gets a probability, 0.
 _ALL_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
@@ -51,8 +50,7 @@ def fit_forest(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     n_pages = vectors.count()
     if not n_pages:
         raise MissingInputError("there are no training pages")
-    few = min(SMALL_INPUT_TASKS, n_pages / SMALL_INPUT_PAGES_PER_TASK)
-    tasks = math.ceil(max(few, n_pages / PAGES_PER_TASK))
+    tasks = _task_count(n_pages)
     # Bootstrap samples are drawn by row position. Fixing the rows' order lets a lost partition be
     # rebuilt with the very samples that the half-grown trees were started on.
     ordered = vectors.repartition(tasks, "image_path").sortWithinPartitions("label", "image_path")
@@ -72,6 +70,24 @@ def fit_forest(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     return learner.fit(checkpoint(ordered.select(label, "features")))
 
 
+def side_by_side(
+    pages: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `fit`, which grows a forest on up to all of `pages`, for each item.
+
+    A small fit leaves most cores idle between tree levels, so several run at once. Fits that fill
+    the cluster alone take turns, and do not compete for its memory.
+    """
+    spark = pages.sparkSession
+    room = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return concurrently(spark, fit, items, threads=max(1, room // _task_count(pages.count())))
+
+
+def _task_count(n_pages: int) -> int:
+    """Every task sends statistics for every open node, so tasks grow in size as well as number."""
+    return math.ceil(max(1, math.sqrt(n_pages / 1000), n_pages / MAX_PAGES_PER_TASK))
+
+
 def predict_labels(vectors: DataFrame, forest: Forest) -> DataFrame:
     """Add `probs`, one probability per class, and `prediction`, the likeliest label."""
     scored = forest.transform(vectors)

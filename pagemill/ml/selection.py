@@ -1,7 +1,6 @@
 """Assessing and choosing forests on pages they did not learn from.
 
-Functions take usable pages with `image_path, label, ocr_text`. The forests that one of them needs
-are grown side by side, since a single fit leaves the cluster idle between tree levels.
+Functions take usable pages with `image_path, label, ocr_text`.
 """
 
 import itertools
@@ -14,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.ml.classifier import DocumentClassifier
-from pagemill.ml.forest import Forest, ForestSettings, fit_forest, predict_labels
+from pagemill.ml.forest import Forest, ForestSettings, fit_forest, predict_labels, side_by_side
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.metrics import accuracy
 from pagemill.operators.ordering import with_position
-from pagemill.runtime import checkpoint, concurrently, small_frame
+from pagemill.runtime import checkpoint, small_frame
 from pagemill.taxonomy import CATEGORIES, SEED, Categories
 
 N_FOLDS = 5
@@ -67,7 +66,7 @@ def cross_validate(
         forest = fit_forest(folded.where(F.col("fold") != fold), settings)
         return score(predict_labels(folded.where(F.col("fold") == fold), forest))
 
-    scores = concurrently(spark, hold_out, range(1, k + 1))
+    scores = side_by_side(folded, hold_out, range(1, k + 1))
     n_pages = sum(held_out.n_pages for held_out in scores)
     mean = fmean(held_out.accuracy for held_out in scores if held_out.n_pages)
     return small_frame(
@@ -103,7 +102,7 @@ def out_of_fold_predictions(
         )
         return checkpoint(predictions)
 
-    return reduce(DataFrame.union, concurrently(pages.sparkSession, hold_out, range(1, k + 1)))
+    return reduce(DataFrame.union, side_by_side(folded, hold_out, range(1, k + 1)))
 
 
 def tune_forest(
@@ -129,7 +128,7 @@ def tune_forest(
         forest = fit_forest(vectors, ForestSettings(n_trees, max_depth))
         return forest, score(predict_labels(held_out, forest))
 
-    trials = dict(zip(shapes, concurrently(spark, attempt, shapes)))
+    trials = dict(zip(shapes, side_by_side(vectors, attempt, shapes)))
     best = max(shapes, key=lambda shape: trials[shape][1].n_correct)
     classifier = DocumentClassifier(vectorizer, trials[best][0], categories)
     tested = {best: score(classifier.predict(test)).accuracy}
@@ -165,7 +164,7 @@ def learning_curve(
 
     return small_frame(
         spark,
-        concurrently(spark, learn_from, percents),
+        side_by_side(shuffled, learn_from, percents),
         "percent int, n_trained bigint, n_test bigint, n_correct bigint, accuracy double",
     )
 

@@ -65,10 +65,11 @@ def decode_image_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-fill the topic into one typed table, and list its rows with each payload's digest."""
     root = work_folder(spark, "backfill")
     topic = Warehouse(spark, data_dir).image_topic()
-    table = raw_zone.backfill_messages(topic, f"{root}/images", f"{root}/dead_letters")
+    table = ingest.image_table(spark, f"{root}/images")
+    ingest.start_backfill(topic, table, root).awaitTermination()
     content = F.col("content")
     digests = {"size_bytes": F.octet_length(content).cast("bigint"), "sha256": sha256(content)}
-    return _with_msg_offset(table.withColumns(digests).drop("content"))
+    return _with_msg_offset(table.read().withColumns(digests).drop("content"))
 
 
 def upsert_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

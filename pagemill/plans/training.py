@@ -10,10 +10,11 @@ from pagemill.functions.scores import confidence, predicted_category
 from pagemill.jobs import training, workflows
 from pagemill.jobs.gold import merge_into_gold
 from pagemill.ml import baselines, selection
+from pagemill.ml.forest import side_by_side
 from pagemill.ml.registry import ModelRegistry, load_model, save_model
 from pagemill.operators.pages import readable_pages, select_split, usable_pages
 from pagemill.plans.warehouse import STORE_URI, Warehouse
-from pagemill.runtime import concurrently, spread, work_folder
+from pagemill.runtime import spread, work_folder
 
 # Two probabilities this close count as the same.
 RELOAD_TOLERANCE = 1e-9
@@ -104,7 +105,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, warehouse.raw_zone(), ocr.text_layer(spark), warehouse.copy_of_gold(), STORE_URI
     )
     train = partial(training.train_candidate, stop_words=warehouse.stop_words())
-    current, retrained = concurrently(spark, train, [spread(warehouse.gold()), merged])
+    current, retrained = side_by_side(merged, train, [spread(warehouse.gold()), merged])
     registry = ModelRegistry(spark, work_folder(spark, "model"))
     return training.promote_if_better(current, retrained, merged, registry)
 

@@ -131,7 +131,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 6
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
 ) -> list[Result]:
     """Submit independent Spark work side by side, under the caller's job group and tags."""
     with ThreadPoolExecutor(threads) as pool:

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.paths import is_storable
-from pagemill.runtime import checkpoint
+from pagemill.runtime import work_folder
 from pagemill.sources import storage
+from pagemill.sources.tables import write_table
 
 # After this many entries a listing task hands its unvisited folders back to be shared out.
 ENTRIES_PER_LISTING_TASK = 50_000
@@ -129,6 +130,7 @@ def list_files(
     """Every file under the root, empty and hidden ones too: `name, modified_at, size_bytes`.
 
     A small tree is walked by one task; a large one fans out over the cluster folder by folder.
+    The listing is kept as Parquet, so Spark knows its size and can split a huge folder's entries.
     """
 
     def walk(folders: deque[str]) -> Iterator[Entry]:
@@ -152,7 +154,8 @@ def list_files(
     unvisited, n_unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), 1
     while n_unvisited:
         tasks = min(n_unvisited, spark.sparkContext.defaultParallelism)
-        step = checkpoint(unvisited.repartition(tasks).mapInArrow(visit, _ENTRY_DDL))
+        entries = unvisited.repartition(tasks).mapInArrow(visit, _ENTRY_DDL)
+        step = write_table(entries, work_folder(spark, "listing"))
         steps.append(step.where(~F.col("is_folder")))
         unvisited = step.where("is_folder").select("name")
         n_unvisited = unvisited.count()

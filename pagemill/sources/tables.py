@@ -16,7 +16,11 @@ from pagemill.sources import storage
 # The column in which `KeyedTable.read` offers the number of the commit that wrote a row.
 VERSION = "_version"
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A commit holds the whole table, one upsert, or all upserts since the last snapshot.
+_SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "merged"
+
+# A table is rewritten of its own accord only once changes amount to this share of it.
+REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class KeyedTable:
     nothing is deleted, so readers are not disturbed. There is one writer at a time.
 
     `newest` names the column that decides between rows of one key; by default the later commit
-    wins. After `max_pending` upserts the table is compacted into a new snapshot.
+    wins. Once `max_pending` upserts have piled up they are merged, so reads open few folders.
     """
 
     spark: SparkSession
@@ -69,10 +73,7 @@ class KeyedTable:
         wanted as a digest is not shuffled. They may use `VERSION`.
         """
         columns = [*self.keys, *values] if values else StructType.fromDDL(self.schema).names
-        parts = [
-            self.spark.read.schema(self.schema).parquet(folder).withColumn(VERSION, F.lit(version))
-            for version, folder in self._live_folders()
-        ] or [small_frame(self.spark, [], f"{self.schema}, {VERSION} int")]
+        parts = self._live_parts() or [small_frame(self.spark, [], f"{self.schema}, {VERSION} int")]
         if len(parts) == 1:
             return parts[0].select(*columns)
         if self.newest != VERSION:
@@ -92,7 +93,7 @@ class KeyedTable:
         """Insert or replace `rows`, which hold each key once. Returns the commit's version."""
         n_folders = len(self._live_folders())
         if n_folders > self.max_pending:
-            self.compact()
+            self._merge_changes()
         return self._commit(rows, _CHANGES if n_folders else _SNAPSHOT)
 
     def replace(self, rows: DataFrame) -> int:
@@ -108,6 +109,19 @@ class KeyedTable:
         live = self._live_folders()
         return [folder for version, folder in self._commits() if (version, folder) not in live]
 
+    def _merge_changes(self) -> None:
+        snapshot, *changes = self._live_parts()
+        if reduce(DataFrame.union, changes).count() >= REWRITE_SHARE * snapshot.count():
+            self.compact()
+        else:
+            self._commit(self._newest_rows(changes, snapshot.drop(VERSION).columns), _MERGED)
+
+    def _live_parts(self) -> list[DataFrame]:
+        return [
+            self.spark.read.schema(self.schema).parquet(folder).withColumn(VERSION, F.lit(version))
+            for version, folder in self._live_folders()
+        ]
+
     def _newest_rows(self, parts: list[DataFrame], columns: list[Column | str]) -> DataFrame:
         if len(parts) == 1:
             return parts[0].select(*columns)
@@ -126,7 +140,9 @@ class KeyedTable:
         live = [(0, self.location)] if storage.exists(self.spark, self.location) else []
         for version, folder in self._commits():
             if folder.endswith(_SNAPSHOT):
-                live.clear()
+                live = []
+            elif folder.endswith(_MERGED):
+                live = live[:1]
             live.append((version, folder))
         return live
 

@@ -160,11 +160,12 @@ class FolderTopic(Topic):
         return self._read(location).agg(F.max("offset")).first()[0]
 
     def _next_offset(self) -> int:
-        for _, name in reversed(storage.numbered_entries(self.spark, self.location)):
-            last = self._last_offset(f"{self.location}/{name}")
-            if last is not None:
-                return last + 1
-        return 0
+        """Usually only the last segment has to be read."""
+        self.create()
+        segments = storage.numbered_entries(self.spark, self.location)
+        newest_first = [f"{self.location}/{name}" for _, name in reversed(segments)]
+        ends = map(self._last_offset, [*newest_first, self.location])
+        return next((last + 1 for last in ends if last is not None), 0)
 
 
 def _unique_offset(position: Column, partition: Column) -> Column:

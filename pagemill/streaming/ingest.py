@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ from pagemill.streaming.runner import Batch, start_stream
 
 log = logging.getLogger(__name__)
 
+IMAGE_TABLE = (
+    "offset bigint, image_id bigint, split string, label int, category string, width int, "
+    "height int, content binary"
+)
 LIVE_GOLD = (
     "split string, image_id bigint, offset bigint, label int, category string, ocr_text string, "
     "ocr_failed boolean"
@@ -147,6 +152,18 @@ def start_quarantine(
     return start_stream(source.subscribe(progress), divide, progress, interval)
 
 
+def image_table(spark: SparkSession, location: str) -> BatchLog:
+    """Well-formed messages as typed rows with the image in `content`, repeats included."""
+    return BatchLog(spark, location, IMAGE_TABLE)
+
+
+def start_backfill(
+    topic: Topic, images: BatchLog, progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Store the topic as one table instead of a file per image."""
+    return _start_consumer(images.spark, topic, images.append, progress, interval)
+
+
 def live_gold_table(spark: SparkSession, location: str) -> KeyedTable:
     """Page texts by split and id, each from the page's message with the highest offset."""
     return KeyedTable(spark, location, LIVE_GOLD, keys=messages.PAGE_KEY, newest="offset")
@@ -156,18 +173,31 @@ def start_gold_upsert(
     topic: Topic, engine: OcrEngine, gold: KeyedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Read each arriving page and upsert it. Of a page's copies in a batch, one is read."""
-    dead_letters = dead_letter_log(gold.spark, progress)
 
-    def upsert(batch: Batch) -> None:
-        checked = messages.without_wire_copy(messages.decode_messages(spread(batch.rows)))
-        with cached(checked) as decoded:
+    def upsert(_batch_name: str, pages: DataFrame) -> None:
+        category = normalize_category(F.col("category")).alias("category")
+        versions = pages.select(*messages.PAGE_KEY, "offset", "label", category, "content")
+        latest = latest_in_place(versions, messages.PAGE_KEY, "offset")
+        read = with_column_once(latest, "text", engine(F.col("content")))
+        gold.upsert(read.withColumns(ocr_columns(F.col("text"))))
+
+    return _start_consumer(gold.spark, topic, upsert, progress, interval)
+
+
+def _start_consumer(
+    spark: SparkSession,
+    topic: Topic,
+    store: Callable[[str, DataFrame], None],
+    progress: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Give `store` each batch's name and well-formed messages, and log the others."""
+    dead_letters = dead_letter_log(spark, progress)
+
+    def consume(batch: Batch) -> None:
+        checked = messages.decode_messages(spread(batch.rows))
+        with cached(messages.without_wire_copy(checked)) as decoded:
             dead_letters.append(batch.name, messages.dead_letters(decoded))
-            category = normalize_category(F.col("category")).alias("category")
-            pages = messages.well_formed(decoded).select(
-                *messages.PAGE_KEY, "offset", "label", category, "content"
-            )
-            latest = latest_in_place(pages, messages.PAGE_KEY, "offset")
-            read = with_column_once(latest, "text", engine(F.col("content")))
-            gold.upsert(read.withColumns(ocr_columns(F.col("text"))))
+            store(batch.name, messages.well_formed(decoded))
 
-    return start_stream(topic.subscribe(progress), upsert, progress, interval)
+    return start_stream(topic.subscribe(progress), consume, progress, interval)

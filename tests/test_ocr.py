@@ -3,6 +3,7 @@
 import sys
 
 import pytest
+from pyspark.errors import PythonException
 
 from pagemill.errors import SetupError
 from pagemill.functions import ocr
@@ -15,6 +16,7 @@ STAND_IN = f"""#!{sys.executable} -S
 import sys, time
 image = sys.stdin.buffer.read()
 assert sys.argv[1:] == ["stdin", "stdout", "--psm", "3"] and b"crash" not in image
+assert b"misconfigured" not in image, "Could not initialize tesseract."
 time.sleep(60 if b"hang" in image else 0)
 print("invoice total due remit" if image.startswith(b"\\x89PNG") else "dear regards enclosed due")
 """
@@ -40,9 +42,11 @@ def test_other_png_text_is_no_text_layer(apply, engine):
     assert apply(engine, [png(extra=chunks), png(extra=tagged)], "binary") == ["", "Hallo"]
 
 
-def test_a_missing_engine_stops_the_job(spark):
+def test_a_missing_or_unusable_engine_stops_the_job(spark, apply, command):
     with pytest.raises(SetupError, match="no OCR engine"):
         ocr.tesseract(spark, "no-such-program")
+    with pytest.raises(PythonException, match="is not usable"):
+        apply(ocr.tesseract(spark, command), [png(text="misconfigured")], "binary")
 
 
 def test_a_page_that_defeats_the_engine_does_not(spark, apply, command):

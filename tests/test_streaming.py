@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from pagemill.errors import MissingInputError
+from pagemill.functions.wire import MAX_PAYLOAD_BYTES
 from pagemill.plans import evaluation_sql, ingest_sql, intake_sql
 from pagemill.plans.warehouse import INTAKE_ROOT, Warehouse
 from pagemill.sources import file_tree, storage
@@ -124,6 +125,14 @@ def test_ingest_survives_a_lost_task_and_a_crash_mid_batch(
     assert sorted(letters) == [(2, "json", values[2]), (4, "path", values[4])]
 
 
+def test_the_largest_allowed_image_arrives_whole(spark, frame, run, tmp_path, progress):
+    content = b"\xff" + b"x" * (MAX_PAYLOAD_BYTES - 2) + b"\0"
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic.publish(frame("value binary", [(message(1, content),)]))
+    run(ingest.ImageIngest(FolderStore(spark, str(tmp_path / "raw")), progress).start, topic)
+    assert list(read_files(tmp_path / "raw").values()) == [content]
+
+
 def test_each_message_lands_in_exactly_one_output(spark, arriving, run, tmp_path, progress):
     source, accepted = arriving.warehouse.image_topic(), FolderTopic(spark, str(tmp_path / "ok"))
     for part in arriving.deliver("image_messages"):

@@ -8,7 +8,7 @@ from pagemill.errors import MissingInputError, OutputExistsError
 from pagemill.sources import storage
 from pagemill.sources.tables import VERSION, BatchLog, KeyedTable, read_report, write_report
 from pagemill.sources.topics import FolderTopic, KafkaTopic
-from tests.builders import at
+from tests.builders import RECORDS, at, records
 
 SCHEMA = "key string, n int"
 
@@ -44,6 +44,25 @@ def test_the_newest_column_decides_also_across_compaction(spark, frame, tmp_path
     assert len(table.superseded()) == 2
 
 
+def test_a_few_changes_to_a_large_table_are_merged_without_rewriting_it(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["key"], max_pending=2)
+    expected = {str(i): 0 for i in range(100)}
+    table.replace(frame(SCHEMA, expected.items()))
+    for n, key in enumerate(["1", "1", "new", "2", "1"], start=1):
+        table.upsert(frame(SCHEMA, [(key, n)]))
+        expected[key] = n
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    kinds = [folder.rpartition("-")[2] for folder in table.superseded()]
+    assert kinds == ["changes", "changes", "merged", "changes", "merged", "changes"]
+
+
+def test_publishing_continues_after_messages_written_by_others(spark, frame, tmp_path):
+    frame(RECORDS, records({41: b"old"})).write.parquet(str(tmp_path / "topic"))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic.publish(frame("value binary", [(b"new",)]))
+    assert sorted(topic.read().select("offset", "value").collect()) == [(41, b"old"), (42, b"new")]
+
+
 def test_committed_files_are_never_overwritten(spark, tmp_path):
     location = str(tmp_path / "a" / "note.json")
     storage.commit_json(spark, location, {"é": 1})

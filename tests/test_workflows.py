@@ -115,7 +115,7 @@ SCORES = "--scores @/page_scores.parquet"
         f"dataset-to-manifest {SCANS} --root ~/out",
         f"replay {FILES} --topic ~/out",
         f"quarantine {IMAGES} --accepted ~/out --progress ~/p",
-        f"backfill {IMAGES} --table ~/out --dead-letters ~/dead",
+        f"backfill {IMAGES} --table ~/out --progress ~/p",
         f"upsert-zone {IMAGES} --table ~/out --zone-root {RAW_ZONE_ROOT} --dead-letters ~/dead",
         f"validate {FILES} --output ~/out",
         f"refresh-manifest {FILES} --manifest ~/out",
