@@ -1,6 +1,7 @@
 """Building blocks that keep joins and groupings safe when one key holds most of the rows."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -102,16 +103,20 @@ def lookup_once(
     return salted.join(answers, [key, "_salt"], "left").drop("_salt")
 
 
-def drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Collapse equal rows within each Arrow batch, without a shuffle.
+def combine_nearby(rows: DataFrame, **aggregates: Literal["sum", "min"]) -> DataFrame:
+    """Merge rows that agree in all but the `aggregates` columns, within each Arrow batch.
 
-    A streaming `dropDuplicates` has no partial step, so every copy of a hot row would otherwise
-    travel to the one task that holds its state.
+    Streaming joins and `dropDuplicates` have no partial step before their shuffle, so every copy
+    of a hot row would otherwise travel to the one task that holds its state.
     """
+    columns = rows.columns
+    keys = [name for name in columns if name not in aggregates]
+    results = [f"{name}_{aggregates[name]}" if name in aggregates else name for name in columns]
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            merged = groups.aggregate(list(aggregates.items()))
+            yield from merged.select(results).rename_columns(columns).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return rows.mapInArrow(combine, rows.schema)

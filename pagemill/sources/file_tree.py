@@ -25,8 +25,10 @@ from pagemill.runtime import work_folder
 from pagemill.sources import storage
 from pagemill.sources.tables import write_table
 
-# After this many entries a listing task hands its unvisited folders back to be shared out.
-ENTRIES_PER_LISTING_TASK = 50_000
+# A listing task descends no further than this, and not at all once it has seen this many entries.
+# So the first one finds a raw zone's class folders and leaves their files to many tasks.
+LEVELS_PER_LISTING_TASK = 2
+ENTRIES_PER_LISTING_TASK = 1000
 
 # Bounds on what a task holds before passing it on.
 LISTING_BATCH_ROWS = 10_000
@@ -129,24 +131,26 @@ def list_files(
 ) -> DataFrame:
     """Every file under the root, empty and hidden ones too: `name, modified_at, size_bytes`.
 
-    A small tree is walked by one task; a large one fans out over the cluster folder by folder.
+    The walk goes in steps, between which the unvisited folders are shared out over the cluster.
     The listing is kept as Parquet, so Spark knows its size and can split a huge folder's entries.
     """
 
-    def walk(folders: deque[str]) -> Iterator[Entry]:
-        seen = 0
-        while folders and seen < entries_per_task:
-            for name, is_folder, size, modified in tree.entries(folders.popleft()):
+    def walk(assigned: Iterable[str]) -> Iterator[Entry]:
+        pending, seen = deque((folder, 0) for folder in assigned), 0
+        while pending:
+            folder, level = pending.popleft()
+            if level == LEVELS_PER_LISTING_TASK or (level and seen >= entries_per_task):
+                yield folder, True, 0, 0
+                continue
+            for name, is_folder, size, modified in tree.entries(folder):
                 seen += 1
                 if is_folder:
-                    folders.append(name)
+                    pending.append((name, level + 1))
                 else:
                     yield name, False, size, modified
-        for folder in folders:
-            yield folder, True, 0, 0
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = walk(deque(name for batch in batches for name in batch["name"].to_pylist()))
+        entries = walk(name for batch in batches for name in batch["name"].to_pylist())
         while chunk := list(itertools.islice(entries, LISTING_BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_ENTRY)
 

@@ -7,9 +7,9 @@ have gaps.
 import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Literal
+from typing import ClassVar, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.errors import MissingInputError
@@ -21,13 +21,16 @@ Start = Literal["earliest", "latest"]
 # How long a producer waits for the broker's answer.
 ACKNOWLEDGEMENT_TIMEOUT_MS = 30_000
 
-_PARTITION_BITS = 24
-_ROW_IN_PARTITION = (1 << 33) - 1
+# A Kafka message's offset is made unique by appending its partition in this many bits.
+_PARTITION_BITS = 18
 
 
 class Topic(ABC):
     """An ordered log of unkeyed messages."""
 
+    # Whether a subscriber's later micro-batches hold only later messages.
+    batches_in_order: ClassVar[bool]
+
     @abstractmethod
     def read(self) -> DataFrame:
         """Everything the topic holds now."""
@@ -52,6 +55,8 @@ class KafkaTopic(Topic):
     Kafka orders messages only within a partition, and so do the offsets given here.
     """
 
+    batches_in_order = True
+
     spark: SparkSession
     servers: str
     name: str
@@ -93,7 +98,7 @@ class KafkaTopic(Topic):
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """The connector's rows in the shape common to all topics."""
-        offset = _unique_offset(F.col("offset"), F.col("partition"))
+        offset = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
         return records.select(offset.alias("offset"), F.col("timestamp").alias("sent_at"), "value")
 
 
@@ -101,6 +106,9 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """Messages in Parquet files. It has one publisher at a time, and a token is delivered once."""
 
+    # Spark takes files by modification time, which need not follow their offsets.
+    batches_in_order = False
+
     spark: SparkSession
     location: str
     offset_column: str = "offset"
@@ -127,8 +135,7 @@ class FolderTopic(Topic):
         return stream if after is None else stream.where(F.col("offset") > after)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-        offset = _unique_offset(row, F.spark_partition_id()) + self._next_offset()
+        offset = F.monotonically_increasing_id() + self._next_offset()
         records = messages.select(
             offset.alias("offset"), F.current_timestamp().alias("sent_at"), "value"
         )
@@ -166,8 +173,3 @@ class FolderTopic(Topic):
         newest_first = [f"{self.location}/{name}" for _, name in reversed(segments)]
         ends = map(self._last_offset, [*newest_first, self.location])
         return next((last + 1 for last in ends if last is not None), 0)
-
-
-def _unique_offset(position: Column, partition: Column) -> Column:
-    """Interleave per-partition positions into one sequence."""
-    return F.shiftleft(position, _PARTITION_BITS) + partition

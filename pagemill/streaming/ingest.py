@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,39 @@ def dead_letter_log(spark: SparkSession, progress: str) -> BatchLog:
 
 @dataclass(frozen=True)
 class IngestTally:
-    """Messages handled so far: those stored, by split, those rejected, and the highest offset."""
+    """Messages handled: those stored, by split, those rejected, and the range of their offsets."""
 
     stored: dict[str, int] = field(default_factory=dict)
     n_rejected: int = 0
+    lowest_offset: int | None = None
     highest_offset: int | None = None
 
+    @classmethod
+    def of(cls, decoded: DataFrame) -> "IngestTally":
+        """Count decoded messages. They fall into at most four groups: the splits and rejects."""
+        groups = decoded.groupBy(F.when(F.col("reason").isNull(), F.col("split"))).agg(
+            F.count("*"), F.min("offset"), F.max("offset")
+        )
+        tallies = (
+            cls({split: n}, 0, *offsets) if split else cls({}, n, *offsets)
+            for split, n, *offsets in groups.collect()
+        )
+        return sum(tallies, cls())
+
+    def __add__(self, other: "IngestTally") -> "IngestTally":
+        if not (self.n_read and other.n_read):
+            return self if self.n_read else other
+        return IngestTally(
+            dict(Counter(self.stored) + Counter(other.stored)),
+            self.n_rejected + other.n_rejected,
+            min(self.lowest_offset, other.lowest_offset),
+            max(self.highest_offset, other.highest_offset),
+        )
+
+    def reaches_back_into(self, earlier: "IngestTally") -> bool:
+        """Whether one of these messages is older than one that was handled before."""
+        return bool(self.n_read and earlier.n_read) and self.lowest_offset < earlier.highest_offset
+
     @property
     def n_stored(self) -> int:
         return sum(self.stored.values())
@@ -75,15 +103,16 @@ class ImageIngest:
     def start(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
         self.zone.create()
         stream = topic.subscribe(self.progress, "earliest")
-        return start_stream(stream, self.store_batch, self.progress, interval)
+        store = partial(self._store_batch, in_order=topic.batches_in_order)
+        return start_stream(stream, store, self.progress, interval)
 
     def tally(self) -> IngestTally:
         """The totals over all runs."""
         batches = storage.numbered_entries(self.spark, self._tallies)
         return self._tally_after(batches[-1][0] if batches else -1)
 
-    def store_batch(self, batch: Batch) -> None:
-        """Store one micro-batch. Its tally is committed last, and marks it as done."""
+    def _store_batch(self, batch: Batch, in_order: bool) -> None:
+        """The batch's tally is committed last, and marks it as done."""
         if storage.exists(self.spark, self._tally_path(batch.number)):
             return
         before = self._tally_after(batch.number - 1)
@@ -91,30 +120,15 @@ class ImageIngest:
         reason = F.coalesce("reason", F.when(~is_storable(messages.storage_path()), "path"))
         checked = messages.decode_messages(spread(batch.rows)).withColumn("reason", reason)
         with cached(messages.without_wire_copy(checked)) as decoded:
-            stored_split = F.when(F.col("reason").isNull(), F.col("split")).alias("split")
-            groups = (
-                decoded.groupBy(stored_split)
-                .agg(F.count("*"), F.min("offset"), F.max("offset"))
-                .collect()
-            )
-            counts = Counter({split: n for split, n, _, _ in groups})
-            offsets = [offset for _, _, *ends in groups for offset in ends]
-            n_rejected = counts.pop(None, 0)
-            if n_rejected:
+            arrived = IngestTally.of(decoded)
+            if arrived.n_rejected:
                 self.dead_letters.append(batch.name, messages.dead_letters(decoded))
-            if counts:
+            if arrived.n_stored:
                 files = messages.latest_files(messages.well_formed(decoded))
-                if before.highest_offset is not None and min(offsets) < before.highest_offset:
-                    files = self._not_superseded(files, min(offsets))
+                if not in_order and arrived.reaches_back_into(before):
+                    files = self._not_superseded(files, arrived.lowest_offset)
                 self.ledger.append(batch.name, self.zone.put(files, "path", overwrite=True))
-
-        if before.highest_offset is not None:
-            offsets.append(before.highest_offset)
-        after = IngestTally(
-            stored=dict(counts + Counter(before.stored)),
-            n_rejected=before.n_rejected + n_rejected,
-            highest_offset=max(offsets, default=None),
-        )
+        after = before + arrived
         storage.commit_json(self.spark, self._tally_path(batch.number), asdict(after))
         log.info("stored %s, rejected %d", after.stored, after.n_rejected)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagemill.functions.ocr import OcrEngine
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.pages import read_images
+from pagemill.operators.relational import combine_nearby
 from pagemill.operators.uploads import accepted_uploads, announcements, decode_events, event_targets
 from pagemill.runtime import spread
 from pagemill.sources.file_stores import FileStore
@@ -93,9 +94,11 @@ class UploadMatcher:
     ) -> StreamingQuery:
         uploads = landing.watch().select("path", "modified_at")
         targets = event_targets(topic.subscribe(self.progress), intake_root)
+        counted = targets.withColumn("n_events", F.lit(1).cast("bigint"))
+        bursts = combine_nearby(counted, n_events="sum", offset="min")
         pairs = _timely_pairs(
             forget_after(uploads, "modified_at", lateness),
-            forget_after(targets, "sent_at", lateness),
+            forget_after(bursts, "sent_at", lateness),
         )
         sightings = pairs.unionByName(
             uploads.select("path", F.lit(0).alias("n_events")), allowMissingColumns=True
@@ -129,14 +132,12 @@ def _timely_pairs(uploads: DataFrame, targets: DataFrame) -> DataFrame:
     opens = F.col("modified_at") + EARLIEST_ANNOUNCEMENT
     closes = F.col("modified_at") + LATEST_ANNOUNCEMENT
     files = uploads.withColumn("slot", F.explode(F.array(slot(opens), slot(closes))))
-    events = targets.select(
-        F.col("target").alias("path"), slot(F.col("sent_at")).alias("slot"), "sent_at", "offset"
-    )
+    events = targets.withColumnRenamed("target", "path").withColumn("slot", slot(F.col("sent_at")))
     delay = (F.unix_micros("sent_at") - F.unix_micros("modified_at")).alias("delay_micros")
     return (
         files.join(events, ["path", "slot"])
         .where(F.col("sent_at").between(opens, closes))
-        .select("path", F.lit(1).alias("n_events"), F.struct(delay, "offset").alias("first"))
+        .select("path", "n_events", F.struct(delay, "offset").alias("first"))
     )
 
 

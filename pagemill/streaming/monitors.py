@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagemill.functions import scores as probabilities
 from pagemill.functions.common import utc_day
 from pagemill.operators.messages import decode_messages, well_formed
-from pagemill.operators.relational import drop_nearby_copies
+from pagemill.operators.relational import combine_nearby
 from pagemill.runtime import cached
 from pagemill.sources.tables import KeyedTable
 from pagemill.sources.topics import Topic
@@ -124,7 +124,7 @@ def start_model_monitor(
         F.when(complete & probabilities.is_known_label(label), is_right).alias("right"),
     )
     running = (
-        forget_after(drop_nearby_copies(facts), "scored_at", lateness)
+        forget_after(combine_nearby(facts), "scored_at", lateness)
         .dropDuplicates(["model_name", "image_path", "scored_at"])
         .groupBy("model_name", utc_day(F.col("scored_at")).alias("day"))
         .agg(

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,16 @@ from pagemill.ml.registry import save_model
 from pagemill.runtime import build_session, session_settings, small_frame
 from tests import builders, odd_tables
 
+# Each example is a Spark job over many values, so there are few and they take a while.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    database=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 # Shuffles are not merged into one partition, and nothing is broadcast unasked.
 AS_ON_LARGE_DATA = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,7 +1,7 @@
 """Building and parsing paths."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -40,7 +40,6 @@ page = st.tuples(
 )
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(pages=st.lists(page, min_size=30))
 def test_parsing_undoes_building(frame, pages):
     rows = frame("split string, category string, label int, id bigint", pages)

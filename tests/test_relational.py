@@ -91,5 +91,7 @@ def test_a_hot_key_is_resolved_once_and_joined_in_many_tasks(frame, rows):
 
 def test_copies_collapse_without_a_shuffle(frame):
     copies = frame(SCHEMA, [("a", 1, None)] * 500 + [("a", 1, 2), (None, 1, 2)]).coalesce(1)
-    kept = relational.drop_nearby_copies(copies).collect()
+    kept = relational.combine_nearby(copies).collect()
     assert len(kept) == 3 and set(kept) == {("a", 1, None), ("a", 1, 2), (None, 1, 2)}
+    summed = relational.combine_nearby(copies, k="sum", v="min").collect()
+    assert set(summed) == {("a", 501, 2), (None, 1, 2)}

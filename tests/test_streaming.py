@@ -120,7 +120,9 @@ def test_ingest_survives_a_lost_task_and_a_crash_mid_batch(
         "train/memo_class_15/img_1.jpg": b"a",
         "train/memo_class_15/img_2.jpg": b"b",
     }
-    assert consumer.tally() == ingest.IngestTally({"train": 2}, n_rejected=2, highest_offset=4)
+    assert consumer.tally() == ingest.IngestTally(
+        {"train": 2}, n_rejected=2, lowest_offset=1, highest_offset=4
+    )
     letters = consumer.dead_letters.read().select("offset", "reason", "value").collect()
     assert sorted(letters) == [(2, "json", values[2]), (4, "path", values[4])]
 

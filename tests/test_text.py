@@ -3,7 +3,7 @@
 import re
 import sys
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from pagemill.functions import text
@@ -15,7 +15,6 @@ def test_white_space_is_what_python_strips():
     assert set(text.WHITE_SPACE) == {c for c in map(chr, range(sys.maxunicode)) if c.isspace()}
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(texts=st.lists(awkward, min_size=60))
 def test_cleaning_and_tokens_agree_with_python(apply, texts):
     assert apply(text.clean_ocr_text, texts) == [t.strip().replace("\n", " ") for t in texts]
