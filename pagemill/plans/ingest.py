@@ -29,7 +29,7 @@ def resume_image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the consumer runs on half the topic, on the rest, and on nothing new."""
     root = work_folder(spark, "ingest")
     recorded = Warehouse(spark, data_dir).image_topic()
-    topic = FolderTopic(spark, f"{root}/topic", max_bytes_per_batch=recorded.max_bytes_per_batch)
+    topic = FolderTopic(spark, f"{root}/topic")
     zone = FolderStore(spark, f"{root}/raw")
     runs, before = [], ingest.IngestTally()
     for run_no, arrivals in enumerate([*split_in_half(recorded.read(), "offset"), None], start=1):

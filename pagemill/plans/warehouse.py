@@ -30,9 +30,6 @@ STORE_URI = "hdfs://store.invalid:9000"
 CURRENT_MODEL = "forest_v3"
 PREVIOUS_MODEL = "forest_v2"
 
-# A backlog of images is worked off in micro-batches of this size per core.
-BATCH_BYTES_PER_CORE = 128 << 20
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -54,8 +51,7 @@ class Warehouse:
         return scan_labeled_dataset(self.spark, self.location("source_scans"))
 
     def image_topic(self) -> FolderTopic:
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return FolderTopic(self.spark, self.location("image_messages"), "msg_offset", batch_bytes)
+        return FolderTopic(self.spark, self.location("image_messages"), "msg_offset")
 
     def raw_zone(self) -> TableStore:
         return TableStore(self.spark, self.location("raw_files"))

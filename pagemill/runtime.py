@@ -22,13 +22,15 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row can hold a whole image, and Spark's usual 4,096 of those at a time would exhaust a heap.
+SMALL_READ_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+
 DEFAULT_SETTINGS = {
+    **SMALL_READ_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Rows can hold whole images, so Parquet is read in smaller batches than usual.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A long-running job would otherwise pile up the checkpoints that it no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column operation takes longer than many small batches run.

@@ -6,7 +6,7 @@ have gaps.
 
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,10 @@ Start = Literal["earliest", "latest"]
 # How long a producer waits for the broker's answer.
 ACKNOWLEDGEMENT_TIMEOUT_MS = 30_000
 
+# The size of a micro-batch of images, unless the topic is given its own.
+BATCH_BYTES_PER_CORE = 128 << 20
+BATCH_MESSAGES_PER_CORE = 500
+
 # A Kafka message's offset is made unique by appending its partition in this many bits.
 _PARTITION_BITS = 18
 
@@ -39,6 +43,10 @@ class Topic(ABC):
     def subscribe(self, progress: str, start: Start = "earliest") -> DataFrame:
         """The topic as a stream. `start` applies only the first time `progress` is used."""
 
+    @abstractmethod
+    def in_bounded_batches(self) -> "Topic":
+        """The topic with a limit on micro-batches, so that a backlog is taken piece by piece."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Send the `value` column. `token` names the delivery, so that a repeat can be noticed."""
@@ -69,6 +77,10 @@ class KafkaTopic(Topic):
         options = self.reader_options(start)
         return self.as_messages(self.spark.readStream.load(format="kafka", **options))
 
+    def in_bounded_batches(self) -> "KafkaTopic":
+        default = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return replace(self, max_messages_per_batch=self.max_messages_per_batch or default)
+
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         messages.select("value").write.save(format="kafka", **self.writer_options())
 
@@ -134,6 +146,10 @@ class FolderTopic(Topic):
         stream = reader.parquet(self.location).withColumnRenamed(self.offset_column, "offset")
         return stream if after is None else stream.where(F.col("offset") > after)
 
+    def in_bounded_batches(self) -> "FolderTopic":
+        default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return replace(self, max_bytes_per_batch=self.max_bytes_per_batch or default)
+
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         offset = F.monotonically_increasing_id() + self._next_offset()
         records = messages.select(

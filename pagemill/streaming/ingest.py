@@ -102,7 +102,7 @@ class ImageIngest:
 
     def start(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
         self.zone.create()
-        stream = topic.subscribe(self.progress, "earliest")
+        stream = topic.in_bounded_batches().subscribe(self.progress, "earliest")
         store = partial(self._store_batch, in_order=topic.batches_in_order)
         return start_stream(stream, store, self.progress, interval)
 
@@ -163,7 +163,8 @@ def start_quarantine(
             dead_letters.append(batch.name, messages.dead_letters(decoded))
             accepted.forward(messages.well_formed(decoded), batch.name)
 
-    return start_stream(source.subscribe(progress), divide, progress, interval)
+    stream = source.in_bounded_batches().subscribe(progress)
+    return start_stream(stream, divide, progress, interval)
 
 
 def image_table(spark: SparkSession, location: str) -> BatchLog:
@@ -214,4 +215,5 @@ def _start_consumer(
             dead_letters.append(batch.name, messages.dead_letters(decoded))
             store(batch.name, messages.well_formed(decoded))
 
-    return start_stream(topic.subscribe(progress), consume, progress, interval)
+    stream = topic.in_bounded_batches().subscribe(progress)
+    return start_stream(stream, consume, progress, interval)

@@ -32,7 +32,7 @@ def start_split_counts(
     topic: Topic, counts: KeyedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish the number of well-formed messages per split and in 'total' after every batch."""
-    running = well_formed(decode_messages(topic.subscribe(progress))).agg(
+    running = well_formed(decode_messages(topic.in_bounded_batches().subscribe(progress))).agg(
         *(F.count_if(F.col("split") == split).alias(split) for split in SPLITS),
         F.count("*").alias("total"),
     )
@@ -65,7 +65,7 @@ def start_hourly_throughput(
     schema = f"{_THROUGHPUT}, block bigint"
     blocks = KeyedTable(hours.spark, f"{progress}/blocks", schema, block_key, newest="n_messages")
     id_bit = F.expr("shiftleft(1L, int(image_id & 63))")
-    pages = well_formed(decode_messages(topic.subscribe(progress)))
+    pages = well_formed(decode_messages(topic.in_bounded_batches().subscribe(progress)))
     running = (
         forget_after(pages, "sent_at", lateness)
         .groupBy(F.window("sent_at", "1 hour"), "split", F.shiftright("image_id", 6).alias("block"))

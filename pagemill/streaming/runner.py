@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pagemill.runtime import session_settings
+from pagemill.runtime import SMALL_READ_BATCHES, session_settings
 from pagemill.sources import storage
 
 # State grows with the data for as long as late rows are awaited, so it is kept off the heap.
@@ -54,7 +54,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they are only borrowed.
-    with _starting, session_settings(spark, _state_settings(spark)):
+    with _starting, session_settings(spark, _stream_settings(spark)):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -63,9 +63,9 @@ def forget_after(stream: DataFrame, moment: str, lateness: str | None) -> DataFr
     return stream if lateness is None else stream.withWatermark(moment, lateness)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for a stream's state. Whatever the session sets itself takes precedence."""
-    defaults = dict(DISK_BACKED_STATE)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a stream. Whatever the session sets itself takes precedence."""
+    defaults = DISK_BACKED_STATE | SMALL_READ_BATCHES
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged, and Spark's 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

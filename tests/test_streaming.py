@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pagemill.errors import MissingInputError
 from pagemill.functions.wire import MAX_PAYLOAD_BYTES
 from pagemill.plans import evaluation_sql, ingest_sql, intake_sql
 from pagemill.plans.warehouse import INTAKE_ROOT, Warehouse
-from pagemill.sources import file_tree, storage
+from pagemill.sources import file_tree, storage, topics
 from pagemill.sources.file_stores import FolderStore
 from pagemill.sources.topics import FolderTopic
 from pagemill.streaming import agent, ingest, intake, monitors, runner
@@ -92,6 +93,17 @@ def test_ingest_is_the_same_however_messages_are_batched(spark, arriving, run, o
     assert consumer("pieced").dead_letters.read().count() == consumer("pieced").tally().n_rejected
 
 
+def test_a_backlog_is_taken_in_bounded_batches(spark, arriving, tmp_path, progress, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    n_files = len(list(arriving.deliver("image_messages")))
+    images = ingest.image_table(spark, str(tmp_path / "images"))
+    query = ingest.start_backfill(arriving.warehouse.image_topic(), images, progress)
+    query.awaitTermination()
+    assert len(query.recentProgress) == n_files
+    digested = images.read().select("*", F.octet_length("content"), F.sha2("content", 256))
+    arriving.assert_matches(digested.drop("content"), ingest_sql.DECODED_MESSAGES)
+
+
 def test_ingest_survives_a_lost_task_and_a_crash_mid_batch(
     spark, frame, run, tmp_path, progress, monkeypatch
 ):

@@ -97,7 +97,7 @@ def test_kafka_options_and_record_shape(spark, frame):
     """No broker is involved: this covers what is handed to the connector and taken from it."""
     topic = KafkaTopic(spark, "broker.invalid:9092", "scans", max_messages_per_batch=10)
     reading = {"subscribe": "scans", "startingOffsets": "latest", "maxOffsetsPerTrigger": "10"}
-    assert reading.items() <= topic.reader_options("latest").items()
+    assert reading.items() <= topic.in_bounded_batches().reader_options("latest").items()
     writing = {"topic": "scans", "kafka.max.request.size": "10485760"}
     assert writing.items() <= topic.writer_options().items()
     received = frame(
