@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 from urllib.parse import parse_qsl
 
@@ -48,7 +49,7 @@ class Option:
 
     help: str
     open: Callable[[SparkSession, Any], Any] = lambda spark, value: value
-    type: type = str
+    type: Callable[[str], Any] = str
     choices: Collection[str] | None = None
     optional: bool = False
 
@@ -87,6 +88,7 @@ OPTIONS = {
     "lateness": Option("bound the state by ignoring rows later than this, e.g. '3 days'"),
     "start": Option("where a new subscriber begins", choices=("earliest", "latest")),
     "plan": Option("one of: " + ", ".join(PLANS), choices=PLANS),
+    "since": Option("read only files modified from this ISO time on", type=datetime.fromisoformat),
     "cap": Option("take at most this many scans of each split", type=int),
     "folds": Option("cross-validation folds; 0 skips it", type=int),
     "trees": Option("trees in the forest", type=int),

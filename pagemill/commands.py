@@ -3,6 +3,8 @@
 A command returns a DataFrame to show, a stream to wait for, or nothing.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -97,10 +99,15 @@ def extract(
 
 
 def merge_gold(
-    spark: SparkSession, files: FileStore, gold: str, engine: OcrEngine, store_uri: str = ""
+    spark: SparkSession,
+    files: FileStore,
+    gold: str,
+    engine: OcrEngine,
+    store_uri: str = "",
+    since: datetime | None = None,
 ) -> None:
     """Read stored images and merge their text into the gold table."""
-    gold_jobs.merge_into_gold(spark, files, engine, gold, store_uri)
+    gold_jobs.merge_into_gold(spark, files, engine, gold, store_uri, since)
 
 
 def retry_ocr(
@@ -218,7 +225,7 @@ def analyze(
 ) -> DataFrame:
     """Give each upload's text snippet, category, confidence and archive folder."""
     classifier = load_model(spark, model)
-    return write_report(classify_jobs.analyze_uploads(files.files(), classifier, engine), output)
+    return write_report(classify_jobs.analyze_uploads(files, classifier, engine), output)
 
 
 def classify(

@@ -10,7 +10,7 @@ from pagemill.ml.classifier import DocumentClassifier
 from pagemill.operators.pages import read_images
 from pagemill.operators.relational import with_column_once
 from pagemill.operators.scans import normalize_images
-from pagemill.operators.uploads import accepted_uploads
+from pagemill.operators.uploads import uploaded_images
 from pagemill.sources.file_stores import FileStore
 from pagemill.sources.tables import write_report
 
@@ -27,10 +27,10 @@ def classify_store(
 
 
 def analyze_uploads(
-    files: DataFrame, classifier: DocumentClassifier, engine: OcrEngine
+    landing: FileStore, classifier: DocumentClassifier, engine: OcrEngine
 ) -> DataFrame:
     """What an uploader is shown: the start of the text, the verdict and the archive folder."""
-    return classifier.classify(read_images(accepted_uploads(files), engine)).select(
+    return classifier.classify(read_images(uploaded_images(landing), engine)).select(
         "path",
         "outcome",
         text_snippet(strip_text(F.col("ocr_text")), KEYWORDS_LENGTH).alias("keywords"),
@@ -41,14 +41,14 @@ def analyze_uploads(
 
 
 def compression_loss(
-    files: DataFrame, classifier: DocumentClassifier, engine: OcrEngine
+    landing: FileStore, classifier: DocumentClassifier, engine: OcrEngine
 ) -> DataFrame:
     """Per upload, what changes if it is shrunk and recompressed before OCR, as training scans are.
 
     `terms_kept` is the share of the original's distinct tokens that are still read afterwards.
     This is only informative with an engine that reads pixels: a text layer does not survive.
     """
-    pages = normalize_images(accepted_uploads(files).select("path", "content"), "content")
+    pages = normalize_images(uploaded_images(landing).select("path", "content"), "content")
     pages = pages.where(F.col("outcome") == "ok").select("path", "content", "jpeg")
     for when, image in (("before", "content"), ("after", "jpeg")):
         read = with_column_once(pages, "ocr_text", engine(F.col(image)))

@@ -1,6 +1,7 @@
 """Jobs that read stored images with an OCR engine and maintain the gold table."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pagemill.functions.ocr import OcrEngine
 from pagemill.functions.paths import strip_prefix
 from pagemill.functions.text import has_text
 from pagemill.operators.pages import ocr_columns
-from pagemill.operators.raw_zone import MANIFEST_COLUMNS, describe_files
+from pagemill.operators.raw_zone import MANIFEST_COLUMNS, describe_files, is_listed
 from pagemill.operators.relational import count_by, with_column_once
 from pagemill.runtime import checkpoint
 from pagemill.sources.file_stores import FileStore
@@ -33,24 +34,33 @@ def extract_gold(
     return gold_table(spark, gold).read("split", "category", "label", "ocr_text", "ocr_failed")
 
 
-def read_zone(zone: FileStore, engine: OcrEngine) -> DataFrame:
-    """The gold rows of all listed files in one pass, without a stored manifest."""
-    listed = describe_files(zone.files(), zone.relative(F.col("path"))).where("listed")
+def read_zone(zone: FileStore, engine: OcrEngine, since: datetime | None = None) -> DataFrame:
+    """The gold rows of the listed files, or of those modified `since`, without a manifest."""
+    inside = zone.relative(F.col("path"))
+    wanted = is_listed(inside)
+    if since is not None:
+        wanted &= F.col("modified_at") >= since
+    listed = describe_files(zone.files(wanted), inside)
     read = with_column_once(listed, "text", engine(F.col("content")))
     columns = ocr_columns(F.col("text"))
     return read.withColumns(columns).select(*MANIFEST_COLUMNS, *columns)
 
 
 def merge_into_gold(
-    spark: SparkSession, zone: FileStore, engine: OcrEngine, gold: str, store_uri: str = ""
+    spark: SparkSession,
+    zone: FileStore,
+    engine: OcrEngine,
+    gold: str,
+    store_uri: str = "",
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Read the zone and merge its pages into gold, where paths start with `store_uri`.
+    """Merge the zone's pages, or those stored `since`, into gold, whose paths add `store_uri`.
 
     Returns the merged table with each row's `action`: 'inserted', 'updated' or 'kept'. A page
     whose new image is broken is kept, so a bad rescan never erases text.
     """
     table = gold_table(spark, gold)
-    pages = read_zone(zone, engine).withColumn(
+    pages = read_zone(zone, engine, since).withColumn(
         "image_path", F.concat(F.lit(store_uri), "image_path")
     )
     is_new = F.col("known").isNull()

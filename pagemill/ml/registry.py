@@ -56,6 +56,7 @@ class ModelRegistry:
         storage.commit_json(self.spark, f"{folder}/{name}", {"version": version})
 
     def serving_version(self) -> int:
+        """The version that was promoted last."""
         folder = f"{self.location}/promotions"
         promotions = storage.numbered_entries(self.spark, folder)
         if not promotions:

@@ -47,6 +47,8 @@ def shuffle_pages(pages: DataFrame, seed: int = SEED) -> DataFrame:
 
 def assign_folds(pages: DataFrame, k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 1 to `k`, by dealing out the shuffled pages. Sizes differ by at most one."""
+    if k < 2:
+        raise ValueError("cross-validation needs at least two folds")
     fold = (F.col("draw") % k + 1).cast("int")
     return shuffle_pages(pages, seed).withColumn("fold", fold).drop("draw")
 

@@ -17,6 +17,11 @@ MANIFEST_COLUMNS = ("image_path", "split", "category", "label")
 MAX_ID_DIGITS = 18
 
 
+def is_listed(inside: Column) -> Column:
+    """Whether a file belongs in the manifest: it is neither empty nor hidden within the zone."""
+    return (F.col("size_bytes") != 0) & ~paths.is_hidden(inside)
+
+
 def describe_files(files: DataFrame, inside: Column | None = None) -> DataFrame:
     """Add the manifest's columns, and `listed`, which is false for empty and hidden files.
 
@@ -26,7 +31,7 @@ def describe_files(files: DataFrame, inside: Column | None = None) -> DataFrame:
     inside = F.col("path") if inside is None else inside
     return files.withColumns(
         {
-            "listed": (F.col("size_bytes") != 0) & ~paths.is_hidden(inside),
+            "listed": is_listed(inside),
             "image_path": F.col("path"),
             "split": paths.extract_split(inside),
             "category": paths.extract_category(inside),

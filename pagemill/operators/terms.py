@@ -14,7 +14,7 @@ from pagemill.functions.common import cross_difference
 from pagemill.functions.scores import by_label
 from pagemill.functions.text import is_stop_word, tokenize
 from pagemill.operators.relational import top_per_group, with_column_once
-from pagemill.runtime import cached, checkpoint
+from pagemill.runtime import checkpoint
 from pagemill.taxonomy import Categories
 
 VOCABULARY_SIZE = 5000
@@ -81,13 +81,10 @@ def vocabulary_by_label(
     """
     totals = (F.sum("occurrences").alias("occurrences"), F.sum("df").alias("df"))
     classes = F.map_from_entries(F.collect_list(F.struct("label", F.struct("occurrences", "df"))))
-    with cached(term_counts(pages, stop_words, by=["label"])) as counts:
-        best = _most_frequent(counts.groupBy("term").agg(*totals), size).select("term")
-        chosen = checkpoint(
-            counts.join(F.broadcast(best), "term")
-            .groupBy("term")
-            .agg(*totals, classes.alias("classes"))
-        )
+    counts = checkpoint(term_counts(pages, stop_words, by=["label"]))
+    best = _most_frequent(counts.groupBy("term").agg(*totals), size).select("term")
+    per_term = counts.join(F.broadcast(best), "term").groupBy("term")
+    chosen = checkpoint(per_term.agg(*totals, classes.alias("classes")))
     marks = chosen.where(_is_mark()).select(F.explode("classes")).select("key", "value.df")
     return chosen.where(~_is_mark()), dict(sorted(marks.collect()))
 

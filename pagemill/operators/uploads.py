@@ -16,6 +16,11 @@ def accepted_uploads(files: DataFrame) -> DataFrame:
     return files.where(is_accepted_upload(F.col("path")))
 
 
+def uploaded_images(landing: FileStore) -> DataFrame:
+    """The accepted uploads with their content. No other file is opened."""
+    return landing.files(is_accepted_upload(F.col("path")))
+
+
 def announcements(files: DataFrame, intake_root: str) -> DataFrame:
     """An event `value` for each accepted upload, pointing to it from `intake_root`."""
     pointer = strip_prefix(F.col("path"), intake_root.rstrip("/") + "/")

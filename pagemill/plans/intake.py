@@ -69,6 +69,6 @@ def upload_keywords_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms whose use differs most between uploads and training pages: a cue to retrain."""
     warehouse = Warehouse(spark, data_dir)
-    images = uploads.accepted_uploads(warehouse.uploads().files())
+    images = uploads.uploaded_images(warehouse.uploads())
     live = readable_pages(read_images(images, ocr.text_layer(spark)))
     return terms.term_drift(warehouse.pages("train"), live, warehouse.stop_words())

@@ -29,7 +29,7 @@ def analyze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each uploaded image: the start of its text, its category, confidence and folder."""
     warehouse = Warehouse(spark, data_dir)
     classifier = load_model(spark, warehouse.train_and_save())
-    return classify.analyze_uploads(warehouse.uploads().files(), classifier, ocr.text_layer(spark))
+    return classify.analyze_uploads(warehouse.uploads(), classifier, ocr.text_layer(spark))
 
 
 def classify_stored_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,7 @@ def ocr_loss_from_compression(
 ) -> DataFrame:
     """What each upload would lose by being recompressed before OCR. Fails without Tesseract."""
     warehouse, engine = Warehouse(spark, data_dir), ocr.tesseract(spark, command)
-    files = warehouse.uploads().files()
-    return classify.compression_loss(files, warehouse.train_classifier(), engine)
+    return classify.compression_loss(warehouse.uploads(), warehouse.train_classifier(), engine)
 
 
 def classify_and_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ class FileStore(ABC):
         """`path, modified_at, size_bytes` of every file. No content is read."""
 
     @abstractmethod
-    def files(self) -> DataFrame:
-        """The listing with `content`."""
+    def files(self, wanted: Column | None = None) -> DataFrame:
+        """The listing with `content`. Files that fail `wanted`, a test on it, are not opened."""
 
     @abstractmethod
     def watch(self) -> DataFrame:
@@ -79,8 +79,9 @@ class FolderStore(FileStore):
         path = F.concat(F.lit(self.tree.root + "/"), "name").alias("path")
         return file_tree.list_files(self.spark, self.tree).select(path, "modified_at", "size_bytes")
 
-    def files(self) -> DataFrame:
-        return self._read(self.listing(), "path").where(F.col("content").isNotNull())
+    def files(self, wanted: Column | None = None) -> DataFrame:
+        chosen = self.listing() if wanted is None else self.listing().where(wanted)
+        return self._read(chosen, "path").where(F.col("content").isNotNull())
 
     def watch(self) -> DataFrame:
         """Empty and hidden files are passed over, as they are taken to be still in transit."""
@@ -131,8 +132,8 @@ class TableStore(FileStore):
     def listing(self) -> DataFrame:
         return self._table().drop("content")
 
-    def files(self) -> DataFrame:
-        return spread(self._table())
+    def files(self, wanted: Column | None = None) -> DataFrame:
+        return spread(self._table() if wanted is None else self._table().where(wanted))
 
     def watch(self) -> DataFrame:
         """New files are those in Parquet parts that are added to the table's folder."""

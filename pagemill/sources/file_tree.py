@@ -60,6 +60,7 @@ class Tree:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Tree":
+        """The tree at a location as Spark resolves it, default file system included."""
         return cls(*storage.qualify(spark, location))
 
     @cached_property
@@ -99,6 +100,7 @@ class Tree:
                 yield from pool.map(operation, *zip(*lot))
 
     def holds(self, name: str | None) -> bool:
+        """Whether there is a file, and not a folder, of that name."""
         file_system, base = self._connection
         return name is not None and file_system.get_file_info(f"{base}/{name}").is_file
 

@@ -32,9 +32,11 @@ class BatchLog:
     schema: str
 
     def holds(self, batch_name: str) -> bool:
+        """Whether the batch has been committed."""
         return storage.exists(self.spark, f"{self.location}/{batch_name}")
 
     def append(self, batch_name: str, rows: DataFrame) -> None:
+        """Commit a batch. If it is there already, `rows` is not even computed."""
         if not self.holds(batch_name):
             columns = StructType.fromDDL(self.schema).names
             storage.commit_parquet(rows.select(*columns), f"{self.location}/{batch_name}")

@@ -68,11 +68,12 @@ class ArchiveAgent:
     def start(
         self, topic: Topic, start: Start = "earliest", interval: str | None = None
     ) -> StreamingQuery:
+        """Follow the event topic from stored progress, or from `start` the first time."""
         self.archive.create()
         targets = event_targets(topic.subscribe(self.progress, start), self.intake_root)
-        return start_stream(targets.drop("sent_at"), self.handle_batch, self.progress, interval)
+        return start_stream(targets.drop("sent_at"), self._file_batch, self.progress, interval)
 
-    def handle_batch(self, batch: Batch) -> None:
+    def _file_batch(self, batch: Batch) -> None:
         with cached(batch.rows) as events:
             self.verdicts.append(batch.name, self._classify(events))
             self.results.append(batch.name, self._settle(events, self.verdicts.read(batch.name)))

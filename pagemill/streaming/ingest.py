@@ -101,6 +101,7 @@ class ImageIngest:
         self._tallies = f"{progress}/tallies"
 
     def start(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
+        """Consume the topic from stored progress, or from its beginning the first time."""
         self.zone.create()
         stream = topic.in_bounded_batches().subscribe(self.progress, "earliest")
         store = partial(self._store_batch, in_order=topic.batches_in_order)

@@ -92,6 +92,7 @@ class UploadMatcher:
         interval: str | None = None,
         lateness: str | None = None,
     ) -> StreamingQuery:
+        """Log every upload when it arrives, and every match when its second half does."""
         uploads = landing.watch().select("path", "modified_at")
         targets = event_targets(topic.subscribe(self.progress), intake_root)
         counted = targets.withColumn("n_events", F.lit(1).cast("bigint"))

@@ -10,7 +10,8 @@ from pagemill.functions import ocr
 from pagemill.jobs.classify import compression_loss
 from pagemill.plans.gold import ocr_from_pixels
 from pagemill.plans.serving import ocr_loss_from_compression
-from tests.builders import jpeg, png
+from pagemill.sources.file_stores import FolderStore
+from tests.builders import jpeg, png, write_files
 
 STAND_IN = f"""#!{sys.executable} -S
 import sys, time
@@ -64,14 +65,14 @@ def test_pixels_are_read_for_every_listed_image(spark, odd_dir, command):
     ]
 
 
-def test_compression_loss_compares_both_readings(spark, frame, classifier, command):
-    files = [("/a.png", png()), ("/b.jpg", jpeg()), ("/c.jpg", b"broken"), ("/d.txt", png())]
-    uploads = frame("path string, content binary", files)
+def test_compression_loss_compares_both_readings(spark, classifier, command, tmp_path):
+    files = {"a.png": png(), "b.jpg": jpeg(), "c.jpg": b"broken", "d.txt": png()}
+    uploads = FolderStore(spark, write_files(tmp_path / "in", files))
     loss = compression_loss(uploads, classifier, ocr.tesseract(spark, command))
     columns = ("path", "category_before", "category_after", "terms_kept", "category_changed")
     assert sorted(loss.select(*columns).collect()) == [
-        ("/a.png", "invoice", "letter", 0.25, True),
-        ("/b.jpg", "letter", "letter", 1.0, False),
+        (f"{uploads.location}/a.png", "invoice", "letter", 0.25, True),
+        (f"{uploads.location}/b.jpg", "letter", "letter", 1.0, False),
     ]
 
 

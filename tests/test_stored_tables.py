@@ -106,6 +106,14 @@ def test_merging_into_gold_again_changes_nothing(spark, odd_dir, engine):
     assert {row.action for row in second} == {"updated", "kept"}
 
 
+def test_a_merge_can_be_limited_to_recent_files(spark, odd_dir, engine):
+    warehouse = Warehouse(spark, odd_dir)
+    zone, location = warehouse.raw_zone(), warehouse.copy_of_gold()
+    merged = gold.merge_into_gold(spark, zone, engine, location, since=at(75))
+    changed = merged.where(F.col("action") != "kept").select("image_path")
+    assert changed.collect() == [(f"{RAW_ZONE_ROOT}/notes/train",)]
+
+
 def test_a_retry_stores_recovered_text_and_nothing_else(spark, odd_dir, engine):
     warehouse = Warehouse(spark, odd_dir)
     location = warehouse.copy_of_gold()
