@@ -97,12 +97,39 @@ def lookup_once(
     and an answer is copied only to the salts its key has: a hot key is spread over many tasks and
     a key that occurs once costs nothing extra.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+    salted = _salted(rows, row_id)
     keys = salted.dropna(subset=key).groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
     answers = resolve(keys).withColumn("_salt", F.explode_outer("_salt"))
     return salted.join(answers, [key, "_salt"], "left").drop("_salt")
 
 
+def with_group_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    having: Column | None = None,
+    **aggregates: Column,
+) -> DataFrame:
+    """Add `aggregates` of each row's group, as a window would, but for groups of any size.
+
+    Rows with a null key, and groups whose aggregates fail `having`, are left out. The join back is
+    salted as in `lookup_once`. `rows` is computed twice.
+    """
+    salted = _salted(rows, row_id)
+    groups = salted.groupBy(*keys).agg(
+        F.collect_set("_salt").alias("_salt"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    if having is not None:
+        groups = groups.where(having)
+    answers = groups.withColumn("_salt", F.explode_outer("_salt"))
+    return salted.join(answers, [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, row_id: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+
+
 def combine_nearby(rows: DataFrame, **aggregates: Literal["sum", "min"]) -> DataFrame:
     """Merge rows that agree in all but the `aggregates` columns, within each Arrow batch.
 

@@ -101,6 +101,24 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
+def per_worker(
+    spark: SparkSession, source: Item, build: Callable[[Item], Result]
+) -> Callable[[], Result]:
+    """A function for tasks that returns `build(source)`, built once in each Python worker.
+
+    `source` is broadcast, so it must be plain data of bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> Result:
+        slot = shared.value
+        if "built" not in slot:
+            slot["built"] = build(slot["source"])
+        return slot["built"]
+
+    return built
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a lookup table, refusing one that has grown past `limit` rows."""
     collected = rows.limit(limit + 1).collect()

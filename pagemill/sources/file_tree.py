@@ -12,6 +12,7 @@ import posixpath
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -112,18 +113,33 @@ class Tree:
         with file_system.open_input_stream(f"{base}/{name}", compression=None) as stream:
             return stream.read()
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file for reading at any position."""
+        file_system, base = self._connection
+        return file_system.open_input_file(f"{base}/{name}")
+
     def write(self, name: str, content: bytes) -> None:
         """Put a whole file in place, replacing any other."""
+        with self.create(name) as stream:
+            stream.write(content)
+
+    @contextmanager
+    def create(self, name: str, attempt: str = "") -> Iterator[pa.NativeFile]:
+        """A stream whose bytes become the file `name` once the block has ended well.
+
+        Writers that may overlap in time, such as a slow task and its speculative twin, must each
+        pass their own `attempt`.
+        """
         file_system, base = self._connection
         target = staging = f"{base}/{name}"
         # Object stores publish a file only once it is complete. Elsewhere the staging name
-        # depends on the target alone, so redoing an interrupted write uses up its leftover.
+        # follows from the arguments, so redoing an interrupted write uses up its leftover.
         if file_system.type_name not in ("s3", "gcs"):
             folder = posixpath.dirname(target)
             file_system.create_dir(folder)
-            staging = f"{folder}/.{hashlib.sha256(name.encode()).hexdigest()}.partial"
+            staging = f"{folder}/.{hashlib.sha256((name + attempt).encode()).hexdigest()}.partial"
         with file_system.open_output_stream(staging, compression=None) as stream:
-            stream.write(content)
+            yield stream
         if staging != target:
             file_system.move(staging, target)
 
