@@ -101,7 +101,7 @@ def pack_pieces(
         lots = dealt.repartitionById(n_nodes, "node").groupBy("node")
         bins = checkpoint(lots.applyInArrow(pack, schema.toNullable()))
         items = bins.where(F.col("size") < NEARLY_FULL * capacity).drop("offsets")
-        n_parents = math.ceil(max(n_nodes / fan_in, items.count() / lot_items))
+        n_parents = max(1, n_nodes // fan_in, math.ceil(items.count() / lot_items))
         # If no two lots fit in one, merging could save at most a bin in each of them.
         if 2 * n_parents > n_nodes:
             break
