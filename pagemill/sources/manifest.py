@@ -35,7 +35,7 @@ def gather_fragments(spark: SparkSession, location: str) -> DataFrame:
     partition discovery would reject fragments that lie at different depths.
     """
     fragments = _fragments(spark, location)
-    if not fragments.inputFiles():
+    if not _has_files(fragments):
         raise MissingInputError(f"there is no Parquet fragment under {location}")
     return fragments.drop("added_in_run")
 
@@ -46,7 +46,7 @@ def scan_manifest(spark: SparkSession, location: str, *, finished: bool = True)
     With `finished`, a folder that holds no fragment must at least be marked as completely written.
     """
     fragments = _fragments(spark, location)
-    if finished and not (storage.exists(spark, f"{location}/_SUCCESS") or fragments.inputFiles()):
+    if finished and not (storage.exists(spark, f"{location}/_SUCCESS") or _has_files(fragments)):
         raise MissingInputError(f"there is no manifest under {location}")
     return fragments.select("image_path", "split", "category", "label", "added_in_run").fillna(
         {"split": ""}
@@ -62,6 +62,11 @@ def _fragments(spark: SparkSession, location: str) -> DataFrame:
     return fragments.withColumn("split", _split_of_folder(F.col("_metadata.file_path")))
 
 
+def _has_files(fragments: DataFrame) -> bool:
+    """The names are counted where Spark keeps them, without copying them to Python."""
+    return len(fragments._jdf.inputFiles()) > 0
+
+
 def _split_of_folder(file_uri: Column) -> Column:
     value = F.regexp_extract(file_uri, r"^.*/split=([^/]*)/", 1)
     # The value was percent-escaped once to name the folder and once more to make the URI.

@@ -4,8 +4,10 @@ These serve commit markers and small JSON documents. Work on data files belongs
 `file_tree`. Nothing here deletes or overwrites: new content appears through an atomic rename.
 """
 
+import bisect
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +16,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pagemill.errors import OutputExistsError
 
+NOTE = "_note.json"
+
 # What a finished and an interrupted write by Spark leave in a table's folder.
 _TRACES_OF_A_TABLE = ("_SUCCESS", "_temporary")
 
@@ -64,7 +68,10 @@ def numbered_entries(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    # Joined inside the JVM, the names cross over in one call instead of three each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (entry.rpartition("/")[2] for entry in joined.split("\0"))
     numbered = ((name.partition("-")[0], name) for name in names)
     return sorted((int(number), name) for number, name in numbered if number.isdecimal())
 
@@ -79,12 +86,26 @@ def next_number(entries: list[tuple[int, str]]) -> int:
     return entries[-1][0] + 1 if entries else 1
 
 
-def commit_parquet(rows: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder that readers see either whole or not at all."""
+def last_number(is_taken: Callable[[int], bool]) -> int:
+    """The last of the numbers 1, 2, ... that is taken, or 0, in logarithmically many tests."""
+    beyond = 1
+    while is_taken(beyond):
+        beyond *= 2
+    return bisect.bisect(range(beyond), False, beyond // 2 + 1, key=lambda n: not is_taken(n)) - 1
+
+
+def commit_parquet(rows: DataFrame, folder: str, note: Any = None, rows_per_file: int = 0) -> None:
+    """Write a new Parquet folder that readers see either whole or not at all.
+
+    A `note` appears with it as the JSON file `NOTE`. With `rows_per_file`, no file holds more.
+    """
     if exists(rows.sparkSession, folder):
         raise OutputExistsError(f"{folder} already exists")
     staging = _staging_name(folder)
-    rows.write.parquet(staging)
+    limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**limits).parquet(staging)
+    if note is not None:
+        commit_json(rows.sparkSession, f"{staging}/{NOTE}", note)
     _rename_new(rows.sparkSession, staging, folder)
 
 

@@ -55,7 +55,9 @@ class KeyedTable:
 
     Any plain Parquet folder is such a table. An upsert adds only the changed rows, in a folder
     under `_versions`, and `read` takes each key's newest row. A failed write is never seen and
-    nothing is deleted, so readers are not disturbed. There is one writer at a time.
+    nothing is deleted, so readers are not disturbed. There is one writer at a time. Each commit
+    notes the earlier ones that it builds on, so neither reads nor upserts list the history. Other
+    Parquet readers do not see upserts; `snapshot` gives them the current rows.
 
     `newest` names the column that decides between rows of one key; by default the later commit
     wins. Once `max_pending` upserts have piled up they are merged, so reads open few folders.
@@ -87,9 +89,13 @@ class KeyedTable:
         unchanged = snapshot.select(*columns).join(changed, list(self.keys), "left_anti")
         return self._newest_rows(changes, columns).unionByName(unchanged)
 
+    def unreconciled(self, *values: Column | str) -> DataFrame:
+        """`values` of all rows that `read` chooses from, replaced ones too, without a shuffle."""
+        return reduce(DataFrame.union, (part.select(*values) for part in self._live_parts()))
+
     def committed(self, version: int) -> DataFrame:
         """The rows that one commit wrote."""
-        return self.spark.read.schema(self.schema).parquet(dict(self._commits())[version])
+        return self.spark.read.schema(self.schema).parquet(self._folder_of(version))
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace `rows`, which hold each key once. Returns the commit's version."""
@@ -102,19 +108,25 @@ class KeyedTable:
         """Make `rows` the whole table. Returns the commit's version."""
         return self._commit(rows, _SNAPSHOT)
 
-    def compact(self) -> None:
-        """Fold the pending upserts into a snapshot, which is read without a shuffle."""
-        self.replace(self.read())
+    def snapshot(self) -> str:
+        """A plain Parquet folder with exactly the current rows, which will never change.
+
+        Pending upserts are folded into a new one, which `read` then scans without a shuffle.
+        """
+        if len(self._live_folders()) != 1:
+            self.replace(self.read())
+        return self._live_folders()[0][1]
 
     def superseded(self) -> list[str]:
         """The version folders that are no longer read, for a retention policy to expire."""
-        live = self._live_folders()
-        return [folder for version, folder in self._commits() if (version, folder) not in live]
+        live, folder = dict(self._live_commits()), f"{self.location}/_versions"
+        entries = storage.numbered_entries(self.spark, folder)
+        return [f"{folder}/{name}" for version, name in entries if version not in live]
 
     def _merge_changes(self) -> None:
         snapshot, *changes = self._live_parts()
         if reduce(DataFrame.union, changes).count() >= REWRITE_SHARE * snapshot.count():
-            self.compact()
+            self.snapshot()
         else:
             self._commit(self._newest_rows(changes, snapshot.drop(VERSION).columns), _MERGED)
 
@@ -127,31 +139,36 @@ class KeyedTable:
     def _newest_rows(self, parts: list[DataFrame], columns: list[Column | str]) -> DataFrame:
         if len(parts) == 1:
             return parts[0].select(*columns)
-        rows = reduce(DataFrame.union, parts).select(*columns, F.col(self.newest).alias("_rank"))
-        return latest_per_key(rows, self.keys, "_rank").drop("_rank")
+        ranked = (part.select(*columns, F.col(self.newest).alias("_rank")) for part in parts)
+        return latest_per_key(reduce(DataFrame.union, ranked), self.keys, "_rank").drop("_rank")
 
-    def _commits(self) -> list[tuple[int, str]]:
-        if not storage.is_folder(self.spark, self.location):
+    def _folder(self, version: int, kind: str) -> str:
+        """Version 0 is the plain Parquet that the table started as."""
+        name = storage.numbered_name(version, kind)
+        return f"{self.location}/_versions/{name}" if version else self.location
+
+    def _folder_of(self, version: int) -> str | None:
+        folders = (self._folder(version, kind) for kind in (_CHANGES, _SNAPSHOT, _MERGED))
+        return next((folder for folder in folders if storage.exists(self.spark, folder)), None)
+
+    def _live_commits(self) -> list[Sequence]:
+        """The version and kind of the latest snapshot and of the changes committed since."""
+        if not storage.exists(self.spark, self.location):
             return []
-        folder = f"{self.location}/_versions"
-        entries = storage.numbered_entries(self.spark, folder)
-        return [(version, f"{folder}/{name}") for version, name in entries]
+        is_folder = storage.is_folder(self.spark, self.location)
+        if not (latest := is_folder and storage.last_number(self._folder_of)):
+            return [(0, _SNAPSHOT)]
+        return storage.read_json(self.spark, f"{self._folder_of(latest)}/{storage.NOTE}")
 
     def _live_folders(self) -> list[tuple[int, str]]:
-        """The latest snapshot and the changes committed since."""
-        live = [(0, self.location)] if storage.exists(self.spark, self.location) else []
-        for version, folder in self._commits():
-            if folder.endswith(_SNAPSHOT):
-                live = []
-            elif folder.endswith(_MERGED):
-                live = live[:1]
-            live.append((version, folder))
-        return live
+        return [(version, self._folder(version, kind)) for version, kind in self._live_commits()]
 
     def _commit(self, rows: DataFrame, kind: str) -> int:
-        version = storage.next_number(self._commits())
-        folder = f"{self.location}/_versions/{storage.numbered_name(version, kind)}"
-        storage.commit_parquet(rows.to(StructType.fromDDL(self.schema)), folder)
+        live = self._live_commits()
+        version = storage.next_number(live)
+        basis = {_SNAPSHOT: [], _MERGED: live[:1], _CHANGES: live}[kind]
+        typed = rows.to(StructType.fromDDL(self.schema))
+        storage.commit_parquet(typed, self._folder(version, kind), [*basis, (version, kind)])
         return version
 
 

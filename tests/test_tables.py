@@ -56,6 +56,21 @@ def test_a_few_changes_to_a_large_table_are_merged_without_rewriting_it(spark, f
     assert kinds == ["changes", "changes", "merged", "changes", "merged", "changes"]
 
 
+def test_an_upsert_does_not_list_past_commits(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.delattr(storage, "numbered_entries")
+    table = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["key"], max_pending=2)
+    for n in range(4):
+        table.upsert(frame(SCHEMA, [("a", n)]))
+    assert table.read().collect() == [("a", 3)]
+
+
+@pytest.mark.parametrize("last", [0, 1, 2, 3, 7, 8, 2880])
+def test_the_last_number_is_found_in_few_tests(last):
+    tested = []
+    assert storage.last_number(lambda n: tested.append(n) or n <= last) == last
+    assert len(tested) <= 2 * last.bit_length() + 1
+
+
 def test_publishing_continues_after_messages_written_by_others(spark, frame, tmp_path):
     frame(RECORDS, records({41: b"old"})).write.parquet(str(tmp_path / "topic"))
     topic = FolderTopic(spark, str(tmp_path / "topic"))
