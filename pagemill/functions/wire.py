@@ -4,6 +4,7 @@ Fields are parsed as variants and typed afterwards. Parsing straight to the targ
 `"category": 5` into the text '5', and could not tell a bad field from a bad document.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -70,14 +71,16 @@ def parse_message(value: Column, fields: Mapping[str, str]) -> Column:
     text = value.cast("string")
     text = F.when(F.is_valid_utf8(text), _mark_lone_surrogates(text))
     # `from_json` ignores whatever follows the first value. As the first of two array elements,
-    # the message has to be consumed exactly before the parser can reach the end mark.
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    # the message has to be consumed exactly before the parser can reach the end mark. The mark is
+    # random, so no sender can supply an earlier one.
+    mark = secrets.token_hex(16)
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"{mark}"}}]'))
     variants = ", ".join(f"{key}: variant" for key in fields)
-    parsed = F.from_json(enclosed, f"array<struct<{variants}, {_END_MARK}: boolean>>", _STRICT_JSON)
+    parsed = F.from_json(enclosed, f"array<struct<{variants}, {_END_MARK}: string>>", _STRICT_JSON)
 
     def typed_message(pair: Column) -> Column:
         message, end = F.get(pair, 0), F.get(pair, 1)
-        whole = (F.size(pair) == 2) & message.isNotNull() & end[_END_MARK]
+        whole = (F.size(pair) == 2) & message.isNotNull() & (end[_END_MARK] == mark)
         values = (_typed(message[key], kind).alias(key) for key, kind in fields.items())
         return F.when(whole, F.struct(*values))
 

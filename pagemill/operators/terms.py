@@ -5,8 +5,10 @@ shuffle, so a frequent term costs one row per task.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ DISTINCT_SKETCH_BITS = 14
 FREQUENT_SKETCH_FACTOR = 3.5
 FREQUENT_SKETCH_ERROR = 1e-5
 
+# How many terms each task offers, per place of the vocabulary, for those that a sketch leaves open.
+FILLERS_PER_PLACE = 2
+
 
 def term_counts(pages: DataFrame, stop_words: Collection[str], by: Sequence[str] = ()) -> DataFrame:
     """`occurrences` and `df`, the number of pages holding it, per term and `by` columns.
@@ -193,13 +198,15 @@ def approx_vocabulary(
     """The most frequent terms, each count off by at most `error` times all occurrences.
 
     Tasks shuffle one sketch of bounded size instead of every distinct term they saw, and the
-    sketches are merged in two steps. Where so many terms are rare that the sketch cannot vouch for
-    `size` of them, they are counted exactly.
+    sketches are merged in two steps. The sketch names every term whose count exceeds the error
+    bound. Places that remain go to terms from the start of each task's input, with their count
+    there, which is then within the bound as well.
     """
     terms = pages.select(F.explode(tokenize(F.col("ocr_text"))).alias("term")).where(
         ~is_stop_word(F.col("term"), stop_words)
     )
-    slots = max(size, math.ceil(FREQUENT_SKETCH_FACTOR / error))
+    # A sketch names a term only once its count is twice the sketch's error.
+    slots = max(size, math.ceil(2 * FREQUENT_SKETCH_FACTOR / error))
     mergers = math.isqrt(pages.sparkSession.sparkContext.defaultParallelism)
     sketches = terms.groupBy(F.pmod(F.spark_partition_id(), F.lit(mergers))).agg(
         F.count("*").alias("n"),
@@ -213,10 +220,10 @@ def approx_vocabulary(
         )
     )
     total, n_items = summary.select("total", F.size("items")).first() or (0, 0)
-    if n_items >= size:
-        estimates = summary.select(F.inline("items")).toDF("term", "estimate")
-    else:
-        estimates = terms.groupBy("term").agg(F.count("*").alias("estimate"))
+    estimates = summary.select(F.inline("items")).toDF("term", "estimate")
+    if n_items < size:
+        both = estimates.union(_first_terms(terms, FILLERS_PER_PLACE * size))
+        estimates = both.groupBy("term").agg(F.max("estimate").alias("estimate"))
 
     best = estimates.orderBy(F.desc("estimate"), "term").limit(size)
     entry = F.struct(-F.col("estimate"), "term", "estimate")
@@ -229,6 +236,21 @@ def approx_vocabulary(
     )
 
 
+def _first_terms(terms: DataFrame, limit: int) -> DataFrame:
+    """Lower bounds on term counts, from each task's input up to its `limit`-th distinct term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for term in (term for batch in batches for term in batch["term"].to_pylist()):
+            counts[term] += 1
+            if len(counts) == limit:
+                break
+        if counts:
+            yield pa.record_batch({"term": list(counts), "n": list(counts.values())})
+
+    return terms.mapInArrow(count, "term string, n bigint").groupBy("term").sum("n")
+
+
 def _is_mark() -> Column:
     return F.col("term") == PAGE_MARK
 
