@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pagemill.operators.raw_zone import describe_files, is_replayable, replay_messages
 from pagemill.operators.relational import MAX_KINDS
 from pagemill.operators.scans import prepare_messages
-from pagemill.runtime import cached, checkpoint, collect_bounded
+from pagemill.runtime import collect_bounded, work_folder
 from pagemill.sources.file_stores import FileStore
+from pagemill.sources.tables import write_table
 from pagemill.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -20,12 +21,13 @@ def publish_dataset(
 ) -> DataFrame:
     """Normalise and publish labelled scans, at most `cap` of each split if one is given.
 
-    A scan that cannot be sent is skipped. Returns `scan_id, split, image_id, outcome`.
+    A scan that cannot be sent is skipped. Returns `scan_id, split, image_id, outcome`. Messages
+    are prepared once into the shared folder, from which those columns are read on their own.
     """
     sent = F.col("outcome") == "sent"
-    with cached(prepare_messages(scans, cap)) as prepared:
-        topic.publish(prepared.where(sent), token)
-        outcomes = checkpoint(prepared.drop("value"))
+    prepared = write_table(prepare_messages(scans, cap), work_folder(scans.sparkSession, "outbox"))
+    topic.publish(prepared.where(sent), token)
+    outcomes = prepared.drop("value")
     counts = outcomes.rollup("split").agg(F.count_if(sent), F.count_if(~sent))
     for split, n_sent, n_skipped in collect_bounded(counts, MAX_KINDS, "splits"):
         log.info("%s: %d scans sent, %d skipped", split or "total", n_sent, n_skipped)

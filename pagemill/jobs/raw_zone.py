@@ -7,11 +7,11 @@ from pagemill import schemas
 from pagemill.functions.common import sha256
 from pagemill.operators import messages
 from pagemill.operators.raw_zone import build_manifest, find_problems
-from pagemill.runtime import cached, spread
+from pagemill.runtime import spread, work_folder
 from pagemill.sources import storage
 from pagemill.sources.file_stores import FileStore
 from pagemill.sources.manifest import append_manifest, scan_manifest, write_manifest
-from pagemill.sources.tables import KeyedTable, write_report
+from pagemill.sources.tables import KeyedTable, write_report, write_table
 from pagemill.sources.topics import Topic
 from pagemill.taxonomy import Categories
 
@@ -62,10 +62,10 @@ def upsert_file_table(
     digest = F.struct(size, sha256(F.col("content")).alias("sha256"))
     before = zone.read(digest.alias("old"))
     checked = messages.decode_messages(spread(topic.read()))
-    with cached(messages.without_wire_copy(checked)) as decoded:
-        write_report(messages.dead_letters(decoded), dead_letters)
-        arriving = messages.latest_files(messages.well_formed(decoded), zone_root)
-        version = zone.upsert(arriving.select("*", F.col("sent_at").alias("modified_at"), size))
+    decoded = write_table(messages.without_wire_copy(checked), work_folder(spark, "inbox"))
+    write_report(messages.dead_letters(decoded), dead_letters)
+    arriving = messages.latest_files(messages.well_formed(decoded), zone_root)
+    version = zone.upsert(arriving.select("*", F.col("sent_at").alias("modified_at"), size))
     written = zone.committed(version).select("path", digest.alias("new"))
 
     old, new = F.col("old"), F.col("new")

@@ -68,7 +68,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def without_wire_copy(decoded: DataFrame) -> DataFrame:
-    """Keep `value` only for dead letters, so that caching holds each image once."""
+    """Keep `value` only for dead letters, so that a stored copy holds each image once."""
     return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
@@ -79,7 +79,7 @@ def storage_path(root: str | None = None) -> Column:
 
 
 def latest_files(pages: DataFrame, root: str | None = None) -> DataFrame:
-    """`path, offset, sent_at, content` of the last of the cached `pages` aimed at each path."""
+    """`path, offset, sent_at, content` of the last of the stored `pages` aimed at each path."""
     aimed = pages.select(storage_path(root).alias("path"), "offset", "sent_at", "content")
     return latest_in_place(aimed, ["path"], "offset")
 
