@@ -1,8 +1,9 @@
 """OCR engines.
 
 An engine maps a column of image bytes to a column of text, with null where the image cannot be
-read. Any such function can be given to the jobs. An engine that is not installed must raise
-rather than return null, or a whole store would be recorded as unreadable.
+read and `TIMED_OUT` where it gave up on a sound one. Any such function can be given to the jobs.
+An engine that is not installed must raise rather than return null, or a whole store would be
+recorded as unreadable.
 """
 
 import os
@@ -19,6 +20,9 @@ from pagemill.functions import images
 
 OcrEngine = Callable[[Column], Column]
 
+# A Unicode noncharacter, which no recognised text consists of.
+TIMED_OUT = "\uffff"
+
 # Tesseract's fully automatic page segmentation.
 AUTOMATIC_SEGMENTATION = 3
 
@@ -26,6 +30,16 @@ AUTOMATIC_SEGMENTATION = 3
 _CANNOT_START = b"Could not initialize tesseract"
 
 
+def failure(text: Column) -> Column:
+    """Why an engine gave no text: 'broken' or 'timeout'. Null if it gave one, even a blank one."""
+    return F.when(text.isNull(), "broken").when(text == TIMED_OUT, "timeout")
+
+
+def recognized(text: Column) -> Column:
+    """An engine's text, with null for every kind of `failure`."""
+    return F.nullif(text, F.lit(TIMED_OUT))
+
+
 def text_layer(spark: SparkSession) -> OcrEngine:
     """The engine that returns the text a scanner stored in the image's comment, '' if none."""
     images.register(spark)
@@ -62,7 +76,7 @@ def tesseract(
                 check=False,
             )
         except subprocess.TimeoutExpired:
-            return None
+            return TIMED_OUT
         if _CANNOT_START in done.stderr:
             raise RuntimeError(f"{command} is not usable: {done.stderr.decode(errors='replace')}")
         return None if done.returncode else done.stdout.decode(errors="replace")

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions.paths import archive_path, file_name, strip_prefix
+from pagemill.functions.common import sha256
+from pagemill.functions.paths import archive_path, file_name, is_storable, parent_folder, strip_prefix
 from pagemill.runtime import checkpoint
 from pagemill.sources.file_stores import FileStore, FolderStore
 from pagemill.sources.tables import KeyedTable, write_report
@@ -14,10 +15,17 @@ log = logging.getLogger(__name__)
 
 
 def copy_into_archive(claims: DataFrame, source: FileStore, archive: FolderStore) -> int:
-    """Copy each `source_path` to its `archive_path` unless that is taken. Returns the copies."""
-    pairs = claims.select("source_path", "archive_path")
-    files = source.attach_content(pairs, "source_path", "content").select("archive_path", "content")
-    return archive.put(files, "archive_path", overwrite=False).where("written").count()
+    """Copy each `source_path` into the folder of its `archive_path`, unless its name is taken.
+
+    A file is written by the task that reads it. Returns the number of copies.
+    """
+    folder = parent_folder(F.col("archive_path")).alias("folder")
+    destination = F.concat_ws("/", "folder", file_name(F.col("path"))).alias("archive_path")
+    n_copied = 0
+    for files in source.fetch(claims.select(F.col("source_path").alias("path"), folder)):
+        copies = archive.put(files.select(destination, "content"), "archive_path", overwrite=False)
+        n_copied += copies.where("written").count()
+    return n_copied
 
 
 def archive_filings(
@@ -25,15 +33,17 @@ def archive_filings(
 ) -> DataFrame:
     """Copy each page's file into its `folder`. Where names collide, the page scored first wins.
 
-    Pages whose file is gone are written to the table `missing`. Returns `archive_path,
-    source_path, n_turned_away` for every name claimed.
+    Pages that cannot be archived are written to the table `missing`, with the `reason` 'missing'
+    or 'unstorable_name'. Returns `archive_path, source_path, n_turned_away` for each name claimed.
     """
     source_path = strip_prefix(F.col("image_path"), store_uri)
-    located = checkpoint(zone.probe(filings.withColumn("source_path", source_path), "source_path"))
-    gone = write_report(located.where(~F.col("found")).select("image_path"), missing)
     destination = archive_path(F.col("folder"), file_name(F.col("source_path")))
+    reason = F.when(~F.col("found"), "missing").when(~is_storable(destination), "unstorable_name")
+    located = zone.probe(filings.withColumn("source_path", source_path), "source_path")
+    located = checkpoint(located.withColumn("reason", reason))
+    gone = write_report(located.select("image_path", "reason").dropna(subset="reason"), missing)
     claims = checkpoint(
-        located.where("found")
+        located.where(F.col("reason").isNull())
         .groupBy(destination.alias("archive_path"))
         .agg(
             F.min_by("source_path", F.struct("scored_at", "image_path")).alias("source_path"),
@@ -41,10 +51,45 @@ def archive_filings(
         )
     )
     n_copied = copy_into_archive(claims, zone, archive.create())
-    log.info("%d files archived, %d missing", n_copied, gone.count())
+    log.info("%d files archived, %d left out", n_copied, gone.count())
     return claims
 
 
+def audit(results: DataFrame, archive: FileStore, archive_root: str) -> DataFrame:
+    """Hold the archive's files against an agent's results, changing neither. Only digests move.
+
+    A claim is a result that is `stored` at an `archive_path` below `archive_root`; one logged twice
+    counts once. Files are never overwritten, so the first claim on a path says what belongs there.
+    Returns each claimed or present `path` with its `state`: 'lost', 'unrecorded', 'unverified' for
+    want of a recorded `sha256`, 'altered' or 'intact'.
+    """
+    path = F.concat(F.lit(archive_root.rstrip("/") + "/"), "archive_path").alias("path")
+    claims = (
+        results.where(F.col("stored") & F.col("archive_path").isNotNull())
+        .select(path, "offset", "sha256")
+        .distinct()
+        .groupBy("path")
+        .agg(
+            F.count("*").alias("n_claims"),
+            F.min("offset").alias("offset"),
+            F.min_by("sha256", "offset").alias("recorded_sha256"),
+        )
+    )
+    files = archive.files().select("path", sha256(F.col("content")).alias("found_sha256"))
+    recorded, found = F.col("recorded_sha256"), F.col("found_sha256")
+    state = (
+        F.when(found.isNull(), "lost")
+        .when(F.col("n_claims").isNull(), "unrecorded")
+        .when(recorded.isNull(), "unverified")
+        .when(recorded != found, "altered")
+        .otherwise("intact")
+    )
+    n_claims = F.zeroifnull("n_claims").alias("n_claims")
+    return claims.join(files, "path", "full").select(
+        "path", state.alias("state"), n_claims, "offset", recorded, found
+    )
+
+
 def archive_index(spark: SparkSession, location: str) -> KeyedTable:
     """The table that says in which folder each page is filed."""
     return KeyedTable(spark, location, "image_path string, folder string", keys=["image_path"])

@@ -22,15 +22,23 @@ log = logging.getLogger(__name__)
 
 
 def extract_gold(
-    spark: SparkSession, manifest: str, zone: FileStore, engine: OcrEngine, gold: str
+    spark: SparkSession,
+    manifest: str,
+    zone: FileStore,
+    engine: OcrEngine,
+    gold: str,
+    store_uri: str = "",
 ) -> DataFrame:
     """Read every image of the stored manifest and write the gold table anew. Returns its rows.
 
-    A missing or broken image keeps its row, with '' as text and `ocr_failed` set.
+    A page's file is its `image_path` without a leading `store_uri`. A missing or broken image keeps
+    its row, with '' as text, `ocr_failed` set, and the reason in the stored column `ocr_error`.
     """
-    listed = scan_manifest(spark, manifest).select(*MANIFEST_COLUMNS)
-    read = zone.attach_content(listed, "image_path", "text", engine)
-    write_gold(read.withColumns(ocr_columns(F.col("text"))).drop("found", "text"), gold)
+    path = strip_prefix(F.col("image_path"), store_uri).alias("path")
+    listed = scan_manifest(spark, manifest).select(*MANIFEST_COLUMNS, path)
+    columns = ocr_columns(F.col("text"), F.col("found"))
+    read = zone.attach_content(listed, "path", "text", engine).withColumns(columns)
+    write_gold(read.select(*MANIFEST_COLUMNS, *columns), gold)
     return gold_table(spark, gold).read("split", "category", "label", "ocr_text", "ocr_failed")
 
 
@@ -80,22 +88,20 @@ def retry_blank_pages(
     """Read again the gold pages that have no text, and store what can now be read.
 
     Returns `image_path, outcome, ocr_text` of those pages, where `outcome` is 'missing', 'broken',
-    'still_blank' or 'recovered'.
+    'timeout', 'still_blank' or 'recovered'.
     """
     blank = checkpoint(
         scan_gold(spark, gold)
         .where(~has_text(F.col("ocr_text")))
         .withColumn("path", strip_prefix(F.col("image_path"), store_uri))
     )
-    text = F.col("text")
-    outcome = (
-        F.when(~F.col("found"), "missing")
-        .when(text.isNull(), "broken")
-        .when(has_text(text), "recovered")
-        .otherwise("still_blank")
+    verdict = F.when(has_text(F.col("ocr_text")), "recovered").otherwise("still_blank")
+    retried = checkpoint(
+        zone.attach_content(blank, "path", "text", engine)
+        .withColumns(ocr_columns(F.col("text"), F.col("found")))
+        .withColumn("outcome", F.coalesce("ocr_error", verdict))
+        .drop("text")
     )
-    read = zone.attach_content(blank, "path", "text", engine)
-    retried = checkpoint(read.withColumns({**ocr_columns(text), "outcome": outcome}).drop("text"))
     recovered = retried.where(F.col("outcome") == "recovered")
     gold_table(spark, gold).upsert(recovered.withColumnRenamed("outcome", "action"))
     return retried.select("image_path", "outcome", "ocr_text")

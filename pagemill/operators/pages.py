@@ -1,14 +1,16 @@
 """Reading, cleaning, selecting and describing pages of text."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.functions.ocr import OcrEngine
-from pagemill.functions.scores import by_label, is_known_label
+from pagemill.functions.ocr import OcrEngine, failure
+from pagemill.functions.scores import by_label
 from pagemill.functions.text import clean_ocr_text, has_text, text_snippet
 from pagemill.operators.relational import with_column_once
-from pagemill.runtime import small_frame
-from pagemill.taxonomy import Categories
+from pagemill.runtime import collect_bounded, small_frame
+from pagemill.taxonomy import LABELS, MAX_CLASSES, Categories
 
 PREVIEW_PAGES = 5
 PREVIEW_LENGTH = 200
@@ -19,9 +21,14 @@ def read_images(files: DataFrame, engine: OcrEngine) -> DataFrame:
     return with_column_once(files, "ocr_text", engine(F.col("content"))).select("path", "ocr_text")
 
 
-def ocr_columns(text: Column) -> dict[str, Column]:
-    """The gold table's `ocr_text` and `ocr_failed` for an engine's output."""
-    return {"ocr_text": F.coalesce(clean_ocr_text(text), F.lit("")), "ocr_failed": text.isNull()}
+def ocr_columns(text: Column, found: Column | bool = True) -> dict[str, Column]:
+    """The gold table's columns for an engine's output.
+
+    `ocr_error` is 'missing', 'broken' or 'timeout' where `ocr_failed`, and `ocr_text` is then ''.
+    """
+    error = F.when(F.lit(found), failure(text)).otherwise("missing")
+    cleaned = F.when(error.isNull(), clean_ocr_text(text)).otherwise("")
+    return {"ocr_text": cleaned, "ocr_failed": error.isNotNull(), "ocr_error": error}
 
 
 def readable_pages(pages: DataFrame) -> DataFrame:
@@ -34,12 +41,35 @@ def select_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def usable_pages(pages: DataFrame, split: str | None = None) -> DataFrame:
-    """The readable pages that have a known label, of one split or of all."""
-    usable = readable_pages(pages.where(is_known_label(F.col("label"))))
+def usable_pages(
+    pages: DataFrame, split: str | None = None, labels: Collection[int] = LABELS
+) -> DataFrame:
+    """The readable pages that have one of `labels`, of one split or of all."""
+    usable = readable_pages(pages.where(F.col("label").isin(list(labels))))
     return usable if split is None else select_split(usable, split)
 
 
+def selection_report(pages: DataFrame, labels: Collection[int] = LABELS) -> DataFrame:
+    """One row counting the pages that `usable_pages` keeps, and those it removes by reason."""
+    readable, label = has_text(F.col("ocr_text")), F.col("label")
+    kept = F.count_if(readable & label.isin(list(labels)))
+    return pages.agg(
+        F.count("*").alias("loaded"),
+        kept.alias("kept"),
+        (F.count("*") - kept).alias("removed"),
+        F.count_if(~readable).alias("removed_unreadable"),
+        F.count_if(readable & label.isNull()).alias("removed_unlabelled"),
+        (F.count_if(readable & label.isNotNull()) - kept).alias("removed_other_class"),
+    )
+
+
+def discover_categories(pages: DataFrame) -> Categories:
+    """Each label of the readable pages, named by its commonest category, the first on ties."""
+    names = readable_pages(pages).dropna(subset="label").groupBy("label", "category").count()
+    best = names.groupBy("label").agg(F.min_by("category", F.struct(-F.col("count"), "category")))
+    return dict(sorted(collect_bounded(best, MAX_CLASSES, "classes")))
+
+
 def cleaning_report(pages: DataFrame) -> DataFrame:
     """One row counting the pages that `readable_pages` keeps and removes."""
     text = F.col("ocr_text")

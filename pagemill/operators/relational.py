@@ -1,6 +1,6 @@
 """Building blocks that keep joins and groupings safe when one key holds most of the rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Literal
 
 import pyarrow as pa
@@ -36,6 +36,21 @@ def sized_for_join(side: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(side) if size_bytes <= MAX_BROADCAST_BYTES else side.hint("merge")
 
 
+def broadcast_lots(sizes: Mapping[int, int]) -> list[list[int]]:
+    """Group keys whose rows have these sizes in bytes, so that each group fits in a broadcast.
+
+    There is always one group at least, and a key that is too large by itself is alone in its own.
+    """
+    lots, held = [[]], 0
+    for key, size_bytes in sorted(sizes.items()):
+        if lots[-1] and held + size_bytes > MAX_BROADCAST_BYTES:
+            lots.append([])
+            held = 0
+        lots[-1].append(key)
+        held += size_bytes
+    return lots
+
+
 def measure_keys(keys: DataFrame) -> tuple[int, int]:
     """The rows and bytes of a table of join keys.
 
@@ -58,7 +73,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 
 def latest_in_place(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """`latest_per_key` for cached, heavy rows with non-null keys and a unique `order`.
+    """`latest_per_key` for stored, heavy rows with non-null keys and a unique `order`.
 
     Only the keys are shuffled to find those that repeat. If these are few enough to broadcast, the
     losers are filtered out where they lie.

@@ -20,7 +20,8 @@ def extract_gold_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ocr_from_pixels(spark: SparkSession, data_dir: str, command: str = "tesseract") -> DataFrame:
     """Gold rows for every listed image as Tesseract reads its pixels. Fails without Tesseract."""
-    return gold.read_zone(Warehouse(spark, data_dir).raw_zone(), ocr.tesseract(spark, command))
+    zone, engine = Warehouse(spark, data_dir).raw_zone(), ocr.tesseract(spark, command)
+    return gold.read_zone(zone, engine).drop("ocr_error")
 
 
 def ocr_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Warehouse(spark, data_dir).image_topic()
     gold = ingest.live_gold_table(spark, f"{root}/gold")
     ingest.start_gold_upsert(topic, ocr.text_layer(spark), gold, root).awaitTermination()
-    return _with_msg_offset(gold.read())
+    return _with_msg_offset(gold.read().drop("ocr_error"))
 
 
 def running_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:

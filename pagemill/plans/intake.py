@@ -70,5 +70,6 @@ def upload_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms whose use differs most between uploads and training pages: a cue to retrain."""
     warehouse = Warehouse(spark, data_dir)
     images = uploads.uploaded_images(warehouse.uploads())
-    live = readable_pages(read_images(images, ocr.text_layer(spark)))
+    read = read_images(images, ocr.text_layer(spark))
+    live = readable_pages(read.withColumn("ocr_text", ocr.recognized(F.col("ocr_text"))))
     return terms.term_drift(warehouse.pages("train"), live, warehouse.stop_words())

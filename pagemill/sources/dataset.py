@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pagemill import schemas
 from pagemill.runtime import collect_bounded
 from pagemill.sources import storage
-from pagemill.taxonomy import SPLITS, Categories
+from pagemill.taxonomy import MAX_CLASSES, SPLITS, Categories
 
-MAX_CLASSES = 1000
 MAX_STOP_WORDS = 100_000
 
 

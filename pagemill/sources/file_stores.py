@@ -3,8 +3,10 @@
 Both kinds give the columns of `schemas.FILES`, so every job runs on either.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +14,28 @@ from pyspark.sql import functions as F
 from pagemill import schemas
 from pagemill.errors import MissingInputError
 from pagemill.functions.paths import strip_prefix, strip_scheme
-from pagemill.operators.relational import measure_keys, sized_for_join
-from pagemill.runtime import spread
+from pagemill.operators.relational import JOIN_ROW_BYTES, broadcast_lots
+from pagemill.runtime import checkpoint, spread
 from pagemill.sources import file_tree, storage
 from pagemill.sources.tables import KeyedTable
 
 Extractor = Callable[[Column], Column]
 
-# Opening files is slow next to moving their paths, so paths are dealt out in small lots.
+# Opening files is slow next to moving their paths, so paths are dealt out in small lots. A lost
+# task then repeats little work, even if each file takes seconds of OCR.
 TASKS_PER_CORE = 2
+MAX_FILES_PER_TASK = 1000
 
-# With this share of a file table wanted, picking files out costs more than reading the rest.
-NEARLY_ALL = 0.95
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The size of one of Spark's bitmaps, which marks rows among 32,768.
+_BITMAP_BYTES = 4096
 
 
 class FileStore(ABC):
     """Files addressed by absolute path."""
 
+    spark: SparkSession
+    location: str
+
     @abstractmethod
     def relative(self, path: Column) -> Column:
         """The part of a path that lies inside the store, which alone carries metadata."""
@@ -43,14 +48,18 @@ class FileStore(ABC):
     def files(self, wanted: Column | None = None) -> DataFrame:
         """The listing with `content`. Files that fail `wanted`, a test on it, are not opened."""
 
-    @abstractmethod
-    def watch(self) -> DataFrame:
-        """The files as a stream: those present, then each new one."""
-
     @abstractmethod
     def probe(self, rows: DataFrame, path: str) -> DataFrame:
         """Add `found`: whether the file named in the column `path` exists."""
 
+    @abstractmethod
+    def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Add `content` to the distinct `requests` whose `path` exists, without shuffling any.
+
+        Their other columns should take only a few values, such as a category. The result comes in
+        lots, which are to be computed one after the other.
+        """
+
     @abstractmethod
     def attach_content(
         self, rows: DataFrame, path: str, name: str, extract: Extractor = lambda content: content
@@ -81,17 +90,10 @@ class FolderStore(FileStore):
 
     def files(self, wanted: Column | None = None) -> DataFrame:
         chosen = self.listing() if wanted is None else self.listing().where(wanted)
-        return self._read(chosen, "path").where(F.col("content").isNotNull())
-
-    def watch(self) -> DataFrame:
-        """Empty and hidden files are passed over, as they are taken to be still in transit."""
-        reader = storage.arriving_files(self.spark, _BINARY_FILE).format("binaryFile")
-        return reader.load(self.location).select(
-            strip_scheme(F.col("path")).alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        )
+        return next(self.fetch(chosen))
+
+    def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
+        yield self._read(requests, "path").where(F.col("content").isNotNull())
 
     def probe(self, rows: DataFrame, path: str) -> DataFrame:
         return file_tree.probe_files(self._deal(rows), self.tree, self.relative(F.col(path)))
@@ -116,7 +118,9 @@ class FolderStore(FileStore):
         return file_tree.read_files(self._deal(rows), self.tree, self.relative(F.col(path)))
 
     def _deal(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        n_files, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        busy = min(n_files, TASKS_PER_CORE * cores)
+        return rows.repartition(max(1, busy, math.ceil(n_files / MAX_FILES_PER_TASK)))
 
 
 class TableStore(FileStore):
@@ -130,37 +134,53 @@ class TableStore(FileStore):
         return path
 
     def listing(self) -> DataFrame:
-        return self._table().drop("content")
+        return self.table().read("modified_at", "size_bytes")
 
     def files(self, wanted: Column | None = None) -> DataFrame:
-        return spread(self._table() if wanted is None else self._table().where(wanted))
-
-    def watch(self) -> DataFrame:
-        """New files are those in Parquet parts that are added to the table's folder."""
-        return storage.arriving_files(self.spark, schemas.FILES).parquet(self.location)
+        files = self.table().read()
+        return spread(files if wanted is None else files.where(wanted))
 
     def probe(self, rows: DataFrame, path: str) -> DataFrame:
         present = self.listing().select(F.col("path").alias(path), F.lit(True).alias("found"))
         return rows.join(present, path, "left").fillna({"found": False})
 
+    def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Requests are joined to the table's paths alone, which tells their Parquet part and row.
+
+        Only those parts are then read, and bitmaps of the rows pick the files out in the scanning
+        task. A lot has as many parts as have bitmaps that fit in one broadcast.
+        """
+        table, row = self.table(), F.col("_metadata.row_index") + 1
+        place = (
+            F.xxhash64("_metadata.file_path").alias("_part"),
+            F.bitmap_bucket_number(row).alias("_bucket"),
+            F.bitmap_bit_position(row).cast("int").alias("_bit"),
+        )
+        tags = [name for name in requests.columns if name != "path"]
+        located = table.read(*place).join(requests, "path").groupBy("_part", "_bucket", *tags)
+        marks = checkpoint(located.agg(F.bitmap_construct_agg("_bit").alias("_bitmap")))
+        n_bytes = F.octet_length(F.concat_ws("", *tags)) + _BITMAP_BYTES + JOIN_ROW_BYTES
+        byte = F.substring("_bitmap", F.shiftright("_bit", 3) + 1, 1)
+        is_marked = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), F.col("_bit") % 8) == 1
+        for parts in broadcast_lots(dict(marks.groupBy("_part").agg(F.sum(n_bytes)).collect())):
+            in_lot = F.expr(f"_part IN ({', '.join(map(str, parts)) or 'NULL'})")
+            scan = table.unreconciled("path", "content", *place).where(in_lot)
+            marked = scan.join(F.broadcast(marks.where(in_lot)), ["_part", "_bucket"])
+            yield marked.where(is_marked).select(*requests.columns, "content")
+
     def attach_content(
         self, rows: DataFrame, path: str, name: str, extract: Extractor = lambda content: content
     ) -> DataFrame:
-        """`extract` runs where the table is scanned, so that only its result is joined."""
-        wanted = rows.select(F.col(path).alias("path"))
-        n_wanted, size_bytes = measure_keys(wanted)
-        files = self.files()
-        if n_wanted < NEARLY_ALL * self._table().count():
-            files = files.join(sized_for_join(wanted, size_bytes), "path", "left_semi")
-        values = files.select(
-            F.col("path").alias(path),
-            F.lit(True).alias("found"),
-            extract(F.col("content")).alias(name),
-        )
+        """`extract` runs on the wanted files where they are scanned; only its result is joined."""
+        found, value = F.lit(True).alias("found"), extract(F.col("content")).alias(name)
+        lots = list(self.fetch(rows.select(F.col(path).alias("path"))))
+        extracted = (spread(lot).select(F.col("path").alias(path), found, value) for lot in lots)
+        values = reduce(DataFrame.union, map(checkpoint, extracted) if lots[1:] else extracted)
         # Compressed file sizes say little about extracted values, so they are never broadcast.
         return rows.join(values.hint("merge"), path, "left").fillna({"found": False})
 
-    def _table(self) -> DataFrame:
+    def table(self) -> KeyedTable:
+        """The stored table itself, which must exist."""
         if not storage.exists(self.spark, self.location):
             raise MissingInputError(f"there is no file table at {self.location}")
-        return KeyedTable(self.spark, self.location, schemas.FILES, keys=["path"]).read()
+        return KeyedTable(self.spark, self.location, schemas.FILES, keys=["path"])

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.paths import is_storable
-from pagemill.runtime import work_folder
+from pagemill.runtime import small_frame, work_folder
 from pagemill.sources import storage
 from pagemill.sources.tables import write_table
 
-# A listing task descends no further than this, and not at all once it has seen this many entries.
-# So the first one finds a raw zone's class folders and leaves their files to many tasks.
+# A listing task descends no further than this. Once it has seen this many entries it neither
+# descends nor asks for sizes and times. So the first one finds a raw zone's class folders, the next
+# ones only name their files, and the calls for each file are shared by all tasks.
 LEVELS_PER_LISTING_TASK = 2
 ENTRIES_PER_LISTING_TASK = 1000
 
@@ -49,7 +50,7 @@ _ENTRY = pa.schema(
 _ENTRY_DDL = "name string, is_folder boolean, size_bytes bigint, modified_micros bigint"
 _NAME = "_relative_path"
 
-Entry = tuple[str, bool, int, int]
+Entry = tuple[str, bool, int | None, int | None]
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,10 @@ class Tree:
         return file_system, bucket.rstrip("/") + self.root
 
     def entries(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in a folder, named relative to the root."""
+        """What lies directly in a folder, named relative to the root.
+
+        Size and time are None where they take a call of their own; see `describe`.
+        """
         file_system, base = self._connection
         location = f"{base}/{folder}"
         if file_system.type_name == "local":
@@ -82,14 +86,18 @@ class Tree:
                     if entry.is_dir(follow_symlinks=False):
                         yield posixpath.join(folder, entry.name), True, 0, 0
                     elif entry.is_file():
-                        stat = entry.stat()
-                        name = posixpath.join(folder, entry.name)
-                        yield name, False, stat.st_size, stat.st_mtime_ns // 1000
+                        yield posixpath.join(folder, entry.name), False, None, None
         else:
             for info in file_system.get_file_info(arrow_fs.FileSelector(location)):
                 name = posixpath.join(folder, info.base_name)
                 yield name, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1000
 
+    def describe(self, name: str) -> Entry | None:
+        """A file's entry with its size and time, or None if it has gone."""
+        file_system, base = self._connection
+        info = file_system.get_file_info(f"{base}/{name}")
+        return (name, False, info.size, info.mtime_ns // 1000) if info.is_file else None
+
     def each(self, operation: Callable, *columns: Iterable) -> Iterator:
         """Like `map` over files, with the requests overlapping if the storage is remote."""
         if self._connection[0].type_name == "local":
@@ -149,12 +157,17 @@ def list_files(
 ) -> DataFrame:
     """Every file under the root, empty and hidden ones too: `name, modified_at, size_bytes`.
 
-    The walk goes in steps, between which the unvisited folders are shared out over the cluster.
-    The listing is kept as Parquet, so Spark knows its size and can split a huge folder's entries.
+    The walk goes in steps, between which the unvisited folders, and the files of large ones, are
+    shared out over the cluster. The listing is kept as Parquet, so Spark knows its size.
     """
 
-    def walk(assigned: Iterable[str]) -> Iterator[Entry]:
-        pending, seen = deque((folder, 0) for folder in assigned), 0
+    def walk(assigned: Iterable[dict]) -> Iterator[Entry | None]:
+        pending, seen = deque(), 0
+        for entry in assigned:
+            if entry["is_folder"]:
+                pending.append((entry["name"], 0))
+            else:
+                yield tree.describe(entry["name"])
         while pending:
             folder, level = pending.popleft()
             if level == LEVELS_PER_LISTING_TASK or (level and seen >= entries_per_task):
@@ -164,22 +177,24 @@ def list_files(
                 seen += 1
                 if is_folder:
                     pending.append((name, level + 1))
+                elif size is None and seen <= entries_per_task:
+                    yield tree.describe(name)
                 else:
                     yield name, False, size, modified
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = walk(name for batch in batches for name in batch["name"].to_pylist())
+        entries = filter(None, walk(entry for batch in batches for entry in batch.to_pylist()))
         while chunk := list(itertools.islice(entries, LISTING_BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_ENTRY)
 
-    steps = []
-    unvisited, n_unvisited = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), 1
+    steps, is_open = [], F.col("is_folder") | F.col("size_bytes").isNull()
+    unvisited, n_unvisited = small_frame(spark, [("", True)], "name string, is_folder boolean"), 1
     while n_unvisited:
         tasks = min(n_unvisited, spark.sparkContext.defaultParallelism)
         entries = unvisited.repartition(tasks).mapInArrow(visit, _ENTRY_DDL)
         step = write_table(entries, work_folder(spark, "listing"))
-        steps.append(step.where(~F.col("is_folder")))
-        unvisited = step.where("is_folder").select("name")
+        steps.append(step.where(~is_open))
+        unvisited = step.where(is_open).select("name", "is_folder")
         n_unvisited = unvisited.count()
     return reduce(DataFrame.union, steps).select(
         "name", F.timestamp_micros("modified_micros").alias("modified_at"), "size_bytes"

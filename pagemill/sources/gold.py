@@ -7,9 +7,9 @@ from pagemill.errors import MissingInputError
 from pagemill.sources import storage
 from pagemill.sources.tables import KeyedTable
 
-# `ocr_failed` tells a failure from a blank page, and `action` is what a merge last did to the row.
-# Both are null in tables written by other tools.
-STORED_GOLD = f"{schemas.GOLD}, ocr_failed boolean, action string"
+# `ocr_failed` tells a failure from a blank page, `ocr_error` names it, and `action` is what a merge
+# last did to the row. All are null in tables written by other tools.
+STORED_GOLD = f"{schemas.GOLD}, ocr_failed boolean, ocr_error string, action string"
 
 
 def write_gold(pages: DataFrame, location: str) -> None:

@@ -47,6 +47,10 @@ class Topic(ABC):
     def in_bounded_batches(self) -> "Topic":
         """The topic with a limit on micro-batches, so that a backlog is taken piece by piece."""
 
+    @abstractmethod
+    def in_offset_order(self) -> "Topic":
+        """The topic so set that no micro-batch leaves behind an earlier message that is there."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Send the `value` column. `token` names the delivery, so that a repeat can be noticed."""
@@ -81,6 +85,9 @@ class KafkaTopic(Topic):
         default = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return replace(self, max_messages_per_batch=self.max_messages_per_batch or default)
 
+    def in_offset_order(self) -> "KafkaTopic":
+        return self
+
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         messages.select("value").write.save(format="kafka", **self.writer_options())
 
@@ -150,6 +157,10 @@ class FolderTopic(Topic):
         default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return replace(self, max_bytes_per_batch=self.max_bytes_per_batch or default)
 
+    def in_offset_order(self) -> "FolderTopic":
+        """Any file may hold any offsets, so a micro-batch has to take all that have arrived."""
+        return replace(self, max_bytes_per_batch=None)
+
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         offset = F.monotonically_increasing_id() + self._next_offset()
         records = messages.select(

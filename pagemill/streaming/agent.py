@@ -1,45 +1,56 @@
 """The agent that classifies each announced upload and files it in the archive."""
 
 import logging
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagemill.functions.common import sha256
 from pagemill.functions.ocr import OcrEngine
 from pagemill.functions.paths import archive_path, file_name, is_storable
 from pagemill.jobs.archive import copy_into_archive
 from pagemill.ml.registry import load_model
+from pagemill.operators.ordering import with_position
 from pagemill.operators.relational import lookup_once
 from pagemill.operators.uploads import event_targets
 from pagemill.runtime import cached
+from pagemill.sources import storage
 from pagemill.sources.file_stores import FileStore, FolderStore
 from pagemill.sources.tables import BatchLog
 from pagemill.sources.topics import Start, Topic
-from pagemill.streaming.runner import Batch, start_stream
+from pagemill.streaming.runner import OCR_FILES_PER_CORE, Batch, start_stream
 
 log = logging.getLogger(__name__)
 
-FAILED_OUTCOMES = ("malformed", "missing", "broken")
+FAILED_OUTCOMES = ("malformed", "missing", "broken", "timeout")
 
 VERDICTS = (
     "target string, first_offset bigint, outcome string, category string, confidence double, "
-    "archive_path string"
+    "archive_path string, sha256 string"
 )
 RESULTS = (
     "offset bigint, outcome string, target string, file_name string, category string, "
-    "confidence double, archive_path string, stored boolean"
+    "confidence double, archive_path string, stored boolean, refusal string, sha256 string"
 )
 
 
+def result_log(spark: SparkSession, progress: str) -> BatchLog:
+    """What the agent with this `progress` location did with each event."""
+    return BatchLog(spark, f"{progress}/results", RESULTS)
+
+
 class ArchiveAgent:
     """Copies each upload into the folder of its predicted category. The first of a name stays.
 
-    A micro-batch goes through three steps, and a restart picks up after the last finished one:
+    The events that have arrived are worked off in ascending ranges of offsets, each of bounded
+    size. A range goes through three steps, and a restart picks up after the last finished one:
 
     1. Each distinct file is read and classified once, into the log `verdicts`.
     2. Each event gets its row in the log `results`, where `stored` marks those that fill a free
-       archive path. This is settled before anything is copied, so that a redone batch cannot
+       archive path. Other events with such a path have a `refusal`, 'name_taken' or
+       'unstorable_name'. This is settled before anything is copied, so that a redone range cannot
        mistake its own copies for earlier files.
     3. The files marked `stored` are copied.
 
@@ -63,37 +74,63 @@ class ArchiveAgent:
         self.archive = archive
         self.progress = progress
         self.verdicts = BatchLog(spark, f"{progress}/verdicts", VERDICTS)
-        self.results = BatchLog(spark, f"{progress}/results", RESULTS)
+        self.results = result_log(spark, progress)
 
     def start(
         self, topic: Topic, start: Start = "earliest", interval: str | None = None
     ) -> StreamingQuery:
         """Follow the event topic from stored progress, or from `start` the first time."""
         self.archive.create()
-        targets = event_targets(topic.subscribe(self.progress, start), self.intake_root)
+        events = topic.in_offset_order().subscribe(self.progress, start)
+        targets = event_targets(events, self.intake_root)
         return start_stream(targets.drop("sent_at"), self._file_batch, self.progress, interval)
 
     def _file_batch(self, batch: Batch) -> None:
         with cached(batch.rows) as events:
-            self.verdicts.append(batch.name, self._classify(events))
-            self.results.append(batch.name, self._settle(events, self.verdicts.read(batch.name)))
-        claims = self.results.read(batch.name).where("stored")
-        n_copied = copy_into_archive(
-            claims.withColumnRenamed("target", "source_path"), self.uploads, self.archive
-        )
-        log.info("batch %d: %d files archived", batch.number, n_copied)
+            ranges = {
+                f"{batch.name}-from{first}": events.where(F.col("offset").between(first, end - 1))
+                for first, end in pairwise(self._range_bounds(events, batch.name))
+            }
+            # Results are logged only after the range before has been copied.
+            n_settled = sum(map(self.results.holds, ranges))
+            for name in list(ranges)[max(0, n_settled - 1) :]:
+                self._file_range(ranges[name], name)
+
+    def _range_bounds(self, events: DataFrame, batch_name: str) -> list[int]:
+        """They are stored, since a restart may have another number of cores."""
+        spark, record = self.archive.spark, f"{self.progress}/ranges/{batch_name}.json"
+        n_events, first, last = events.agg(F.count("*"), F.min("offset"), F.max("offset")).first()
+        if not storage.exists(spark, record):
+            size, starts = OCR_FILES_PER_CORE * spark.sparkContext.defaultParallelism, [first]
+            if n_events > size:
+                numbered = with_position(events.select("offset"), [], ["offset"], "position")
+                cuts = numbered.where(F.col("position") % size == 0)
+                starts = sorted(cut.offset for cut in cuts.collect())
+            storage.commit_json(spark, record, [*starts, last + 1] if n_events else [])
+        return storage.read_json(spark, record)
+
+    def _file_range(self, events: DataFrame, name: str) -> None:
+        if not self.verdicts.holds(name):
+            self.verdicts.append(name, self._classify(events))
+        if not self.results.holds(name):
+            self.results.append(name, self._settle(events, self.verdicts.read(name)))
+        claims = self.results.read(name).where("stored").withColumnRenamed("target", "source_path")
+        log.info("%s: %d files archived", name, copy_into_archive(claims, self.uploads, self.archive))
 
     def _classify(self, events: DataFrame) -> DataFrame:
         first_offset = F.min("offset").alias("first_offset")
         files = events.dropna(subset="target").groupBy("target").agg(first_offset)
-        read = self.uploads.attach_content(files, "target", "ocr_text", self.engine)
-        return self.classifier.classify(read).withColumns(
+        read = self.uploads.attach_content(files, "target", "file", self._read_file)
+        return self.classifier.classify(read.select("*", "file.*").drop("file")).withColumns(
             {
                 "outcome": F.when(F.col("found"), F.col("outcome")).otherwise("missing"),
                 "archive_path": archive_path(F.col("category"), file_name(F.col("target"))),
             }
         )
 
+    def _read_file(self, content: Column) -> Column:
+        return F.struct(self.engine(content).alias("ocr_text"), sha256(content).alias("sha256"))
+
     def _settle(self, events: DataFrame, verdicts: DataFrame) -> DataFrame:
         earliest = (
             verdicts.where(is_storable(F.col("archive_path")))
@@ -103,9 +140,13 @@ class ArchiveAgent:
         claims = self.archive.probe(earliest, "archive_path").select(
             "offset", (~F.col("found")).alias("stored")
         )
+        refusal = F.when(is_storable(F.col("archive_path")), "name_taken").when(
+            F.col("archive_path").isNotNull(), "unstorable_name"
+        )
         return (
             lookup_once(events, "target", "offset", lambda keys: keys.join(verdicts, "target"))
             .join(claims, "offset", "left")
             .fillna({"outcome": "malformed", "stored": False})
             .withColumn("file_name", file_name(F.col("target")))
+            .withColumn("refusal", F.when(~F.col("stored"), refusal))
         )

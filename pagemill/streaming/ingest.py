@@ -31,7 +31,7 @@ IMAGE_TABLE = (
 )
 LIVE_GOLD = (
     "split string, image_id bigint, offset bigint, label int, category string, ocr_text string, "
-    "ocr_failed boolean"
+    "ocr_failed boolean, ocr_error string"
 )
 
 

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.functions.ocr import OcrEngine
 from pagemill.ml.vectorizer import Vectorizer
-from pagemill.operators.pages import read_images
 from pagemill.operators.relational import combine_nearby
 from pagemill.operators.uploads import accepted_uploads, announcements, decode_events, event_targets
-from pagemill.runtime import spread
 from pagemill.sources.file_stores import FileStore
 from pagemill.sources.tables import BatchLog
 from pagemill.sources.topics import Start, Topic
-from pagemill.streaming.runner import Batch, forget_after, start_stream
+from pagemill.streaming.arrivals import Arrivals
+from pagemill.streaming.runner import OCR_FILES_PER_CORE, Batch, forget_after, start_stream
 
 # An event announces an upload if it is sent this close to the moment the file was saved.
 EARLIEST_ANNOUNCEMENT = timedelta(minutes=-1)
@@ -26,8 +25,10 @@ def start_announcing(
     landing: FileStore, topic: Topic, intake_root: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish one event for each image file that arrives. File contents are not read."""
-    events = announcements(landing.watch(), intake_root)
-    return start_stream(events, lambda new: topic.publish(new.rows, new.name), progress, interval)
+    arrivals = Arrivals(landing, progress)
+    events = announcements(arrivals.stream(), intake_root)
+    query = start_stream(events, lambda new: topic.publish(new.rows, new.name), progress, interval)
+    return arrivals.keep_polling(query, interval)
 
 
 def event_log(spark: SparkSession, location: str) -> BatchLog:
@@ -63,10 +64,12 @@ def start_upload_keywords(
     """Record the terms that weigh most in each upload, under an already fitted vocabulary."""
 
     def record(batch: Batch) -> None:
-        pages = read_images(spread(batch.rows), engine)
+        pages = landing.attach_content(batch.rows.select("path"), "path", "ocr_text", engine)
         keywords.append(batch.name, vectorizer.heaviest_terms(pages, "path"))
 
-    return start_stream(accepted_uploads(landing.watch()), record, progress, interval)
+    arrivals = Arrivals(landing, progress, OCR_FILES_PER_CORE)
+    query = start_stream(accepted_uploads(arrivals.stream()), record, progress, interval)
+    return arrivals.keep_polling(query, interval)
 
 
 class UploadMatcher:
@@ -93,7 +96,8 @@ class UploadMatcher:
         lateness: str | None = None,
     ) -> StreamingQuery:
         """Log every upload when it arrives, and every match when its second half does."""
-        uploads = landing.watch().select("path", "modified_at")
+        arrivals = Arrivals(landing, self.progress)
+        uploads = arrivals.stream().select("path", "modified_at")
         targets = event_targets(topic.subscribe(self.progress), intake_root)
         counted = targets.withColumn("n_events", F.lit(1).cast("bigint"))
         bursts = combine_nearby(counted, n_events="sum", offset="min")
@@ -104,7 +108,8 @@ class UploadMatcher:
         sightings = pairs.unionByName(
             uploads.select("path", F.lit(0).alias("n_events")), allowMissingColumns=True
         )
-        return start_stream(sightings, self._record, self.progress, interval)
+        query = start_stream(sightings, self._record, self.progress, interval)
+        return arrivals.keep_polling(query, interval)
 
     def summary(self) -> DataFrame:
         """Every upload with its number of matches, and the offset and delay of the earliest."""

@@ -18,6 +18,9 @@ DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream commits its work after reading this many images per core, so a crash repeats no more.
+OCR_FILES_PER_CORE = 1000
+
 _starting = threading.Lock()
 
 

@@ -26,8 +26,12 @@ CLASS_NAMES = (
     "memo",
 )
 N_CLASSES = len(CLASS_NAMES)
+LABELS = range(N_CLASSES)
 CATEGORIES: Categories = dict(enumerate(CLASS_NAMES))
 
+# A class list, whether given or found in the data, is refused if it is longer.
+MAX_CLASSES = 1000
+
 # The category of a page on which OCR finds no text.
 UNREADABLE = "Unreadable"
 

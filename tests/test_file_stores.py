@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pagemill import schemas
 from pagemill.errors import MissingInputError
 from pagemill.operators import relational
-from pagemill.sources import file_tree
+from pagemill.sources import file_stores, file_tree
 from pagemill.sources.file_stores import FolderStore, TableStore
 from tests.builders import file_rows, read_files, write_files
 
@@ -60,6 +60,24 @@ def test_a_large_tree_is_listed_in_several_steps(spark, tmp_path):
     assert sorted(row.name for row in listed.collect()) == sorted(files)
 
 
+def test_tasks_grow_in_number_with_the_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_stores, "MAX_FILES_PER_TASK", 2)
+    store = FolderStore(spark, write_files(tmp_path, {str(n): b"" for n in range(30)}))
+    assert store.files().rdd.getNumPartitions() == 15
+
+
+def test_the_newest_version_of_a_file_is_fetched_from_any_row(spark, frame, tmp_path):
+    path = F.concat(F.lit("/"), "id")
+    rows = spark.range(70_000, numPartitions=1).withColumns({"path": path, "content": F.lit(b"old")})
+    rows.write.parquet(f"{tmp_path}/table")
+    store = TableStore(spark, f"{tmp_path}/table")
+    for content in (b"newer", b"newest"):
+        store.table().upsert(frame(schemas.FILES, file_rows({"8": content})))
+    wanted = [f"/{n}" for n in (0, 7, 8, 32_767, 32_768, 69_999)]
+    [files] = store.fetch(frame("path string", zip(wanted)))
+    assert sorted(files.collect()) == sorted((p, b"newest" if p == "/8" else b"old") for p in wanted)
+
+
 def test_contents_come_in_batches_of_bounded_size(spark, frame, root, monkeypatch):
     monkeypatch.setattr(file_tree, "CONTENT_BATCH_BYTES", 5)
     names = frame("name string", zip(FILES)).coalesce(1)

@@ -5,14 +5,15 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from pagemill import schemas
 from pagemill.errors import MissingInputError, OutputExistsError
 from pagemill.jobs import archive, gold, raw_zone
 from pagemill.plans.warehouse import RAW_ZONE_ROOT, STORE_URI, Warehouse
 from pagemill.sources.file_stores import FolderStore, TableStore
-from pagemill.sources.gold import scan_gold, write_gold
+from pagemill.sources.gold import gold_table, scan_gold, write_gold
 from pagemill.sources.manifest import gather_fragments, scan_manifest
 from pagemill.sources.tables import read_report
-from tests.builders import at, jpeg, read_files, write_files
+from tests.builders import at, file_rows, jpeg, read_files, write_files
 
 FILES = {
     "train/memo_class_15/img_1.jpg": jpeg(" a\nb \f"),
@@ -106,6 +107,16 @@ def test_merging_into_gold_again_changes_nothing(spark, odd_dir, engine):
     assert {row.action for row in second} == {"updated", "kept"}
 
 
+def test_merged_gold_has_a_snapshot_for_any_parquet_reader(spark, odd_dir, engine):
+    warehouse = Warehouse(spark, odd_dir)
+    table = gold_table(spark, warehouse.copy_of_gold())
+    assert table.snapshot() == table.location
+    merged = gold.merge_into_gold(spark, warehouse.raw_zone(), engine, table.location, STORE_URI)
+    plain = spark.read.parquet(folder := table.snapshot()).select("image_path", "ocr_text")
+    assert dict(plain.collect()) == dict(merged.select(plain.columns).collect())
+    assert table.snapshot() == folder == f"{table.location}/_versions/0000000002-snapshot"
+
+
 def test_a_merge_can_be_limited_to_recent_files(spark, odd_dir, engine):
     warehouse = Warehouse(spark, odd_dir)
     zone, location = warehouse.raw_zone(), warehouse.copy_of_gold()
@@ -154,7 +165,16 @@ def test_archiving_keeps_earlier_files_and_lists_missing_ones(spark, frame, tmp_
         archived = read_files(tmp_path / "archive")
         assert archived == {"memo/a.jpg": b"early", "memo/b.jpg": b"old", "memo/c.jpg": b""}
     missing = read_report(spark, str(tmp_path / "missing")).collect()
-    assert missing == [(f"{zone.location}/gone/a.jpg",)]
+    assert missing == [(f"{zone.location}/gone/a.jpg", "missing")]
+
+
+def test_a_name_that_cannot_be_archived_is_reported(spark, frame, tmp_path):
+    name = "x" * 300
+    frame(schemas.FILES, file_rows({name: b"a"})).write.parquet(f"{tmp_path}/zone")
+    schema = "image_path string, scored_at timestamp, folder string"
+    stores = TableStore(spark, f"{tmp_path}/zone"), FolderStore(spark, f"{tmp_path}/archive")
+    archive.archive_filings(frame(schema, [(f"/{name}", at(0), "memo")]), *stores, f"{tmp_path}/out")
+    assert read_report(spark, f"{tmp_path}/out").collect() == [(f"/{name}", "unstorable_name")]
 
 
 def test_refiling_stores_the_index_and_the_moves(spark, frame, tmp_path):

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -12,16 +13,26 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pagemill import schemas
 from pagemill.errors import MissingInputError
 from pagemill.functions.wire import MAX_PAYLOAD_BYTES
 from pagemill.plans import evaluation_sql, ingest_sql, intake_sql
 from pagemill.plans.warehouse import INTAKE_ROOT, Warehouse
 from pagemill.sources import file_tree, storage, topics
-from pagemill.sources.file_stores import FolderStore
+from pagemill.sources.file_stores import FolderStore, TableStore
 from pagemill.sources.topics import FolderTopic
 from pagemill.streaming import agent, ingest, intake, monitors, runner
 from tests import odd_tables
-from tests.builders import RECORDS, event, jpeg, message, read_files, records, write_files
+from tests.builders import (
+    RECORDS,
+    event,
+    file_rows,
+    jpeg,
+    message,
+    read_files,
+    records,
+    write_files,
+)
 from tests.comparison import assert_same_table, connect
 
 
@@ -161,7 +172,7 @@ def test_an_older_message_never_replaces_a_page(spark, arriving, run, engine, tm
     gold = ingest.live_gold_table(spark, str(tmp_path / "gold"))
     for part in arriving.deliver("image_messages"):
         run(ingest.start_gold_upsert, topic, engine, gold, progress, crash=part == 1)
-    arriving.assert_matches(gold.read(), ingest_sql.LATEST_PAGE_TEXTS)
+    arriving.assert_matches(gold.read().drop("ocr_error"), ingest_sql.LATEST_PAGE_TEXTS)
 
 
 @pytest.mark.parametrize(
@@ -251,6 +262,51 @@ def test_landed_files_are_announced_once_however_old(spark, run, tmp_path, progr
     ]
 
 
+def announced(topic) -> list[str]:
+    return sorted(json.loads(row.value)["file_path"] for row in topic.read().collect())
+
+
+@pytest.mark.parametrize("kind", [FolderStore, TableStore])
+def test_hidden_empty_and_upserted_uploads_are_announced_once(
+    spark, frame, run, tmp_path, progress, kind
+):
+    landing, topic = kind(spark, f"{tmp_path}/in"), FolderTopic(spark, f"{tmp_path}/topic")
+    frame(schemas.FILES, []).write.parquet(landing.location)
+    for files in ({"_DSC0001.jpg": b"x", ".b.png": b"x"}, {"_a/empty.jpg": b"", ".b.png": b"new"}):
+        if kind is FolderStore:
+            write_files(tmp_path / "in", files)
+        else:
+            landing.table().upsert(frame(schemas.FILES, file_rows(files, landing.location)))
+        run(intake.start_announcing, landing, topic, landing.location, progress, crash=True)
+    assert announced(topic) == [".b.png", "_DSC0001.jpg", "_a/empty.jpg"]
+
+
+def test_a_running_watcher_notices_new_files(spark, tmp_path, progress):
+    landing = FolderStore(spark, f"{tmp_path}/in").create()
+    topic = FolderTopic(spark, f"{tmp_path}/topic").create()
+    query = intake.start_announcing(landing, topic, landing.location, progress, "200 milliseconds")
+    try:
+        write_files(tmp_path / "in", {"_late.jpg": b""})
+        deadline = time.monotonic() + 60
+        while not announced(topic) and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert announced(topic) == ["_late.jpg"]
+
+
+def test_a_backlog_of_uploads_is_read_in_bounded_batches(
+    spark, arriving, odd_dir, engine, progress, monkeypatch
+):
+    monkeypatch.setattr(intake, "OCR_FILES_PER_CORE", 1)
+    tables, keywords = Warehouse(spark, odd_dir), intake.keyword_log(spark, f"{progress}-keywords")
+    arguments = (tables.uploads(), tables.fit_vectorizer(), engine, keywords, progress)
+    query = intake.start_upload_keywords(*arguments)
+    query.awaitTermination()
+    assert len(query.recentProgress) > 2
+    arriving.assert_matches(keywords.read(), intake_sql.UPLOAD_KEYWORDS)
+
+
 @pytest.mark.parametrize(("start", "seen"), [("latest", [2, 3]), ("earliest", [1, 2, 3])])
 def test_the_starting_position_applies_only_once(spark, frame, run, progress, start, seen):
     topic = FolderTopic(spark, f"{progress}-topic")
@@ -299,6 +355,30 @@ def test_the_agent_archives_the_first_of_each_name(
     }
 
 
+@pytest.mark.parametrize("files_per_core", [1, 1000])
+def test_the_agent_takes_a_backlog_in_offset_order(
+    spark, frame, run, saved_model, engine, tmp_path, progress, monkeypatch, files_per_core
+):
+    monkeypatch.setattr(agent, "OCR_FILES_PER_CORE", files_per_core)
+    names = {n: f"{n}/{'ab'[n % 2]}.jpg" for n in range(1, 10)} | {10: "x" * 300}
+    files = {name: jpeg(f"invoice total due {n}") for n, name in names.items()}
+    frame(schemas.FILES, file_rows(files, "/in")).write.parquet(f"{tmp_path}/uploads")
+    topic = FolderTopic(spark, f"{tmp_path}/topic", max_bytes_per_batch=1)
+    for offsets in ([9, 4, 10], [8, 3, 6], [5, 2, 7, 1]):
+        topic.forward(frame(RECORDS, records({n: event(names[n]) for n in offsets})))
+    uploads, archive = TableStore(spark, f"{tmp_path}/uploads"), FolderStore(spark, f"{tmp_path}/a")
+    worker = agent.ArchiveAgent(saved_model, engine, uploads, "/in", archive, progress)
+    run(worker.start, topic, crash=True)
+    assert worker.results.read().orderBy("offset").select("stored", "refusal").collect() == [
+        *[(True, None)] * 2,
+        *[(False, "name_taken")] * 7,
+        (False, "unstorable_name"),
+    ]
+    expected = {"invoice/b.jpg": files["1/b.jpg"], "invoice/a.jpg": files["2/a.jpg"]}
+    assert read_files(tmp_path / "a") == expected
+    assert len(os.listdir(worker.results.location)) == (3 if files_per_core == 1 else 1)
+
+
 def test_the_agent_does_not_start_without_a_model(spark, engine, tmp_path, progress):
     store = FolderStore(spark, str(tmp_path))
     with pytest.raises(MissingInputError):
