@@ -13,5 +13,9 @@ class OutputExistsError(PagemillError):
     """Writing to a location would destroy something that is already there."""
 
 
+class NotConvergedError(PagemillError):
+    """A learner used up its iterations before it reached the optimum."""
+
+
 class SetupError(PagemillError):
     """The cluster lacks something a job needs, such as a shared folder or an OCR engine."""

@@ -1,6 +1,6 @@
 """Reading class probabilities, where an array position is a label."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ def by_label(label: Column, values: Mapping[int, object]) -> Column:
     return F.try_element_at(F.create_map(*entries), label) if values else F.lit(None)
 
 
+def label_position(label: Column, labels: Sequence[int]) -> Column:
+    """Where `label` stands among `labels`, and so among their probabilities; null if nowhere."""
+    return by_label(label, {known: at for at, known in enumerate(labels)})
+
+
 def predicted_category(probs: Column, categories: Categories) -> Column:
     """The name of the likeliest class; 'Unreadable' for null `probs`."""
     name = by_label(likeliest_label(probs), categories)
@@ -46,6 +51,11 @@ def format_result(category: Column, percent: Column) -> Column:
     return F.format_string("%s (%.2f%%)", F.upper(category), percent)
 
 
+def confidence_fraction(percent: Column) -> Column:
+    """A confidence from 0 to 1, as a progress bar takes it."""
+    return percent / 100
+
+
 def match_status(actual: Column, predicted: Column) -> Column:
     """'MATCH' if the two category names are equal, else 'MISMATCH'."""
     return F.when(actual == predicted, "MATCH").otherwise("MISMATCH")

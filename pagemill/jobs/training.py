@@ -14,7 +14,12 @@ from pagemill.ml.registry import ModelRegistry, save_model
 from pagemill.ml.selection import N_FOLDS, Score, cross_validate, score, tune_forest
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators import metrics
-from pagemill.operators.pages import cleaning_report, usable_pages
+from pagemill.operators.pages import (
+    cleaning_report,
+    discover_categories,
+    selection_report,
+    usable_pages,
+)
 from pagemill.operators.predictions import spot_check
 from pagemill.runtime import checkpoint, small_frame
 from pagemill.sources.tables import write_report
@@ -42,31 +47,38 @@ def train_classifier(
     reports: str,
     settings: ForestSettings = ForestSettings(),
     folds: int = N_FOLDS,
-    categories: Categories = CATEGORIES,
+    categories: Categories | None = CATEGORIES,
 ) -> TrainingResult:
     """Learn from the train split, assess on the test split, and serve the result from `model`.
 
-    Under `reports` go the tables cleaning, cross_validation, predictions, accuracy,
+    The classes are `categories`, or with None whichever the readable pages of gold have. Under
+    `reports` go the tables cleaning, selection, cross_validation, predictions, accuracy,
     classification_report, confusion_matrix and spot_check. `folds` 0 skips cross-validation.
     """
     spark = gold.sparkSession
-    cleaning = write_report(cleaning_report(gold), f"{reports}/cleaning").first()
-    log.info("%(loaded)d pages loaded, %(kept)d kept, %(removed)d removed", cleaning.asDict())
-    training = usable_pages(gold, "train")
+    if categories is None:
+        categories = discover_categories(gold)
+    labels = sorted(categories)
+    write_report(cleaning_report(gold), f"{reports}/cleaning")
+    selection = write_report(selection_report(gold, labels), f"{reports}/selection").first()
+    log.info("%(loaded)d pages loaded, %(kept)d kept, %(removed)d removed", selection.asDict())
+    training = usable_pages(gold, "train", labels)
     vectorizer = Vectorizer.fit(training, stop_words)
     vectors = vectorizer.labelled_vectors(training)
 
     def validate() -> None:
-        table = cross_validate(vectors, settings, folds)
+        table = cross_validate(vectors, settings, folds, labels)
         rows = sorted(write_report(table, f"{reports}/cross_validation").collect())
         log.info("fold accuracies %s, mean %.4f", [r.accuracy for r in rows], rows[0].mean_accuracy)
 
     def fit_and_test() -> TrainingResult:
-        classifier = DocumentClassifier(vectorizer, fit_forest(vectors, settings), categories)
-        predictions = _evaluate(classifier, usable_pages(gold, "test"), reports)
-        tested, n_trained = score(predictions), vectors.count()
+        forest, n_pages = fit_forest(vectors, settings, labels), vectors.count()
+        classifier = DocumentClassifier(vectorizer, forest, categories)
+        predictions = _evaluate(classifier, usable_pages(gold, "test", labels), reports)
+        tested, n_trained = score(predictions), settings.n_trained(n_pages)
+        log.info("the forest learned from %d of %d training pages", n_trained, n_pages)
         log.info("test accuracy %s on %d pages", tested.accuracy, tested.n_pages)
-        figures = {"n_trained": n_trained, "test_accuracy": tested.accuracy}
+        figures = {"n_pages": n_pages, "n_trained": n_trained, "test_accuracy": tested.accuracy}
         version = save_model(spark, classifier, model, figures)
         return TrainingResult(version, n_trained, tested, predictions)
 
@@ -111,11 +123,16 @@ class Candidate(NamedTuple):
 
 
 def train_candidate(
-    gold: DataFrame, stop_words: Collection[str], settings: ForestSettings = ForestSettings()
+    gold: DataFrame,
+    stop_words: Collection[str],
+    settings: ForestSettings = ForestSettings(),
+    categories: Categories = CATEGORIES,
 ) -> Candidate:
     """A new classifier from the train split."""
-    training = checkpoint(usable_pages(gold, "train").select("image_path", "label", "ocr_text"))
-    return Candidate(DocumentClassifier.train(training, stop_words, settings), training.count())
+    pages = usable_pages(gold, "train", categories)
+    training = checkpoint(pages.select("image_path", "label", "ocr_text"))
+    classifier = DocumentClassifier.train(training, stop_words, settings, categories)
+    return Candidate(classifier, settings.n_trained(training.count()))
 
 
 def serving_candidate(registry: ModelRegistry) -> Candidate:
@@ -131,7 +148,8 @@ def promote_if_better(
 
     On a tie that is `current`. Returns a row for each candidate.
     """
-    validation = checkpoint(usable_pages(gold, "validation").select("label", "ocr_text"))
+    labels = {*current.classifier.categories, *retrained.classifier.categories}
+    validation = checkpoint(usable_pages(gold, "validation", labels).select("label", "ocr_text"))
     candidates = {"current": current, "retrained": retrained}
     scores = {name: score(each.classifier.predict(validation)) for name, each in candidates.items()}
     winner = max(candidates, key=lambda name: scores[name].n_correct)

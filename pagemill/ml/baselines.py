@@ -8,8 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.errors import MissingInputError
-from pagemill.functions.scores import by_label, likeliest_label
+from pagemill.errors import MissingInputError, NotConvergedError
+from pagemill.functions.scores import label_position, likeliest_label
 from pagemill.functions.text import tokenize
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.terms import VOCABULARY_SIZE, vocabulary_by_label
@@ -80,7 +80,7 @@ def softmax_regression(
         raise MissingInputError("there are no training pages")
     labels = list(class_pages)
     # A class without pages has no finite optimum, so the classes present are numbered densely.
-    index = by_label(F.col("label"), {label: at for at, label in enumerate(labels)})
+    index = label_position(F.col("label"), labels)
     learner = LogisticRegression(
         labelCol="index",
         family="multinomial",
@@ -91,6 +91,8 @@ def softmax_regression(
     )
     tasks = math.ceil(sum(class_pages.values()) / SOFTMAX_PAGES_PER_TASK)
     model = learner.fit(vectors.withColumn("index", index).coalesce(tasks))
+    if model.summary.totalIterations >= SOFTMAX_MAX_ITERATIONS:
+        raise NotConvergedError(f"softmax regression took over {SOFTMAX_MAX_ITERATIONS} iterations")
     probs = F.col("probs")
     return (
         model.transform(vectorizer.transform(test))

@@ -6,17 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions.scores import confidence, predicted_category
+from pagemill.functions.ocr import failure
+from pagemill.functions.scores import by_label, confidence
 from pagemill.functions.text import has_text
 from pagemill.ml.forest import Forest, ForestSettings, fit_forest, predict_labels
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.runtime import small_frame
-from pagemill.taxonomy import CATEGORIES, Categories
+from pagemill.taxonomy import CATEGORIES, UNREADABLE, Categories
 
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Classifies pages by their `ocr_text` alone, without a shuffle, in a batch or a stream."""
+    """Classifies pages by their `ocr_text` alone, without a shuffle, in a batch or a stream.
+
+    Its classes are the keys of `categories`, and probabilities come in their ascending order.
+    """
 
     vectorizer: Vectorizer
     forest: Forest
@@ -32,28 +36,31 @@ class DocumentClassifier:
     ) -> "DocumentClassifier":
         """Learn vocabulary, weights and forest from `pages` and nothing else."""
         vectorizer = Vectorizer.fit(pages, stop_words)
-        forest = fit_forest(vectorizer.labelled_vectors(pages), settings)
+        forest = fit_forest(vectorizer.labelled_vectors(pages), settings, sorted(categories))
         return cls(vectorizer, forest, categories)
 
     def predict(self, pages: DataFrame) -> DataFrame:
         """Add `probs` and `prediction`. A page without any known term is classified too."""
-        scored = predict_labels(self.vectorizer.transform(pages), self.forest)
+        vectors = self.vectorizer.transform(pages)
+        scored = predict_labels(vectors, self.forest, sorted(self.categories))
         return scored.select(*pages.columns, "probs", "prediction")
 
     def classify(self, pages: DataFrame) -> DataFrame:
         """Add `outcome, category, confidence` for pages whose `ocr_text` came from an engine.
 
-        Null text is 'broken' and gets no category. Blank text is 'unreadable', with category
-        'Unreadable' and confidence 0. All else is 'classified', with a confidence in percent.
+        An engine's failure is 'broken' or 'timeout' and gets no category. Blank text is
+        'unreadable', with category 'Unreadable' and confidence 0. All else is 'classified', with a
+        confidence in percent.
         """
         text = F.col("ocr_text")
-        probs = F.when(has_text(text), F.col("probs"))
-        outcome = F.when(text.isNull(), "broken").when(has_text(text), "classified")
+        was_read, readable = failure(text).isNull(), has_text(text)
+        outcome = F.coalesce(failure(text), F.when(readable, "classified").otherwise("unreadable"))
+        name = F.when(readable, by_label(F.col("prediction"), self.categories))
         return self.predict(pages).select(
             *pages.columns,
-            outcome.otherwise("unreadable").alias("outcome"),
-            F.when(text.isNotNull(), predicted_category(probs, self.categories)).alias("category"),
-            F.when(text.isNotNull(), confidence(probs)).alias("confidence"),
+            outcome.alias("outcome"),
+            F.when(was_read, name.otherwise(UNREADABLE)).alias("category"),
+            F.when(was_read, confidence(F.when(readable, F.col("probs")))).alias("confidence"),
         )
 
     def term_importance(self, spark: SparkSession) -> DataFrame:

@@ -1,96 +1,205 @@
 """The random forest, on pages that have `image_path, label, features`."""
 
 import math
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.errors import MissingInputError
-from pagemill.functions.scores import likeliest_label
-from pagemill.operators.relational import with_column_once
+from pagemill.functions.scores import label_position, likeliest_label
+from pagemill.operators.relational import JOIN_ROW_BYTES, sized_for_join, with_column_once
 from pagemill.runtime import Item, Result, checkpoint, concurrently
-from pagemill.taxonomy import N_CLASSES, SEED
+from pagemill.taxonomy import LABELS, SEED
 
 Forest = RandomForestClassificationModel
 
 # MLlib keeps a page as one integer per term, so this many fill half a gigabyte.
 MAX_PAGES_PER_TASK = 25_000
 
-# Fits run side by side until they add up to this many tasks per core.
-TASKS_PER_CORE = 3
+# MLlib plans every node in one thread, so a forest grows as several groves of this many trees.
+GROVE_TREES = 25
 
-# Declares all classes, so that one missing from the training pages still gets a probability, 0.
-_ALL_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
+# What a grove needs besides its pages, mostly for the statistics of its open nodes.
+GROVE_BYTES = 128 << 20
+
+FITS_AT_ONCE = 6
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Trees grow on bootstrap samples, by Gini impurity, trying √terms features per node.
 
-    `max_leaves` bounds the size of the model, which every scoring task has to hold, however many
-    pages there are: a leaf must get at least that fraction of its tree's sample.
+    A node can split a term at `weight_levels` thresholds: between absent and present, and between
+    quantiles of the term's non-zero weights. Leaves may be as small as one page.
 
-    `max_bins` is 2 because a term's weight is zero in nearly all pages. The one threshold then
-    falls between absent and present, and further ones would crowd just above it.
+    `max_training_pages` is the one bound on a fit's cost and the model's size. Of more pages than
+    that, so many are drawn by a hash of `seed` and path.
     """
 
     n_trees: int = 100
     max_depth: int = 30
-    max_leaves: int = 2048
-    max_bins: int = 2
+    weight_levels: int = 3
+    max_training_pages: int = 200_000
     seed: int = SEED
 
+    def n_trained(self, n_pages: int) -> int:
+        """How many of `n_pages` a forest learns from."""
+        return min(n_pages, self.max_training_pages)
+
 
-def fit_forest(vectors: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
-    """Grow a forest. The same pages give the same trees, whatever their order or partitioning."""
-    n_pages = vectors.count()
+def fit_forest(
+    vectors: DataFrame, settings: ForestSettings = ForestSettings(), labels: Sequence[int] = LABELS
+) -> Forest:
+    """Grow a forest with a class for each of the ascending `labels`, even one without pages.
+
+    The same pages give the same trees, whatever their order or partitioning.
+    """
+    spark, n_pages = vectors.sparkSession, vectors.count()
     if not n_pages:
         raise MissingInputError("there are no training pages")
-    tasks = _task_count(n_pages)
+    if n_pages > settings.max_training_pages:
+        vectors, n_pages = _draw(vectors, settings), settings.max_training_pages
+    tasks = math.ceil(n_pages / MAX_PAGES_PER_TASK)
     # Bootstrap samples are drawn by row position. Fixing the rows' order lets a lost partition be
     # rebuilt with the very samples that the half-grown trees were started on.
     ordered = vectors.repartition(tasks, "image_path").sortWithinPartitions("label", "image_path")
-    label = F.col("label").cast("double").alias("label", metadata=_ALL_CLASSES)
-    learner = RandomForestClassifier(
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        minWeightFractionPerNode=1 / settings.max_leaves,
-        impurity="gini",
-        bootstrap=True,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed,
-        cacheNodeIds=True,
-        checkpointInterval=5,
-    )
-    return learner.fit(checkpoint(ordered.select(label, "features")))
+    n_terms = vectors.first().features.size
+    snapped = _snap(ordered, _weight_levels(vectors, n_terms, settings.weight_levels))
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+    label = label_position(F.col("label"), labels).cast("double").alias("label", metadata=classes)
+    pages = checkpoint(snapped.select(label, "features"))
+
+    def grow(first_tree: int) -> Forest:
+        learner = RandomForestClassifier(
+            numTrees=min(GROVE_TREES, settings.n_trees - first_tree),
+            maxDepth=settings.max_depth,
+            # MLlib looks for thresholds in maxBins² pages, and would miss a rare term in a sample.
+            maxBins=max(settings.weight_levels, math.isqrt(n_pages)) + 1,
+            impurity="gini",
+            bootstrap=True,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed + first_tree * tasks,
+            cacheNodeIds=True,
+            checkpointInterval=10,
+        )
+        with _room.taken(_share_of_cluster(spark, tasks, 4 * n_pages * n_terms + GROVE_BYTES)):
+            return learner.fit(pages)
+
+    starts = range(0, settings.n_trees, GROVE_TREES)
+    return _join_groves(spark, concurrently(spark, grow, starts, threads=len(starts)))
 
 
 def side_by_side(
     pages: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run `fit`, which grows a forest on up to all of `pages`, for each item.
+    """Run `fit`, which grows a forest on some of `pages`, for each item.
 
-    A small fit leaves most cores idle between tree levels, so several run at once. Fits that fill
-    the cluster alone take turns, and do not compete for its memory.
+    Their groves share the cluster, and wait for each other when it is full.
     """
-    spark = pages.sparkSession
-    room = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return concurrently(spark, fit, items, threads=max(1, room // _task_count(pages.count())))
+    return concurrently(pages.sparkSession, fit, items, threads=FITS_AT_ONCE)
 
 
-def _task_count(n_pages: int) -> int:
-    """Every task sends statistics for every open node, so tasks grow in size as well as number."""
-    return math.ceil(max(1, math.sqrt(n_pages / 1000), n_pages / MAX_PAGES_PER_TASK))
-
-
-def predict_labels(vectors: DataFrame, forest: Forest) -> DataFrame:
-    """Add `probs`, one probability per class, and `prediction`, the likeliest label."""
+def predict_labels(vectors: DataFrame, forest: Forest, labels: Sequence[int] = LABELS) -> DataFrame:
+    """Add `probs`, one probability for each of `labels`, and `prediction`, the likeliest one."""
     scored = forest.transform(vectors)
     scored = with_column_once(scored, "probs", vector_to_array(F.col("probability")))
-    prediction = likeliest_label(F.col("probs")).alias("prediction")
-    return scored.select(*vectors.columns, "probs", prediction)
+    prediction = F.get(F.lit(list(labels)), likeliest_label(F.col("probs")))
+    return scored.select(*vectors.columns, "probs", prediction.alias("prediction"))
+
+
+def _draw(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
+    ticket = F.xxhash64(F.lit(settings.seed), "image_path").alias("_ticket")
+    drawn = vectors.select(ticket).orderBy("_ticket").limit(settings.max_training_pages)
+    drawn = sized_for_join(drawn, settings.max_training_pages * JOIN_ROW_BYTES)
+    return checkpoint(vectors.select("*", ticket).join(drawn, "_ticket", "left_semi"))
+
+
+def _weight_levels(vectors: DataFrame, n_terms: int, n_levels: int) -> np.ndarray:
+    """A row per term: its lowest non-zero weight, then evenly spaced quantiles of those weights.
+
+    Quantiles are exact on weights rounded up to three decimals, which take at most 1,000 values.
+    """
+    features = F.unwrap_udt(F.col("features"))
+    entries = vectors.select(F.inline(F.arrays_zip(features["indices"], features["values"])))
+    shares = [(level + 0.5) / n_levels for level in range(n_levels)]
+    quantiles = F.percentile(F.ceil(F.col("weight") * 1000) / 1000, shares)
+    found = entries.toDF("term", "weight").groupBy("term").agg(F.min("weight"), quantiles)
+    levels = np.zeros((n_terms, n_levels))
+    for term, lowest, (_, *higher) in found.collect():
+        levels[term] = lowest, *higher
+    return levels
+
+
+def _snap(vectors: DataFrame, levels: np.ndarray) -> DataFrame:
+    """`label`, and `features` with each non-zero weight replaced by its term's nearest level.
+
+    MLlib's own quantiles would all crowd at zero. It puts thresholds halfway between the levels,
+    so the trees treat an exact weight just as they treat its level, and scoring needs no snapping.
+    """
+    halfway = (levels[:, :-1] + levels[:, 1:]) / 2
+
+    def snap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *shape, indices, values = batch["features"].flatten()
+            term, weight = indices.values.to_numpy(), values.values.to_numpy()
+            nearest = levels[term, (weight[:, None] > halfway[term]).sum(axis=1)]
+            snapped = pa.ListArray.from_arrays(values.offsets, nearest, values.type)
+            parts, kind = [*shape, indices, snapped], batch["features"].type
+            yield batch.set_column(1, "features", pa.StructArray.from_arrays(parts, type=kind))
+
+    labelled = vectors.select("label", "features")
+    return labelled.mapInArrow(snap, labelled.schema)
+
+
+def _join_groves(spark: SparkSession, groves: Sequence[Forest]) -> Forest:
+    """Trees are independent and vote equally, so groves put together are one forest."""
+    models = spark._jvm.org.apache.spark.ml.classification
+    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
+    array = spark.sparkContext._gateway.new_array(models.DecisionTreeClassificationModel, len(trees))
+    array[:] = trees
+    first = groves[0]
+    joined = models.RandomForestClassificationModel(
+        first.uid, array, first.numFeatures, first.numClasses
+    ).copy(first._java_obj.extractParamMap())
+    forest = Forest(joined.set(joined.numTrees().w(len(trees))))
+    forest._transfer_params_from_java()
+    return forest
+
+
+def _share_of_cluster(spark: SparkSession, tasks: int, n_bytes: int) -> float:
+    """The larger of the shares of all cores and of all storage memory that some work takes."""
+    context = spark.sparkContext
+    executors = context._jsc.sc().getExecutorMemoryStatus()
+    memory = executors.size() * executors.head()._2()._1()
+    return max(tasks / context.defaultParallelism, n_bytes / memory)
+
+
+class _Room:
+    """Admits work until its shares add up to the whole. Work that is too large runs alone."""
+
+    def __init__(self) -> None:
+        self._shares: list[float] = []
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def taken(self, share: float) -> Iterator[None]:
+        with self._changed:
+            self._changed.wait_for(lambda: not self._shares or sum(self._shares) + share <= 1)
+            self._shares.append(share)
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._shares.remove(share)
+                self._changed.notify_all()
+
+
+_room = _Room()

@@ -17,8 +17,9 @@ from pagemill.ml.forest import Forest, ForestSettings, fit_forest, predict_label
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.metrics import accuracy
 from pagemill.operators.ordering import with_position
+from pagemill.operators.relational import measure_keys, sized_for_join
 from pagemill.runtime import checkpoint, small_frame
-from pagemill.taxonomy import CATEGORIES, SEED, Categories
+from pagemill.taxonomy import CATEGORIES, LABELS, SEED, Categories
 
 N_FOLDS = 5
 TREE_COUNTS = (20, 100)
@@ -40,9 +41,14 @@ def score(predictions: DataFrame) -> Score:
 
 
 def shuffle_pages(pages: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add `draw`: the zero-based place in a random order that depends only on seed and path."""
-    keyed = pages.withColumn("_hash", F.xxhash64(F.lit(seed), "image_path"))
-    return with_position(keyed, [], ["_hash", "image_path"], "draw").drop("_hash")
+    """Add `draw`: the zero-based place in a random order that depends only on seed and path.
+
+    Only the paths are sorted. The other columns stay in place if the paths fit in a broadcast.
+    """
+    paths = pages.select("image_path")
+    order = [F.xxhash64(F.lit(seed), "image_path"), "image_path"]
+    draws = sized_for_join(with_position(paths, [], order, "draw"), measure_keys(paths)[1])
+    return pages.join(draws, "image_path")
 
 
 def assign_folds(pages: DataFrame, k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
@@ -54,7 +60,10 @@ def assign_folds(pages: DataFrame, k: int = N_FOLDS, seed: int = SEED) -> DataFr
 
 
 def cross_validate(
-    vectors: DataFrame, settings: ForestSettings = ForestSettings(), k: int = N_FOLDS
+    vectors: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    k: int = N_FOLDS,
+    labels: Sequence[int] = LABELS,
 ) -> DataFrame:
     """The accuracy on each fold of a forest grown on the others, and the plain mean of those.
 
@@ -65,8 +74,8 @@ def cross_validate(
     folded = checkpoint(assign_folds(vectors, k, settings.seed))
 
     def hold_out(fold: int) -> Score:
-        forest = fit_forest(folded.where(F.col("fold") != fold), settings)
-        return score(predict_labels(folded.where(F.col("fold") == fold), forest))
+        forest = fit_forest(folded.where(F.col("fold") != fold), settings, labels)
+        return score(predict_labels(folded.where(F.col("fold") == fold), forest, labels))
 
     scores = side_by_side(folded, hold_out, range(1, k + 1))
     n_pages = sum(held_out.n_pages for held_out in scores)
@@ -74,7 +83,7 @@ def cross_validate(
     return small_frame(
         spark,
         [
-            (fold, n_pages - held_out.n_pages, *held_out, mean)
+            (fold, settings.n_trained(n_pages - held_out.n_pages), *held_out, mean)
             for fold, held_out in enumerate(scores, start=1)
         ],
         "fold int, n_trained bigint, n_held_out bigint, n_correct bigint, accuracy double, "
@@ -127,8 +136,8 @@ def tune_forest(
 
     def attempt(shape: tuple[int, int]) -> tuple[Forest, Score]:
         n_trees, max_depth = shape
-        forest = fit_forest(vectors, ForestSettings(n_trees, max_depth))
-        return forest, score(predict_labels(held_out, forest))
+        forest = fit_forest(vectors, ForestSettings(n_trees, max_depth), sorted(categories))
+        return forest, score(predict_labels(held_out, forest, sorted(categories)))
 
     trials = dict(zip(shapes, side_by_side(vectors, attempt, shapes)))
     best = max(shapes, key=lambda shape: trials[shape][1].n_correct)
@@ -162,7 +171,7 @@ def learning_curve(
         n_trained = (n_pages * percent + 99) // 100
         draw = shuffled.where(F.col("draw") < n_trained)
         classifier = DocumentClassifier.train(draw, stop_words, settings)
-        return percent, n_trained, *score(classifier.predict(test))
+        return percent, settings.n_trained(n_trained), *score(classifier.predict(test))
 
     return small_frame(
         spark,

@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 from pagemill.errors import SetupError
 from pagemill.functions import ocr
 from pagemill.jobs.classify import compression_loss
+from pagemill.operators.pages import ocr_columns
 from pagemill.plans.gold import ocr_from_pixels
 from pagemill.plans.serving import ocr_loss_from_compression
 from pagemill.sources.file_stores import FolderStore
@@ -53,7 +54,15 @@ def test_a_missing_or_unusable_engine_stops_the_job(spark, apply, command):
 def test_a_page_that_defeats_the_engine_does_not(spark, apply, command):
     files = [png(), png(text="crash"), png(text="hang"), b"/etc/hostname", None]
     texts = apply(ocr.tesseract(spark, command, timeout_seconds=4), files, "binary")
-    assert texts == ["invoice total due remit\n", None, None, None, None]
+    assert texts == ["invoice total due remit\n", None, ocr.TIMED_OUT, None, None]
+
+
+def test_a_timeout_is_told_from_a_broken_image(frame, classifier):
+    pages = frame("ocr_text string", [(ocr.TIMED_OUT,), (None,)])
+    stored = pages.select(*ocr_columns(pages["ocr_text"]).values()).collect()
+    assert stored == [("", True, "timeout"), ("", True, "broken")]
+    verdicts = classifier.classify(pages).drop("ocr_text").collect()
+    assert verdicts == [("timeout", None, None), ("broken", None, None)]
 
 
 def test_pixels_are_read_for_every_listed_image(spark, odd_dir, command):

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagemill import schemas
-from pagemill.operators import messages, scans
+from pagemill.ml import selection
+from pagemill.operators import messages, relational, scans
 from pagemill.operators.pages import read_images, readable_pages
 from pagemill.plans import dataset, evaluation, features, gold, intake, raw_zone
 from pagemill.plans.warehouse import Warehouse
+from pagemill.sources.file_stores import TableStore
 from pagemill.sources.tables import KeyedTable
 from tests.builders import file_rows
 
@@ -103,3 +105,38 @@ def test_images_stay_put_when_they_are_joined_or_merged(spark, warehouse, frame,
     for files in ({"a": b"1", "b": b"2"}, {"b": b"3"}):
         table.upsert(frame(schemas.FILES, file_rows(files)))
     assert shuffled_columns(table.read()) == []
+
+
+@pytest.fixture
+def parts(spark, frame, tmp_path) -> TableStore:
+    """A file table of four Parquet parts with 25 files each."""
+    files = frame(schemas.FILES, file_rows({str(n): str(n).encode() for n in range(100)}))
+    files.repartitionById(4, F.col("content").cast("string").cast("int")).write.parquet(
+        f"{tmp_path}/parts"
+    )
+    return TableStore(spark, f"{tmp_path}/parts")
+
+
+def test_only_wanted_files_are_read_however_little_can_be_broadcast(parts, frame, monkeypatch):
+    def refuses_others(content):
+        number = content.cast("string").cast("int")
+        return F.when(number < 10, number).otherwise(F.raise_error("an unwanted file was read"))
+
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 1)
+    wanted = frame("path string", [(f"/{n}",) for n in (*range(10), *range(100, 300))])
+    lots = list(parts.fetch(wanted))
+    assert len(lots) == 4 and not any(re.search(r"\) Exchange", plan_of(lot)) for lot in lots)
+    read = parts.attach_content(wanted, "path", "number", refuses_others).collect()
+    assert (len(read), sorted(row.number for row in read if row.found)) == (210, list(range(10)))
+
+
+def test_one_wanted_file_opens_one_part(parts, frame):
+    [lot] = parts.fetch(frame("path string", [("/7",)]))
+    assert lot.collect() == [("/7", b"7")]
+    scan = lot._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.selectedPartitions().totalNumberOfFiles() == 1
+
+
+def test_folds_are_numbered_on_paths_alone(training_pages):
+    moved = shuffled_columns(selection.assign_folds(training_pages))
+    assert moved and not any("ocr_text" in columns for columns in moved)
