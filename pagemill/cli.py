@@ -81,6 +81,7 @@ OPTIONS = {
     "root": Option("the folder for all stages"),
     "data_dir": Option("the folder that holds the standard tables"),
     "zone_root": Option("the path under which the table's files lie"),
+    "archive_root": Option("the absolute path under which the archive's files lie"),
     "intake_root": Option("the folder to which paths in inbound events are relative"),
     "store_uri": Option("what precedes a file's path in image_path"),
     "model_name": Option("the model whose scores count"),
@@ -93,7 +94,8 @@ OPTIONS = {
     "folds": Option("cross-validation folds; 0 skips it", type=int),
     "trees": Option("trees in the forest", type=int),
     "depth": Option("the greatest depth of a tree", type=int),
-    "leaves": Option("the most leaves in a tree", type=int),
+    "max_pages": Option("grow the forest on a draw of at most this many pages", type=int),
+    "classes": Option("the 16 standard ones, or those in gold", choices=("standard", "discovered")),
     "version": Option("the number of a saved version", type=int),
 }
 

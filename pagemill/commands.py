@@ -15,6 +15,7 @@ from pagemill.jobs import classify as classify_jobs
 from pagemill.jobs import gold as gold_jobs
 from pagemill.jobs import publish as publish_jobs
 from pagemill.jobs import raw_zone, training, workflows
+from pagemill.jobs import scores as score_jobs
 from pagemill.ml.forest import ForestSettings
 from pagemill.ml.registry import ModelRegistry, load_model
 from pagemill.ml.selection import N_FOLDS
@@ -22,13 +23,13 @@ from pagemill.operators.predictions import filings
 from pagemill.operators.scans import split_profile
 from pagemill.plans.catalog import PLANS
 from pagemill.sources.dataset import scan_scores, stream_scores
-from pagemill.sources.file_stores import FileStore, FolderStore
+from pagemill.sources.file_stores import FileStore, FolderStore, TableStore
 from pagemill.sources.gold import gold_table, scan_gold
 from pagemill.sources.tables import write_report
 from pagemill.sources.topics import Start, Topic
 from pagemill.streaming import ingest as consumers
 from pagemill.streaming import intake, monitors
-from pagemill.streaming.agent import ArchiveAgent
+from pagemill.streaming.agent import ArchiveAgent, result_log
 from pagemill.taxonomy import CATEGORIES
 
 
@@ -92,10 +93,15 @@ def refresh_manifest(files: FileStore, manifest: str) -> None:
 
 
 def extract(
-    spark: SparkSession, manifest: str, files: FileStore, gold: str, engine: OcrEngine
+    spark: SparkSession,
+    manifest: str,
+    files: FileStore,
+    gold: str,
+    engine: OcrEngine,
+    store_uri: str = "",
 ) -> None:
     """Read every image in the manifest and write the gold table anew."""
-    gold_jobs.extract_gold(spark, manifest, files, engine, gold)
+    gold_jobs.extract_gold(spark, manifest, files, engine, gold, store_uri)
 
 
 def merge_gold(
@@ -119,8 +125,13 @@ def retry_ocr(
 
 
 def compact_gold(spark: SparkSession, gold: str) -> None:
-    """Fold the merges into the gold table, so that it is read without a shuffle."""
-    gold_table(spark, gold).compact()
+    """Fold the merges into a plain Parquet snapshot of the gold table, and print its folder."""
+    print(gold_table(spark, gold).snapshot())
+
+
+def compact_zone(spark: SparkSession, table: str) -> None:
+    """Fold the upserts into a plain Parquet snapshot of a file table, and print its folder."""
+    print(TableStore(spark, table).table().snapshot())
 
 
 def stream_gold(
@@ -145,11 +156,13 @@ def train(
     folds: int = N_FOLDS,
     trees: int = ForestSettings.n_trees,
     depth: int = ForestSettings.max_depth,
-    leaves: int = ForestSettings.max_leaves,
+    max_pages: int = ForestSettings.max_training_pages,
+    classes: str = "standard",
 ) -> None:
     """Cross-validate, train, test and save the classifier."""
-    settings = ForestSettings(n_trees=trees, max_depth=depth, max_leaves=leaves)
-    training.train_classifier(scan_gold(spark, gold), stop_words, model, reports, settings, folds)
+    settings = ForestSettings(n_trees=trees, max_depth=depth, max_training_pages=max_pages)
+    pages, categories = scan_gold(spark, gold), CATEGORIES if classes == "standard" else None
+    training.train_classifier(pages, stop_words, model, reports, settings, folds, categories)
 
 
 def tune(spark: SparkSession, gold: str, model: str, stop_words: list[str]) -> DataFrame:
@@ -176,7 +189,7 @@ def messages_to_model(
     root: str,
     engine: OcrEngine,
     stop_words: list[str],
-    folds: int = 0,
+    folds: int = N_FOLDS,
 ) -> DataFrame:
     """Go from the image topic to a saved model, resuming after a stop."""
     return workflows.messages_to_model(spark, topic, root, engine, stop_words, folds=folds)
@@ -235,6 +248,28 @@ def classify(
     return classify_jobs.classify_store(files, load_model(spark, model), engine, output)
 
 
+def classify_uploads(
+    spark: SparkSession, files: FileStore, model: str, output: str, engine: OcrEngine
+) -> DataFrame:
+    """Classify the images in a landing folder, at any depth, and record their digests."""
+    classifier = load_model(spark, model)
+    return write_report(classify_jobs.classify_uploads(files, classifier, engine), output)
+
+
+def backfill_scores(
+    spark: SparkSession,
+    scores: str,
+    files: FileStore,
+    model: str,
+    model_name: str,
+    engine: OcrEngine,
+    store_uri: str = "",
+) -> DataFrame:
+    """Score every page of the score log with the serving model, and add the scores to the log."""
+    pages = score_jobs.backfill_scores(spark, scores, files, engine, model, model_name, store_uri)
+    return pages.groupBy("outcome").count()
+
+
 def agent(
     topic: Topic,
     files: FileStore,
@@ -251,6 +286,27 @@ def agent(
     return worker.start(topic, start, interval)
 
 
+def uploads_to_archive(
+    files: FileStore,
+    model: str,
+    archive: FolderStore,
+    progress: str,
+    engine: OcrEngine,
+    intake_root: str = "/",
+) -> DataFrame:
+    """Announce, classify and archive the uploads that have landed since the last run."""
+    results = workflows.uploads_to_archive(files, intake_root, model, engine, archive, progress)
+    return results.groupBy("outcome").count()
+
+
+def audit_archive(
+    spark: SparkSession, files: FileStore, archive_root: str, progress: str, output: str
+) -> DataFrame:
+    """Hold the archive's files against the results that an agent keeps with its progress."""
+    audited = archive_jobs.audit(result_log(spark, progress).read(), files, archive_root)
+    return write_report(audited, output).groupBy("state").count()
+
+
 def archive_scored(
     spark: SparkSession,
     scores: str,

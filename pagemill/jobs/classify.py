@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.functions.ocr import OcrEngine
+from pagemill.functions.common import sha256
+from pagemill.functions.ocr import OcrEngine, recognized
 from pagemill.functions.paths import normalize_category
+from pagemill.functions.scores import confidence_fraction
 from pagemill.functions.text import strip_text, text_snippet, tokenize
 from pagemill.ml.classifier import DocumentClassifier
 from pagemill.operators.pages import read_images
@@ -26,14 +28,30 @@ def classify_store(
     return write_report(classified.drop("ocr_text"), results)
 
 
+def classify_uploads(
+    landing: FileStore, classifier: DocumentClassifier, engine: OcrEngine
+) -> DataFrame:
+    """The verdict on each uploaded image, with the size and digest of the bytes it is about."""
+    content = F.col("content")
+    pages = with_column_once(uploaded_images(landing), "ocr_text", engine(content)).select(
+        "path",
+        F.octet_length(content).cast("bigint").alias("size_bytes"),
+        sha256(content).alias("sha256"),
+        "ocr_text",
+    )
+    classified = classifier.classify(pages).drop("ocr_text")
+    return classified.withColumn("fraction", confidence_fraction(F.col("confidence")))
+
+
 def analyze_uploads(
     landing: FileStore, classifier: DocumentClassifier, engine: OcrEngine
 ) -> DataFrame:
     """What an uploader is shown: the start of the text, the verdict and the archive folder."""
+    text = strip_text(recognized(F.col("ocr_text")))
     return classifier.classify(read_images(uploaded_images(landing), engine)).select(
         "path",
         "outcome",
-        text_snippet(strip_text(F.col("ocr_text")), KEYWORDS_LENGTH).alias("keywords"),
+        text_snippet(text, KEYWORDS_LENGTH).alias("keywords"),
         "category",
         "confidence",
         normalize_category(F.col("category")).alias("archive_folder"),

@@ -19,15 +19,18 @@ from pagemill.jobs.publish import publish_dataset
 from pagemill.jobs.raw_zone import list_zone, rebuild_manifest
 from pagemill.jobs.training import train_classifier
 from pagemill.ml.forest import ForestSettings
+from pagemill.ml.selection import N_FOLDS
 from pagemill.operators.pages import readable_pages
 from pagemill.operators.relational import count_by
 from pagemill.runtime import small_frame
 from pagemill.sources import storage
-from pagemill.sources.file_stores import FolderStore
+from pagemill.sources.file_stores import FileStore, FolderStore
 from pagemill.sources.gold import scan_gold
 from pagemill.sources.manifest import scan_manifest
 from pagemill.sources.topics import FolderTopic, Topic
+from pagemill.streaming.agent import ArchiveAgent
 from pagemill.streaming.ingest import ImageIngest
+from pagemill.streaming.intake import start_announcing
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +44,12 @@ def messages_to_model(
     engine: OcrEngine,
     stop_words: Collection[str],
     settings: ForestSettings = ForestSettings(),
-    folds: int = 0,
+    folds: int = N_FOLDS,
 ) -> DataFrame:
     """Store, list, read, clean, train and test. Returns `stage, n_rows, accuracy`.
 
-    Leaves `raw`, `manifest`, `gold`, `reports` and `model` under `root`. Set `folds` to
-    cross-validate as well.
+    Leaves `raw`, `manifest`, `gold`, `reports` and `model` under `root`. `folds` 0 skips
+    cross-validation.
     """
     run = _Run(spark, root)
     gold = f"{root}/gold"
@@ -96,6 +99,26 @@ def dataset_to_manifest(scans: DataFrame, root: str, cap: int | None = None) ->
     )
 
 
+def uploads_to_archive(
+    landing: FileStore,
+    intake_root: str,
+    model: str,
+    engine: OcrEngine,
+    archive: FolderStore,
+    progress: str,
+) -> DataFrame:
+    """Announce, classify and archive the uploads that have landed since the last run.
+
+    Returns the agent's results of all runs so far, one row per upload. The events and both
+    streams' progress are kept under `progress`.
+    """
+    agent = ArchiveAgent(model, engine, landing, intake_root, archive, f"{progress}/agent")
+    events = FolderTopic(archive.spark, f"{progress}/events").create()
+    start_announcing(landing, events, intake_root, f"{progress}/announcer").awaitTermination()
+    agent.start(events).awaitTermination()
+    return agent.results.read()
+
+
 @dataclass(frozen=True)
 class _Run:
     """One workflow's root and the record of its finished stages."""

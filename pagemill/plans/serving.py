@@ -3,16 +3,19 @@
 A plan that needs a model first trains one on the gold table, saves it and loads it again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions import ocr
 from pagemill.functions.common import sha256
-from pagemill.jobs import archive, classify
+from pagemill.jobs import archive, classify, scores, workflows
 from pagemill.ml.registry import load_model
 from pagemill.operators.ordering import split_in_half
 from pagemill.operators.predictions import filings
 from pagemill.plans.warehouse import (
+    ARCHIVE_ROOT,
     CURRENT_MODEL,
     INTAKE_ROOT,
     PREVIOUS_MODEL,
@@ -21,9 +24,13 @@ from pagemill.plans.warehouse import (
 )
 from pagemill.runtime import small_frame, work_folder
 from pagemill.sources.file_stores import FolderStore
+from pagemill.sources.tables import write_report
 from pagemill.sources.topics import FolderTopic
 from pagemill.streaming.agent import FAILED_OUTCOMES, ArchiveAgent
 
+# In the restart drill on real folders, files saved from then on arrive after the first run.
+SECOND_WEEK = datetime(2024, 3, 11, tzinfo=timezone.utc)
+
 
 def analyze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each uploaded image: the start of its text, its category, confidence and folder."""
@@ -39,6 +46,26 @@ def classify_stored_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classify_store(warehouse.raw_zone(), classifier, ocr.text_layer(spark), results)
 
 
+def classify_from_folder_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image in a real landing folder, found by listing it, fetched and classified."""
+    warehouse = Warehouse(spark, data_dir)
+    landing = FolderStore(spark, work_folder(spark, "landing"))
+    warehouse.land_uploads(landing)
+    classifier = load_model(spark, warehouse.train_and_save())
+    classified = classify.classify_uploads(landing, classifier, ocr.text_layer(spark))
+    return classified.withColumn("path", _intake_path(landing, F.col("path")))
+
+
+def backfill_page_scores(
+    spark: SparkSession, data_dir: str, model_name: str = "forest_v4"
+) -> DataFrame:
+    """Score every logged page with a new model, and add its scores to a copy of the log."""
+    warehouse, log = Warehouse(spark, data_dir), work_folder(spark, "scores")
+    write_report(warehouse.scores(), log)
+    zone, engine, model = warehouse.raw_zone(), ocr.text_layer(spark), warehouse.train_and_save()
+    return scores.backfill_scores(spark, log, zone, engine, model, model_name, STORE_URI)
+
+
 def ocr_loss_from_compression(
     spark: SparkSession, data_dir: str, command: str = "tesseract"
 ) -> DataFrame:
@@ -52,7 +79,8 @@ def classify_and_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse(spark, data_dir)
     agent = _agent(warehouse, warehouse.train_and_save(), work_folder(spark, "agent"))
     agent.start(warehouse.event_topic()).awaitTermination()
-    return agent.results.read().drop("target").withColumnRenamed("offset", "event_offset")
+    results = agent.results.read().drop("target", "refusal", "sha256")
+    return results.withColumnRenamed("offset", "event_offset")
 
 
 def resume_archive_agent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +108,37 @@ def resume_archive_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_uploads_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a real landing folder in three runs as files arrive, and show each upload's fate."""
+    warehouse, root = Warehouse(spark, data_dir), work_folder(spark, "serving")
+    landing, store = FolderStore(spark, f"{root}/landing"), FolderStore(spark, f"{root}/archive")
+    job = (landing, landing.tree.root, warehouse.train_and_save(), ocr.text_layer(spark), store)
+    is_early, run_no = F.col("modified_at") < SECOND_WEEK, F.lit(1)
+    for arrivals in (is_early, ~is_early, None):
+        if arrivals is not None:
+            warehouse.land_uploads(landing, arrivals)
+        results = workflows.uploads_to_archive(*job, f"{root}/progress")
+        last_offset = results.agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0]
+        run_no += (F.col("offset") > last_offset).cast("int")
+    copies = results.withColumn("copy", F.when(F.col("stored"), F.col("archive_path")))
+    return store.attach_content(copies.drop("sha256"), "copy", "sha256", sha256).select(
+        _intake_path(landing, F.col("target")).alias("path"),
+        run_no.alias("run_no"),
+        "outcome",
+        "category",
+        "archive_path",
+        "stored",
+        "sha256",
+    )
+
+
+def audit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived files that were lost, altered or never recorded, by the agent's own results."""
+    warehouse = Warehouse(spark, data_dir)
+    audited = archive.audit(warehouse.agent_results(), warehouse.archive(), ARCHIVE_ROOT)
+    return audited.withColumnRenamed("offset", "event_offset")
+
+
 def archive_scored_files(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
@@ -106,6 +165,10 @@ def refile_archive_index(
     return archive.refile(index, filings(scores, new_model, categories), f"{root}/moves")
 
 
+def _intake_path(landing: FolderStore, path: Column) -> Column:
+    return F.concat(F.lit(f"{INTAKE_ROOT}/"), landing.relative(path))
+
+
 def _agent(warehouse: Warehouse, model: str, root: str) -> ArchiveAgent:
     return ArchiveAgent(
         model,

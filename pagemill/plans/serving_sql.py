@@ -24,3 +24,17 @@ SELECT image_path, old_folder, coalesce(new_folder, old_folder) AS folder,
             WHEN old_folder = new_folder THEN 'stayed' ELSE 'moved' END AS action
 FROM folders
 """
+
+ARCHIVE_STATES = """
+WITH claims AS (
+    SELECT '/srv/archive/' || archive_path AS path, count(DISTINCT event_offset) AS n_claims,
+           min(event_offset) AS event_offset, first(sha256 ORDER BY event_offset) AS recorded_sha256
+    FROM agent_results WHERE stored AND archive_path IS NOT NULL GROUP BY archive_path)
+SELECT path,
+       CASE WHEN content IS NULL THEN 'lost' WHEN n_claims IS NULL THEN 'unrecorded'
+            WHEN recorded_sha256 IS NULL THEN 'unverified'
+            WHEN recorded_sha256 <> sha256(content) THEN 'altered' ELSE 'intact' END AS state,
+       coalesce(n_claims, 0) AS n_claims, event_offset, recorded_sha256,
+       sha256(content) AS found_sha256
+FROM claims FULL JOIN archive_files USING (path)
+"""

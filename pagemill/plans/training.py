@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions import ocr
-from pagemill.functions.scores import confidence, predicted_category
+from pagemill.functions.scores import by_label, confidence, label_position, predicted_category
 from pagemill.jobs import training, workflows
 from pagemill.jobs.gold import merge_into_gold
 from pagemill.ml import baselines, selection
@@ -29,6 +29,28 @@ def train_document_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.predictions
 
 
+def train_with_discovered_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on whichever classes gold holds, and show the saved model's view of its pages."""
+    warehouse, root = Warehouse(spark, data_dir), work_folder(spark, "training")
+    gold, model = spread(warehouse.gold()), f"{root}/model"
+    training.train_classifier(
+        gold, warehouse.stop_words(), model, f"{root}/reports", folds=0, categories=None
+    )
+    saved = load_model(spark, model)
+    names, label = saved.categories, F.col("label")
+    pages = usable_pages(gold, labels=names).where(F.col("split").isin("train", "test"))
+    return saved.predict(pages).select(
+        "image_path",
+        "split",
+        "label",
+        by_label(label, names).alias("label_name"),
+        "prediction",
+        by_label(F.col("prediction"), names).alias("predicted_name"),
+        F.array_max("probs").alias("p_predicted"),
+        F.get("probs", label_position(label, sorted(names))).alias("p_label"),
+    )
+
+
 def run_messages_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the image topic to a saved model, and count what passed each stage."""
     warehouse, root = Warehouse(spark, data_dir), work_folder(spark, "workflow")

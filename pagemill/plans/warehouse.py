@@ -2,8 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagemill import schemas
+from pagemill.functions.paths import strip_prefix
 from pagemill.ml.classifier import DocumentClassifier
 from pagemill.ml.registry import save_model
 from pagemill.ml.vectorizer import Vectorizer
@@ -16,7 +19,7 @@ from pagemill.sources.dataset import (
     scan_scores,
     stream_scores,
 )
-from pagemill.sources.file_stores import TableStore
+from pagemill.sources.file_stores import FolderStore, TableStore
 from pagemill.sources.gold import scan_gold, write_gold
 from pagemill.sources.topics import FolderTopic
 from pagemill.taxonomy import Categories
@@ -24,6 +27,7 @@ from pagemill.taxonomy import Categories
 # The locations that the paths inside the tables refer to.
 RAW_ZONE_ROOT = "/data/raw/scans"
 INTAKE_ROOT = "/srv/intake"
+ARCHIVE_ROOT = "/srv/archive"
 STORE_URI = "hdfs://store.invalid:9000"
 
 # The model in the score log that files pages now, and the one it replaced.
@@ -59,6 +63,21 @@ class Warehouse:
     def uploads(self) -> TableStore:
         return TableStore(self.spark, self.location("upload_files"))
 
+    def land_uploads(self, landing: FolderStore, wanted: Column | None = None) -> None:
+        """Write uploaded and dropped files as real files, with `landing` as the intake root."""
+        inside = strip_prefix(F.col("path"), f"{INTAKE_ROOT}/")
+        for table in ("upload_files", "dropped_files"):
+            files = TableStore(self.spark, self.location(table)).files(wanted)
+            landing.create().put(files.withColumn("path", inside), "path", overwrite=True).count()
+
+    def archive(self) -> TableStore:
+        return TableStore(self.spark, self.location("archive_files"))
+
+    def agent_results(self) -> DataFrame:
+        reader = self.spark.read.schema(schemas.AGENT_RESULTS)
+        results = reader.parquet(self.location("agent_results"))
+        return results.withColumnRenamed("event_offset", "offset")
+
     def event_topic(self) -> FolderTopic:
         return FolderTopic(self.spark, self.location("inbound_events"), "event_offset")
 

@@ -19,4 +19,6 @@ SCORES = (
     "scored_at timestamp"
 )
 
+AGENT_RESULTS = "event_offset bigint, archive_path string, stored boolean, sha256 string"
+
 DEAD_LETTERS = "offset bigint, sent_at timestamp, reason string, value binary"

@@ -147,6 +147,10 @@ _COLUMNS = {
     "gold_pages": {"image_path": _TEXT, "category": _TEXT, "label": _INT}
     | {"split": _TEXT, "ocr_text": _TEXT},
     "upload_files": _FILE_COLUMNS,
+    "dropped_files": _FILE_COLUMNS,
+    "archive_files": _FILE_COLUMNS,
+    "agent_results": {"event_offset": _LONG, "archive_path": _TEXT}
+    | {"stored": pa.bool_(), "sha256": _TEXT},
     "inbound_events": {"event_offset": _LONG, "sent_at": _TIME, "value": _BYTES},
     "page_scores": {"image_path": _TEXT, "model_name": _TEXT, "split": _TEXT, "label": _INT}
     | {"probs": pa.list_(pa.float64()), "scored_at": _TIME},

@@ -1,8 +1,9 @@
 """Small standard tables full of awkward rows. All of it is made up, and corrupted on purpose."""
 
+import hashlib
 import math
 
-from pagemill.plans.warehouse import INTAKE_ROOT, RAW_ZONE_ROOT, STORE_URI
+from pagemill.plans.warehouse import ARCHIVE_ROOT, INTAKE_ROOT, RAW_ZONE_ROOT, STORE_URI
 from pagemill.taxonomy import CLASS_NAMES, SPLITS
 from tests.builders import (
     PALETTE,
@@ -30,6 +31,9 @@ def tables() -> dict[str, list[tuple]]:
         "raw_files": _raw_files(),
         "gold_pages": _gold(),
         "upload_files": _uploads(),
+        "dropped_files": _dropped_files(),
+        "archive_files": _archive_files(),
+        "agent_results": _agent_results(),
         "inbound_events": _events(),
         "page_scores": _scores(),
     }
@@ -163,6 +167,41 @@ def _events() -> list[tuple]:
     return [(10 * i, at(minute), value) for i, (minute, value) in enumerate(timed)][::-1]
 
 
+def _dropped_files() -> list[tuple]:
+    files = {
+        "_DSC0001.jpg": INVOICE,
+        ".sync/.b.png": LETTER,
+        "day=2024-03-04/ [a]{1}%20#'.JPG": INVOICE,
+        "folder.jpg/1/2/3/4/empty.jpeg": b"",
+        "Thumbs.db": b"litter",
+    }
+    late = (f"{INTAKE_ROOT}/drop/a/_DSC0001.jpg", at(999), len(INVOICE), INVOICE)
+    return [*file_rows(files, f"{INTAKE_ROOT}/drop"), late]
+
+
+def _archive_files() -> list[tuple]:
+    names = ("memo/intact", "memo/overwritten", "memo/unverified", "memo/Moved", "memo/.refused")
+    return file_rows(dict.fromkeys(names, b"a") | {"memo/emptied": b""}, ARCHIVE_ROOT)
+
+
+def _agent_results() -> list[tuple]:
+    right, wrong = (hashlib.sha256(content).hexdigest() for content in (b"a", b"b"))
+    rows = [
+        ("memo/intact", True, right),
+        ("memo/intact", True, wrong),
+        ("memo/overwritten", True, wrong),
+        ("memo/overwritten", True, right),
+        ("memo/unverified", True, None),
+        ("memo/unverified", True, right),
+        ("memo/emptied", True, right),
+        ("memo/moved", True, right),
+        ("memo/.refused", False, right),
+        ("memo/.refused", None, right),
+        (None, True, right),
+    ]
+    return [(offset, *row) for offset, row in enumerate(rows)] * 2
+
+
 def _scores() -> list[tuple]:
     def page(name: str) -> str:
         return f"{STORE_URI}{RAW_ZONE_ROOT}/{name}"

@@ -85,6 +85,7 @@ STATEMENTS = {
     intake.match_uploads_to_events: intake_sql.ANNOUNCEMENT_DELAYS,
     intake.upload_keywords_stream: intake_sql.UPLOAD_KEYWORDS,
     intake.upload_term_drift: intake_sql.DRIFTING_TERMS,
+    serving.audit_archive: serving_sql.ARCHIVE_STATES,
     serving.archive_scored_files: serving_sql.ARCHIVED_FILES,
     serving.refile_archive_index: serving_sql.REFILED_PAGES,
 }

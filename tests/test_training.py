@@ -15,7 +15,14 @@ from pagemill.ml.vectorizer import Vectorizer
 from pagemill.plans import training
 from pagemill.plans.warehouse import Warehouse
 from pagemill.sources.tables import read_report
-from tests.builders import PAGES, SMALL_FOREST, STOP_WORDS, topical_pages
+from tests.builders import (
+    CLASS_WORDS,
+    PAGES,
+    SMALL_FOREST,
+    STOP_WORDS,
+    topical_pages,
+    write_tables,
+)
 
 # Usable pages in the odd tables.
 N_TRAIN, N_TEST, N_VALIDATION = 48, 17, 15
@@ -137,3 +144,43 @@ def test_every_usable_test_page_gets_its_probabilities(spark, odd_dir):
     assert len(pages) == N_TEST
     assert all(page.prediction == page.probs.index(max(page.probs)) for page in pages)
     assert [page.probs[1] for page in pages if page.label == 1] == [0.0]
+
+
+def test_the_workflow_cross_validates_by_default(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "work_folder", lambda *_: str(tmp_path))
+    assert training.run_messages_to_model(spark, odd_dir).tail(1) == [("tested", 6, 1.0)]
+    assert read_report(spark, f"{tmp_path}/reports/cross_validation").count() == 5
+
+
+def test_the_class_words_matter_most(spark, odd_dir):
+    ranking = training.forest_term_importance(spark, odd_dir).orderBy("position").collect()
+    assert {row.term for row in ranking[:6]} <= set().union(*CLASS_WORDS.values())
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+
+def test_the_linear_baseline_scores_every_test_page(spark, odd_dir):
+    tested = selection.score(training.softmax_baseline(spark, odd_dir))
+    assert tested.n_pages == N_TEST and tested.accuracy > 0.85
+
+
+def test_classes_and_their_names_can_come_from_the_data(spark, tmp_path, monkeypatch):
+    labels, names = {0: -7, 2: 16, 11: 2**31 - 1}, {0: "b", 2: "", 11: "Zoll"}
+    rows = [
+        (path, names[label], labels[label], "test" if i >= 45 else "train", text)
+        for i, (path, label, text) in enumerate(topical_pages(60))
+    ]
+    rows += [
+        ("rare", "b", 99, "train", "zebra"),
+        ("ties its name", "B", 99, None, "zebra"),
+        ("untaught", "new", 5, "test", "dear regards"),
+        ("unlabelled", "", None, "train", "dear"),
+        ("blank", "never", 4, "train", " "),
+    ]
+    monkeypatch.setattr(training, "work_folder", lambda *_: f"{tmp_path}/job")
+    result = training.train_with_discovered_classes(spark, write_tables(tmp_path, gold_pages=rows))
+    pages = {page.image_path: page for page in result.collect()}
+    rare, untaught = pages.pop("rare"), pages.pop("untaught")
+    assert rare.label_name == "B" and rare.p_label > 0
+    assert (*untaught[3:6], untaught.p_label) == ("new", -7, "b", 0)
+    assert len(pages) == 60 and all(page[2:4] == page[4:6] for page in pages.values())
+    assert read_report(spark, f"{tmp_path}/job/reports/selection").first() == (65, 63, 2, 1, 1, 0)

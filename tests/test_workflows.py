@@ -8,8 +8,10 @@ from pagemill import cli
 from pagemill.errors import MissingInputError
 from pagemill.jobs import workflows
 from pagemill.ml.registry import load_model
+from pagemill.plans import dataset
 from pagemill.plans.catalog import PLANS
 from pagemill.plans.warehouse import RAW_ZONE_ROOT, STORE_URI, Warehouse
+from pagemill.sources.tables import read_report
 from pagemill.sources.topics import KafkaTopic
 from tests.builders import SMALL_FOREST, STOP_WORDS, jpeg, read_files, write_files
 
@@ -57,6 +59,8 @@ def test_only_well_formed_scans_arrive_however_often_it_runs(spark, odd_dir, tmp
             ("train", "invoice", 11, 2, 0, 7),
             ("train", "news_article", 9, 1, 8, 8),
         ]
+    planned = dataset.run_dataset_to_manifest(spark, odd_dir)
+    assert sorted(planned.collect()) == sorted(folders.collect())
     stored = read_files(tmp_path / "raw").values()
     assert [content[:2] for content in stored] == [b"\xff\xd8"] * 4
 
@@ -76,7 +80,7 @@ IMAGES = "--topic @/image_messages.parquet?offset=msg_offset&batch=1000000"
 ENGINE = "--engine text-layer"
 
 
-def test_from_messages_to_archive_on_the_command_line(command, tmp_path):
+def test_from_messages_to_archive_on_the_command_line(spark, command, tmp_path):
     upload = jpeg("invoice total due remit")
     write_files(tmp_path, {"in/s1/scan.jpg": upload})
     for line in (
@@ -98,9 +102,14 @@ def test_from_messages_to_archive_on_the_command_line(command, tmp_path):
         "unannounced --progress ~/match",
         "agent --topic ~/events --files ~/in --intake-root ~ --model ~/model --archive ~/archive "
         f"--progress ~/agent {ENGINE}",
+        "audit-archive --files ~/archive --archive-root ~/archive --progress ~/agent --output ~/ok",
+        f"classify-uploads --files ~/in --model ~/model --output ~/uploads {ENGINE}",
+        f"uploads-to-archive --files ~/in --model ~/model --archive ~/too --progress ~/p {ENGINE}",
     ):
         assert command(line) == 0, line
     assert read_files(tmp_path / "archive") == {"invoice/scan.jpg": upload}
+    assert read_files(tmp_path / "too") == {"invoice/scan.jpg": upload}
+    assert read_report(spark, f"{tmp_path}/ok").select("state").collect() == [("intact",)]
 
 
 SCANS = "--dataset @/source_scans.parquet"
