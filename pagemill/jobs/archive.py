@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.common import sha256
-from pagemill.functions.paths import archive_path, file_name, is_storable, parent_folder, strip_prefix
+from pagemill.functions.paths import (
+    archive_path,
+    file_name,
+    is_storable,
+    parent_folder,
+    strip_prefix,
+)
 from pagemill.runtime import checkpoint
 from pagemill.sources.file_stores import FileStore, FolderStore
 from pagemill.sources.tables import KeyedTable, write_report

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pagemill.errors import MissingInputError
 from pagemill.functions.scores import label_position, likeliest_label
-from pagemill.operators.relational import JOIN_ROW_BYTES, sized_for_join, with_column_once
+from pagemill.operators.relational import draw, measure_keys, sized_for_join, with_column_once
 from pagemill.runtime import Item, Result, checkpoint, concurrently
 from pagemill.taxonomy import LABELS, SEED
 
@@ -66,7 +66,7 @@ def fit_forest(
     if not n_pages:
         raise MissingInputError("there are no training pages")
     if n_pages > settings.max_training_pages:
-        vectors, n_pages = _draw(vectors, settings), settings.max_training_pages
+        vectors, n_pages = _draw(vectors, n_pages, settings), settings.max_training_pages
     tasks = math.ceil(n_pages / MAX_PAGES_PER_TASK)
     # Bootstrap samples are drawn by row position. Fixing the rows' order lets a lost partition be
     # rebuilt with the very samples that the half-grown trees were started on.
@@ -115,11 +115,11 @@ def predict_labels(vectors: DataFrame, forest: Forest, labels: Sequence[int] = L
     return scored.select(*vectors.columns, "probs", prediction.alias("prediction"))
 
 
-def _draw(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
-    ticket = F.xxhash64(F.lit(settings.seed), "image_path").alias("_ticket")
-    drawn = vectors.select(ticket).orderBy("_ticket").limit(settings.max_training_pages)
-    drawn = sized_for_join(drawn, settings.max_training_pages * JOIN_ROW_BYTES)
-    return checkpoint(vectors.select("*", ticket).join(drawn, "_ticket", "left_semi"))
+def _draw(vectors: DataFrame, n_pages: int, settings: ForestSettings) -> DataFrame:
+    paths = vectors.select("image_path")
+    drawn = checkpoint(draw(paths, n_pages, settings.max_training_pages, settings.seed))
+    drawn = sized_for_join(drawn, measure_keys(drawn)[1])
+    return checkpoint(vectors.join(drawn, "image_path", "left_semi"))
 
 
 def _weight_levels(vectors: DataFrame, n_terms: int, n_levels: int) -> np.ndarray:
@@ -161,9 +161,9 @@ def _snap(vectors: DataFrame, levels: np.ndarray) -> DataFrame:
 
 def _join_groves(spark: SparkSession, groves: Sequence[Forest]) -> Forest:
     """Trees are independent and vote equally, so groves put together are one forest."""
-    models = spark._jvm.org.apache.spark.ml.classification
+    gateway, models = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.classification
     trees = [tree for grove in groves for tree in grove._java_obj.trees()]
-    array = spark.sparkContext._gateway.new_array(models.DecisionTreeClassificationModel, len(trees))
+    array = gateway.new_array(models.DecisionTreeClassificationModel, len(trees))
     array[:] = trees
     first = groves[0]
     joined = models.RandomForestClassificationModel(

@@ -103,6 +103,17 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def draw(keys: DataFrame, n_keys: int, k: int, seed: int = 0) -> DataFrame:
+    """A repeatable random choice of `k` among `n_keys` distinct keys: those with the lowest hash.
+
+    A threshold first lets about twice as many pass, or the task that picks them would get `k` from
+    every other.
+    """
+    ticket = F.xxhash64(F.lit(seed), *keys.columns)
+    threshold = min(2**64 - 1, 2**64 * (2 * k + 100) // max(1, n_keys)) - 2**63
+    return keys.where(ticket <= threshold).orderBy(ticket, *keys.columns).limit(k)
+
+
 def lookup_once(
     rows: DataFrame, key: str, row_id: str, resolve: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

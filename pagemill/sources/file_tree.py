@@ -142,7 +142,7 @@ class Tree:
         target = staging = f"{base}/{name}"
         # Object stores publish a file only once it is complete. Elsewhere the staging name
         # follows from the arguments, so redoing an interrupted write uses up its leftover.
-        if file_system.type_name not in ("s3", "gcs"):
+        if attempt or file_system.type_name not in ("s3", "gcs"):
             folder = posixpath.dirname(target)
             file_system.create_dir(folder)
             staging = f"{folder}/.{hashlib.sha256((name + attempt).encode()).hexdigest()}.partial"

@@ -115,7 +115,8 @@ class ArchiveAgent:
         if not self.results.holds(name):
             self.results.append(name, self._settle(events, self.verdicts.read(name)))
         claims = self.results.read(name).where("stored").withColumnRenamed("target", "source_path")
-        log.info("%s: %d files archived", name, copy_into_archive(claims, self.uploads, self.archive))
+        n_copied = copy_into_archive(claims, self.uploads, self.archive)
+        log.info("%s: %d files archived", name, n_copied)
 
     def _classify(self, events: DataFrame) -> DataFrame:
         first_offset = F.min("offset").alias("first_offset")

@@ -67,15 +67,15 @@ def test_tasks_grow_in_number_with_the_files(spark, tmp_path, monkeypatch):
 
 
 def test_the_newest_version_of_a_file_is_fetched_from_any_row(spark, frame, tmp_path):
-    path = F.concat(F.lit("/"), "id")
-    rows = spark.range(70_000, numPartitions=1).withColumns({"path": path, "content": F.lit(b"old")})
-    rows.write.parquet(f"{tmp_path}/table")
+    columns = {"path": F.concat(F.lit("/"), "id"), "content": F.lit(b"old")}
+    spark.range(70_000, numPartitions=1).withColumns(columns).write.parquet(f"{tmp_path}/table")
     store = TableStore(spark, f"{tmp_path}/table")
     for content in (b"newer", b"newest"):
         store.table().upsert(frame(schemas.FILES, file_rows({"8": content})))
     wanted = [f"/{n}" for n in (0, 7, 8, 32_767, 32_768, 69_999)]
     [files] = store.fetch(frame("path string", zip(wanted)))
-    assert sorted(files.collect()) == sorted((p, b"newest" if p == "/8" else b"old") for p in wanted)
+    expected = dict.fromkeys(wanted, b"old") | {"/8": b"newest"}
+    assert sorted(files.collect()) == sorted(expected.items())
 
 
 def test_contents_come_in_batches_of_bounded_size(spark, frame, root, monkeypatch):

@@ -95,3 +95,17 @@ def test_copies_collapse_without_a_shuffle(frame):
     assert len(kept) == 3 and set(kept) == {("a", 1, None), ("a", 1, 2), (None, 1, 2)}
     summed = relational.combine_nearby(copies, k="sum", v="min").collect()
     assert set(summed) == {("a", 501, 2), (None, 1, 2)}
+
+
+def test_group_aggregates_reach_every_row_of_a_hot_group(spark, many_partitions):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") > 2, 7).otherwise(F.col("id")))
+    sized = relational.with_group_aggregates(rows, ["key"], "id", F.col("n") > 1, n=F.count("*"))
+    assert sized.groupBy("key", "n").count().collect() == [(7, 2997, 2997)]
+    assert sized.select(F.spark_partition_id()).distinct().count() == 8
+
+
+@pytest.mark.parametrize("n_keys", [0, 7, 100_000])
+def test_a_draw_is_the_keys_with_the_lowest_hashes(spark, n_keys):
+    keys = spark.range(n_keys)
+    lowest = keys.orderBy(F.xxhash64(F.lit(3), "id")).limit(10)
+    assert relational.draw(keys, n_keys, 10, seed=3).collect() == lowest.collect()
