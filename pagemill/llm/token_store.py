@@ -30,7 +30,7 @@ from pagemill.errors import MissingInputError, OutputExistsError, PagemillError
 from pagemill.llm.batches import bounds_of, flat_bytes, slices
 from pagemill.llm.documents import range_starts, unique_texts
 from pagemill.llm.tokenizer import Encoder, encodable, id_strings, read_tokenizer
-from pagemill.operators.relational import JOIN_ROW_BYTES, sized_for_join
+from pagemill.operators.relational import JOIN_ROW_BYTES, draw, sized_for_join
 from pagemill.runtime import checkpoint, per_worker, small_frame
 from pagemill.sources import storage
 from pagemill.sources.file_tree import Tree
@@ -97,14 +97,14 @@ def write_token_store(
                 arrays = batch["doc_id"][rows], n_tokens, id_strings(ids, n_tokens, id_type)
                 yield pa.record_batch(list(arrays), ["doc_id", "n_tokens", "ids"])
 
-    drawn = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    n_docs = texts.count()
+    drawn = draw(texts.select("doc_id"), n_docs, sample_docs)
     sample = texts.join(sized_for_join(drawn, sample_docs * JOIN_ROW_BYTES), "doc_id", "left_semi")
     dictionary = _train_dictionary(
         encodable(sample).mapInArrow(serialize, "doc_id long, n_tokens long, ids binary")
     )
     tree.write(_DICTIONARY, dictionary)
 
-    n_docs = texts.count()
     n_ranges = max(math.ceil(n_docs / shard_docs), spark.sparkContext.defaultParallelism)
     starts = range_starts(texts, n_docs, n_ranges)
     n_shards = len(starts) + 1

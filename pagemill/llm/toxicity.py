@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pagemill.llm.batches import GOLDEN, Words, as_lists, mix, owners, text_slices
 from pagemill.llm.documents import texts_of, unique_texts
-from pagemill.operators.relational import JOIN_ROW_BYTES, sized_for_join
+from pagemill.operators.relational import JOIN_ROW_BYTES, draw, sized_for_join
 from pagemill.runtime import checkpoint, per_worker, spread
 from pagemill.sources import storage
 
@@ -42,8 +42,8 @@ _SIEVE_MASK = (1 << 22) - 1
 class FtrlSettings:
     """How to train. The defaults suit a few hundred to many thousand examples.
 
-    `max_examples` bounds the labelled documents that are learned from; beyond it they are drawn by
-    a hash of their id. `max_features` bounds the model: candidates are the features that occur in
+    `max_examples` bounds the labelled documents that are learned from; beyond it they are drawn at
+    random, repeatably. `max_features` bounds the model: candidates are the features that occur in
     most toxic examples, and at least two. A toxic example counts `toxic_weight` times.
     """
 
@@ -143,8 +143,8 @@ def _readable(text: Column) -> Column:
 def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = known.join(texts.select("doc_id"), "doc_id", "left_semi")
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    known = checkpoint(known.join(texts.select("doc_id"), "doc_id", "left_semi"))
+    drawn = draw(known, known.count(), max_examples)
     examples = texts.join(sized_for_join(drawn, max_examples * JOIN_ROW_BYTES), "doc_id")
     return spread(checkpoint(examples.withColumn("text", _readable(F.col("text")))))
 
@@ -164,7 +164,7 @@ def _candidates(toxic: DataFrame, max_features: int) -> np.ndarray:
 
 
 def _vectorize(examples: DataFrame, features: np.ndarray, n_shards: int) -> DataFrame:
-    """The examples as sparse vectors, stored with a partition per shard, in a fixed random order."""
+    """The examples as sparse vectors, stored with a partition per shard, in a fixed order."""
     vocabulary = per_worker(examples.sparkSession, features, _Vocabulary)
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
