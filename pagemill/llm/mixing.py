@@ -93,7 +93,9 @@ def resample_documents(
     return docs.join(uses, docs["doc_id"] == uses["_used"]).select(docs["*"])
 
 
-def capped_targets(total: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
+def capped_targets(
+    total: Fraction, weights: Sequence[float], caps: Sequence[int]
+) -> list[Fraction]:
     """Share `total` by weight, passing what exceeds a cap on to those still below theirs."""
     if not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("weights must be finite and not negative")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pagemill.llm.batches import Words, slices
 from pagemill.llm.documents import range_starts, unique_documents, without_documents
 from pagemill.operators import relational
-from tests.llm.corpora import DOCS, words_of
+from tests.llm.corpora import DOCS, by_id, words_of
 
 TEXTS = st.lists(st.text("ab \t\né\x00 ", max_size=40), max_size=6)
 
@@ -44,7 +44,7 @@ def test_unique_ids_cost_no_shuffle(frame):
 def test_too_many_ids_to_broadcast_are_joined(documents, monkeypatch):
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 1)
     docs = documents([(1, "a"), (2, "b")])
-    assert [row.doc_id for row in without_documents(docs, docs.where("doc_id = 1")).collect()] == [2]
+    assert list(by_id(without_documents(docs, docs.where("doc_id = 1")))) == [2]
 
 
 def test_ranges_are_even_however_ids_are_spread(spark):

@@ -1,10 +1,12 @@
 import hashlib
 import random
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def test_round_trip(spark, untidy, encode, tmp_path, end_id, id_type):
     assert by_id(chosen) == {doc_id: expected[doc_id] for doc_id in some}
 
 
-def test_the_files_can_be_read_without_spark_and_gain_by_the_dictionary(documents, encode, tmp_path):
+def test_files_are_readable_without_spark_and_gain_by_the_dictionary(documents, encode, tmp_path):
     rng = random.Random(0)
     phrases = [prose(rng, 4) for _ in range(100)]
     rows = [(n, " ".join(rng.choices(phrases, k=8))) for n in range(1500)]
@@ -85,6 +87,23 @@ def test_an_interrupted_write_is_invisible_and_can_be_redone(
         write_token_store(documents(rows), str(tmp_path), 2)
 
 
+def test_a_task_lost_while_writing_leaves_no_trace(spark, documents, encode, tmp_path, monkeypatch):
+    class LosesFirstAttempts(token_store.Tree):
+        @contextmanager
+        def create(self, name, attempt=""):
+            with super().create(name, attempt) as stream:
+                yield stream
+                if attempt and TaskContext.get().attemptNumber() == 0:
+                    stream.write(b"junk")
+                    raise OSError("made-up executor loss")
+
+    monkeypatch.setattr(token_store, "Tree", LosesFirstAttempts)
+    rows = odd_corpus(10)
+    write_token_store(documents(rows), str(tmp_path), 2)
+    assert by_id(read_token_store(spark, str(tmp_path))) == expected_rows(rows, encode, 2)
+    assert not any(b"junk" in shard.read_bytes() for shard in tmp_path.glob("shard-*"))
+
+
 def test_no_documents(spark, documents, tmp_path):
     assert write_token_store(documents([]), str(tmp_path), 2).n_tokens == 0
     assert read_token_store(spark, str(tmp_path)).collect() == []

@@ -80,7 +80,7 @@ def test_warc_files_survive_the_archive_byte_for_byte(spark, tmp_path):
     assert len(stored_payloads(tmp_path / "the archive")) == 3
     rebuilt = warc.read_archive(spark, f"{tmp_path}/the archive")
     assert sorted(row[:3] for row in rebuilt.collect()) == [
-        (name, *numbered) for name in ("a.warc", "deep/b.warc.gz") for numbered in enumerate(records)
+        (name, *record) for name in ("a.warc", "deep/b.warc.gz") for record in enumerate(records)
     ]
     assert sum(row.n_records for row in write_warc_files(rebuilt, f"{tmp_path}/out").collect()) == 8
     exported = read_warc_files(spark, f"{tmp_path}/out").collect()
