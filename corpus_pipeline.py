@@ -5,10 +5,12 @@ the last return rows of `docs` unchanged. Each result is written to the shared f
 so a lost executor never sends the job back beyond the current stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.llm import exact_dedup, mixing, plans, simhash, toxicity
-from pagemill.runtime import work_folder
+from pagemill.runtime import build_session, work_folder
 from pagemill.sources.tables import write_table
 
 
@@ -53,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="the Parquet table of pieces to create")
+    given = parser.parse_args()
+    write_table(run(build_session(), given.data_dir), given.output)
+
+
+if __name__ == "__main__":
+    main()
