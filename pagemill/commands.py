@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pagemill.functions import images
+from pagemill import java
 from pagemill.functions.ocr import OcrEngine
 from pagemill.jobs import archive as archive_jobs
 from pagemill.jobs import classify as classify_jobs
@@ -382,9 +382,9 @@ def watch_models(
 
 
 def build_jar(spark: SparkSession, jar: str) -> None:
-    """Compile the image functions for machines that have no JDK."""
+    """Compile the Java classes for machines that have no JDK."""
     with open(jar, "xb") as copy:
-        copy.write(images.build_jar(spark).read_bytes())
+        copy.write(java.build_jar(spark).read_bytes())
 
 
 def run(spark: SparkSession, plan: str, data_dir: str, output: str | None = None) -> DataFrame:

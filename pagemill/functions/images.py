@@ -5,27 +5,17 @@ image bytes never leave the executor's JVM and no imaging package has to be inst
 `register` on a session before using them.
 """
 
-import shutil
-import subprocess
 import threading
-import zipfile
-from importlib import resources
-from pathlib import Path
 
-from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.errors import SetupError
+from pagemill import java
 
 # How scans are stored: at most this many pixels a side, at this JPEG quality.
 MAX_SIDE = 1000
 JPEG_QUALITY = 60
 
-# Names a jar made by `build_jar`, for machines that submit jobs without having a JDK.
-JAR_SETTING = "spark.pagemill.imageJar"
-
-_SOURCE = "ImageFunctions.java"
 _RETURN_TYPES = {
     "Header": "struct<format: string, mode: string, width: int, height: int, comment: string>",
     "IsSound": "boolean",
@@ -41,7 +31,7 @@ def register(spark: SparkSession) -> None:
     with _registration:
         if spark.conf.get(_REGISTERED_SETTING, None):
             return
-        spark.sql(f'ADD JAR "{spark.conf.get(JAR_SETTING, None) or build_jar(spark)}"')
+        java.add_jar(spark)
         for name, return_type in _RETURN_TYPES.items():
             spark.udf.registerJavaFunction(
                 f"pagemill_{name}", f"pagemill.ImageFunctions${name}", return_type
@@ -49,29 +39,6 @@ def register(spark: SparkSession) -> None:
         spark.conf.set(_REGISTERED_SETTING, "true")
 
 
-def build_jar(spark: SparkSession) -> Path:
-    """Compile the image functions, once per application. Spark hands the jar on to executors."""
-    folder = Path(SparkFiles.getRootDirectory(), "pagemill-build")
-    jar, source = folder / "pagemill-images.jar", folder / _SOURCE
-    if jar.exists():
-        return jar
-    java = spark._jvm.java.lang.System
-    javac = shutil.which("javac", path=f"{java.getProperty('java.home')}/bin")
-    if javac is None:
-        raise SetupError(f"Spark's Java has no javac; build the jar elsewhere, set {JAR_SETTING}")
-    folder.mkdir(exist_ok=True)
-    source.write_bytes(resources.files(__package__).joinpath(_SOURCE).read_bytes())
-    class_path = java.getProperty("java.class.path")
-    command = [javac, "--release", "17", "-proc:none", "-cp", class_path, "-d", folder, source]
-    compiled = subprocess.run(command, capture_output=True, text=True, check=False)
-    if compiled.returncode:
-        raise SetupError(f"compiling {_SOURCE} failed:\n{compiled.stderr}")
-    with zipfile.ZipFile(jar, "w") as archive:
-        for file in sorted(folder.rglob("*.class")):
-            archive.write(file, file.relative_to(folder))
-    return jar
-
-
 def image_header(image: Column) -> Column:
     """A struct of format, mode, width, height and comment, read without decoding pixels.
 

@@ -21,10 +21,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill import java
 from pagemill.functions.paths import is_storable
-from pagemill.runtime import small_frame, work_folder
+from pagemill.runtime import checkpoint, small_frame
 from pagemill.sources import storage
-from pagemill.sources.tables import write_table
 
 # A listing task descends no further than this. Once it has seen this many entries it neither
 # descends nor asks for sizes and times. So the first one finds a raw zone's class folders, the next
@@ -65,32 +65,25 @@ class Tree:
         """The tree at a location as Spark resolves it, default file system included."""
         return cls(*storage.qualify(spark, location))
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the tree lies on a file system that every machine has mounted."""
+        return self.file_system_uri == "file://"
+
     @cached_property
     def _connection(self) -> tuple[arrow_fs.FileSystem, str]:
-        if self.file_system_uri == "file://":
+        if self.is_local:
             return arrow_fs.LocalFileSystem(), self.root
         uri = self.file_system_uri.replace("s3a://", "s3://", 1)
         file_system, bucket = arrow_fs.FileSystem.from_uri(uri + "/")
         return file_system, bucket.rstrip("/") + self.root
 
-    def entries(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in a folder, named relative to the root.
-
-        Size and time are None where they take a call of their own; see `describe`.
-        """
-        file_system, base = self._connection
-        location = f"{base}/{folder}"
-        if file_system.type_name == "local":
-            with os.scandir(location) as found:
-                for entry in found:
-                    if entry.is_dir(follow_symlinks=False):
-                        yield posixpath.join(folder, entry.name), True, 0, 0
-                    elif entry.is_file():
-                        yield posixpath.join(folder, entry.name), False, None, None
-        else:
-            for info in file_system.get_file_info(arrow_fs.FileSelector(location)):
-                name = posixpath.join(folder, info.base_name)
-                yield name, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1000
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """Each name in a local folder, relative to the root, and whether it is a folder."""
+        with os.scandir(f"{self.root}/{folder}") as found:
+            for entry in found:
+                if (is_folder := entry.is_dir(follow_symlinks=False)) or entry.is_file():
+                    yield posixpath.join(folder, entry.name), is_folder
 
     def describe(self, name: str) -> Entry | None:
         """A file's entry with its size and time, or None if it has gone."""
@@ -158,7 +151,8 @@ def list_files(
     """Every file under the root, empty and hidden ones too: `name, modified_at, size_bytes`.
 
     The walk goes in steps, between which the unvisited folders, and the files of large ones, are
-    shared out over the cluster. The listing is kept as Parquet, so Spark knows its size.
+    shared out over the cluster. No task holds a folder's whole listing: a remote one comes in the
+    pages of its Hadoop file system.
     """
 
     def walk(assigned: Iterable[dict]) -> Iterator[Entry | None]:
@@ -173,14 +167,14 @@ def list_files(
             if level == LEVELS_PER_LISTING_TASK or (level and seen >= entries_per_task):
                 yield folder, True, 0, 0
                 continue
-            for name, is_folder, size, modified in tree.entries(folder):
+            for name, is_folder in tree.entries(folder):
                 seen += 1
                 if is_folder:
                     pending.append((name, level + 1))
-                elif size is None and seen <= entries_per_task:
+                elif seen <= entries_per_task:
                     yield tree.describe(name)
                 else:
-                    yield name, False, size, modified
+                    yield name, False, None, None
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = filter(None, walk(entry for batch in batches for entry in batch.to_pylist()))
@@ -191,8 +185,9 @@ def list_files(
     unvisited, n_unvisited = small_frame(spark, [("", True)], "name string, is_folder boolean"), 1
     while n_unvisited:
         tasks = min(n_unvisited, spark.sparkContext.defaultParallelism)
-        entries = unvisited.repartition(tasks).mapInArrow(visit, _ENTRY_DDL)
-        step = write_table(entries, work_folder(spark, "listing"))
+        lots = unvisited.repartition(tasks)
+        entries = lots.mapInArrow(visit, _ENTRY_DDL) if tree.is_local else _page(lots, tree)
+        step = checkpoint(entries)
         steps.append(step.where(~is_open))
         unvisited = step.where(is_open).select("name", "is_folder")
         n_unvisited = unvisited.count()
@@ -201,6 +196,16 @@ def list_files(
     )
 
 
+def _page(folders: DataFrame, tree: Tree) -> DataFrame:
+    """The entries of remote `folders`, spread evenly over partitions."""
+    spark = folders.sparkSession
+    lister = java.instance(spark, "FolderListing")
+    lister.under(tree.file_system_uri + tree.root, spark._jsc.hadoopConfiguration())
+    sql = spark._jvm.org.apache.spark.sql
+    encoder = sql.Encoders.row(sql.types.StructType.fromDDL(_ENTRY_DDL))
+    return DataFrame(folders._jdf.flatMap(lister, encoder), spark).hint("rebalance")
+
+
 def read_files(rows: DataFrame, tree: Tree, name: Column) -> DataFrame:
     """Add `content`: the bytes of the file `name`, null if it is missing or outside the root."""
 

@@ -115,9 +115,15 @@ def test_redoing_an_interrupted_write_leaves_no_extra_file(tmp_path):
     assert read_files(tmp_path) == {"a/b": b"second try"}
 
 
-def test_other_file_systems_are_walked_through_arrow(root):
+def test_other_file_systems_are_listed_through_hadoop(spark, tmp_path):
+    files = {"a/b/it's 100%20 #[表]": b"123", "a/empty": b"", "_hidden/.too": b"x"}
+    mount = f"file://{write_files(tmp_path, files)}"
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./in", mount)
+    listed = FolderStore(spark, "viewfs://remote/in").listing().select("path", "size_bytes")
+    assert sorted(listed.collect()) == sorted((f"/in/{n}", len(c)) for n, c in files.items())
+
+
+def test_other_file_systems_are_read_through_arrow(root):
     tree = file_tree.Tree("other://", "/a")
     vars(tree)["_connection"] = arrow_fs.SubTreeFileSystem(root, arrow_fs.LocalFileSystem()), "a"
-    entries = {entry[:3] for entry in tree.entries("")}
-    assert entries == {("all bytes.jpg", False, 256), ("b", True, 0)}
     assert list(tree.each(tree.read, ["b/empty", "b", None] * 20)) == [b"", None, None] * 20
