@@ -1,9 +1,7 @@
 """The random forest, on pages that have `image_path, label, features`."""
 
 import math
-import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +14,14 @@ from pyspark.sql import functions as F
 from pagemill.errors import MissingInputError
 from pagemill.functions.scores import label_position, likeliest_label
 from pagemill.operators.relational import draw, measure_keys, sized_for_join, with_column_once
+from pagemill.operators.terms import VOCABULARY_SIZE
 from pagemill.runtime import Item, Result, checkpoint, concurrently
 from pagemill.taxonomy import LABELS, SEED
 
 Forest = RandomForestClassificationModel
 
 # MLlib keeps a page as one integer per term, so this many fill half a gigabyte.
+PAGE_BYTES = 4 * VOCABULARY_SIZE
 MAX_PAGES_PER_TASK = 25_000
 
 # MLlib plans every node in one thread, so a forest grows as several groves of this many trees.
@@ -30,7 +30,8 @@ GROVE_TREES = 25
 # What a grove needs besides its pages, mostly for the statistics of its open nodes.
 GROVE_BYTES = 128 << 20
 
-FITS_AT_ONCE = 6
+# A grove leaves its cores idle between tree levels, so groves may add up to more tasks than cores.
+TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def fit_forest(
         raise MissingInputError("there are no training pages")
     if n_pages > settings.max_training_pages:
         vectors, n_pages = _draw(vectors, n_pages, settings), settings.max_training_pages
-    tasks = math.ceil(n_pages / MAX_PAGES_PER_TASK)
+    tasks = _task_count(n_pages)
     # Bootstrap samples are drawn by row position. Fixing the rows' order lets a lost partition be
     # rebuilt with the very samples that the half-grown trees were started on.
     ordered = vectors.repartition(tasks, "image_path").sortWithinPartitions("label", "image_path")
@@ -90,11 +91,10 @@ def fit_forest(
             cacheNodeIds=True,
             checkpointInterval=10,
         )
-        with _room.taken(_share_of_cluster(spark, tasks, 4 * n_pages * n_terms + GROVE_BYTES)):
-            return learner.fit(pages)
+        return learner.fit(pages)
 
     starts = range(0, settings.n_trees, GROVE_TREES)
-    return _join_groves(spark, concurrently(spark, grow, starts, threads=len(starts)))
+    return _join_groves(spark, concurrently(spark, grow, starts, _groves_at_once(spark, n_pages)))
 
 
 def side_by_side(
@@ -102,9 +102,11 @@ def side_by_side(
 ) -> list[Result]:
     """Run `fit`, which grows a forest on some of `pages`, for each item.
 
-    Their groves share the cluster, and wait for each other when it is full.
+    Several run at once if the cluster has room for all their groves. Otherwise they take turns.
     """
-    return concurrently(pages.sparkSession, fit, items, threads=FITS_AT_ONCE)
+    spark, usual = pages.sparkSession, ForestSettings()
+    room = _groves_at_once(spark, usual.n_trained(pages.count())) * GROVE_TREES
+    return concurrently(spark, fit, items, threads=max(1, room // usual.n_trees))
 
 
 def predict_labels(vectors: DataFrame, forest: Forest, labels: Sequence[int] = LABELS) -> DataFrame:
@@ -174,32 +176,16 @@ def _join_groves(spark: SparkSession, groves: Sequence[Forest]) -> Forest:
     return forest
 
 
-def _share_of_cluster(spark: SparkSession, tasks: int, n_bytes: int) -> float:
-    """The larger of the shares of all cores and of all storage memory that some work takes."""
+def _groves_at_once(spark: SparkSession, n_pages: int) -> int:
+    """As many as the cluster has cores and storage memory for, and one at least."""
     context = spark.sparkContext
     executors = context._jsc.sc().getExecutorMemoryStatus()
     memory = executors.size() * executors.head()._2()._1()
-    return max(tasks / context.defaultParallelism, n_bytes / memory)
+    by_memory = memory // (PAGE_BYTES * n_pages + GROVE_BYTES)
+    by_cores = TASKS_PER_CORE * context.defaultParallelism // _task_count(n_pages)
+    return max(1, min(by_memory, by_cores))
 
 
-class _Room:
-    """Admits work until its shares add up to the whole. Work that is too large runs alone."""
-
-    def __init__(self) -> None:
-        self._shares: list[float] = []
-        self._changed = threading.Condition()
-
-    @contextmanager
-    def taken(self, share: float) -> Iterator[None]:
-        with self._changed:
-            self._changed.wait_for(lambda: not self._shares or sum(self._shares) + share <= 1)
-            self._shares.append(share)
-        try:
-            yield
-        finally:
-            with self._changed:
-                self._shares.remove(share)
-                self._changed.notify_all()
-
-
-_room = _Room()
+def _task_count(n_pages: int) -> int:
+    """Every task sends statistics for every open node, so a grove has as few as memory allows."""
+    return n_pages // MAX_PAGES_PER_TASK + 1
