@@ -7,9 +7,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pagemill.errors import SetupError
 from pagemill.llm.batches import as_lists, bounds_of, flat_bytes, text_slices
@@ -18,9 +20,13 @@ from pagemill.runtime import spread
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the larger the share of words that repeat.
-ENCODING_BYTES = 12 << 20
-_LIBRARY_CALL_BYTES = 32 << 10
+ENCODING_BYTES = 3 << 20
+
+# A worker remembers the ids of the first words it meets, up to this much of them.
+REMEMBERED_BYTES = 8 << 20
+
+# Words go to the library as texts of this many, since a call costs more than a word does.
+_WORDS_PER_TEXT = 256
 
 # The bytes that a white-space character can start with in UTF-8.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -44,13 +50,17 @@ def encodable(texts: DataFrame) -> DataFrame:
 
 
 def is_plain_byte_level(spec: dict) -> bool:
-    """Whether a tokenizer splits unchanged text by the standard byte-level pattern alone."""
-    splitter = spec["pre_tokenizer"] or {}
+    """Whether a tokenizer is a BPE over all bytes that splits by the standard pattern alone."""
+    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
+    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         spec["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model["type"] == "BPE"
+        and not any(map(model.get, variations))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
             for token in spec["added_tokens"]
@@ -59,13 +69,19 @@ def is_plain_byte_level(spec: dict) -> bool:
 
 
 class Encoder:
-    """Gives the ids that the library gives, but has it encode each word of a batch only once."""
+    """Gives the ids that the library gives, but spares it the words that it has encoded before."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = is_plain_byte_level(json.loads(tokenizer_json))
+        spec = json.loads(tokenizer_json)
+        self._by_word = is_plain_byte_level(spec)
+        lengths = {n: len(token) for token, n in self._tokenizer.get_vocab().items()}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in spec["added_tokens"]}
+        self._token_bytes = np.array([lengths.get(n, 0) for n in range(max(lengths) + 1)])
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(
         self, texts: pa.Array, end_id: int
@@ -74,37 +90,60 @@ class Encoder:
         for rows in text_slices(texts, ENCODING_BYTES):
             words, first_word = self._split(texts[rows])
             coded = words.dictionary_encode()
-            encoded = self._encode_each(coded.dictionary).take(coded.indices)
+            encoded = self._look_up(coded.dictionary).take(coded.indices)
             bounds = encoded.offsets.to_numpy()[first_word]
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
             yield rows, ids, np.diff(bounds).astype(np.int64) + 1
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Parts that are encoded alike in any context, and the first part of each text.
+        """The words of `texts`, each with the space before it, and the first word of each text."""
+        data, bounds = flat_bytes(texts)
+        is_cut = self._starts_word(data, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return _cut_at(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _starts_word(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where text can be cut, or put after any other, without a change to its tokens.
 
         The byte-level pattern always starts a piece at a space that precedes a visible character.
         """
-        data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        starts = np.zeros(len(data) + 1, bool)
         if self._by_word:
             spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces[~_MAY_START_WHITE_SPACE[data[spaces + 1]]]] = True
-            is_cut[bounds[1:] - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-        return parts, np.searchsorted(cuts, bounds)
-
-    def _encode_each(self, parts: pa.Array) -> pa.ListArray:
-        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for rows in text_slices(parts, _LIBRARY_CALL_BYTES):
-            lot = parts[rows].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(lot, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(lot)))
-        return as_lists(np.concatenate(ids), np.concatenate(counts))
+            starts[spaces[~_MAY_START_WHITE_SPACE[data[spaces + 1]]]] = True
+            starts[bounds[1:] - 1] = False
+        return starts
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known, value_set=words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        new_words, old_ids = words.take(new), self._known_ids.filter(places.is_valid())
+        new_ids = self._encode_each(new_words)
+        if self._known.nbytes + new_words.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pa.concat_arrays([old_ids, new_ids]).take(np.argsort(np.concatenate((old, new))))
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        """Words are strung together for the library, and told apart again by their bytes."""
+        data, bounds = flat_bytes(words)
+        starts_text = ~self._starts_word(data, bounds)[bounds]
+        starts_text[::_WORDS_PER_TEXT] = True
+        encoded = [np.empty(0, np.uint32)]
+        for text in _cut_at(data, bounds[starts_text]).to_pylist():
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            encoded.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(encoded)
+        if not self._by_word:
+            return as_lists(ids, np.array([len(part) for part in encoded[1:]]))
+        return as_lists(ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)))
+
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
 
 def id_strings(ids: np.ndarray, lengths: np.ndarray, dtype: str = "<u4") -> pa.BinaryArray:

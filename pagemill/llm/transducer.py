@@ -41,15 +41,9 @@ _SPELLED_BYTES = dict(enumerate(sorted({*range(0x100)} - {*_PRINTABLE}), start=0
 def require_compilable(tokenizer_json: str) -> None:
     """Raise unless the tokenizer is a plain byte-level BPE."""
     spec = json.loads(tokenizer_json)
-    model, specials = spec["model"], [token["content"] for token in spec["added_tokens"]]
-    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if not (
-        is_plain_byte_level(spec)
-        and model["type"] == "BPE"
-        and not any(map(model.get, variations))
-        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
-        and not any(later.startswith(first) for first, later in pairwise(sorted(specials)))
-    ):
+    specials = sorted(token["content"] for token in spec["added_tokens"])
+    are_nested = any(later.startswith(first) for first, later in pairwise(specials))
+    if are_nested or not is_plain_byte_level(spec):
         raise ValueError("only a plain byte-level BPE tokenizer compiles to a transducer")
 
 
