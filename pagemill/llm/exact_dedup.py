@@ -24,6 +24,9 @@ from pagemill.runtime import checkpoint
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 FAN_IN = 16
 
+# Spark tracks every pair of tasks in an exchange, so beyond this many, partitions share a run.
+MAX_LEAVES = 4096
+
 _IDENTITY = ["digest", "witness"]
 
 
@@ -69,7 +72,7 @@ def _find(texts: DataFrame, normalize: Callable[[Column], Column], fan_in: int)
         normalized.select(
             "doc_id",
             F.length("text").alias("n_chars"),
-            F.spark_partition_id().alias("origin"),
+            (F.spark_partition_id() % MAX_LEAVES).alias("origin"),
             *_identity(F.col("form")),
         )
     )

@@ -2,7 +2,7 @@
 
 Each leaf of the tree packs a random lot of pieces by best-fit decreasing and emits its nearly full
 bins. Its other bins go up to a parent as items, which packs those of all its children the same way.
-No task holds more than a lot, and there are only logarithmically many levels.
+No task holds more than one lot at a time, and there are only logarithmically many levels.
 """
 
 import math
@@ -95,10 +95,11 @@ def pack_pieces(
         return _pack_lot(node[0].as_py(), lot, capacity)
 
     n_nodes = max(1, math.ceil(items.count() / lot_items))
+    max_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     levels, first_node, child = [], 0, F.col("name")
     while True:
         dealt = items.withColumn("node", (first_node + F.pmod(child, F.lit(n_nodes))).cast("int"))
-        lots = dealt.repartitionById(n_nodes, "node").groupBy("node")
+        lots = dealt.repartitionById(min(n_nodes, max_tasks), "node").groupBy("node")
         bins = checkpoint(lots.applyInArrow(pack, schema.toNullable()))
         items = bins.where(F.col("size") < NEARLY_FULL * capacity).drop("offsets")
         n_parents = max(1, n_nodes // fan_in, math.ceil(items.count() / lot_items))

@@ -38,6 +38,12 @@ def test_repeated_rows_and_null_ids_do_not_count(untidy, many_partitions):
     assert by_id(find_exact_duplicates(untidy(odd_corpus()))) == brute_force(odd_corpus())
 
 
+def test_partitions_can_share_a_run(documents, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_LEAVES", 3)
+    found = find_exact_duplicates(documents(odd_corpus(), partitions=8))
+    assert by_id(found) == brute_force(odd_corpus())
+
+
 def test_the_longest_copy_stays_with_all_its_columns(untidy, documents):
     rows = [(1, "a b"), (2, "a  b"), (3, "a\t\tb"), (4, "A b"), (5, "a\u00a0b")]
     kept = drop_exact_duplicates(untidy(rows))
