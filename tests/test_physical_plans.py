@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pagemill import schemas
 from pagemill.ml import selection
-from pagemill.operators import messages, relational, scans
+from pagemill.operators import messages, relational, scans, terms
 from pagemill.operators.pages import read_images, readable_pages
-from pagemill.plans import dataset, evaluation, features, gold, intake, raw_zone
+from pagemill.plans import dataset, evaluation, features, gold, ingest, intake, raw_zone
 from pagemill.plans.warehouse import Warehouse
 from pagemill.sources.file_stores import TableStore
 from pagemill.sources.tables import KeyedTable
@@ -140,3 +140,16 @@ def test_one_wanted_file_opens_one_part(parts, frame):
 def test_folds_are_numbered_on_paths_alone(training_pages):
     moved = shuffled_columns(selection.assign_folds(training_pages))
     assert moved and not any("ocr_text" in columns for columns in moved)
+
+
+@pytest.mark.parametrize("plan", [dataset.publish_dataset_images, ingest.upsert_raw_zone])
+def test_whole_sets_of_images_are_not_cached(spark, odd_dir, plan, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert plan(spark, odd_dir).count()
+
+
+def test_a_sketched_vocabulary_of_noise_counts_only_a_few_terms(spark):
+    noise = spark.range(5000, numPartitions=2).selectExpr("concat('noise', id) AS ocr_text")
+    vocabulary = terms.approx_vocabulary(noise, [], size=10, error=0.01)
+    offered = {f"noise{first + n}" for first in (0, 2500) for n in range(20)}
+    assert len({row.term for row in vocabulary.collect()} & offered) == 10

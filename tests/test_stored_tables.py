@@ -173,7 +173,8 @@ def test_a_name_that_cannot_be_archived_is_reported(spark, frame, tmp_path):
     frame(schemas.FILES, file_rows({name: b"a"})).write.parquet(f"{tmp_path}/zone")
     schema = "image_path string, scored_at timestamp, folder string"
     stores = TableStore(spark, f"{tmp_path}/zone"), FolderStore(spark, f"{tmp_path}/archive")
-    archive.archive_filings(frame(schema, [(f"/{name}", at(0), "memo")]), *stores, f"{tmp_path}/out")
+    filings = frame(schema, [(f"/{name}", at(0), "memo")])
+    archive.archive_filings(filings, *stores, f"{tmp_path}/out")
     assert read_report(spark, f"{tmp_path}/out").collect() == [(f"/{name}", "unstorable_name")]
 
 
