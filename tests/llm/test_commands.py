@@ -25,7 +25,7 @@ def test_from_documents_to_sequences(spark, frame, command, tmp_path, capsys):
         "drop-copies --docs ~/clean --output ~/unique",
         "drop-near-copies --docs ~/unique --output ~/distinct",
         'mix --docs ~/distinct --weights {"web":1,"code":2} --share 1.5 --output ~/mixed',
-        "pack --docs ~/mixed --end-id 50256 --length 12 --output ~/packed",
+        "pack --docs ~/mixed --end-id 50256 --length 13 --output ~/packed",
         "remove-repeats --docs ~/raw --min-words 3 --output ~/cut",
         "count-tokens --docs ~/cut --output ~/counts",
         "overlap --docs ~/raw --collection ~/distinct --scale 1 --output ~/overlap",
@@ -33,7 +33,7 @@ def test_from_documents_to_sequences(spark, frame, command, tmp_path, capsys):
     ):
         assert command(line) == 0, line
     [sequence] = pq.read_table(tmp_path / "packed").to_pylist()
-    assert (sorted(sequence["doc_ids"]), sequence["offsets"]) == ([2, 4, 4], [0, 4, 8])
+    assert (sorted(sequence["doc_ids"]), sequence["offsets"]) == ([2, 4, 4], [0, 5, 9])
     assert sorted(pq.read_table(tmp_path / "counts")["n_tokens"].to_pylist()) == [0, 3, 3, 3]
     assert pq.read_table(tmp_path / "overlap")["containment"].to_pylist() == [1] * 4
     assert token_store.read_manifest(spark, f"{tmp_path}/store").n_tokens == 8
