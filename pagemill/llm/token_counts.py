@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pagemill.llm.batches import bounds_of, flat_bytes, owners, ranges, text_slices
 from pagemill.llm.documents import unique_texts
 from pagemill.llm.tokenizer import encodable, read_tokenizer
-from pagemill.llm.transducer import END, START, Transducer, require_compilable
+from pagemill.llm.transducer import END, START, State, Transducer, require_compilable
 from pagemill.runtime import checkpoint, per_worker
 
 CHUNK_CHARS = 2048
@@ -106,28 +106,8 @@ def _chunk_maps(transducer: Transducer, docs: pa.RecordBatch, chunk_chars: int)
     lengths = np.minimum(n_chars[doc] + 1 - before, chunk_chars)
     run_up = np.minimum(before, _RUN_UP)
     guesses = transducer.run(symbols, starts - run_up, run_up, [START] * len(starts))
-
-    # A chunk is run from its guessed state, and then from each other state that its predecessor
-    # was left in. Chunks of a text with the same guess share those, so that periodic text, in which
-    # a wrong guess never recovers, is settled in a few passes too.
-    family = [(text, state) for text, (state, _) in zip(doc.tolist(), guesses)]
-    members = defaultdict(list)
-    for lane, name in enumerate(family):
-        members[name].append(lane)
-    entries = {name: {name[1]: 0} for name in members}
-    maps: list[list[tuple[int, int]]] = [[] for _ in family]
-    untried = [(lane, state) for lane, (_, state) in enumerate(family)]
-    while untried:
-        lanes, states = map(list, zip(*untried))
-        untried = []
-        outcomes = transducer.run(symbols, starts[lanes], lengths[lanes], states)
-        for lane, (state, tokens) in zip(lanes, outcomes):
-            following = family[(lane + 1) % len(family)]
-            known = entries[following]
-            if state not in known:
-                known[state] = len(known)
-                untried += [(member, state) for member in members[following]]
-            maps[lane].append((known[state], tokens))
+    families = [(text, state) for text, (state, _) in zip(doc.tolist(), guesses)]
+    maps = _state_maps(transducer, symbols, starts, lengths, families)
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(doc),
@@ -137,3 +117,36 @@ def _chunk_maps(transducer: Transducer, docs: pa.RecordBatch, chunk_chars: int)
             "map": pa.array(maps, _STATE_MAP),
         }
     )
+
+
+def _state_maps(
+    transducer: Transducer,
+    symbols: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    families: list[tuple[int, State]],
+) -> list[list[tuple[int, int]]]:
+    """Run each chunk from its guessed state, then from any other that its predecessor can end in.
+
+    A family is the chunks of one text with one guess. They share their entry states, so that
+    periodic text, in which a wrong guess never recovers, is settled in a few passes too.
+    """
+    members = defaultdict(list)
+    for chunk, family in enumerate(families):
+        members[family].append(chunk)
+    entries = {(text, guess): {guess: 0} for text, guess in members}
+    maps = [[] for _ in families]
+    untried = [(chunk, guess) for chunk, (_, guess) in enumerate(families)]
+    while untried:
+        chunks, states = map(list, zip(*untried))
+        untried = []
+        outcomes = transducer.run(symbols, starts[chunks], lengths[chunks], states)
+        for chunk, (state, tokens) in zip(chunks, outcomes):
+            # A text's last chunk ends in the start state, which is where any first chunk begins.
+            following = families[(chunk + 1) % len(families)]
+            known = entries[following]
+            if state not in known:
+                known[state] = len(known)
+                untried += [(member, state) for member in members[following]]
+            maps[chunk].append((known[state], tokens))
+    return maps

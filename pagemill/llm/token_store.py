@@ -16,7 +16,7 @@ import hashlib
 import itertools
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -35,6 +35,8 @@ from pagemill.runtime import checkpoint, per_worker, small_frame
 from pagemill.sources import storage
 from pagemill.sources.file_tree import Tree
 
+Serializer = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 MAGIC = b"PMTOKS01"
 
 SHARD_DOCS = 250_000
@@ -94,48 +96,26 @@ def write_token_store(
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, ids, n_tokens in encoder().encode(batch["text"], end_id):
-                arrays = batch["doc_id"][rows], n_tokens, id_strings(ids, n_tokens, id_type)
-                yield pa.record_batch(list(arrays), ["doc_id", "n_tokens", "ids"])
+                arrays = [batch["doc_id"][rows], n_tokens, id_strings(ids, n_tokens, id_type)]
+                yield pa.record_batch(arrays, ["doc_id", "n_tokens", "ids"])
 
     n_docs = texts.count()
-    drawn = draw(texts.select("doc_id"), n_docs, sample_docs)
-    sample = texts.join(sized_for_join(drawn, sample_docs * JOIN_ROW_BYTES), "doc_id", "left_semi")
-    dictionary = _train_dictionary(
-        encodable(sample).mapInArrow(serialize, "doc_id long, n_tokens long, ids binary")
-    )
+    dictionary = _train_dictionary(texts, serialize, n_docs, sample_docs)
     tree.write(_DICTIONARY, dictionary)
-
     n_ranges = max(math.ceil(n_docs / shard_docs), spark.sparkContext.defaultParallelism)
     starts = range_starts(texts, n_docs, n_ranges)
-    n_shards = len(starts) + 1
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(
-            COMPRESSION_LEVEL, _loaded(dictionary), write_checksum=True, write_dict_id=False
-        )
-        for batch in serialize(batches):
-            frames = [compressor.compress(ids.as_buffer()) for ids in batch["ids"]]
-            shard = np.searchsorted(starts, batch["doc_id"].to_numpy(), "right").astype(np.int32)
-            framed = batch.drop_columns("ids").append_column("frame", pa.array(frames))
-            yield framed.append_column("shard", pa.array(shard))
-
-    frames = encodable(texts).mapInArrow(
-        compress, "doc_id long, n_tokens long, frame binary, shard int"
-    )
-    ordered = frames.repartitionById(n_shards, "shard").sortWithinPartitions("doc_id")
-    header = MAGIC + hashlib.sha256(dictionary).digest()
-    placed = checkpoint(ordered.mapInArrow(lambda rows: _write_shard(rows, tree, header), _INDEX))
+    frames, header = _sharded_frames(texts, serialize, dictionary, starts), _header(dictionary)
+    placed = checkpoint(frames.mapInArrow(lambda rows: _write_shard(rows, tree, header), _INDEX))
     index = f"index-{uuid.uuid4().hex}"
-    n_tokens = _write_index(placed, f"{location}/{index}")
     manifest = Manifest(
-        id_type,
-        end_id,
-        hashlib.sha256(dictionary).hexdigest(),
-        hashlib.sha256(tokenizer_json.encode()).hexdigest(),
-        n_shards,
-        n_docs,
-        n_tokens,
-        index,
+        id_type=id_type,
+        end_id=end_id,
+        dictionary_sha256=hashlib.sha256(dictionary).hexdigest(),
+        tokenizer_sha256=hashlib.sha256(tokenizer_json.encode()).hexdigest(),
+        n_shards=len(starts) + 1,
+        n_docs=n_docs,
+        n_tokens=_write_index(placed, f"{location}/{index}"),
+        index=index,
     )
     storage.commit_json(spark, f"{location}/manifest.json", asdict(manifest))
     return manifest
@@ -172,15 +152,44 @@ def read_token_store(spark: SparkSession, location: str, wanted: Column | None =
     return by_shard.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _train_dictionary(sample: DataFrame) -> bytes:
-    drawn = sample.select("doc_id", F.substring("ids", 1, SAMPLE_BYTES).alias("ids")).toArrow()
-    arrays = drawn.sort_by("doc_id")["ids"].to_pylist()
+def _train_dictionary(
+    texts: DataFrame, serialize: Serializer, n_docs: int, sample_docs: int
+) -> bytes:
+    drawn = draw(texts.select("doc_id"), n_docs, sample_docs)
+    sample = texts.join(sized_for_join(drawn, sample_docs * JOIN_ROW_BYTES), "doc_id", "left_semi")
+    encoded = encodable(sample).mapInArrow(serialize, "doc_id long, n_tokens long, ids binary")
+    bounded = encoded.withColumn("ids", F.substring("ids", 1, SAMPLE_BYTES))
+    arrays = bounded.toArrow().sort_by("doc_id")["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=256, d=6).as_bytes()
     except zstandard.ZstdError:
         return b""
 
 
+def _sharded_frames(
+    texts: DataFrame, serialize: Serializer, dictionary: bytes, starts: np.ndarray
+) -> DataFrame:
+    """Each document's compressed `frame`, in id order, with a partition per `shard`."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(
+            COMPRESSION_LEVEL, _loaded(dictionary), write_checksum=True, write_dict_id=False
+        )
+        for batch in serialize(batches):
+            frames = [compressor.compress(ids.as_buffer()) for ids in batch["ids"]]
+            shard = np.searchsorted(starts, batch["doc_id"].to_numpy(), "right").astype(np.int32)
+            framed = batch.drop_columns("ids").append_column("frame", pa.array(frames))
+            yield framed.append_column("shard", pa.array(shard))
+
+    columns = "doc_id long, n_tokens long, frame binary, shard int"
+    frames = encodable(texts).mapInArrow(compress, columns)
+    return frames.repartitionById(len(starts) + 1, "shard").sortWithinPartitions("doc_id")
+
+
+def _header(dictionary: bytes) -> bytes:
+    return MAGIC + hashlib.sha256(dictionary).digest()
+
+
 def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
 
@@ -229,7 +238,7 @@ def _read_adjacent(
     docs: pa.RecordBatch, tree: Tree, dictionary: bytes, id_type: str
 ) -> Iterator[pa.RecordBatch]:
     """Decode documents that follow each other in one shard, with few and large reads."""
-    header = MAGIC + hashlib.sha256(dictionary).digest()
+    header = _header(dictionary)
     decompressor = zstandard.ZstdDecompressor(_loaded(dictionary))
     with tree.open(_shard_name(docs)) as shard:
         if shard.read(len(header)) != header:
