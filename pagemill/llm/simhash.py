@@ -32,7 +32,7 @@ HASH_SEED = 42
 
 # Counts of wider segments crowd around their mean, and so tell fewer fingerprints apart.
 SEGMENT_BITS = 2
-CELL_POINTS = 512
+CELL_POINTS = 2048
 MAX_GRIDS = 1024
 
 _POINTS_AT_ONCE = 1 << 13
@@ -128,19 +128,15 @@ def _embed(bits: Column, segment_bits: int) -> Column:
 
 def _cells(points: DataFrame, max_distance: int, segment_bits: int, cell_points: int) -> DataFrame:
     """Each point in all its cells that hold another: `level, grid, cell, population`."""
-    ways = max_distance + 1
+    ways, population = max_distance + 1, F.col("population")
+    finer_numbers = F.sequence(F.col("grid") * ways, F.col("grid") * ways + max_distance)
     grids, levels = [0], []
     crowded = points.withColumn("grid", F.lit(0))
     while True:
         grids = [finer for axes in grids for finer in _finer_grids(axes, ways, segment_bits)]
         masks = F.lit(np.array(grids, np.uint64).view(np.int64))
-        first = F.col("grid") * ways
-        placed = (
-            crowded.select(*points.columns, F.explode(F.sequence(first, first + max_distance)))
-            .withColumnRenamed("col", "grid")
-            .withColumn("cell", F.col("point").bitwiseAND(masks[F.col("grid")]))
-        )
-        population = F.col("population")
+        placed = crowded.select(*points.columns, F.explode(finer_numbers).alias("grid"))
+        placed = placed.withColumn("cell", F.col("point").bitwiseAND(masks[F.col("grid")]))
         level = checkpoint(
             with_group_aggregates(
                 placed, ["grid", "cell"], "node", population > 1, population=F.count("*")
