@@ -36,7 +36,7 @@ def test_from_documents_to_sequences(spark, frame, command, tmp_path, capsys):
     assert (sorted(sequence["doc_ids"]), sequence["offsets"]) == ([2, 4, 4], [0, 5, 9])
     assert sorted(pq.read_table(tmp_path / "counts")["n_tokens"].to_pylist()) == [0, 3, 3, 3]
     assert pq.read_table(tmp_path / "overlap")["containment"].to_pylist() == [1] * 4
-    assert token_store.read_manifest(spark, f"{tmp_path}/store").n_tokens == 8
+    assert token_store.read_manifest(spark, f"{tmp_path}/store").n_tokens == 9
     assert command("drop-copies --docs ~/clean --output ~/raw") == 1
     assert "already exists" in capsys.readouterr().err
 
