@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.relational import JOIN_ROW_BYTES, sized_for_join
-from pagemill.runtime import checkpoint
+from pagemill.runtime import checkpoint, spread
+
+# Spark would send Python up to 64 MB at a time, and both sides keep the memory that this takes.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
 
 # Sampled ids per range. With this many, ranges differ in size by about a fifth.
 SAMPLES_PER_RANGE = 32
@@ -17,6 +21,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """`texts` spread over the cores, to go to Python in small batches.
+
+    That takes `BATCH_SETTING`, which stays set in the session unless it has a value of its own.
+    """
+    settings = texts.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return spread(texts)
+
+
 def unique_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per id, for operators whose results refer to documents by id.
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import Words, as_lists, owners, text_slices
-from pagemill.llm.documents import texts_of, unique_texts
+from pagemill.llm.documents import for_python, texts_of, unique_texts
 from pagemill.operators.relational import lookup_once
-from pagemill.runtime import checkpoint, spread
+from pagemill.runtime import checkpoint
 
 SHINGLE_WORDS = 5
 
@@ -47,7 +47,7 @@ def fingerprint_documents(
 ) -> DataFrame:
     """`doc_id` and the `sketch` of the whole text for every row, null and repeated ids included."""
     sketched = sketch(F.col("text"), shingle_words, scale)
-    return spread(texts_of(docs)).select("doc_id", sketched.alias("sketch"))
+    return for_python(texts_of(docs)).select("doc_id", sketched.alias("sketch"))
 
 
 def containment(part: Column, whole: Column) -> Column:

@@ -22,9 +22,15 @@ from pyspark.sql import functions as F
 
 from pagemill.llm.batches import Words, bounds_of, owners, slices, text_slices
 from pagemill.llm.components import connected_components, lowest_reachable
-from pagemill.llm.documents import texts_of, unique_documents, unique_texts, without_documents
+from pagemill.llm.documents import (
+    for_python,
+    texts_of,
+    unique_documents,
+    unique_texts,
+    without_documents,
+)
 from pagemill.operators.relational import lookup_once, with_group_aggregates
-from pagemill.runtime import checkpoint, spread
+from pagemill.runtime import checkpoint
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -77,7 +83,8 @@ def drop_near_duplicates(
 
 def _find(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    return group_fingerprints(checkpoint(spread(texts).select("doc_id", simhash)), max_distance)
+    fingerprints = checkpoint(for_python(texts).select("doc_id", simhash))
+    return group_fingerprints(fingerprints, max_distance)
 
 
 def group_fingerprints(

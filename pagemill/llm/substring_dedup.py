@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import Words, as_lists, bounds_of, owners, ranges, text_slices
-from pagemill.llm.documents import unique_texts
+from pagemill.llm.documents import for_python, unique_texts
 from pagemill.operators.relational import (
     JOIN_ROW_BYTES,
     SALTS,
     sized_for_join,
     with_group_aggregates,
 )
-from pagemill.runtime import checkpoint, spread
+from pagemill.runtime import checkpoint
 
 MIN_WORDS = 50
 
@@ -86,7 +86,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for rows in text_slices(batch["text"]):
                 yield pa.RecordBatch.from_pylist([_cut(**doc) for doc in batch[rows].to_pylist()])
 
-    marked = _as_bytes(spread(texts)).join(cuts, "doc_id", "left")
+    marked = _as_bytes(for_python(texts)).join(cuts, "doc_id", "left")
     kept = marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text binary")
     return kept.withColumn("text", F.col("text").cast("string"))
 
@@ -99,7 +99,7 @@ def _as_bytes(texts: DataFrame) -> DataFrame:
 def _repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
-    seeds = _seeds(_anchors(spread(texts), min_words))
+    seeds = _seeds(_anchors(for_python(texts), min_words))
     extended = checkpoint(_extend_seeds(_as_bytes(texts), seeds, min_words))
     matches = extended.select("doc_id", F.inline(F.arrays_zip("start", "end")))
     windows = with_group_aggregates(

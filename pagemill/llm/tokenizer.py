@@ -15,12 +15,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from pagemill.errors import SetupError
 from pagemill.llm.batches import as_lists, bounds_of, flat_bytes, text_slices
-from pagemill.runtime import spread
+from pagemill.llm.documents import for_python
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-ENCODING_BYTES = 3 << 20
+ENCODING_BYTES = 4 << 20
 
 # A worker remembers the ids of the first words it meets, up to this much of them.
 REMEMBERED_BYTES = 8 << 20
@@ -45,8 +45,8 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def encodable(texts: DataFrame) -> DataFrame:
-    """`texts` spread over the cores, with U+FFFD for bytes that are not UTF-8."""
-    return spread(texts).withColumn("text", F.make_valid_utf8("text"))
+    """`texts` made ready `for_python`, with U+FFFD for bytes that are not UTF-8."""
+    return for_python(texts).withColumn("text", F.make_valid_utf8("text"))
 
 
 def is_plain_byte_level(spec: dict) -> bool:

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import GOLDEN, Words, as_lists, mix, owners, text_slices
-from pagemill.llm.documents import texts_of, unique_texts
+from pagemill.llm.documents import for_python, texts_of, unique_texts
 from pagemill.operators.relational import JOIN_ROW_BYTES, draw, sized_for_join
-from pagemill.runtime import checkpoint, per_worker, spread
+from pagemill.runtime import checkpoint, per_worker
 from pagemill.sources import storage
 
 THRESHOLD = 0.7
@@ -128,12 +128,12 @@ def train_toxicity(
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and `score` for every row, whatever its id; a null text scores as an empty one."""
     score = model.score(docs.sparkSession, F.col("text"))
-    return spread(texts_of(docs)).select("doc_id", score.alias("score"))
+    return for_python(texts_of(docs)).select("doc_id", score.alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs` that score below `threshold`, with all their columns."""
-    return spread(docs).where(model.score(docs.sparkSession, F.col("text")) < threshold)
+    return for_python(docs).where(model.score(docs.sparkSession, F.col("text")) < threshold)
 
 
 def _readable(text: Column) -> Column:
@@ -146,7 +146,7 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> Da
     known = checkpoint(known.join(texts.select("doc_id"), "doc_id", "left_semi"))
     drawn = draw(known, known.count(), max_examples)
     examples = texts.join(sized_for_join(drawn, max_examples * JOIN_ROW_BYTES), "doc_id")
-    return spread(checkpoint(examples.withColumn("text", _readable(F.col("text")))))
+    return for_python(checkpoint(examples.withColumn("text", _readable(F.col("text")))))
 
 
 def _candidates(toxic: DataFrame, max_features: int) -> np.ndarray:

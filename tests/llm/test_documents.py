@@ -6,8 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagemill.llm.batches import Words, slices
-from pagemill.llm.documents import range_starts, unique_documents, without_documents
+from pagemill.llm.documents import (
+    BATCH_SETTING,
+    for_python,
+    range_starts,
+    unique_documents,
+    without_documents,
+)
 from pagemill.operators import relational
+from pagemill.runtime import session_settings
 from tests.llm.corpora import DOCS, by_id, words_of
 
 TEXTS = st.lists(st.text("ab \t\né\x00 ", max_size=40), max_size=6)
@@ -47,6 +54,12 @@ def test_too_many_ids_to_broadcast_are_joined(documents, monkeypatch):
     assert list(by_id(without_documents(docs, docs.where("doc_id = 1")))) == [2]
 
 
+def test_a_session_keeps_a_batch_size_of_its_own(spark, frame):
+    with session_settings(spark, {BATCH_SETTING: "9m"}):
+        for_python(frame(DOCS, []))
+        assert spark.conf.get(BATCH_SETTING) == "9m"
+
+
 def test_ranges_are_even_however_ids_are_spread(spark):
     docs = spark.range(40_000).selectExpr("id * id * id AS doc_id")
     starts = range_starts(docs, 40_000, 10)
