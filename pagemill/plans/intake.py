@@ -18,7 +18,7 @@ def announce_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder, publish an event per image file, and read the events back."""
     root = work_folder(spark, "announce")
     landing, topic = Warehouse(spark, data_dir).uploads(), FolderTopic(spark, f"{root}/topic")
-    intake.start_announcing(landing, topic, INTAKE_ROOT, root).awaitTermination()
+    intake.start_announcing(landing, topic.create(), INTAKE_ROOT, root).awaitTermination()
     name = file_name(F.col("file_path")).alias("file_name")
     return uploads.decode_events(topic.read()).select("file_path", "status", name)
 
