@@ -25,7 +25,9 @@ PAGE_BYTES = 4 * VOCABULARY_SIZE
 MAX_PAGES_PER_TASK = 25_000
 
 # MLlib plans every node in one thread, so a forest grows as several groves of this many trees.
+# Each costs a few jobs, so with few pages a grove gets more trees, to sample this many in all.
 GROVE_TREES = 25
+GROVE_SAMPLES = 40_000
 
 # What a grove needs besides its pages, mostly for the statistics of its open nodes.
 GROVE_BYTES = 128 << 20
@@ -77,10 +79,11 @@ def fit_forest(
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
     label = label_position(F.col("label"), labels).cast("double").alias("label", metadata=classes)
     pages = checkpoint(snapped.select(label, "features"))
+    grove_trees = max(GROVE_TREES, GROVE_SAMPLES // n_pages)
 
     def grow(first_tree: int) -> Forest:
         learner = RandomForestClassifier(
-            numTrees=min(GROVE_TREES, settings.n_trees - first_tree),
+            numTrees=min(grove_trees, settings.n_trees - first_tree),
             maxDepth=settings.max_depth,
             # MLlib looks for thresholds in maxBins² pages, and would miss a rare term in a sample.
             maxBins=max(settings.weight_levels, math.isqrt(n_pages)) + 1,
@@ -93,7 +96,7 @@ def fit_forest(
         )
         return learner.fit(pages)
 
-    starts = range(0, settings.n_trees, GROVE_TREES)
+    starts = range(0, settings.n_trees, grove_trees)
     return _join_groves(spark, concurrently(spark, grow, starts, _groves_at_once(spark, n_pages)))
 
 
