@@ -58,6 +58,13 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
+def as_binaries(data: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of the bytes of `data` as one binary value each."""
+    offsets = pa.array(bounds_of(lengths), pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, so that each bit depends on all."""
     values = (values ^ (values >> np.uint64(30))) * _MIX[0]

@@ -51,7 +51,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and the digest of the others."""
     kept = substring_dedup.remove_repeats(read_table(spark, folder))
-    return kept.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return kept.withColumn("kept_sha256", F.sha2(words, 256)).drop("text")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

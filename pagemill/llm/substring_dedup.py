@@ -17,7 +17,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm.batches import Words, as_lists, bounds_of, owners, ranges, text_slices
+from pagemill.llm.batches import (
+    Words,
+    as_binaries,
+    as_lists,
+    bounds_of,
+    flat_bytes,
+    owners,
+    ranges,
+    text_slices,
+)
 from pagemill.llm.documents import for_python, unique_texts
 from pagemill.operators.relational import (
     JOIN_ROW_BYTES,
@@ -71,10 +80,11 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document: `doc_id, n_words, n_removed`, and as `text` the words outside `repeated_spans`.
+    """Per document: `doc_id, n_words, n_removed`, and its `text` without the `repeated_spans`.
 
-    They are joined by single spaces. A document that loses all words, or has none, keeps its row
-    with an empty text. An empty table gives no rows.
+    A span goes together with the white space after it. Every other byte stays, so lines, paragraphs
+    and indentation survive, and a document without repeats is unchanged. One that loses all words
+    keeps its row. A null text becomes empty, and an empty table gives no rows.
     """
     texts = unique_texts(docs)
     spans = checkpoint(_repeated_spans(texts, min_words))
@@ -84,7 +94,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                yield pa.RecordBatch.from_pylist([_cut(**doc) for doc in batch[rows].to_pylist()])
+                yield _cut(batch[rows])
 
     marked = _as_bytes(for_python(texts)).join(cuts, "doc_id", "left")
     kept = marked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text binary")
@@ -263,14 +273,23 @@ def _merge(spans: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id", "run").agg(*extent).drop("run")
 
 
-def _cut(doc_id: int, text: bytes, edges: list[int] | None) -> dict:
-    words, kept = text.split(), []
-    edges = [0, *(edges or ()), len(words)]
-    for start, end in zip(edges[0::2], edges[1::2]):
-        kept += words[start:end]
-    return {
-        "doc_id": doc_id,
-        "n_words": len(words),
-        "n_removed": len(words) - len(kept),
-        "text": b" ".join(kept),
-    }
+def _cut(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Take out the words between each two `edges`, up to the next word or the end of the text."""
+    words, (data, bounds) = Words.of(docs["text"]), flat_bytes(docs["text"])
+    doc = owners(docs["edges"].value_lengths().fill_null(0).to_numpy() // 2)
+    start, end = docs["edges"].flatten().to_numpy().reshape(-1, 2).T + bounds_of(words.counts)[doc]
+    word_starts = np.append(words.starts, len(data))
+    n_bytes = np.minimum(word_starts[end], bounds[doc + 1]) - word_starts[start]
+
+    def per_document(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(doc, amounts, docs.num_rows).astype(np.int64)
+
+    kept = np.delete(data, ranges(word_starts[start], n_bytes))
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "n_words": words.counts,
+            "n_removed": per_document(end - start),
+            "text": as_binaries(kept, np.diff(bounds) - per_document(n_bytes)),
+        }
+    )

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pagemill.errors import SetupError
-from pagemill.llm.batches import as_lists, bounds_of, flat_bytes, text_slices
+from pagemill.llm.batches import as_binaries, as_lists, bounds_of, flat_bytes, text_slices
 from pagemill.llm.documents import for_python
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -149,6 +149,4 @@ def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
 def id_strings(ids: np.ndarray, lengths: np.ndarray, dtype: str = "<u4") -> pa.BinaryArray:
     """Consecutive runs of `ids` as one binary value each, by default little-endian 32-bit."""
     values = ids.astype(dtype, copy=False)
-    offsets = pa.array(bounds_of(lengths) * values.itemsize, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+    return as_binaries(values, lengths * values.itemsize)
