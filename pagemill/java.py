@@ -1,4 +1,4 @@
-"""The two small Java classes that let tasks use the JDK's image codecs and Hadoop's listings."""
+"""Three small Java classes that give tasks image codecs, Hadoop's listings and a shared forest."""
 
 import shutil
 import subprocess
@@ -16,7 +16,7 @@ from pagemill.errors import SetupError
 # Names a jar made by `build_jar`, for machines that submit jobs without having a JDK.
 JAR_SETTING = "spark.pagemill.imageJar"
 
-_SOURCES = ("functions/ImageFunctions.java", "sources/FolderListing.java")
+_SOURCES = ("functions/ImageFunctions.java", "sources/FolderListing.java", "ml/ForestScorer.java")
 _ADDED_SETTING = "spark.pagemill.jarAdded"
 _adding = threading.Lock()
 

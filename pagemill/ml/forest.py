@@ -3,14 +3,15 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill import java
 from pagemill.errors import MissingInputError
 from pagemill.functions.scores import label_position, likeliest_label
 from pagemill.operators.relational import draw, measure_keys, sized_for_join, with_column_once
@@ -35,6 +36,9 @@ GROVE_BYTES = 128 << 20
 # A grove leaves its cores idle between tree levels, so groves may add up to more tasks than cores.
 TASKS_PER_CORE = 3
 
+# A forest is broadcast once, however many jobs or stream batches score with it.
+_scorers = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -114,12 +118,20 @@ def side_by_side(
 
 def predict_labels(vectors: DataFrame, forest: Forest, labels: Sequence[int] = LABELS) -> DataFrame:
     """Add `probs`, one probability for each of `labels`, and `prediction`, the likeliest one."""
-    scored = forest.transform(vectors)
-    scored = with_column_once(scored, "probs", vector_to_array(F.col("probability")))
+    probs = _probabilities(vectors.sparkSession, forest, F.col("features"))
+    scored = with_column_once(vectors, "probs", probs)
     prediction = F.get(F.lit(list(labels)), likeliest_label(F.col("probs")))
     return scored.select(*vectors.columns, "probs", prediction.alias("prediction"))
 
 
+def _probabilities(spark: SparkSession, forest: Forest, features: Column) -> Column:
+    java.add_jar(spark)
+    if forest not in _scorers:
+        scorer = java.instance(spark, "ForestScorer")
+        _scorers[forest] = scorer.share(spark.sparkContext._jsc, forest._java_obj)
+    return Column(_scorers[forest].probabilities(features._jc))
+
+
 def _draw(vectors: DataFrame, n_pages: int, settings: ForestSettings) -> DataFrame:
     paths = vectors.select("image_path")
     drawn = checkpoint(draw(paths, n_pages, settings.max_training_pages, settings.seed))
