@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pagemill.operators.raw_zone import describe_files, is_replayable, replay_messages
 from pagemill.operators.relational import MAX_KINDS
 from pagemill.operators.scans import prepare_messages
-from pagemill.runtime import collect_bounded, work_folder
+from pagemill.runtime import collect_bounded, concurrently, work_folder
 from pagemill.sources.file_stores import FileStore
-from pagemill.sources.tables import write_table
 from pagemill.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+# Lots of about a million scans are prepared side by side, each with a broadcast of its ids.
+LOTS_AT_ONCE = 8
+
 
 def publish_dataset(
     scans: DataFrame, topic: Topic, cap: int | None = None, token: str | None = None
@@ -25,7 +27,7 @@ def publish_dataset(
     are prepared once into the shared folder, from which those columns are read on their own.
     """
     sent = F.col("outcome") == "sent"
-    prepared = write_table(prepare_messages(scans, cap), work_folder(scans.sparkSession, "outbox"))
+    prepared = _fill_outbox(prepare_messages(scans, cap))
     topic.publish(prepared.where(sent), token)
     outcomes = prepared.drop("value")
     counts = outcomes.rollup("split").agg(F.count_if(sent), F.count_if(~sent))
@@ -45,3 +47,14 @@ def replay_files(zone: FileStore, topic: Topic) -> dict[str, int]:
     topic.publish(replay_messages(described))
     log.info("%(sent)d files replayed, %(left_out)d left out", counts.get)
     return counts.get
+
+
+def _fill_outbox(lots: list[DataFrame]) -> DataFrame:
+    spark = lots[0].sparkSession
+    outbox = work_folder(spark, "outbox")
+
+    def store(number: int) -> None:
+        lots[number].write.parquet(f"{outbox}/lot-{number}")
+
+    concurrently(spark, store, range(len(lots)), LOTS_AT_ONCE)
+    return spark.read.schema(lots[0].schema).parquet(outbox, recursiveFileLookup=True)

@@ -1,5 +1,7 @@
 """From labelled scans to image messages: profiling, numbering, normalising and size checks."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from pagemill.operators.ordering import with_position
 from pagemill.operators.relational import (
     JOIN_ROW_BYTES,
     MAX_PARTIAL_TOP_K,
+    broadcast_lots,
     sized_for_join,
     top_per_group,
     with_column_once,
 )
-from pagemill.runtime import spread
+from pagemill.runtime import spread, work_folder
+from pagemill.sources.dataset import PART
+from pagemill.sources.tables import write_table
 
 
 def split_profile(scans: DataFrame) -> DataFrame:
@@ -110,19 +115,45 @@ def prepare_messages(
     cap: int | None = None,
     max_payload_bytes: int = MAX_PAYLOAD_BYTES,
     max_message_bytes: int = MAX_MESSAGE_BYTES,
-) -> DataFrame:
+) -> list[DataFrame]:
     """Each scan's `scan_id, split, image_id, outcome`, and its message as `value` if sendable.
 
     `outcome` is 'no_label', 'bad_image', 'too_large' or 'sent'. A skipped scan uses up its id.
     Messages carry the declared size, not that of the shrunk picture.
+
+    The rows come in lots of whole files, as many as have ids that fit in one broadcast. So each
+    image is read once and none is shuffled. Scans without the column `PART` count as one file.
     """
-    ids = assign_image_ids(scans.select("split", "scan_id"), cap).drop("split")
-    ids = sized_for_join(ids, (ids if cap else scans).count() * JOIN_ROW_BYTES)
+    return [
+        _messages(lot, ids, bool(cap), max_payload_bytes, max_message_bytes)
+        for lot, ids in _lots_with_ids(scans, cap)
+    ]
+
+
+def _lots_with_ids(scans: DataFrame, cap: int | None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    if PART not in scans.columns:
+        scans = scans.withColumn(PART, F.lit(0))
+    ids = assign_image_ids(scans.select("split", "scan_id", PART), cap).drop("split")
+    counted = (ids if cap else scans).groupBy(PART).agg(F.count("*") * JOIN_ROW_BYTES)
+    id_bytes = dict(counted.collect()) or {0: 0}
+    lots = broadcast_lots(id_bytes)
+    if lots[1:]:
+        # Stored in the order of parts, the ids of other lots are skipped by their statistics.
+        ordered = ids.orderBy(PART, "scan_id")
+        ids = write_table(ordered, work_folder(scans.sparkSession, "image-ids"))
+    for parts in lots:
+        in_lot, n_bytes = F.col(PART).between(parts[0], parts[-1]), sum(map(id_bytes.get, parts))
+        yield scans.where(in_lot), sized_for_join(ids.where(in_lot).drop(PART), n_bytes)
+
+
+def _messages(
+    scans: DataFrame, ids: DataFrame, is_trial: bool, max_payload_bytes: int, max_message_bytes: int
+) -> DataFrame:
     labelled = F.col("label").isNotNull()
     work = spread(scans).withColumn("image", F.when(labelled, F.col("image")))
     # A trial run picks its few scans before decoding any. A full run shrinks images before the
-    # join, which at that size has to move them.
-    if cap:
+    # join, which has to move them if a single file holds more ids than a broadcast does.
+    if is_trial:
         normalized = normalize_images(work.join(ids, "scan_id"))
     else:
         normalized = normalize_images(work).join(ids, "scan_id")

@@ -14,18 +14,25 @@ from pagemill.taxonomy import MAX_CLASSES, SPLITS, Categories
 
 MAX_STOP_WORDS = 100_000
 
+# A number for the Parquet file that holds a scan. A filter on it keeps other files unopened.
+PART = "_part"
+
 
 def scan_labeled_dataset(
     spark: SparkSession, location: str, splits: Sequence[str] = SPLITS
 ) -> DataFrame:
-    """Labelled scans, from a folder per split or from one table with a `split` column."""
-    reader = spark.read.schema(schemas.SCANS)
+    """Labelled scans and their `PART`, from a folder per split or a table with a `split` column."""
+
+    def read(folder: str) -> DataFrame:
+        scans = spark.read.schema(schemas.SCANS).parquet(folder)
+        return scans.withColumn(PART, F.xxhash64("_metadata.file_path"))
+
     tagged = [
-        reader.parquet(f"{location}/{split}").withColumn("split", F.lit(split))
+        read(f"{location}/{split}").withColumn("split", F.lit(split))
         for split in splits
         if storage.is_folder(spark, location) and storage.exists(spark, f"{location}/{split}")
     ]
-    return reduce(DataFrame.unionByName, tagged) if tagged else reader.parquet(location)
+    return reduce(DataFrame.unionByName, tagged) if tagged else read(location)
 
 
 def scan_scores(spark: SparkSession, location: str) -> DataFrame:

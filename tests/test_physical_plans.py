@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagemill import schemas
+from pagemill.jobs.publish import publish_dataset
 from pagemill.ml import selection
 from pagemill.operators import messages, relational, scans, terms
 from pagemill.operators.pages import read_images, readable_pages
 from pagemill.plans import dataset, evaluation, features, gold, ingest, intake, raw_zone
 from pagemill.plans.warehouse import Warehouse
+from pagemill.sources.dataset import scan_labeled_dataset
 from pagemill.sources.file_stores import TableStore
 from pagemill.sources.tables import KeyedTable
-from tests.builders import file_rows
+from pagemill.sources.topics import FolderTopic
+from tests.builders import file_rows, png
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -29,6 +32,16 @@ def shuffled_columns(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in shuffles]
 
 
+def image_files_opened(rows) -> int:
+    """How many files the plan's scans of images are left with after pruning."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(
+        leaf.selectedPartitions().totalNumberOfFiles()
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if "image" in leaf.schema().fieldNames()
+    )
+
+
 @pytest.fixture
 def warehouse(spark, odd_dir):
     return Warehouse(spark, odd_dir)
@@ -81,8 +94,25 @@ def test_costly_expressions_are_not_copied_into_filters(warehouse, engine):
     assert plan_of(decoded).count("from_json(") == 1
     texts = readable_pages(read_images(warehouse.raw_zone().files(), engine))
     assert plan_of(texts).count("pagemill_IsSound(") == 1
-    sent = scans.prepare_messages(warehouse.scans()).where(F.col("outcome") == "sent")
-    assert plan_of(sent).count("pagemill_ToJpeg(") == 1
+    [lot] = scans.prepare_messages(warehouse.scans())
+    assert plan_of(lot.where(F.col("outcome") == "sent")).count("pagemill_ToJpeg(") == 1
+
+
+def test_more_ids_than_one_broadcast_move_no_image(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 10 * relational.JOIN_ROW_BYTES)
+    for first, split in enumerate(["train", "test", "train", "train", "test", "train"]):
+        rows = [(scan_id, None, png(), 1, "form", 2, 2) for scan_id in range(first, 30, 6)]
+        frame(schemas.SCANS, rows).coalesce(1).write.parquet(f"{tmp_path}/in/{split}", "append")
+    source = scan_labeled_dataset(spark, f"{tmp_path}/in")
+    lots = scans.prepare_messages(source)
+    assert len(lots) == 3
+    for lot in lots:
+        assert shuffled_columns(lot) == [] and image_files_opened(lot) == 2
+
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    published = publish_dataset(source, topic).orderBy("split", "scan_id").collect()
+    assert [row.image_id for row in published] == [*range(10), *range(20)]
+    assert topic.read().count() == 30
 
 
 def test_the_vocabulary_takes_one_pass_and_shuffles_only_counts(spark, odd_dir):

@@ -83,7 +83,8 @@ def test_an_oversize_scan_uses_up_its_id(frame, limit, monkeypatch):
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
     files = [png(), png(1000, 1000), png()]
     scans = frame(schemas.SCANS, [(i, "train", f, 1, "form", 2, 2) for i, f in enumerate(files)])
-    rows = prepare_messages(scans, **{limit: 5000}).orderBy("image_id").collect()
+    [lot] = prepare_messages(scans, **{limit: 5000})
+    rows = lot.orderBy("image_id").collect()
     assert [row.outcome for row in rows] == ["sent", "too_large", "sent"]
     assert [row.value and json.loads(row.value)["id"] for row in rows] == [0, None, 2]
 
