@@ -1,4 +1,4 @@
-"""Three small Java classes that give tasks image codecs, Hadoop's listings and a shared forest."""
+"""The Java classes that give tasks image codecs, Hadoop's listings and the forest."""
 
 import shutil
 import subprocess
@@ -16,7 +16,16 @@ from pagemill.errors import SetupError
 # Names a jar made by `build_jar`, for machines that submit jobs without having a JDK.
 JAR_SETTING = "spark.pagemill.imageJar"
 
-_SOURCES = ("functions/ImageFunctions.java", "sources/FolderListing.java", "ml/ForestScorer.java")
+_SOURCES = (
+    "functions/ImageFunctions.java",
+    "sources/FolderListing.java",
+    "ml/ForestGrower.java",
+    "ml/ForestScorer.java",
+    "ml/NodeCounts.java",
+    "ml/PackedForest.java",
+    "ml/PageBlock.java",
+    "ml/Varints.java",
+)
 _ADDED_SETTING = "spark.pagemill.jarAdded"
 _adding = threading.Lock()
 
@@ -25,7 +34,10 @@ def add_jar(spark: SparkSession) -> None:
     """Make the classes available to the tasks of `spark`, compiling them on first use."""
     with _adding:
         if not spark.conf.get(_ADDED_SETTING, None):
-            spark.sql(f'ADD JAR "{spark.conf.get(JAR_SETTING, None) or build_jar(spark)}"')
+            jar = str(spark.conf.get(JAR_SETTING, None) or build_jar(spark))
+            spark.sql(f'ADD JAR "{jar}"')
+            # A session's jars reach only its SQL tasks, and the forest grows in RDD jobs.
+            spark.sparkContext._jsc.addJar(jar)
             spark.conf.set(_ADDED_SETTING, "true")
 
 

@@ -1,41 +1,37 @@
 """The random forest, on pages that have `image_path, label, features`."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill import java
 from pagemill.errors import MissingInputError
 from pagemill.functions.scores import label_position, likeliest_label
+from pagemill.ml.forest_model import Forest
 from pagemill.operators.relational import draw, measure_keys, sized_for_join, with_column_once
-from pagemill.operators.terms import VOCABULARY_SIZE
 from pagemill.runtime import Item, Result, checkpoint, concurrently
 from pagemill.taxonomy import LABELS, SEED
 
-Forest = RandomForestClassificationModel
+# Fewer pages are not worth a task of their own, and a task holds its pages in memory.
+MIN_PAGES_PER_TASK = 4_000
+MAX_PAGES_PER_TASK = 60_000
 
-# MLlib keeps a page as one integer per term, so this many fill half a gigabyte.
-PAGE_BYTES = 4 * VOCABULARY_SIZE
-MAX_PAGES_PER_TASK = 25_000
-
-# MLlib plans every node in one thread, so a forest grows as several groves of this many trees.
-# Each costs a few jobs, so with few pages a grove gets more trees, to sample this many in all.
+# Trees grow together in groves, which keep track of every page in every tree. A grove has as many
+# trees as make this many such samples, but no fewer than `GROVE_TREES`.
 GROVE_TREES = 25
-GROVE_SAMPLES = 40_000
-
-# What a grove needs besides its pages, mostly for the statistics of its open nodes.
-GROVE_BYTES = 128 << 20
+GROVE_SAMPLES = 80_000_000
 
-# A grove leaves its cores idle between tree levels, so groves may add up to more tasks than cores.
+# A fit leaves its cores idle between tree levels, so fits may add up to more tasks than cores.
 TASKS_PER_CORE = 3
 
+# The level of a weight is kept in one byte.
+MAX_WEIGHT_LEVELS = 256
+
 # A forest is broadcast once, however many jobs or stream batches score with it.
 _scorers = WeakKeyDictionary()
 
@@ -67,41 +63,33 @@ def fit_forest(
 ) -> Forest:
     """Grow a forest with a class for each of the ascending `labels`, even one without pages.
 
-    The same pages give the same trees, whatever their order or partitioning.
+    The same pages give the same trees, whatever their order or partitioning. Pages stay sparse and
+    spread over the cluster; MLlib's learner would hold each as one integer per vocabulary term.
     """
+    if settings.n_trees < 1 or settings.max_depth < 0:
+        raise ValueError("a forest needs at least one tree, and a depth that is not negative")
+    if not 1 <= settings.weight_levels <= MAX_WEIGHT_LEVELS:
+        raise ValueError(f"weight_levels must be from 1 to {MAX_WEIGHT_LEVELS}")
     spark, n_pages = vectors.sparkSession, vectors.count()
     if not n_pages:
         raise MissingInputError("there are no training pages")
     if n_pages > settings.max_training_pages:
         vectors, n_pages = _draw(vectors, n_pages, settings), settings.max_training_pages
-    tasks = _task_count(n_pages)
-    # Bootstrap samples are drawn by row position. Fixing the rows' order lets a lost partition be
-    # rebuilt with the very samples that the half-grown trees were started on.
-    ordered = vectors.repartition(tasks, "image_path").sortWithinPartitions("label", "image_path")
-    n_terms = vectors.first().features.size
-    snapped = _snap(ordered, _weight_levels(vectors, n_terms, settings.weight_levels))
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-    label = label_position(F.col("label"), labels).cast("double").alias("label", metadata=classes)
-    pages = checkpoint(snapped.select(label, "features"))
-    grove_trees = max(GROVE_TREES, GROVE_SAMPLES // n_pages)
-
-    def grow(first_tree: int) -> Forest:
-        learner = RandomForestClassifier(
-            numTrees=min(grove_trees, settings.n_trees - first_tree),
-            maxDepth=settings.max_depth,
-            # MLlib looks for thresholds in maxBins² pages, and would miss a rare term in a sample.
-            maxBins=max(settings.weight_levels, math.isqrt(n_pages)) + 1,
-            impurity="gini",
-            bootstrap=True,
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed + first_tree * tasks,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        )
-        return learner.fit(pages)
-
-    starts = range(0, settings.n_trees, grove_trees)
-    return _join_groves(spark, concurrently(spark, grow, starts, _groves_at_once(spark, n_pages)))
+    thresholds = _thresholds(vectors, vectors.first().features.size, settings.weight_levels)
+    pages = vectors.select(
+        F.xxhash64("image_path", "label", F.unwrap_udt(F.col("features"))),
+        label_position(F.col("label"), labels).cast("int"),
+        "features",
+    )
+    grower = java.instance(spark, "ForestGrower").configure(
+        thresholds.astype(">f8").tobytes(),
+        settings.weight_levels,
+        len(labels),
+        settings.max_depth,
+        settings.seed,
+    )
+    tasks, grove_trees = _task_count(spark, n_pages), max(GROVE_TREES, GROVE_SAMPLES // n_pages)
+    return Forest(spark, grower.grow(pages._jdf, tasks, settings.n_trees, grove_trees))
 
 
 def side_by_side(
@@ -109,11 +97,11 @@ def side_by_side(
 ) -> list[Result]:
     """Run `fit`, which grows a forest on some of `pages`, for each item.
 
-    Several run at once if the cluster has room for all their groves. Otherwise they take turns.
+    Several run at once if one would leave cores idle. Otherwise they take turns.
     """
-    spark, usual = pages.sparkSession, ForestSettings()
-    room = _groves_at_once(spark, usual.n_trained(pages.count())) * GROVE_TREES
-    return concurrently(spark, fit, items, threads=max(1, room // usual.n_trees))
+    spark = pages.sparkSession
+    room = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return concurrently(spark, fit, items, max(1, room // _task_count(spark, pages.count())))
 
 
 def predict_labels(vectors: DataFrame, forest: Forest, labels: Sequence[int] = LABELS) -> DataFrame:
@@ -128,7 +116,7 @@ def _probabilities(spark: SparkSession, forest: Forest, features: Column) -> Col
     java.add_jar(spark)
     if forest not in _scorers:
         scorer = java.instance(spark, "ForestScorer")
-        _scorers[forest] = scorer.share(spark.sparkContext._jsc, forest._java_obj)
+        _scorers[forest] = scorer.share(spark.sparkContext._jsc, forest.packed)
     return Column(_scorers[forest].probabilities(features._jc))
 
 
@@ -139,68 +127,36 @@ def _draw(vectors: DataFrame, n_pages: int, settings: ForestSettings) -> DataFra
     return checkpoint(vectors.join(drawn, "image_path", "left_semi"))
 
 
+def _thresholds(vectors: DataFrame, n_terms: int, n_levels: int) -> np.ndarray:
+    """A row per term: the points halfway between zero and its successive weight levels."""
+    levels = np.pad(_weight_levels(vectors, n_terms, n_levels), ((0, 0), (1, 0)))
+    return (levels[:, :-1] + levels[:, 1:]) / 2
+
+
 def _weight_levels(vectors: DataFrame, n_terms: int, n_levels: int) -> np.ndarray:
     """A row per term: its lowest non-zero weight, then evenly spaced quantiles of those weights.
 
     Quantiles are exact on weights rounded up to three decimals, which take at most 1,000 values.
+    Counting those values first spares Spark a sort of every entry of every page.
     """
     features = F.unwrap_udt(F.col("features"))
     entries = vectors.select(F.inline(F.arrays_zip(features["indices"], features["values"])))
     shares = [(level + 0.5) / n_levels for level in range(n_levels)]
-    quantiles = F.percentile(F.ceil(F.col("weight") * 1000) / 1000, shares)
-    found = entries.toDF("term", "weight").groupBy("term").agg(F.min("weight"), quantiles)
+    found = (
+        entries.toDF("term", "weight")
+        .groupBy("term", F.ceil(F.col("weight") * 1000).alias("thousandths"))
+        .agg(F.min("weight").alias("lowest"), F.count("*").alias("n"))
+        .groupBy("term")
+        .agg(F.min("lowest"), F.percentile(F.col("thousandths") / 1000, shares, F.col("n")))
+    )
     levels = np.zeros((n_terms, n_levels))
     for term, lowest, (_, *higher) in found.collect():
         levels[term] = lowest, *higher
     return levels
 
 
-def _snap(vectors: DataFrame, levels: np.ndarray) -> DataFrame:
-    """`label`, and `features` with each non-zero weight replaced by its term's nearest level.
-
-    MLlib's own quantiles would all crowd at zero. It puts thresholds halfway between the levels,
-    so the trees treat an exact weight just as they treat its level, and scoring needs no snapping.
-    """
-    halfway = (levels[:, :-1] + levels[:, 1:]) / 2
-
-    def snap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *shape, indices, values = batch["features"].flatten()
-            term, weight = indices.values.to_numpy(), values.values.to_numpy()
-            nearest = levels[term, (weight[:, None] > halfway[term]).sum(axis=1)]
-            snapped = pa.ListArray.from_arrays(values.offsets, nearest, values.type)
-            parts, kind = [*shape, indices, snapped], batch["features"].type
-            yield batch.set_column(1, "features", pa.StructArray.from_arrays(parts, type=kind))
-
-    labelled = vectors.select("label", "features")
-    return labelled.mapInArrow(snap, labelled.schema)
-
-
-def _join_groves(spark: SparkSession, groves: Sequence[Forest]) -> Forest:
-    """Trees are independent and vote equally, so groves put together are one forest."""
-    gateway, models = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.classification
-    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
-    array = gateway.new_array(models.DecisionTreeClassificationModel, len(trees))
-    array[:] = trees
-    first = groves[0]
-    joined = models.RandomForestClassificationModel(
-        first.uid, array, first.numFeatures, first.numClasses
-    ).copy(first._java_obj.extractParamMap())
-    forest = Forest(joined.set(joined.numTrees().w(len(trees))))
-    forest._transfer_params_from_java()
-    return forest
-
-
-def _groves_at_once(spark: SparkSession, n_pages: int) -> int:
-    """As many as the cluster has cores and storage memory for, and one at least."""
-    context = spark.sparkContext
-    executors = context._jsc.sc().getExecutorMemoryStatus()
-    memory = executors.size() * executors.head()._2()._1()
-    by_memory = memory // (PAGE_BYTES * n_pages + GROVE_BYTES)
-    by_cores = TASKS_PER_CORE * context.defaultParallelism // _task_count(n_pages)
-    return max(1, min(by_memory, by_cores))
-
-
-def _task_count(n_pages: int) -> int:
-    """Every task sends statistics for every open node, so a grove has as few as memory allows."""
-    return n_pages // MAX_PAGES_PER_TASK + 1
+def _task_count(spark: SparkSession, n_pages: int) -> int:
+    """Every level waits for its slowest task, so the tasks fill the cores in whole waves."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(n_pages / (cores * MAX_PAGES_PER_TASK))
+    return max(1, min(waves * cores, n_pages // MIN_PAGES_PER_TASK))

@@ -1,6 +1,6 @@
 """Saved classifiers, kept as versions of which one is serving.
 
-    forests/<id>/          the trees, in MLlib's format
+    forests/<id>/          the packed trees and their thresholds
     versions/<n>-model     stop words, vocabulary, weights, class names, scores, forest id
     promotions/<n>-serve   the version to serve; the highest number counts
 
@@ -74,7 +74,9 @@ class ModelRegistry:
         for part in _FOREST_PARTS:
             self._require(f"{forest}/{part}")
         return DocumentClassifier(
-            Vectorizer(**document["vectorizer"]), Forest.load(forest), dict(document["categories"])
+            Vectorizer(**document["vectorizer"]),
+            Forest.load(forest, self.spark),
+            dict(document["categories"]),
         )
 
     def _document_path(self, version: int) -> str:
