@@ -3,10 +3,11 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
-from pagemill.plans import serving
+from pagemill.plans import serving, training
 
 PLANS = [
     serving.run_uploads_to_archive,
+    training.train_with_discovered_classes,
 ]
 
 
