@@ -156,7 +156,7 @@ def train(
     folds: int = N_FOLDS,
     trees: int = ForestSettings.n_trees,
     depth: int = ForestSettings.max_depth,
-    max_pages: int = ForestSettings.max_training_pages,
+    max_pages: int | None = ForestSettings.max_training_pages,
     classes: str = "standard",
 ) -> None:
     """Cross-validate, train, test and save the classifier."""

@@ -43,19 +43,19 @@ class ForestSettings:
     A node can split a term at `weight_levels` thresholds: between absent and present, and between
     quantiles of the term's non-zero weights. Leaves may be as small as one page.
 
-    `max_training_pages` is the one bound on a fit's cost and the model's size. Of more pages than
-    that, so many are drawn by a hash of `seed` and path.
+    A forest learns from every page, unless `max_training_pages` is set to bound a fit's cost and
+    the model's size. Of more pages than that, so many are drawn by a hash of `seed` and path.
     """
 
     n_trees: int = 100
     max_depth: int = 30
     weight_levels: int = 3
-    max_training_pages: int = 200_000
+    max_training_pages: int | None = None
     seed: int = SEED
 
     def n_trained(self, n_pages: int) -> int:
         """How many of `n_pages` a forest learns from."""
-        return min(n_pages, self.max_training_pages)
+        return n_pages if self.max_training_pages is None else min(n_pages, self.max_training_pages)
 
 
 def fit_forest(
@@ -73,7 +73,7 @@ def fit_forest(
     spark, n_pages = vectors.sparkSession, vectors.count()
     if not n_pages:
         raise MissingInputError("there are no training pages")
-    if n_pages > settings.max_training_pages:
+    if n_pages > settings.n_trained(n_pages):
         vectors, n_pages = _draw(vectors, n_pages, settings), settings.max_training_pages
     thresholds = _thresholds(vectors, vectors.first().features.size, settings.weight_levels)
     pages = vectors.select(

@@ -66,3 +66,15 @@ def test_a_forest_saved_by_mllib_still_loads_and_scores_alike(noise, tmp_path):
     scored = model.transform(noise).collect()
     assert probabilities(noise, forest) == {r.image_path: list(r.probability) for r in scored}
     assert np.allclose(forest.featureImportances.toArray(), model.featureImportances.toArray())
+
+
+def test_by_default_every_page_of_a_large_split_is_learned_from(spark, classifier):
+    pages = spark.range(250_000).select(
+        F.col("id").cast("string").alias("image_path"),
+        F.lit(0).alias("label"),
+        F.lit("dear").alias("ocr_text"),
+    )
+    vectors, settings = classifier.vectorizer.labelled_vectors(pages), ForestSettings(n_trees=1)
+    (tree,) = fit_forest(vectors, settings).trees
+    assert settings.n_trained(250_000) == 250_000
+    assert tree.predictRaw(vectors.first().features)[0] == pytest.approx(250_000, rel=0.01)

@@ -9,6 +9,7 @@ PLANS = [
     serving.classify_and_archive_stream,
     serving.classify_from_folder_tree,
     serving.run_uploads_to_archive,
+    training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
 
