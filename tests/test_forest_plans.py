@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pagemill.plans import serving, training
 
 PLANS = [
+    serving.analyze_uploads,
     serving.classify_and_archive_stream,
     serving.classify_from_folder_tree,
     serving.run_uploads_to_archive,
