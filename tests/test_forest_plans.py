@@ -7,6 +7,7 @@ from pagemill.plans import serving, training
 
 PLANS = [
     serving.analyze_uploads,
+    serving.backfill_page_scores,
     serving.classify_and_archive_stream,
     serving.classify_from_folder_tree,
     serving.run_uploads_to_archive,
