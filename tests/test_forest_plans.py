@@ -10,6 +10,7 @@ PLANS = [
     serving.backfill_page_scores,
     serving.classify_and_archive_stream,
     serving.classify_from_folder_tree,
+    serving.classify_stored_images,
     serving.run_uploads_to_archive,
     training.train_document_classifier,
     training.train_with_discovered_classes,
