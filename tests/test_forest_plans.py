@@ -12,6 +12,7 @@ PLANS = [
     serving.classify_from_folder_tree,
     serving.classify_stored_images,
     serving.run_uploads_to_archive,
+    training.cross_validate_forest,
     training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
