@@ -13,6 +13,7 @@ PLANS = [
     serving.classify_stored_images,
     serving.run_uploads_to_archive,
     training.cross_validate_forest,
+    training.forest_term_importance,
     training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
