@@ -14,6 +14,7 @@ PLANS = [
     serving.run_uploads_to_archive,
     training.cross_validate_forest,
     training.forest_term_importance,
+    training.learning_curve,
     training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
