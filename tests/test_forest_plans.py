@@ -15,6 +15,7 @@ PLANS = [
     training.cross_validate_forest,
     training.forest_term_importance,
     training.learning_curve,
+    training.out_of_fold_predictions,
     training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
