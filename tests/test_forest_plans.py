@@ -16,6 +16,7 @@ PLANS = [
     training.forest_term_importance,
     training.learning_curve,
     training.out_of_fold_predictions,
+    training.retrain_and_promote,
     training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
