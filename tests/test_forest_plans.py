@@ -17,6 +17,7 @@ PLANS = [
     training.learning_curve,
     training.out_of_fold_predictions,
     training.retrain_and_promote,
+    training.run_messages_to_model,
     training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
