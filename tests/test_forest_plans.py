@@ -11,6 +11,7 @@ PLANS = [
     serving.classify_and_archive_stream,
     serving.classify_from_folder_tree,
     serving.classify_stored_images,
+    serving.resume_archive_agent,
     serving.run_uploads_to_archive,
     training.cross_validate_forest,
     training.forest_term_importance,
