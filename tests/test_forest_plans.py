@@ -19,6 +19,7 @@ PLANS = [
     training.out_of_fold_predictions,
     training.retrain_and_promote,
     training.run_messages_to_model,
+    training.score_with_saved_model,
     training.train_document_classifier,
     training.train_with_discovered_classes,
 ]
