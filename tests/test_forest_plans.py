@@ -22,6 +22,7 @@ PLANS = [
     training.score_with_saved_model,
     training.train_document_classifier,
     training.train_with_discovered_classes,
+    training.tune_forest,
 ]
 
 
