@@ -1,4 +1,4 @@
-"""The Java classes that give tasks image codecs, Hadoop's listings and the forest."""
+"""The Java classes that give tasks image codecs, Hadoop's listings, term counts and the forest."""
 
 import shutil
 import subprocess
@@ -26,6 +26,10 @@ _SOURCES = (
     "ml/PageBlock.java",
     "ml/Varints.java",
 )
+
+# The compiler runs beside the driver, and would otherwise size itself by the whole machine.
+_SMALL_COMPILER = ("-J-Xms16m", "-J-Xmx256m", "-J-XX:+UseSerialGC", "-J-XX:TieredStopAtLevel=1")
+
 _ADDED_SETTING = "spark.pagemill.jarAdded"
 _adding = threading.Lock()
 
@@ -62,7 +66,8 @@ def build_jar(spark: SparkSession) -> Path:
     for name, source in zip(_SOURCES, sources):
         source.write_bytes(resources.files(__package__).joinpath(name).read_bytes())
     class_path = java.getProperty("java.class.path")
-    command = [javac, "--release", "17", "-proc:none", "-cp", class_path, "-d", folder, *sources]
+    options = ["--release", "17", "-proc:none", "-cp", class_path, "-d", folder]
+    command = [javac, *_SMALL_COMPILER, *options, *sources]
     compiled = subprocess.run(command, capture_output=True, text=True, check=False)
     if compiled.returncode:
         raise SetupError(f"compiling the Java classes failed:\n{compiled.stderr}")
