@@ -14,6 +14,7 @@ WHITE_SPACE = (
 )
 
 # A token is a run of two or more letters, numbers or underscores, in any script.
+# `Tokens.java` finds the same ones.
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -38,9 +39,14 @@ def text_snippet(text: Column, length: int, always_mark: bool = False) -> Column
     return marked if always_mark else F.when(F.length(text) > length, marked).otherwise(text)
 
 
+def lower_text(text: Column) -> Column:
+    """`text` as tokens are taken from it: lower-cased, and empty for null."""
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def tokenize(text: Column) -> Column:
     """The lower-cased tokens of `text` in order, repeats kept; empty for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
+    return F.regexp_extract_all(lower_text(text), F.lit(TOKEN), 0)
 
 
 def is_stop_word(token: Column, stop_words: Collection[str]) -> Column:

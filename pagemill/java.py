@@ -18,12 +18,15 @@ JAR_SETTING = "spark.pagemill.imageJar"
 
 _SOURCES = (
     "functions/ImageFunctions.java",
+    "functions/Tokens.java",
+    "operators/TermTotals.java",
     "sources/FolderListing.java",
     "ml/ForestGrower.java",
     "ml/ForestScorer.java",
     "ml/NodeCounts.java",
     "ml/PackedForest.java",
     "ml/PageBlock.java",
+    "ml/TermCounter.java",
     "ml/Varints.java",
 )
 

@@ -4,13 +4,15 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.functions.text import remove_stop_words, tokenize
+from pagemill import java
+from pagemill.functions.text import lower_text, remove_stop_words, tokenize
 from pagemill.operators.terms import VOCABULARY_SIZE, fit_vocabulary
 from pagemill.runtime import checkpoint, small_frame
 
@@ -50,11 +52,20 @@ class Vectorizer:
     def transform(self, pages: DataFrame) -> DataFrame:
         """Add `tokens`, the vector `counts`, and `features`: counts times idf, at unit length."""
         tokenized = pages.withColumn("tokens", tokenize(F.col("ocr_text")))
-        return self._stages.transform(tokenized).drop("weighted")
+        return self._with_vectors(tokenized, self._packed_counts(pages.sparkSession))
 
     def labelled_vectors(self, pages: DataFrame) -> DataFrame:
         """`image_path, label, features`, stored so that learners need not process text again."""
-        return checkpoint(self.transform(pages).select("image_path", "label", "features"))
+        return self.weigh(self.labelled_counts(pages))
+
+    def labelled_counts(self, pages: DataFrame) -> DataFrame:
+        """`image_path, label, packed`, stored. Packed counts are far smaller than their vectors."""
+        packed = self._packed_counts(pages.sparkSession).alias("packed")
+        return checkpoint(pages.select("image_path", "label", packed))
+
+    def weigh(self, counts: DataFrame) -> DataFrame:
+        """Replace the `packed` of `labelled_counts` by `features`."""
+        return self._with_vectors(counts, F.col("packed")).drop("packed", "counts")
 
     def term_weights(self, pages: DataFrame, key: str) -> DataFrame:
         """The vectors in long form: `key, term, tf, weight` per page and known term in it."""
@@ -99,17 +110,22 @@ class Vectorizer:
             F.count_if(F.col("known") == 0).alias("n_zero_pages"),
         )
 
-    @cached_property
-    def _stages(self) -> PipelineModel:
-        # `CountVectorizerModel.from_vocabulary` makes one JVM call per term; this makes one in all.
-        jvm = SparkSession.active()._jvm
+    def _packed_counts(self, spark: SparkSession) -> Column:
+        return Column(self._counter(spark).packedCounts(lower_text(F.col("ocr_text"))._jc))
+
+    def _with_vectors(self, pages: DataFrame, packed: Column) -> DataFrame:
+        counts = Column(self._counter(pages.sparkSession).vectors(packed._jc))
+        return self._weighting.transform(pages.withColumn("counts", counts)).drop("weighted")
+
+    def _counter(self, spark: SparkSession) -> JavaObject:
         joined = " ".join(self.terms) or _PLACEHOLDER_TERM
-        terms = jvm.java.util.regex.Pattern.compile(" ").split(joined)
-        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        return java.instance(spark, "TermCounter").configure(joined)
+
+    @cached_property
+    def _weighting(self) -> PipelineModel:
         weights = Vectors.dense(self.idf or [1.0])
         return PipelineModel(
             [
-                counter.setInputCol("tokens").setOutputCol("counts"),
                 ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
                 Normalizer(p=2.0, inputCol="weighted", outputCol="features"),
             ]

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagemill import java
 from pagemill.functions.common import cross_difference
 from pagemill.functions.scores import by_label
 from pagemill.functions.text import is_stop_word, tokenize
@@ -26,6 +27,9 @@ DRIFTING_TERMS = 100
 # A pseudo-term that every page holds once, so that the pass over the terms also counts the pages.
 PAGE_MARK = ""
 
+# A task that has counted this many different terms hands them on to Spark, which can spill.
+TERMS_HELD_BY_TASK = 500_000
+
 # 2^14 registers estimate a distinct count to within about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -57,6 +61,19 @@ def term_counts(pages: DataFrame, stop_words: Collection[str], by: Sequence[str]
     )
 
 
+def term_totals(pages: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The `term_counts` of all pages together. Tasks count as they read, with no row per token."""
+    spark, tokens = pages.sparkSession, pages.select(F.concat_ws(" ", tokenize(F.col("ocr_text"))))
+    counted = java.instance(spark, "TermTotals").partial(tokens._jdf, PAGE_MARK, TERMS_HELD_BY_TASK)
+    return (
+        DataFrame(counted, spark)
+        .where(~is_stop_word(F.col("term"), stop_words))
+        .repartition("term")
+        .groupBy("term")
+        .agg(F.sum("count.occurrences").alias("occurrences"), F.sum("count.df").alias("df"))
+    )
+
+
 def fit_vocabulary(
     pages: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE
 ) -> DataFrame:
@@ -65,7 +82,7 @@ def fit_vocabulary(
     Ties go to the term that sorts first, and indexes follow term order. The smoothed inverse
     document frequency is `ln((1 + pages) / (1 + df)) + 1`.
     """
-    chosen = _most_frequent(term_counts(pages, stop_words), size)
+    chosen = _most_frequent(term_totals(pages, stop_words), size)
     entry = F.when(~_is_mark(), F.struct("term", "occurrences", "df"))
     packed = chosen.agg(
         F.max(F.when(_is_mark(), F.col("df"))).alias("n_pages"),
