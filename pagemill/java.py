@@ -26,8 +26,10 @@ _SOURCES = (
     "ml/NodeCounts.java",
     "ml/PackedForest.java",
     "ml/PageBlock.java",
+    "ml/PageTerms.java",
     "ml/TermCounter.java",
     "ml/Varints.java",
+    "ml/WeightLevels.java",
 )
 
 # The compiler runs beside the driver, and would otherwise size itself by the whole machine.

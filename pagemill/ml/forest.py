@@ -139,20 +139,9 @@ def _weight_levels(vectors: DataFrame, n_terms: int, n_levels: int) -> np.ndarra
     Quantiles are exact on weights rounded up to three decimals, which take at most 1,000 values.
     Counting those values first spares Spark a sort of every entry of every page.
     """
-    features = F.unwrap_udt(F.col("features"))
-    entries = vectors.select(F.inline(F.arrays_zip(features["indices"], features["values"])))
-    shares = [(level + 0.5) / n_levels for level in range(n_levels)]
-    found = (
-        entries.toDF("term", "weight")
-        .groupBy("term", F.ceil(F.col("weight") * 1000).alias("thousandths"))
-        .agg(F.min("weight").alias("lowest"), F.count("*").alias("n"))
-        .groupBy("term")
-        .agg(F.min("lowest"), F.percentile(F.col("thousandths") / 1000, shares, F.col("n")))
-    )
-    levels = np.zeros((n_terms, n_levels))
-    for term, lowest, (_, *higher) in found.collect():
-        levels[term] = lowest, *higher
-    return levels
+    finder = java.instance(vectors.sparkSession, "WeightLevels")
+    table = finder.find(vectors.select("features")._jdf, n_terms, n_levels)
+    return np.frombuffer(table, ">f8").reshape(n_terms, n_levels)
 
 
 def _task_count(spark: SparkSession, n_pages: int) -> int:

@@ -1,12 +1,18 @@
 """Counting terms inside tasks, against Spark's and MLlib's own functions."""
 
+import random
 import sys
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import Vectors
 
+from pagemill.ml.forest import ForestSettings, _weight_levels, fit_forest, predict_labels
+from pagemill.ml.selection import score
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators import terms
+from tests.builders import PAGES
 
 # Made up for the test, stray characters included.
 TEXTS = [
@@ -42,3 +48,23 @@ def test_counts_and_tokens_agree_on_which_characters_end_a_token(frame):
     counted = Vectorizer([], ["aa"], [1], [1.0]).transform(frame("ocr_text string", zip(texts)))
     rows = counted.selectExpr("counts", "size(filter(tokens, t -> t = 'aa')) AS n").collect()
     assert [row.counts[0] for row in rows] == [row.n for row in rows]
+
+
+def test_weight_levels_are_the_lowest_weight_and_exact_quantiles(spark):
+    weights = np.random.default_rng(1).random((50, 2)) * [1, 3]
+    rows = [(Vectors.sparse(3, [0, 2], row),) for row in weights]
+    found = _weight_levels(spark.createDataFrame(rows, ["features"]), n_terms=3, n_levels=3)
+    quantiles = np.quantile(np.ceil(weights * 1000) / 1000, [3 / 6, 5 / 6], axis=0)
+    assert found[[0, 2]] == pytest.approx(np.vstack([weights.min(axis=0), quantiles]).T, abs=1e-12)
+    assert not found[1].any()
+
+
+def test_a_forest_learns_from_more_terms_and_levels_than_sixteen_bits_hold(frame, monkeypatch):
+    draw, words = random.Random(1), [f"word{at}" for at in range(700)]
+    pages = frame(PAGES, [(str(i), i % 4, " ".join(draw.sample(words, 61))) for i in range(200)])
+    vectors = Vectorizer.fit(pages, []).labelled_vectors(pages)
+    settings = ForestSettings(n_trees=50, weight_levels=256)
+    together = predict_labels(vectors, fit_forest(vectors, settings))
+    monkeypatch.setattr("pagemill.ml.forest.MIN_PAGES_PER_TASK", 1)
+    assert predict_labels(vectors, fit_forest(vectors, settings)).collect() == together.collect()
+    assert score(together).accuracy == 1
