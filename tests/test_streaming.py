@@ -379,6 +379,37 @@ def test_the_agent_takes_a_backlog_in_offset_order(
     assert len(os.listdir(worker.results.location)) == (3 if files_per_core == 1 else 1)
 
 
+@pytest.mark.parametrize(("seconds", "n_ranges"), [(0, 4), (3600, 3)])
+def test_quick_ranges_grow_and_keep_their_bounds_after_a_crash(
+    spark, frame, saved_model, engine, tmp_path, progress, monkeypatch, seconds, n_ranges
+):
+    monkeypatch.setattr(agent, "OCR_FILES_PER_CORE", 1)
+    monkeypatch.setattr(agent, "RANGE_SECONDS", seconds)
+    offsets = range(4 * spark.sparkContext.defaultParallelism)
+    files = {f"{n}.jpg": jpeg(f"invoice total due {n}") for n in offsets}
+    frame(schemas.FILES, file_rows(files, "/in")).write.parquet(f"{tmp_path}/uploads")
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    topic.forward(frame(RECORDS, records({n: event(f"{n}.jpg") for n in offsets})))
+    uploads, archive = TableStore(spark, f"{tmp_path}/uploads"), FolderStore(spark, f"{tmp_path}/a")
+    worker = agent.ArchiveAgent(saved_model, engine, uploads, "/in", archive, progress)
+    copy, calls = agent.copy_into_archive, []
+
+    def fail_in_the_third_range(*arguments):
+        calls.append(arguments)
+        if len(calls) == 3:
+            raise OSError("the archive is away")
+        return copy(*arguments)
+
+    monkeypatch.setattr(agent, "copy_into_archive", fail_in_the_third_range)
+    with pytest.raises(Exception, match="the archive is away"):
+        worker.start(topic).awaitTermination()
+    worker.start(topic).awaitTermination()
+    results = worker.results.read().select("offset", "stored")
+    assert sorted(results.collect()) == [(n, True) for n in offsets]
+    assert read_files(tmp_path / "a") == {f"invoice/{name}": file for name, file in files.items()}
+    assert len(os.listdir(worker.results.location)) == n_ranges
+
+
 def test_the_agent_does_not_start_without_a_model(spark, engine, tmp_path, progress):
     store = FolderStore(spark, str(tmp_path))
     with pytest.raises(MissingInputError):
