@@ -64,10 +64,11 @@ def train_classifier(
     log.info("%(loaded)d pages loaded, %(kept)d kept, %(removed)d removed", selection.asDict())
     training = usable_pages(gold, "train", labels)
     vectorizer = Vectorizer.fit(training, stop_words)
-    vectors = vectorizer.labelled_vectors(training)
+    counts = vectorizer.labelled_counts(training)
+    vectors = vectorizer.weigh(counts)
 
     def validate() -> None:
-        table = cross_validate(vectors, settings, folds, labels)
+        table = cross_validate(counts, settings, folds, labels, vectorizer.weigh)
         rows = sorted(write_report(table, f"{reports}/cross_validation").collect())
         log.info("fold accuracies %s, mean %.4f", [r.accuracy for r in rows], rows[0].mean_accuracy)
 

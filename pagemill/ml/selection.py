@@ -4,7 +4,7 @@ Functions take usable pages with `image_path, label, ocr_text`.
 """
 
 import itertools
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
@@ -64,14 +64,16 @@ def cross_validate(
     settings: ForestSettings = ForestSettings(),
     k: int = N_FOLDS,
     labels: Sequence[int] = LABELS,
+    weigh: Callable[[DataFrame], DataFrame] = lambda vectors: vectors,
 ) -> DataFrame:
     """The accuracy on each fold of a forest grown on the others, and the plain mean of those.
 
     `vectors` come from one vocabulary, which has therefore seen every fold. For predictions free
-    of that leak, see `out_of_fold_predictions`.
+    of that leak, see `out_of_fold_predictions`. Given a vectorizer's `weigh`, they are its
+    `labelled_counts`, which are shuffled and stored at a fraction of the size.
     """
     spark = vectors.sparkSession
-    folded = checkpoint(assign_folds(vectors, k, settings.seed))
+    folded = weigh(checkpoint(assign_folds(vectors, k, settings.seed)))
 
     def hold_out(fold: int) -> Score:
         forest = fit_forest(folded.where(F.col("fold") != fold), settings, labels)

@@ -68,9 +68,9 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's accuracy on each of five held-out folds of the training pages."""
     warehouse = Warehouse(spark, data_dir)
-    return selection.cross_validate(
-        warehouse.fit_vectorizer().labelled_vectors(warehouse.pages("train"))
-    )
+    vectorizer = warehouse.fit_vectorizer()
+    counts = vectorizer.labelled_counts(warehouse.pages("train"))
+    return selection.cross_validate(counts, weigh=vectorizer.weigh)
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
