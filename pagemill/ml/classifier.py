@@ -35,7 +35,17 @@ class DocumentClassifier:
         categories: Categories = CATEGORIES,
     ) -> "DocumentClassifier":
         """Learn vocabulary, weights and forest from `pages` and nothing else."""
-        vectorizer = Vectorizer.fit(pages, stop_words)
+        return cls.train_with(Vectorizer.fit(pages, stop_words), pages, settings, categories)
+
+    @classmethod
+    def train_with(
+        cls,
+        vectorizer: Vectorizer,
+        pages: DataFrame,
+        settings: ForestSettings = ForestSettings(),
+        categories: Categories = CATEGORIES,
+    ) -> "DocumentClassifier":
+        """Learn the forest from `pages`, on the features of a fitted `vectorizer`."""
         forest = fit_forest(vectorizer.labelled_vectors(pages), settings, sorted(categories))
         return cls(vectorizer, forest, categories)
 

@@ -9,7 +9,7 @@ from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.ml.classifier import DocumentClassifier
@@ -18,6 +18,7 @@ from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.metrics import accuracy
 from pagemill.operators.ordering import with_position
 from pagemill.operators.relational import measure_keys, sized_for_join
+from pagemill.operators.terms import term_totals
 from pagemill.runtime import checkpoint, small_frame
 from pagemill.taxonomy import CATEGORIES, LABELS, SEED, Categories
 
@@ -101,10 +102,12 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Each page's prediction by a vocabulary and forest learned from the other folds alone."""
     folded = checkpoint(assign_folds(_essentials(pages), k, settings.seed))
+    totals = _totals_of(folded, [F.col("fold") == fold for fold in range(1, k + 1)], stop_words)
 
     def hold_out(fold: int) -> DataFrame:
         others = folded.where(F.col("fold") != fold)
-        classifier = DocumentClassifier.train(others, stop_words, settings)
+        vectorizer = Vectorizer.fit_totals(totals[: fold - 1] + totals[fold:], stop_words)
+        classifier = DocumentClassifier.train_with(vectorizer, others, settings)
         predictions = classifier.predict(folded.where(F.col("fold") == fold)).select(
             "image_path",
             "label",
@@ -184,3 +187,12 @@ def learning_curve(
 
 def _essentials(pages: DataFrame) -> DataFrame:
     return pages.select("image_path", "label", "ocr_text")
+
+
+def _totals_of(
+    pages: DataFrame, parts: Sequence[Column], stop_words: Collection[str]
+) -> list[DataFrame]:
+    """The stored `term_totals` of each part, for all the vocabularies that learn from it."""
+    return side_by_side(
+        pages, lambda part: checkpoint(term_totals(pages.where(part), stop_words)), parts
+    )

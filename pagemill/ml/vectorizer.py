@@ -1,6 +1,6 @@
 """TF-IDF vectors from a fitted vocabulary. Applying it shuffles nothing and works on streams."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagemill import java
 from pagemill.functions.text import lower_text, remove_stop_words, tokenize
-from pagemill.operators.terms import VOCABULARY_SIZE, fit_vocabulary
+from pagemill.operators.terms import VOCABULARY_SIZE, choose_vocabulary, fit_vocabulary, sum_totals
 from pagemill.runtime import checkpoint, small_frame
 
 HEAVIEST_TERMS = 5
@@ -36,7 +36,18 @@ class Vectorizer:
         cls, pages: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE
     ) -> "Vectorizer":
         """Learn at most `size` terms from the `ocr_text` of `pages`."""
-        rows = sorted(fit_vocabulary(pages, stop_words, size).collect(), key=lambda r: r.term_index)
+        return cls._of(fit_vocabulary(pages, stop_words, size), stop_words)
+
+    @classmethod
+    def fit_totals(
+        cls, parts: Iterable[DataFrame], stop_words: Collection[str], size: int = VOCABULARY_SIZE
+    ) -> "Vectorizer":
+        """What `fit` learns from several sets of pages together, given each one's `term_totals`."""
+        return cls._of(choose_vocabulary(sum_totals(parts), size), stop_words)
+
+    @classmethod
+    def _of(cls, vocabulary: DataFrame, stop_words: Collection[str]) -> "Vectorizer":
+        rows = sorted(vocabulary.collect(), key=lambda r: r.term_index)
         return cls(
             stop_words=sorted(stop_words),
             terms=[row.term for row in rows],

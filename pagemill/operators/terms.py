@@ -6,7 +6,8 @@ shuffle, so a frequent term costs one row per task.
 
 import math
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,12 @@ def term_totals(pages: DataFrame, stop_words: Collection[str]) -> DataFrame:
     )
 
 
+def sum_totals(parts: Iterable[DataFrame]) -> DataFrame:
+    """The `term_totals` of several sets of pages together, from the totals of each set."""
+    by_term = reduce(DataFrame.union, parts).groupBy("term")
+    return by_term.agg(F.sum("occurrences").alias("occurrences"), F.sum("df").alias("df"))
+
+
 def fit_vocabulary(
     pages: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE
 ) -> DataFrame:
@@ -82,7 +89,12 @@ def fit_vocabulary(
     Ties go to the term that sorts first, and indexes follow term order. The smoothed inverse
     document frequency is `ln((1 + pages) / (1 + df)) + 1`.
     """
-    chosen = _most_frequent(term_totals(pages, stop_words), size)
+    return choose_vocabulary(term_totals(pages, stop_words), size)
+
+
+def choose_vocabulary(totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """`fit_vocabulary` for the pages whose `term_totals` are given."""
+    chosen = _most_frequent(totals, size)
     entry = F.when(~_is_mark(), F.struct("term", "occurrences", "df"))
     packed = chosen.agg(
         F.max(F.when(_is_mark(), F.col("df"))).alias("n_pages"),
