@@ -171,11 +171,16 @@ def learning_curve(
     spark = training.sparkSession
     shuffled = checkpoint(shuffle_pages(_essentials(training), settings.seed))
     n_pages = shuffled.count()
+    sizes = {percent: (n_pages * percent + 99) // 100 for percent in percents}
+    ends = sorted(set(sizes.values()))
+    additions = [F.col("draw").between(start, end - 1) for start, end in zip([0, *ends], ends)]
+    totals = _totals_of(shuffled, additions, stop_words)
 
     def learn_from(percent: int) -> tuple:
-        n_trained = (n_pages * percent + 99) // 100
+        n_trained = sizes[percent]
         draw = shuffled.where(F.col("draw") < n_trained)
-        classifier = DocumentClassifier.train(draw, stop_words, settings)
+        vectorizer = Vectorizer.fit_totals(totals[: ends.index(n_trained) + 1], stop_words)
+        classifier = DocumentClassifier.train_with(vectorizer, draw, settings)
         return percent, settings.n_trained(n_trained), *score(classifier.predict(test))
 
     return small_frame(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagemill.ml import selection
 from pagemill.ml.classifier import DocumentClassifier
+from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators import terms
 from tests.builders import PAGES, SMALL_FOREST
 
@@ -44,3 +45,19 @@ def test_folds_total_each_page_once_and_learn_nothing_from_their_own(pages, coun
     expected = alone.predict(folded.where(own)).select("image_path", F.array_max("probs"))
     found = found.where(own).select("image_path", "p_predicted")
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_a_curve_totals_each_page_once_and_learns_from_each_draw_alone(pages, counted, monkeypatch):
+    fitted, predict = [], DocumentClassifier.predict
+
+    def record(classifier, pages):
+        fitted.append(classifier.vectorizer)
+        return predict(classifier, pages)
+
+    monkeypatch.setattr(DocumentClassifier, "predict", record)
+    curve = selection.learning_curve(pages, pages, STOP_WORDS, (100, 10, 50), SMALL_FOREST)
+    assert sum(counted) == N_PAGES
+    assert [row[:2] for row in curve.collect()] == [(100, 120), (10, 12), (50, 60)]
+    shuffled = selection.shuffle_pages(pages)
+    alone = [Vectorizer.fit(shuffled.where(F.col("draw") < n), STOP_WORDS) for n in (12, 60, 120)]
+    assert sorted(fitted, key=lambda vectorizer: sum(vectorizer.df)) == alone
