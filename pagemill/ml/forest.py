@@ -66,8 +66,7 @@ def fit_forest(
     The same pages give the same trees, whatever their order or partitioning. Pages stay sparse and
     spread over the cluster; MLlib's learner would hold each as one integer per vocabulary term.
     """
-    if settings.n_trees < 1 or settings.max_depth < 0:
-        raise ValueError("a forest needs at least one tree, and a depth that is not negative")
+    _check_shape(settings.n_trees, settings.max_depth)
     if not 1 <= settings.weight_levels <= MAX_WEIGHT_LEVELS:
         raise ValueError(f"weight_levels must be from 1 to {MAX_WEIGHT_LEVELS}")
     spark, n_pages = vectors.sparkSession, vectors.count()
@@ -92,6 +91,26 @@ def fit_forest(
     return Forest(spark, grower.grow(pages._jdf, tasks, settings.n_trees, grove_trees))
 
 
+def fit_forests(
+    vectors: DataFrame,
+    tree_counts: Sequence[int],
+    depths: Sequence[int],
+    labels: Sequence[int] = LABELS,
+) -> dict[tuple[int, int], Forest]:
+    """For each number of trees and each depth, exactly the forest that `fit_forest` grows.
+
+    A node's random draws depend on neither, so the nodes that forests have in common grow once.
+    """
+    _check_shape(min(tree_counts), min(depths))
+    spark, settings = vectors.sparkSession, ForestSettings(max(tree_counts), max(depths))
+    trees, forests = fit_forest(vectors, settings, labels).packed, {}
+    for depth in sorted(depths, reverse=True):
+        if depth < settings.max_depth:
+            trees = trees.pruned(spark._jsparkSession, depth)
+        forests |= {(count, depth): Forest(spark, trees.first(count)) for count in tree_counts}
+    return forests
+
+
 def side_by_side(
     pages: DataFrame, fit: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -112,6 +131,11 @@ def predict_labels(vectors: DataFrame, forest: Forest, labels: Sequence[int] = L
     return scored.select(*vectors.columns, "probs", prediction.alias("prediction"))
 
 
+def _check_shape(n_trees: int, max_depth: int) -> None:
+    if n_trees < 1 or max_depth < 0:
+        raise ValueError("a forest needs at least one tree, and a depth that is not negative")
+
+
 def _probabilities(spark: SparkSession, forest: Forest, features: Column) -> Column:
     java.add_jar(spark)
     if forest not in _scorers:

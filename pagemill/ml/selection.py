@@ -3,7 +3,6 @@
 Functions take usable pages with `image_path, label, ocr_text`.
 """
 
-import itertools
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from statistics import fmean
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.ml.classifier import DocumentClassifier
-from pagemill.ml.forest import Forest, ForestSettings, fit_forest, predict_labels, side_by_side
+from pagemill.ml.forest import ForestSettings, fit_forest, fit_forests, predict_labels, side_by_side
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.metrics import accuracy
 from pagemill.operators.ordering import with_position
@@ -137,22 +136,21 @@ def tune_forest(
     spark = training.sparkSession
     vectorizer = Vectorizer.fit(training, stop_words)
     vectors, held_out = (vectorizer.labelled_vectors(pages) for pages in (training, validation))
-    shapes = sorted(itertools.product(tree_counts, depths))
+    forests = fit_forests(vectors, tree_counts, depths, sorted(categories))
+    shapes = sorted(forests)
 
-    def attempt(shape: tuple[int, int]) -> tuple[Forest, Score]:
-        n_trees, max_depth = shape
-        forest = fit_forest(vectors, ForestSettings(n_trees, max_depth), sorted(categories))
-        return forest, score(predict_labels(held_out, forest, sorted(categories)))
+    def attempt(shape: tuple[int, int]) -> Score:
+        return score(predict_labels(held_out, forests[shape], sorted(categories)))
 
-    trials = dict(zip(shapes, side_by_side(vectors, attempt, shapes)))
-    best = max(shapes, key=lambda shape: trials[shape][1].n_correct)
-    classifier = DocumentClassifier(vectorizer, trials[best][0], categories)
+    trials = dict(zip(shapes, side_by_side(held_out, attempt, shapes)))
+    best = max(shapes, key=lambda shape: trials[shape].n_correct)
+    classifier = DocumentClassifier(vectorizer, forests[best], categories)
     tested = {best: score(classifier.predict(test)).accuracy}
     report = small_frame(
         spark,
         [
             (*shape, result.n_pages, result.accuracy, shape == best, tested.get(shape))
-            for shape, (_, result) in trials.items()
+            for shape, result in trials.items()
         ],
         "n_trees int, max_depth int, n_validation bigint, accuracy double, chosen boolean, "
         "test_accuracy double",

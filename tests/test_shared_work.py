@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.ml import selection
+from pagemill.ml import forest, selection
 from pagemill.ml.classifier import DocumentClassifier
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators import terms
@@ -61,3 +62,27 @@ def test_a_curve_totals_each_page_once_and_learns_from_each_draw_alone(pages, co
     shuffled = selection.shuffle_pages(pages)
     alone = [Vectorizer.fit(shuffled.where(F.col("draw") < n), STOP_WORDS) for n in (12, 60, 120)]
     assert sorted(fitted, key=lambda vectorizer: sum(vectorizer.df)) == alone
+
+
+def test_tuning_grows_shared_nodes_once_and_tries_the_trees_of_separate_fits(pages, monkeypatch):
+    grown, tried, thresholds = [], [], forest._thresholds
+
+    def nodes(model):
+        table = model.packed.treeTable(model.spark._jsparkSession)
+        return sorted(DataFrame(table, model.spark).collect())
+
+    def grow(*args):
+        grown.append(args)
+        return thresholds(*args)
+
+    def predict(vectors, model, labels):
+        tried.append(nodes(model))
+        return forest.predict_labels(vectors, model, labels)
+
+    monkeypatch.setattr(forest, "_thresholds", grow)
+    monkeypatch.setattr(selection, "predict_labels", predict)
+    _, best = selection.tune_forest(pages, pages, pages, STOP_WORDS, (2, 5), (0, 3, 8))
+    assert len(grown) == 1
+    vectors = best.vectorizer.labelled_vectors(pages)
+    settings = [forest.ForestSettings(count, depth) for count in (2, 5) for depth in (0, 3, 8)]
+    assert sorted(tried) == sorted(nodes(forest.fit_forest(vectors, each)) for each in settings)
