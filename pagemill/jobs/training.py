@@ -130,8 +130,7 @@ def train_candidate(
     categories: Categories = CATEGORIES,
 ) -> Candidate:
     """A new classifier from the train split."""
-    pages = usable_pages(gold, "train", categories)
-    training = checkpoint(pages.select("image_path", "label", "ocr_text"))
+    training = usable_pages(gold, "train", categories)
     classifier = DocumentClassifier.train(training, stop_words, settings, categories)
     return Candidate(classifier, settings.n_trained(training.count()))
 

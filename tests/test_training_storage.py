@@ -2,7 +2,9 @@
 
 import pytest
 
+from pagemill.jobs.training import train_candidate
 from pagemill.plans import serving, training
+from tests.builders import SMALL_FOREST, STOP_WORDS
 
 PLANS = [
     serving.analyze_uploads,
@@ -44,3 +46,16 @@ def test_a_plan_stores_counts_and_no_weights(spark, odd_dir, monkeypatch, plan):
     with pytest.raises(ReadyToGrow):
         plan(spark, odd_dir)
     assert "packed" in stored and "features" not in stored
+
+
+def test_a_candidate_is_trained_without_a_stored_copy_of_its_texts(training_pages, monkeypatch):
+    stored, checkpoint = set(), type(training_pages).checkpoint
+
+    def record(rows):
+        stored.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(training_pages), "checkpoint", record)
+    gold = training_pages.selectExpr("*", "'train' AS split")
+    assert train_candidate(gold, STOP_WORDS, SMALL_FOREST).n_trained == training_pages.count()
+    assert stored == {"image_path", "label", "packed"}
