@@ -64,7 +64,8 @@ def term_counts(pages: DataFrame, stop_words: Collection[str], by: Sequence[str]
 
 def term_totals(pages: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """The `term_counts` of all pages together. Tasks count as they read, with no row per token."""
-    spark, tokens = pages.sparkSession, pages.select(F.concat_ws(" ", tokenize(F.col("ocr_text"))))
+    spark = pages.sparkSession
+    tokens = pages.select(F.concat_ws(" ", tokenize(F.col("ocr_text"))).alias("tokens"))
     counted = java.instance(spark, "TermTotals").partial(tokens._jdf, PAGE_MARK, TERMS_HELD_BY_TASK)
     return (
         DataFrame(counted, spark)
