@@ -96,7 +96,9 @@ class FolderStore(FileStore):
         yield self._read(requests, "path").where(F.col("content").isNotNull())
 
     def probe(self, rows: DataFrame, path: str) -> DataFrame:
-        return file_tree.probe_files(self._deal(rows), self.tree, self.relative(F.col(path)))
+        """No file is opened, so lots need no bound, and `rows` no extra pass to count them."""
+        dealt = rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return file_tree.probe_files(dealt, self.tree, self.relative(F.col(path)))
 
     def attach_content(
         self, rows: DataFrame, path: str, name: str, extract: Extractor = lambda content: content

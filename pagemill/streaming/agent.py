@@ -143,6 +143,8 @@ class ArchiveAgent:
         first_offset = F.min("offset").alias("first_offset")
         files = events.dropna(subset="target").groupBy("target").agg(first_offset)
         read = self.uploads.attach_content(files, "target", "file", self._read_file)
+        # A range's texts are so few bytes that Spark would leave all the scoring to one task.
+        read = read.repartition(self.archive.spark.sparkContext.defaultParallelism)
         return self.classifier.classify(read.select("*", "file.*").drop("file")).withColumns(
             {
                 "outcome": F.when(F.col("found"), F.col("outcome")).otherwise("missing"),
