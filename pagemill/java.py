@@ -23,6 +23,7 @@ _SOURCES = (
     "sources/FolderListing.java",
     "ml/ForestGrower.java",
     "ml/ForestScorer.java",
+    "ml/FrequentTerm.java",
     "ml/NodeCounts.java",
     "ml/PackedForest.java",
     "ml/PageBlock.java",

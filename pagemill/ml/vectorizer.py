@@ -2,12 +2,9 @@
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
+import numpy as np
 from py4j.java_gateway import JavaObject
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +60,10 @@ class Vectorizer:
     def transform(self, pages: DataFrame) -> DataFrame:
         """Add `tokens`, the vector `counts`, and `features`: counts times idf, at unit length."""
         tokenized = pages.withColumn("tokens", tokenize(F.col("ocr_text")))
-        return self._with_vectors(tokenized, self._packed_counts(pages.sparkSession))
+        spark = pages.sparkSession
+        packed = self._packed_counts(spark)
+        counts = Column(self._counter(spark).vectors(packed._jc))
+        return tokenized.withColumns({"counts": counts, "features": self._features(spark, packed)})
 
     def labelled_vectors(self, pages: DataFrame) -> DataFrame:
         """`image_path, label, features`, stored so that learners need not process text again."""
@@ -76,7 +76,8 @@ class Vectorizer:
 
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Replace the `packed` of `labelled_counts` by `features`."""
-        return self._with_vectors(counts, F.col("packed")).drop("packed", "counts")
+        features = self._features(counts.sparkSession, F.col("packed"))
+        return counts.withColumn("features", features).drop("packed")
 
     def term_weights(self, pages: DataFrame, key: str) -> DataFrame:
         """The vectors in long form: `key, term, tf, weight` per page and known term in it."""
@@ -124,24 +125,14 @@ class Vectorizer:
     def _packed_counts(self, spark: SparkSession) -> Column:
         return Column(self._counter(spark).packedCounts(lower_text(F.col("ocr_text"))._jc))
 
-    def _with_vectors(self, pages: DataFrame, packed: Column) -> DataFrame:
-        counts = Column(self._counter(pages.sparkSession).vectors(packed._jc))
-        return self._weighting.transform(pages.withColumn("counts", counts)).drop("weighted")
+    def _features(self, spark: SparkSession, packed: Column) -> Column:
+        weights = np.array(self.idf or [1.0], ">f8").tobytes()
+        return Column(self._counter(spark).weighted(packed._jc, weights))
 
     def _counter(self, spark: SparkSession) -> JavaObject:
         joined = " ".join(self.terms) or _PLACEHOLDER_TERM
         return java.instance(spark, "TermCounter").configure(joined)
 
-    @cached_property
-    def _weighting(self) -> PipelineModel:
-        weights = Vectors.dense(self.idf or [1.0])
-        return PipelineModel(
-            [
-                ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
-                Normalizer(p=2.0, inputCol="weighted", outputCol="features"),
-            ]
-        )
-
     def _named(self, entries: DataFrame) -> DataFrame:
         return entries.join(F.broadcast(self.vocabulary(entries.sparkSession)), "term_index")
 
