@@ -17,6 +17,9 @@ WHITE_SPACE = (
 # `Tokens.java` finds the same ones.
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 
+# The same characters and the spaces between them. A page has far fewer phrases than tokens.
+PHRASE = r"[\p{L}\p{N}_ ]{2,}"
+
 
 def strip_text(text: Column) -> Column:
     """`text` without outer white space."""
@@ -49,6 +52,11 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(lower_text(text), F.lit(TOKEN), 0)
 
 
+def spaced_words(text: Column) -> Column:
+    """`text` with nothing but spaces between its lower-cased tokens and some single characters."""
+    return F.concat_ws(" ", F.regexp_extract_all(lower_text(text), F.lit(PHRASE), 0))
+
+
 def is_stop_word(token: Column, stop_words: Collection[str]) -> Column:
     """Whether `token` is one of `stop_words`."""
     return token.isin(sorted(stop_words)) if stop_words else F.lit(False)

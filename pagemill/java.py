@@ -18,6 +18,7 @@ JAR_SETTING = "spark.pagemill.imageJar"
 
 _SOURCES = (
     "functions/ImageFunctions.java",
+    "functions/TermTable.java",
     "functions/Tokens.java",
     "operators/TermTotals.java",
     "sources/FolderListing.java",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagemill import java
 from pagemill.functions.common import cross_difference
 from pagemill.functions.scores import by_label
-from pagemill.functions.text import is_stop_word, tokenize
+from pagemill.functions.text import is_stop_word, spaced_words, tokenize
 from pagemill.operators.relational import top_per_group, with_column_once
 from pagemill.runtime import checkpoint
 from pagemill.taxonomy import Categories
@@ -65,8 +65,8 @@ def term_counts(pages: DataFrame, stop_words: Collection[str], by: Sequence[str]
 def term_totals(pages: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """The `term_counts` of all pages together. Tasks count as they read, with no row per token."""
     spark = pages.sparkSession
-    tokens = pages.select(F.concat_ws(" ", tokenize(F.col("ocr_text"))).alias("tokens"))
-    counted = java.instance(spark, "TermTotals").partial(tokens._jdf, PAGE_MARK, TERMS_HELD_BY_TASK)
+    words = pages.select(spaced_words(F.col("ocr_text")).cast("binary").alias("words"))
+    counted = java.instance(spark, "TermTotals").partial(words._jdf, PAGE_MARK, TERMS_HELD_BY_TASK)
     return (
         DataFrame(counted, spark)
         .where(~is_stop_word(F.col("term"), stop_words))

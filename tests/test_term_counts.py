@@ -68,3 +68,12 @@ def test_a_forest_learns_from_more_terms_and_levels_than_sixteen_bits_hold(frame
     monkeypatch.setattr("pagemill.ml.forest.MIN_PAGES_PER_TASK", 1)
     assert predict_labels(vectors, fit_forest(vectors, settings)).collect() == together.collect()
     assert score(together).accuracy == 1
+
+
+def test_totals_are_taken_from_bytes_and_agree_on_every_character(frame):
+    characters = [chr(at) for at in range(0x20000) if not 0xD800 <= at <= 0xDFFF]
+    lots = [characters[at : at + 1000] for at in range(0, len(characters), 1000)]
+    pages = frame("ocr_text string", [(gap.join(lot),) for lot in lots for gap in (" ", "a  ")])
+    totals = terms.term_totals(pages, [])
+    assert sorted(totals.collect()) == sorted(terms.term_counts(pages, []).collect())
+    assert "toString" not in totals._jdf.queryExecution().analyzed().toString()
