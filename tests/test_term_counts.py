@@ -77,3 +77,15 @@ def test_totals_are_taken_from_bytes_and_agree_on_every_character(frame):
     totals = terms.term_totals(pages, [])
     assert sorted(totals.collect()) == sorted(terms.term_counts(pages, []).collect())
     assert "toString" not in totals._jdf.queryExecution().analyzed().toString()
+
+
+def test_known_terms_are_counted_in_bytes_even_if_those_are_not_valid_utf8(frame):
+    # Made up for the test: cut-off, stray and overlong sequences.
+    texts = [b"aa \xc3", b"aa\xffbb \x80 aa", b"\xe4\xb8aa\xc0\x80bb\xf0\x9d"]
+    texts.append("CAFÉ 中文".encode())
+    pages = frame("text binary", zip(texts)).selectExpr("CAST(text AS string) AS ocr_text")
+    vectorizer = Vectorizer([], ["aa", "bb", "café", "中文"], [1] * 4, [1.0] * 4)
+    counted = vectorizer.transform(pages).select("counts")
+    found = [list(row.counts) for row in counted.collect()]
+    assert found == [[1, 0, 0, 0], [2, 1, 0, 0], [1, 1, 0, 0], [0, 0, 1, 1]]
+    assert "count_terms(cast(" in counted._jdf.queryExecution().analyzed().toString()
