@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.ocr import failure
@@ -49,10 +49,13 @@ class DocumentClassifier:
         forest = fit_forest(vectorizer.labelled_vectors(pages), settings, sorted(categories))
         return cls(vectorizer, forest, categories)
 
-    def predict(self, pages: DataFrame) -> DataFrame:
-        """Add `probs` and `prediction`. A page without any known term is classified too."""
+    def predict(self, pages: DataFrame, wanted: Column | None = None) -> DataFrame:
+        """Add `probs` and `prediction`. A page without any known term is classified too.
+
+        Both are null for pages that fail `wanted`.
+        """
         vectors = self.vectorizer.transform(pages)
-        scored = predict_labels(vectors, self.forest, sorted(self.categories))
+        scored = predict_labels(vectors, self.forest, sorted(self.categories), wanted)
         return scored.select(*pages.columns, "probs", "prediction")
 
     def classify(self, pages: DataFrame) -> DataFrame:
@@ -66,11 +69,11 @@ class DocumentClassifier:
         was_read, readable = failure(text).isNull(), has_text(text)
         outcome = F.coalesce(failure(text), F.when(readable, "classified").otherwise("unreadable"))
         name = F.when(readable, by_label(F.col("prediction"), self.categories))
-        return self.predict(pages).select(
+        return self.predict(pages, readable).select(
             *pages.columns,
             outcome.alias("outcome"),
             F.when(was_read, name.otherwise(UNREADABLE)).alias("category"),
-            F.when(was_read, confidence(F.when(readable, F.col("probs")))).alias("confidence"),
+            F.when(was_read, confidence(F.col("probs"))).alias("confidence"),
         )
 
     def term_importance(self, spark: SparkSession) -> DataFrame:

@@ -123,10 +123,15 @@ def side_by_side(
     return concurrently(spark, fit, items, max(1, room // _task_count(spark, pages.count())))
 
 
-def predict_labels(vectors: DataFrame, forest: Forest, labels: Sequence[int] = LABELS) -> DataFrame:
-    """Add `probs`, one probability for each of `labels`, and `prediction`, the likeliest one."""
+def predict_labels(
+    vectors: DataFrame, forest: Forest, labels: Sequence[int] = LABELS, wanted: Column | None = None
+) -> DataFrame:
+    """Add `probs`, one probability for each of `labels`, and `prediction`, the likeliest one.
+
+    Rows that fail `wanted` pass through no tree, and get null in both.
+    """
     probs = _probabilities(vectors.sparkSession, forest, F.col("features"))
-    scored = with_column_once(vectors, "probs", probs)
+    scored = with_column_once(vectors, "probs", probs if wanted is None else F.when(wanted, probs))
     prediction = F.get(F.lit(list(labels)), likeliest_label(F.col("probs")))
     return scored.select(*vectors.columns, "probs", prediction.alias("prediction"))
 
