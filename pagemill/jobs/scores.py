@@ -46,13 +46,9 @@ def backfill_scores(
     pages = gold_table(spark, f"{root}/gold").read("split", "label", "ocr_text", "ocr_error")
     readable = has_text(F.col("ocr_text"))
     outcome = F.coalesce("ocr_error", F.when(readable, "scored").otherwise("unreadable"))
-    verdict = (F.when(readable, F.col(name)).alias(name) for name in ("prediction", "probs"))
-    scored = write_table(
-        classifier.predict(pages).select(
-            "image_path", "split", "label", outcome.alias("outcome"), "ocr_text", *verdict
-        ),
-        f"{root}/scored",
-    )
+    columns = ("image_path", "split", "label", outcome.alias("outcome"), "ocr_text")
+    predicted = classifier.predict(pages, readable).select(*columns, "prediction", "probs")
+    scored = write_table(predicted, f"{root}/scored")
     additions = (
         scored.where(F.col("outcome").isin("scored", "unreadable"))
         .join(logged.where(F.col("model_name") == model_name), "image_path", "left_anti")

@@ -4,7 +4,10 @@ from dataclasses import replace
 
 import pytest
 
+from pagemill.jobs import scores
 from pagemill.ml.forest import Forest
+from pagemill.plans.warehouse import STORE_URI, Warehouse
+from pagemill.sources.tables import write_report
 
 
 @pytest.fixture
@@ -16,3 +19,14 @@ def treeless(spark, classifier):
 def test_broken_and_blank_images_pass_through_no_tree(frame, treeless):
     verdicts = treeless.classify(frame("ocr_text string", zip([None, "", " \f"]))).drop("ocr_text")
     assert verdicts.collect() == [("broken", None, None), *[("unreadable", "Unreadable", 0.0)] * 2]
+
+
+def test_a_backfill_scores_no_page_whose_file_is_missing(
+    spark, odd_dir, empty_dir, engine, treeless, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scores, "load_model", lambda *_: treeless)
+    log, zone = str(tmp_path), Warehouse(spark, empty_dir).raw_zone()
+    write_report(Warehouse(spark, odd_dir).scores(), log)
+    pages = scores.backfill_scores(spark, log, zone, engine, "model", "new", STORE_URI)
+    verdicts = pages.select("outcome", "prediction", "probs").distinct()
+    assert verdicts.collect() == [("missing", None, None)]
