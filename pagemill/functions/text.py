@@ -1,6 +1,7 @@
 """Cleaning, shortening and tokenising OCR text."""
 
 from collections.abc import Collection
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ WHITE_SPACE = (
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 
 # The same characters and the spaces between them. A page has far fewer phrases than tokens.
-PHRASE = r"[\p{L}\p{N}_ ]{2,}"
+# Java finds characters that are listed one by one in a table, far sooner than by their category.
+PHRASE = rf"(?>[{ascii_lowercase}{digits}_ ]+|[\p{{L}}\p{{N}}]+)++"
 
 
 def strip_text(text: Column) -> Column:

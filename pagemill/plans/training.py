@@ -85,7 +85,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = warehouse.train_classifier()
     save_model(spark, trained, location)
     loaded = load_model(spark, location)
-    pages = readable_pages(select_split(warehouse.gold(), "validation"))
+    pages = spread(readable_pages(select_split(warehouse.gold(), "validation")))
     before = trained.predict(pages).withColumnRenamed("probs", "before").drop("prediction")
     probs = F.col("probs")
     largest_change = F.array_max(F.zip_with(probs, "before", lambda a, b: F.abs(a - b)))
