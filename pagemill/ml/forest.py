@@ -3,6 +3,8 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -66,29 +68,27 @@ def fit_forest(
     The same pages give the same trees, whatever their order or partitioning. Pages stay sparse and
     spread over the cluster; MLlib's learner would hold each as one integer per vocabulary term.
     """
-    _check_shape(settings.n_trees, settings.max_depth)
-    if not 1 <= settings.weight_levels <= MAX_WEIGHT_LEVELS:
-        raise ValueError(f"weight_levels must be from 1 to {MAX_WEIGHT_LEVELS}")
-    spark, n_pages = vectors.sparkSession, vectors.count()
-    if not n_pages:
-        raise MissingInputError("there are no training pages")
-    if n_pages > settings.n_trained(n_pages):
-        vectors, n_pages = _draw(vectors, n_pages, settings), settings.max_training_pages
-    thresholds = _thresholds(vectors, vectors.first().features.size, settings.weight_levels)
-    pages = vectors.select(
-        F.xxhash64("image_path", "label", F.unwrap_udt(F.col("features"))),
-        label_position(F.col("label"), labels).cast("int"),
-        "features",
-    )
-    grower = java.instance(spark, "ForestGrower").configure(
-        thresholds.astype(">f8").tobytes(),
-        settings.weight_levels,
-        len(labels),
-        settings.max_depth,
-        settings.seed,
-    )
-    tasks, grove_trees = _task_count(spark, n_pages), max(GROVE_TREES, GROVE_SAMPLES // n_pages)
-    return Forest(spark, grower.grow(pages._jdf, tasks, settings.n_trees, grove_trees))
+    return _grow([_prepare(vectors, settings, labels, n_fits=1)], settings, labels)[0]
+
+
+def fit_together(
+    page_sets: Sequence[DataFrame],
+    settings: ForestSettings = ForestSettings(),
+    labels: Sequence[int] = LABELS,
+) -> list[Forest]:
+    """For each set of vectors of one vocabulary, exactly the forest that `fit_forest` grows.
+
+    One Spark job per tree level serves them all. `room_for_fits` tells how many sets to pass.
+    """
+    prepare = partial(_prepare, settings=settings, labels=labels, n_fits=len(page_sets))
+    fits = concurrently(page_sets[0].sparkSession, prepare, page_sets, len(page_sets))
+    return _grow(fits, settings, labels)
+
+
+def room_for_fits(pages: DataFrame) -> int:
+    """How many forests, each on some of `pages`, the executors' memory lets grow together."""
+    tasks = TASKS_PER_CORE * pages.sparkSession.sparkContext.defaultParallelism
+    return max(1, tasks // max(1, math.ceil(pages.count() / MAX_PAGES_PER_TASK)))
 
 
 def fit_forests(
@@ -136,6 +136,50 @@ def predict_labels(
     return scored.select(*vectors.columns, "probs", prediction.alias("prediction"))
 
 
+class _Fit(NamedTuple):
+    """What a forest grows from. `pages` are rows of a hash, a class position and a vector."""
+
+    pages: DataFrame
+    n_pages: int
+    tasks: int
+    thresholds: np.ndarray
+
+
+def _prepare(
+    vectors: DataFrame, settings: ForestSettings, labels: Sequence[int], n_fits: int
+) -> _Fit:
+    _check_shape(settings.n_trees, settings.max_depth)
+    if not 1 <= settings.weight_levels <= MAX_WEIGHT_LEVELS:
+        raise ValueError(f"weight_levels must be from 1 to {MAX_WEIGHT_LEVELS}")
+    spark, n_pages = vectors.sparkSession, vectors.count()
+    if not n_pages:
+        raise MissingInputError("there are no training pages")
+    if n_pages > settings.n_trained(n_pages):
+        vectors, n_pages = _draw(vectors, n_pages, settings), settings.max_training_pages
+    n_terms, tasks = vectors.first().features.size, _task_count(spark, n_pages, n_fits)
+    # A task builds a histogram for every term, however few pages its partition has.
+    vectors = vectors.coalesce(tasks)
+    pages = vectors.select(
+        F.xxhash64("image_path", "label", F.unwrap_udt(F.col("features"))),
+        label_position(F.col("label"), labels).cast("int"),
+        "features",
+    )
+    return _Fit(pages, n_pages, tasks, _thresholds(vectors, n_terms, settings.weight_levels))
+
+
+def _grow(fits: Sequence[_Fit], settings: ForestSettings, labels: Sequence[int]) -> list[Forest]:
+    spark, n_terms = fits[0].pages.sparkSession, len(fits[0].thresholds)
+    if any(len(fit.thresholds) != n_terms for fit in fits):
+        raise ValueError("forests that grow together need vectors of one size")
+    grower = java.instance(spark, "ForestGrower").configure(
+        n_terms, settings.weight_levels, len(labels), settings.max_depth, settings.seed
+    )
+    for fit in fits:
+        grower.add(fit.pages._jdf, fit.thresholds.astype(">f8").tobytes(), fit.tasks)
+    grove_trees = max(GROVE_TREES, GROVE_SAMPLES // sum(fit.n_pages for fit in fits))
+    return [Forest(spark, packed) for packed in grower.grow(settings.n_trees, grove_trees)]
+
+
 def _check_shape(n_trees: int, max_depth: int) -> None:
     if n_trees < 1 or max_depth < 0:
         raise ValueError("a forest needs at least one tree, and a depth that is not negative")
@@ -173,8 +217,8 @@ def _weight_levels(vectors: DataFrame, n_terms: int, n_levels: int) -> np.ndarra
     return np.frombuffer(table, ">f8").reshape(n_terms, n_levels)
 
 
-def _task_count(spark: SparkSession, n_pages: int) -> int:
-    """Every level waits for its slowest task, so the tasks fill the cores in whole waves."""
-    cores = spark.sparkContext.defaultParallelism
+def _task_count(spark: SparkSession, n_pages: int, n_fits: int = 1) -> int:
+    """Every level waits for its slowest task, so a fit fills its share of cores in whole waves."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
     waves = math.ceil(n_pages / (cores * MAX_PAGES_PER_TASK))
     return max(1, min(waves * cores, n_pages // MIN_PAGES_PER_TASK))

@@ -12,13 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.ml.classifier import DocumentClassifier
-from pagemill.ml.forest import ForestSettings, fit_forest, fit_forests, predict_labels, side_by_side
+from pagemill.ml.forest import (
+    ForestSettings,
+    fit_forests,
+    fit_together,
+    predict_labels,
+    room_for_fits,
+    side_by_side,
+)
 from pagemill.ml.vectorizer import Vectorizer
 from pagemill.operators.metrics import accuracy
 from pagemill.operators.ordering import with_position
 from pagemill.operators.relational import measure_keys, sized_for_join
 from pagemill.operators.terms import term_totals
-from pagemill.runtime import checkpoint, small_frame
+from pagemill.runtime import checkpoint, concurrently, small_frame
 from pagemill.taxonomy import CATEGORIES, LABELS, SEED, Categories
 
 N_FOLDS = 5
@@ -75,11 +82,16 @@ def cross_validate(
     spark = vectors.sparkSession
     folded = weigh(checkpoint(assign_folds(vectors, k, settings.seed)))
 
-    def hold_out(fold: int) -> Score:
-        forest = fit_forest(folded.where(F.col("fold") != fold), settings, labels)
-        return score(predict_labels(folded.where(F.col("fold") == fold), forest, labels))
+    def hold_out(folds: range) -> list[Score]:
+        others = [folded.where(F.col("fold") != fold) for fold in folds]
+        predictions = [
+            predict_labels(folded.where(F.col("fold") == fold), forest, labels)
+            for fold, forest in zip(folds, fit_together(others, settings, labels))
+        ]
+        return concurrently(spark, score, predictions, len(folds))
 
-    scores = side_by_side(folded, hold_out, range(1, k + 1))
+    folds, room = range(1, k + 1), room_for_fits(folded)
+    scores = [each for at in range(0, k, room) for each in hold_out(folds[at : at + room])]
     n_pages = sum(held_out.n_pages for held_out in scores)
     mean = fmean(held_out.accuracy for held_out in scores if held_out.n_pages)
     return small_frame(
